@@ -1,0 +1,40 @@
+"""Playing an archived topic log through a streaming job, for backfills and for trying a job on past traffic."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tonewatch.operators.frames import spread
+from tonewatch.sources.topics import FolderTopic
+from tonewatch.streaming.runner import run_until_caught_up
+
+
+def instalments(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
+    """Cut rows into about equal, consecutive parts along a column that is never null."""
+    kind = rows.schema[order].dataType
+    fractions = [part / count for part in range(1, count)]
+    cuts = fractions and rows.agg(F.percentile_approx(order, fractions, 100).cast("array<string>")).first()[0]
+    parts = []
+    for cut in cuts or ():
+        early = F.col(order) <= F.lit(cut).cast(kind)
+        parts.append(rows.where(early))
+        rows = rows.where(~early)
+    return [*parts, rows]
+
+
+def replay(
+    log: DataFrame, topic: FolderTopic, start: Callable[[], StreamingQuery], order: str = "msg_offset", runs: int = 2
+) -> None:
+    """Deliver the log to the topic in instalments. After each, ``start`` resumes the job until it has caught up."""
+    for records in instalments(log, order, runs):
+        topic.append_records(spread(records, keep_close=order))
+        run_until_caught_up(start())
+
+
+def deliver_backlog(log: DataFrame, topic: FolderTopic) -> None:
+    """Deliver the whole log at once, so that a stream with bounded batches takes it in offset order."""
+    topic.append_records(log.orderBy("msg_offset"))
