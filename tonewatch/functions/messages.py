@@ -6,10 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tonewatch.functions.clock import whole_seconds
-from tonewatch.functions.labels import CLASSES
 
-# The fields are variants because their JSON type matters: the number 46 is not the text "46".
-MESSAGE_SCHEMA = "struct<ID: variant, text: variant, sentiment: variant, timestamp: variant>"
+MESSAGE_SCHEMA = "id string, text string, sentiment int, sent_at timestamp_ntz"
 SEND_TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
@@ -28,44 +26,61 @@ def to_payload(message: Column) -> Column:
     return F.to_json(message, {"ignoreNullFields": "false"})
 
 
-def parse_payload(payload: Column) -> Column:
-    """The fields of a payload, or null unless it is well-formed UTF-8 holding exactly one JSON object.
+class PayloadReader:
+    """Expressions for the ``MESSAGE_SCHEMA`` fields of the column ``payload``, once ``parse`` has filled ``parsed``.
 
-    Spark's parsers stop after the first value and ignore what follows. So the payload is parsed as the first
-    element of an array whose second element is the payload's hash: with anything after the object, the hash is
-    not found in its place.
+    Payloads are parsed as variants because JSON types matter, and ``from_json`` takes the number 46 for a text.
     """
-    text = payload.cast("string")
-    seal = F.xxhash64(payload)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',{"ID":'), seal.cast("string"), F.lit("}]")))
-    return F.when(F.is_valid_utf8(text), F.try_variant_get(sealed, "$", f"array<{MESSAGE_SCHEMA}>"))
 
-
-def unseal(parsed: Column, payload: Column) -> Column:
-    """The message in a result of ``parse_payload``."""
-    seal = F.try_variant_get(F.get(parsed, 1)["ID"], "$", "bigint")
-    return F.when(seal == F.xxhash64(payload), F.get(parsed, 0))
-
-
-def json_string(field: Column) -> Column:
-    """The field's value if it is a JSON string, otherwise null."""
-    return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
-
-
-def message_id(field: Column, payload: Column) -> Column:
-    """The ID as text if it is a JSON string or an integer of any length, otherwise null."""
-    kind = F.schema_of_variant(field)
-    long_integer = F.regexp_substr(F.get_json_object(payload.cast("string"), "$.ID"), F.lit(r"\A-?\d+\z"))
-    return F.when(kind.isin("BIGINT", "STRING"), field.cast("string")).when(kind != "VOID", long_integer)
-
-
-def known_label(field: Column) -> Column:
-    """The field's value if it is the JSON integer 0 or 1, otherwise null."""
-    number = field.try_cast("int")
-    return F.when((F.schema_of_variant(field) == "BIGINT") & number.isin(*CLASSES), number)
-
-
-def send_time(field: Column) -> Column:
-    """The field as a time if it is a string ``yyyy-MM-dd HH:mm:ss`` that names a real one, otherwise null."""
-    text = json_string(field)
-    return F.when(text.rlike(SEND_TIME_PATTERN), text.try_cast("timestamp_ntz"))
+    def __init__(self, payload: str, parsed: str) -> None:
+        self._payload, self._parsed = payload, parsed
+        self._is_utf8 = f"is_valid_utf8(string({payload}))"
+        self._is_one_value = f"try_variant_get({parsed}, '$[1]', 'bigint') = xxhash64({payload})"
+
+    def parse(self) -> Column:
+        """The variant that the other expressions read.
+
+        Spark's parsers stop after the first value and ignore what follows. So the payload is parsed as the first
+        element of an array whose second is the payload's hash: with anything in between, the hash is out of place.
+        """
+        sealed = f"concat('[', string({self._payload}), ',', string(xxhash64({self._payload})), ']')"
+        return F.expr(f"if({self._is_utf8}, try_parse_json({sealed}), NULL)")
+
+    def text(self) -> Column:
+        """The text; null unless the payload is exactly one JSON object whose ``text`` is a string."""
+        return F.expr(f"if({self._is_one_value}, {self._string('text')}, NULL)")
+
+    def id(self) -> Column:
+        """The ID as text if it is a JSON string or an integer of any length, otherwise null."""
+        value = self._value("ID", "string")
+        long_integer = rf"regexp_substr(get_json_object(string({self._payload}), '$.ID'), r'\A-?\d+\z')"
+        return F.expr(f"if({self._kind('.ID')} NOT IN ('BIGINT', 'STRING', 'VOID'), {long_integer}, {value})")
+
+    def sentiment(self) -> Column:
+        """The label if it is the JSON integer 0 or 1, otherwise null."""
+        value = self._value("sentiment", "int")
+        return F.expr(f"if({self._kind('.sentiment')} = 'BIGINT', get(array(0, 1), {value}), NULL)")
+
+    def sent_at(self) -> Column:
+        """The send time if it is a string ``yyyy-MM-dd HH:mm:ss`` that names a real time, otherwise null."""
+        well_formed = f"regexp_extract({self._value('timestamp', 'string')}, r'{SEND_TIME_PATTERN}', 0)"
+        return F.expr(f"try_cast({well_formed} AS timestamp_ntz)")
+
+    def fault(self) -> Column:
+        """Why a payload has no ``text``."""
+        return F.expr(
+            f"""CASE WHEN coalesce(length({self._payload}), 0) = 0 THEN 'empty'
+                     WHEN NOT {self._is_utf8} THEN 'bad_encoding'
+                     WHEN {self._is_one_value} AND startswith({self._kind("")}, 'OBJECT') THEN 'no_text'
+                     ELSE 'bad_json' END"""
+        )
+
+    def _value(self, key: str, kind: str) -> str:
+        return f"try_variant_get({self._parsed}, '$[0].{key}', '{kind}')"
+
+    def _string(self, key: str) -> str:
+        """Of all JSON values, only a string converts to binary."""
+        return f"string({self._value(key, 'binary')})"
+
+    def _kind(self, path: str) -> str:
+        return f"schema_of_variant(try_variant_get({self._parsed}, '$[0]{path}'))"

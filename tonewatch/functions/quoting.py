@@ -1,4 +1,4 @@
-"""Safe quoting for the few places where a value has to be written into SQL text."""
+"""Safe quoting for values and names that are written into SQL text."""
 
 from __future__ import annotations
 
@@ -11,5 +11,10 @@ def sql_string(value: str) -> str:
 
 
 def sql_name(name: str) -> str:
-    """A column, database or ``database.table`` name with each part in backticks."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+    """A column name in backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_qualified_name(name: str) -> str:
+    """A database or ``database.table`` name with each part in backticks."""
+    return ".".join(map(sql_name, name.split(".")))

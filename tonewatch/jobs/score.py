@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tonewatch.model.store import ModelRegistry, load_model
+from tonewatch.model.store import ModelRegistry, holds_one_model, load_model
 from tonewatch.sources.topics import Topic
 from tonewatch.streaming.runner import RunOptions
-from tonewatch.streaming.scoring import Scorer, ServingModels, fixed_model, start_scoring
+from tonewatch.streaming.scoring import Scorer, ServingModels, fixed_model, reloaded_model, start_scoring
 from tonewatch.warehouse.catalog import Table
 
 
 def open_scorer(spark: SparkSession, model_path: str, refresh: bool = False) -> Scorer:
-    """The model saved at the path or, with ``refresh``, whichever models the registry at the path comes to hold."""
-    return ServingModels(ModelRegistry(spark, model_path)) if refresh else fixed_model(load_model(spark, model_path))
+    """The model saved at the path now or, with ``refresh``, whichever models that folder or registry comes to hold."""
+    if not refresh:
+        return fixed_model(load_model(spark, model_path))
+    if holds_one_model(spark, model_path):
+        return reloaded_model(spark, model_path)
+    return ServingModels(ModelRegistry(spark, model_path))
 
 
 def rejects_of(predictions: Table) -> Table:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch.jobs.datasets import log, preview, read_dataset
 from tonewatch.model.classifier import Classifier
-from tonewatch.model.store import english_stop_words, load_model, save_model
+from tonewatch.model.store import english_stop_words, load_model, save_next_version
 from tonewatch.model.training import DEFAULT_SETTINGS, TrainingSettings, fit_classifier
 from tonewatch.operators.metrics import roc_auc
 
@@ -30,17 +30,17 @@ def train(
     settings: TrainingSettings = DEFAULT_SETTINGS,
     rejects_path: str | None = None,
 ) -> Trained:
-    """Save a new model in place of any earlier one. The test set is scored by the model as loaded again."""
+    """Save a new model that takes over from any earlier one. The test set is scored by the model as loaded again."""
     train_rows, test_rows = (read_dataset(spark, path, rejects_path) for path in (train_path, test_path))
     preview("train", train_rows)
     preview("test", test_rows)
 
     fit = fit_classifier(train_rows, english_stop_words() if stop_words is None else stop_words, settings)
-    save_model(spark, fit.model, model_path)
+    save_next_version(spark, fit.model, model_path)
     model = load_model(spark, model_path)
 
     scored = model.score_examples(test_rows)
     preview("predictions", scored)
-    area = roc_auc(scored, decimals=None).first().roc_auc
+    area = roc_auc(scored).first().roc_auc
     log.info("trained on %d rows; ROC AUC on test: %s", fit.n_train, area)
     return Trained(model, scored, area)

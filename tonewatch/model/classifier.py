@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions.clock import time_literal, utc_now
 from tonewatch.functions.numeric import logistic, verdict
-from tonewatch.operators.features import normalize_stop_words, values_of, with_scaled, with_term_counts
+from tonewatch.functions.text import normalize_stop_words
+from tonewatch.operators.features import values_of, with_scaled, with_term_counts
 from tonewatch.operators.frames import evaluate_once, union_all
 
 MAX_NUM_FEATURES = 1 << 22

@@ -50,7 +50,7 @@ def cross_validate(
     models = {f"_margin_{fold}": fit.model for fold, fit in enumerate(fits)}
     own_margin = F.coalesce(*(F.when(F.col("fold") == fold, F.col(name)) for fold, name in enumerate(models)))
     scored = materialize(with_margins(folded, "tweet", models).select(*folded.columns, own_margin.alias("margin")))
-    one_row_per_fold = roc_auc(scored, ["fold"], decimals=None).select("fold", F.col("roc_auc").alias("fold_auc"))
+    one_row_per_fold = roc_auc(scored, ["fold"]).select("fold", F.col("roc_auc").alias("fold_auc"))
     return scored.withColumn("prediction", verdict(F.col("margin"))).join(F.broadcast(one_row_per_fold), "fold")
 
 
@@ -69,7 +69,7 @@ def tune(
     def attempt(hashed: DataFrame, settings: TrainingSettings) -> tuple[Fit, int, float | None]:
         fit = fit_hashed(hashed.where("training"), stop_words, settings)
         margins = with_margin_of_counts(hashed.where("NOT training"), "term_counts", fit.model)
-        n_toxic, n_clean, area = roc_auc(margins, decimals=None).first()
+        n_toxic, n_clean, area = roc_auc(margins).first()
         return fit, n_toxic + n_clean, area
 
     both = train.withColumn("training", F.lit(True)).unionByName(validation.withColumn("training", F.lit(False)))
@@ -82,7 +82,7 @@ def tune(
 
     areas = [area or 0.0 for _, _, area in attempts]
     best = attempts[areas.index(max(areas))][0]
-    test_auc = roc_auc(best.model.score_examples(test), decimals=None).first().roc_auc
+    test_auc = roc_auc(best.model.score_examples(test)).first().roc_auc
     report = [
         (number, one.num_features, one.penalty, fit.n_train, n, area, fit is best, test_auc if fit is best else None)
         for number, (one, (fit, n, area)) in enumerate(zip(grid, attempts), start=1)
@@ -99,7 +99,7 @@ def cap_learning_curve(
     def measure(cap: int | None) -> tuple:
         fit = fit_classifier(train if cap is None else cap_per_class(train, cap), stop_words)
         with cached(fit.model.score_examples(test).select("label", "margin", "prediction")) as scored:
-            metrics, area = classification_metrics(scored).first(), roc_auc(scored, decimals=None).first()
+            metrics, area = classification_metrics(scored).first(), roc_auc(scored).first()
         return fit.class_sizes[CLEAN], fit.class_sizes[TOXIC], metrics.n, area.roc_auc, metrics.accuracy
 
     largest_class = max(class_sizes(train).values())

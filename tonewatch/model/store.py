@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.functions.clock import EPOCH, utc_now
+from tonewatch.functions.text import normalize_stop_words
 from tonewatch.model.classifier import Classifier, MulticlassClassifier
-from tonewatch.operators.features import DEFAULT_NUM_FEATURES, normalize_stop_words
+from tonewatch.operators.features import DEFAULT_NUM_FEATURES
 from tonewatch.operators.frames import collect_bounded
 from tonewatch.paths import SharedPath
+from tonewatch.session import in_parallel
 
 MODEL_FILE = "model.json"
+MLLIB_FOLDER = "stages"
 VERSION_PREFIX = "version="
 MAX_STOP_WORDS = 100_000
 MAX_WEIGHTS = 20_000_000
@@ -36,6 +40,21 @@ def save_model(spark: SparkSession, model: Classifier | MulticlassClassifier, pa
     (SharedPath(spark, path) / MODEL_FILE).write_text(json.dumps(document))
 
 
+def save_next_version(spark: SparkSession, model: Classifier, path: str) -> None:
+    """Make a model the one that ``load_model`` finds at the path: in a registry beside the others, else in their place."""
+    registry, earlier = ModelRegistry(spark, path), SharedPath(spark, path) / MODEL_FILE
+    if registry.versions():
+        registry.publish_next(model)
+    else:
+        last_version = json.loads(earlier.read_text()).get("version", 0) if earlier.exists() else 0
+        save_model(spark, replace(model, version=last_version + 1, saved_at=utc_now()), path)
+
+
+def holds_one_model(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a model folder or an MLlib pipeline, rather than a registry."""
+    return not {MODEL_FILE, MLLIB_FOLDER}.isdisjoint(SharedPath(spark, path).names())
+
+
 def load_model(spark: SparkSession, path: str) -> Classifier:
     """Load a model folder, the newest model of a registry, or a saved MLlib pipeline of the same design."""
     folder = SharedPath(spark, path)
@@ -44,7 +63,7 @@ def load_model(spark: SparkSession, path: str) -> Classifier:
         if "models" in document:
             raise ValueError(f"{path} holds a multiclass model, not a binary one")
         return _from_document(document)
-    if (folder / "stages").exists():
+    if (folder / MLLIB_FOLDER).exists():
         return from_mllib(PipelineModel.load(path))
     return ModelRegistry(spark, path).latest()
 
@@ -150,12 +169,16 @@ def stop_words_from_table(words: DataFrame) -> tuple[str, ...]:
 
 
 def models_from_tables(
-    versions: DataFrame, weights: DataFrame, stop_words: tuple[str, ...], num_features: int = DEFAULT_NUM_FEATURES
+    versions: DataFrame, weights: DataFrame, words: DataFrame, num_features: int = DEFAULT_NUM_FEATURES
 ) -> list[Classifier]:
     """The models in a table of versions, lowest first, with their rows of a weight table. A missing row counts 0."""
-    headers = collect_bounded(versions, MAX_WEIGHTS // num_features, "models").sort_by("model_version").to_pylist()
-    wanted = F.col("model_version").isin([header["model_version"] for header in headers])
-    in_use = weights.where(wanted & F.col("bucket_no").between(0, num_features - 1))
+    stop_words, listed = in_parallel(
+        versions.sparkSession,
+        [partial(stop_words_from_table, words), partial(collect_bounded, versions, MAX_WEIGHTS // num_features, "models")],
+    )
+    headers = listed.sort_by("model_version").to_pylist()
+    wanted = F.col("model_version").isin(listed["model_version"].to_pylist())
+    in_use = weights.where(wanted).where(f"bucket_no BETWEEN 0 AND {num_features - 1}")
     table = collect_bounded(in_use, MAX_WEIGHTS, "model weights")
     version_of, bucket_of, idf_of, coefficient_of = (
         table[name].to_numpy() for name in ("model_version", "bucket_no", "idf", "coefficient")

@@ -18,7 +18,8 @@ from tonewatch.operators.features import DEFAULT_NUM_FEATURES, buckets_of, fit_i
 from tonewatch.session import cached
 
 # An iteration costs a task a few milliseconds per million values, so small tasks would be all overhead.
-VALUES_PER_TASK = 400_000
+MIN_VALUES_PER_TASK = 400_000
+MAX_VALUES_PER_TASK = 20_000_000
 # With one class the best intercept is infinite; this one is as good to eight decimals of probability.
 CERTAIN_MARGIN = 20.0
 
@@ -119,8 +120,10 @@ def mean_log_loss(hashed: DataFrame, model: Classifier) -> float | None:
 
 
 def sized_for_iterations(instances: DataFrame, n_values: int) -> DataFrame:
-    """Merge partitions that are too small to be worth a task in every iteration."""
-    return instances.coalesce(math.ceil(n_values / VALUES_PER_TASK))
+    """Merge partitions so that an iteration is one wave of tasks, unless those would be tiny or very large."""
+    cores = instances.sparkSession.sparkContext.defaultParallelism
+    fewest, most = (math.ceil(n_values / size) for size in (MAX_VALUES_PER_TASK, MIN_VALUES_PER_TASK))
+    return instances.coalesce(max(fewest, min(cores, most)))
 
 
 def _solve(

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from tonewatch.functions.labels import CLASSES, CLEAN, TOXIC, look_up
+from tonewatch.functions.labels import CLASSES, CLEAN, TOXIC
+from tonewatch.functions.quoting import sql_name, sql_string
 from tonewatch.operators.frames import align_schema, count_cells, share_within, union_all
 
 CORPUS_SCHEMA = "tweet_id bigint, sentiment int, tweet string"
+LABELLED_SCHEMA = f"source string, source_id string, raw_label string, reason string, {CORPUS_SCHEMA}"
 REJECT_COLUMNS = ("source", "source_id", "raw_label", "tweet", "reason")
 
 # Two readings of the annotators' classes 0 (hate speech), 1 (offensive language) and 2 (neither).
@@ -52,29 +55,33 @@ def label_rows(rows: DataFrame, spec: SourceSpec) -> DataFrame:
 
     ``sentiment`` is set exactly for the rows that belong in the corpus, and ``reason`` exactly for faulty ones.
     """
-    text = F.col(spec.text_column)
-    label = F.col(spec.label_column).cast("string")
-    codes = {str(raw): code for raw, code in spec.label_map.items()}
-    reason = (
-        F.when(text.isNull(), "null_text")
-        .when(label.isNull(), "null_label")
-        .when(~label.isin(*codes, *spec.ignored_labels), "unknown_label")
-    )
-    return rows.withColumns(
-        {
-            "source": F.lit(spec.name),
-            "source_id": F.col(spec.id_column).cast("string"),
-            "raw_label": label,
-            "tweet": text,
-            "sentiment": F.when(text.isNotNull(), look_up(label, codes)),
-            "reason": reason,
-        }
-    )
-
-
-def label_sources(sources: Iterable[Source]) -> DataFrame:
+    text, label = sql_name(spec.text_column), f"string({sql_name(spec.label_column)})"
+    codes = " ".join(f"WHEN {_label_in(rows, spec, [raw])} THEN {code:d}" for raw, code in spec.label_map.items())
+    known = _label_in(rows, spec, [*spec.label_map, *spec.ignored_labels])
+    columns = {
+        "source": sql_string(spec.name),
+        "source_id": f"string({sql_name(spec.id_column)})",
+        "raw_label": label,
+        "tweet": text,
+        "sentiment": f"CASE WHEN {text} IS NULL THEN NULL {codes} END",
+        "reason": f"""CASE WHEN {text} IS NULL THEN 'null_text'
+                           WHEN {label} IS NULL THEN 'null_label'
+                           WHEN NOT {known} THEN 'unknown_label' END""",
+    }
+    return rows.withColumns({name: F.expr(value) for name, value in columns.items()})
+
+
+def _label_in(rows: DataFrame, spec: SourceSpec, labels: Collection[int | str]) -> str:
+    """Integer labels in an integer column are compared without a cast, so that the test can reach the file scan."""
+    column = sql_name(spec.label_column)
+    numeric = isinstance(rows.schema[spec.label_column].dataType, IntegralType)
+    if numeric and all(isinstance(label, int) for label in labels):
+        return f"{column} IN ({', '.join(map(str, labels))})"
+    return f"string({column}) IN ({', '.join(sql_string(str(label)) for label in labels)})"
+
+
+def label_sources(sources: Iterable[Source], schema: str = LABELLED_SCHEMA) -> DataFrame:
     """``label_rows`` over all sources, in common columns. ``tweet_id`` is null for a source without one."""
-    schema = f"source string, source_id string, raw_label string, reason string, {CORPUS_SCHEMA}"
     return union_all(align_schema(label_rows(rows, spec), schema) for rows, spec in sources)
 
 
@@ -90,7 +97,11 @@ def faulty_rows(labelled: DataFrame) -> DataFrame:
 
 def merge_sources(sources: Iterable[Source], schema: str = CORPUS_SCHEMA) -> DataFrame:
     """One binary corpus from any number of sources. Texts are unchanged and repeats stay; nothing is shuffled."""
-    return usable_rows(label_sources(sources), schema)
+
+    def usable(rows: DataFrame, spec: SourceSpec) -> DataFrame:
+        return rows.where(f"{sql_name(spec.text_column)} IS NOT NULL AND {_label_in(rows, spec, spec.label_map)}")
+
+    return label_sources(((usable(rows, spec), spec) for rows, spec in sources), schema)
 
 
 def class_counts(rows: DataFrame, label: str = "sentiment", classes: Sequence = CLASSES) -> DataFrame:

@@ -1,57 +1,19 @@
-"""From text to hashed TF-IDF features.
-
-A *token* is a piece of lower-cased text between two white-space characters. A *term* is a token that is not a
-stop word. A *bucket* is a term's MurmurHash3 modulo the feature width.
-"""
+"""From text to hashed TF-IDF features. A term's *bucket* is its MurmurHash3 modulo the feature width."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
 import numpy as np
-from pyspark.ml.feature import ElementwiseProduct, HashingTF, Tokenizer
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonewatch.functions.quoting import sql_name, sql_string
+from tonewatch.functions.text import terms
 
 DEFAULT_NUM_FEATURES = 10_000
 
-# The capitals that a JVM with a Turkish, Azeri or Lithuanian locale lower-cases in its own way.
-LOCALE_SENSITIVE_CAPITALS = "IJÌÍĨĮİ"
-
-
-def with_tokens(rows: DataFrame, text: str, output: str = "tokens") -> DataFrame:
-    """Add the text's tokens. Punctuation stays attached, empty tokens stay unless they trail, null counts as ''."""
-    prepared = f"coalesce({sql_name(text)}, '')"
-    for capital in LOCALE_SENSITIVE_CAPITALS:
-        prepared = f"replace({prepared}, '{capital}', '{capital.lower()}')"
-    tokenizer = Tokenizer(inputCol="_text", outputCol=output)
-    return tokenizer.transform(rows.withColumn("_text", F.expr(prepared))).drop("_text")
-
-
-def with_terms(rows: DataFrame, text: str, stop_words: Iterable[str], output: str = "terms") -> DataFrame:
-    """Add the text's terms, in order and with repeats."""
-    tokens = with_tokens(rows, text, output)
-    listed = ", ".join(map(sql_string, normalize_stop_words(stop_words)))
-    if not listed:
-        return tokens
-    return tokens.withColumn(output, F.expr(f"filter({sql_name(output)}, token -> token NOT IN ({listed}))"))
-
-
-def each_element(array: str) -> Column:
-    """One row per position and element of an array column.
-
-    Exploding the bare column would make Spark add a not-empty filter that computes the array twice more.
-    """
-    return F.posexplode(F.concat(array))
-
-
-def normalize_stop_words(words: Iterable[str]) -> tuple[str, ...]:
-    """The distinct words in lower case, sorted."""
-    return tuple(sorted({word.lower() for word in words}))
-
 
 def with_term_counts(
     rows: DataFrame,
@@ -62,21 +24,23 @@ def with_term_counts(
 ) -> DataFrame:
     """Add a sparse vector that counts the text's terms per bucket."""
     hasher = HashingTF(inputCol="_terms", outputCol=output, numFeatures=num_features)
-    return hasher.transform(with_terms(rows, text, stop_words, "_terms")).drop("_terms")
+    return hasher.transform(rows.withColumn("_terms", terms(text, stop_words))).drop("_terms")
 
 
-def with_bucket(terms: DataFrame, num_features: int, output: str = "bucket_no") -> DataFrame:
+def with_bucket(rows: DataFrame, num_features: int, output: str = "bucket_no") -> DataFrame:
     """Add the bucket of the ``term`` column. SQL's ``hash`` won't do: it treats a term's last bytes differently."""
-    hasher = HashingTF(inputCol="_single", outputCol="_hashed", numFeatures=num_features)
-    hashed = hasher.transform(terms.withColumn("_single", F.array("term")))
-    return hashed.withColumn(output, buckets_of("_hashed")[0]).drop("_single", "_hashed")
+    return _with_term_vector(rows, num_features, output).withColumn(output, buckets_of(output)[0])
 
 
-def with_term_weight(terms: DataFrame, weights: np.ndarray, output: str = "weight") -> DataFrame:
+def with_term_weight(rows: DataFrame, weights: np.ndarray, output: str = "weight") -> DataFrame:
     """Add the weight that belongs to the bucket of the ``term`` column."""
-    hasher = HashingTF(inputCol="_single", outputCol="_hashed", numFeatures=len(weights))
-    weighted = with_scaled(hasher.transform(terms.withColumn("_single", F.array("term"))), "_hashed", weights, output)
-    return weighted.withColumn(output, values_of(output)[0]).drop("_single", "_hashed")
+    weighted = with_scaled(_with_term_vector(rows, len(weights), "_hashed"), "_hashed", weights, output)
+    return weighted.withColumn(output, values_of(output)[0]).drop("_hashed")
+
+
+def _with_term_vector(rows: DataFrame, num_features: int, output: str) -> DataFrame:
+    hasher = HashingTF(inputCol="_terms", outputCol=output, numFeatures=num_features)
+    return hasher.transform(rows.withColumn("_terms", F.array("term"))).drop("_terms")
 
 
 def with_scaled(rows: DataFrame, vector: str, weights: np.ndarray, output: str) -> DataFrame:

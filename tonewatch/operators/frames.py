@@ -4,26 +4,31 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tonewatch.functions.numeric import ratio
+from tonewatch.functions.quoting import sql_name
+
+
+@cache
+def parse_schema(schema: str) -> StructType:
+    return StructType.fromDDL(schema)
 
 
 def align_schema(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """Fit rows to a schema: its order and types, null for missing columns, and no other columns."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     present = set(rows.columns)
-    return rows.select(
-        [
-            (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
-            for field in fields
-        ]
-    )
+
+    def fitted(field: StructField) -> str:
+        name = sql_name(field.name)
+        return f"CAST({name if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) AS {name}"
+
+    return rows.selectExpr(*map(fitted, parse_schema(schema) if isinstance(schema, str) else schema))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -33,7 +38,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few constant rows. They travel as Arrow, so reading them starts no Python worker."""
-    fields = StructType.fromDDL(schema)
+    fields = parse_schema(schema)
     columns = list(zip(*rows)) or [()] * len(fields)
     return spark.createDataFrame(pa.table([pa.array(column) for column in columns], fields.names), fields)
 

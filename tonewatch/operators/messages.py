@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.functions import messages as wire
-from tonewatch.operators.frames import evaluate_once
+from tonewatch.operators.frames import align_schema, evaluate_once
 
 
 def with_envelope(corpus: DataFrame, send_time: Column) -> DataFrame:
@@ -28,25 +28,13 @@ def decode_records(log: DataFrame) -> DataFrame:
 
     ``reason`` is null for a valid message, which is one with a text, and otherwise says what is wrong.
     """
-    payload, message = F.col("payload"), F.col("_message")
-    parsed = evaluate_once(log, "_sealed", wire.parse_payload(payload))
-    parsed = evaluate_once(parsed, "_message", wire.unseal(F.col("_sealed"), payload))
-    text = wire.json_string(message["text"])
-    reason = (
-        F.when(text.isNotNull(), None)
-        .when(payload.isNull() | (F.length(payload) == 0), "empty")
-        .when(~F.is_valid_utf8(payload.cast("string")), "bad_encoding")
-        .when(message.isNull(), "bad_json")
-        .otherwise("no_text")
-    )
-    return parsed.select(
-        *log.columns,
-        wire.message_id(message["ID"], payload).alias("id"),
-        text.alias("text"),
-        wire.known_label(message["sentiment"]).alias("sentiment"),
-        wire.send_time(message["timestamp"]).alias("sent_at"),
-        reason.alias("reason"),
-    )
+    reader = wire.PayloadReader("payload", "_parsed")
+    parsed = evaluate_once(evaluate_once(log, "_parsed", reader.parse()), "text", reader.text())
+    valid = F.isnotnull("text")
+    fields = {"id": reader.id(), "sentiment": reader.sentiment(), "sent_at": reader.sent_at()}
+    columns = {name: F.when(valid, field) for name, field in fields.items()}
+    decoded = parsed.withColumns({**columns, "reason": F.when(F.isnull("text"), reader.fault())})
+    return align_schema(decoded, f"{log.schema.toDDL()}, {wire.MESSAGE_SCHEMA}, reason string")
 
 
 def valid_messages(decoded: DataFrame) -> DataFrame:

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tonewatch.functions.labels import CLASSES, CLEAN, TOXIC
 from tonewatch.functions.numeric import log_loss, probability_band, ratio
 from tonewatch.operators.frames import count_cells, share_within, small_frame
-from tonewatch.operators.ranking import range_slices, running_totals
+from tonewatch.session import materialize
 
 # The label and the prediction of each cell of the confusion matrix.
 OUTCOMES = {"tp": (TOXIC, TOXIC), "fp": (CLEAN, TOXIC), "fn": (TOXIC, CLEAN), "tn": (CLEAN, CLEAN)}
 SCORE_DECIMALS = 6
+# However many rows there are, a slice this wide holds at most 15,625 different rounded margins.
+SLICE_WIDTH = 1 / 64
 PROBABILITY_BANDS = 10
 
 
@@ -62,15 +64,14 @@ def class_recalls(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def roc_auc(scored: DataFrame, by: Sequence[str] = (), decimals: int | None = SCORE_DECIMALS) -> DataFrame:
-    """The exact share of (toxic, clean) pairs that the margins order rightly, ties counting half.
+def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The exact share of (toxic, clean) pairs that the margins, at six decimals, order rightly; ties count half.
 
-    Pairs are counted, never formed: first within range slices of the distinct margins, then between slices.
-    The area is null for a group that lacks a class. Margins are compared at ``decimals`` places, if given.
+    Pairs are counted, never formed: first within narrow slices of the distinct margins, then between slices.
+    The area is null for a group that lacks a class.
     """
-    sliced = range_slices(_with_ties(_counts_by_margin(scored, by, decimals)), *by, "margin")
-    per_slice = _combine_in_order(sliced, [*by, "_slice"], "margin")
-    return _area(_combine_in_order(per_slice, by, "_slice"), by)
+    per_slice = _combine_in_order(_with_ties(_sliced_counts(scored, by)), [*by, "slice"], "margin")
+    return _area(_combine_in_order(per_slice, by, "slice"), by)
 
 
 def approx_roc_auc(scored: DataFrame, by: Sequence[str] = (), points: int = 1_000) -> DataFrame:
@@ -84,40 +85,49 @@ def approx_roc_auc(scored: DataFrame, by: Sequence[str] = (), points: int = 1_00
         F.count("*").alias("n"), F.percentile_approx("margin", fractions, 10 * steps).alias("quantiles")
     )
     quantiles = sketches.select(*by, "label", "n", F.posexplode("quantiles").alias("step", "margin"))
-    rows_stood_for = F.expr(f"n * (step + 1) DIV {steps} - n * step DIV {steps}")
-    curve = _counts_by_margin(quantiles, by, None, rows_stood_for)
+    rows_stood_for = f"n * (step + 1) DIV {steps} - n * step DIV {steps}"
+    curve = _counts_by_margin(quantiles, by, rows_stood_for)
     return _area(_combine_in_order(_with_ties(curve), by, "margin"), by)
 
 
-def _counts_by_margin(scored: DataFrame, by: Sequence[str], decimals: int | None, rows: Column | int = 1) -> DataFrame:
-    margin = F.col("margin") if decimals is None else F.round("margin", decimals)
-    return scored.groupBy(*by, margin.alias("margin")).agg(
-        F.sum(F.when(F.col("label") == TOXIC, rows).otherwise(0)).alias("n_toxic"),
-        F.sum(F.when(F.col("label") == CLEAN, rows).otherwise(0)).alias("n_clean"),
+def _sliced_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per rounded margin, with the ``slice`` that it lies in."""
+    counts = _counts_by_margin(scored.withColumn("margin", F.round("margin", SCORE_DECIMALS)), by)
+    return counts.withColumn("slice", F.floor(F.col("margin") / SLICE_WIDTH))
+
+
+def _counts_by_margin(scored: DataFrame, by: Sequence[str], rows: str = "1") -> DataFrame:
+    return scored.groupBy(*by, "margin").agg(
+        F.expr(f"sum(if(label = {TOXIC}, {rows}, 0)) AS n_toxic"),
+        F.expr(f"sum(if(label = {CLEAN}, {rows}, 0)) AS n_clean"),
     )
 
 
 def _with_ties(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("wins", F.col("n_toxic") / 2 * F.col("n_clean"))
+    return counts.withColumn("wins", F.expr("n_toxic / 2 * n_clean"))
 
 
 def _combine_in_order(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Merge ascending parts: a part's toxic rows also win against the clean rows of every part before it."""
-    clean_before = F.sum("n_clean").over(Window.partitionBy(*keys).orderBy(order)) - F.col("n_clean")
+    clean_before = F.sum("n_clean").over(_so_far(keys, order)) - F.col("n_clean")
     credited = parts.withColumn("wins", F.col("wins") + F.col("n_toxic").cast("double") * clean_before)
     return credited.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("n_toxic", "n_clean", "wins")))
 
 
+def _so_far(keys: Sequence[str], order: Column | str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def _area(totals: DataFrame, by: Sequence[str]) -> DataFrame:
     area = F.try_divide("wins", F.col("n_toxic").cast("double") * F.col("n_clean"))
     counts = (F.zeroifnull(name).alias(name) for name in ("n_toxic", "n_clean"))
     return totals.select(*by, *counts, area.alias("roc_auc"))
 
 
-def threshold_curve(scored: DataFrame, decimals: int | None = SCORE_DECIMALS) -> DataFrame:
-    """The ROC and precision-recall curve at every distinct margin, highest first; ``is_best`` marks the best F1."""
+def threshold_curve(scored: DataFrame) -> DataFrame:
+    """The ROC and precision-recall curve at every rounded margin, highest first; ``is_best`` marks the best F1."""
     amounts = {"position": F.lit(1), "tp": F.col("n_toxic"), "fp": F.col("n_clean")}
-    totals = running_totals(_counts_by_margin(scored, (), decimals), F.desc("margin"), amounts)
+    totals = _totals_from_the_top(materialize(_sliced_counts(scored, ())), amounts)
     tp, fp = F.col("tp"), F.col("fp")
     curve = totals.select(
         "position",
@@ -133,6 +143,23 @@ def threshold_curve(scored: DataFrame, decimals: int | None = SCORE_DECIMALS) ->
     return curve.withColumn("is_best", F.col("position") == best)
 
 
+def _totals_from_the_top(counts: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+    """Add each amount's running total from the highest margin down, and its grand total as ``total_<name>``.
+
+    Every slice is summed on its own and then raised by the sums of the slices above it.
+    """
+    slices = counts.groupBy("slice").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    downwards, overall = _so_far((), F.desc("slice")), Window.partitionBy()
+    offsets = slices.select(
+        "slice",
+        *((F.sum(name).over(downwards) - F.col(name)).alias(f"above_{name}") for name in amounts),
+        *(F.sum(name).over(overall).alias(f"total_{name}") for name in amounts),
+    )
+    in_slice = _so_far(["slice"], F.desc("margin"))
+    totals = {name: F.col(f"above_{name}") + F.sum(amount).over(in_slice) for name, amount in amounts.items()}
+    return counts.join(offsets, "slice").withColumns(totals)
+
+
 def calibration_bands(scored: DataFrame, bands: int = PROBABILITY_BANDS) -> DataFrame:
     """Predicted against observed toxicity in equal probability bands; an empty band has null measures."""
     probability, label = F.col("probability"), F.col("label")

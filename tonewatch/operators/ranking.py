@@ -1,4 +1,4 @@
-"""Row numbers, running totals and top-k selections that never put a whole group into one task.
+"""Row numbers and top-k selections that never put a whole group into one task.
 
 A corpus has two classes, so a window partitioned by class would use two tasks however large the cluster is.
 Here the sort order is cut into range slices. Each slice is worked on its own, and only one summary row per
@@ -8,7 +8,7 @@ slice is needed to join the slices up.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,31 +45,6 @@ def number_rows(rows: DataFrame, order: Sequence[str], within: Sequence[str] = (
     return numbered.select(*rows.columns, (F.col("_index") + F.col("_shift")).alias("row_num"), "group_size")
 
 
-def running_totals(rows: DataFrame, order: Column, amounts: Mapping[str, Column]) -> DataFrame:
-    """Add each amount's running total under its name, and its grand total as ``total_<name>``.
-
-    The values of ``order`` must be distinct, as they are after grouping by it.
-    """
-    sliced = materialize(range_slices(rows, order))
-    slices = sliced.groupBy("_slice").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    offsets = slices.select(
-        "_slice",
-        *((F.sum(name).over(Window.orderBy("_slice")) - F.col(name)).alias(f"_before_{name}") for name in amounts),
-        *(F.sum(name).over(Window.partitionBy()).alias(f"total_{name}") for name in amounts),
-    )
-    so_far = Window.partitionBy("_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return _join_slice_summary(sliced, offsets, ["_slice"]).select(
-        *rows.columns,
-        *((F.col(f"_before_{name}") + F.sum(amount).over(so_far)).alias(name) for name, amount in amounts.items()),
-        *(f"total_{name}" for name in amounts),
-    )
-
-
-def range_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Add ``_slice``, which never falls along ``order``. Its bounds are sampled, so read the result only once."""
-    return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
-
-
 def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """The first ``count`` rows in ascending order, for any size of input and any count.
 

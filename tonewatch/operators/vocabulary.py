@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions.labels import CLASSES, CLEAN, TOXIC
 from tonewatch.functions.numeric import ratio
-from tonewatch.operators.features import each_element, with_bucket, with_terms
-from tonewatch.operators.frames import small_frame
+from tonewatch.functions.text import terms
+from tonewatch.operators.features import with_bucket
+from tonewatch.operators.frames import evaluate_once, small_frame
 from tonewatch.operators.ranking import top_per_group
 
 SKETCH_MERGE_GROUPS = 256
@@ -19,8 +20,7 @@ SKETCH_MERGE_GROUPS = 256
 
 def term_occurrences(rows: DataFrame, text: str, stop_words: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per occurrence of a ``term``, with the ``keep`` columns."""
-    terms = with_terms(rows, text, stop_words)
-    return terms.select(*keep, each_element("terms").alias("_position", "term")).drop("_position")
+    return rows.select(*keep, F.explode(terms(text, stop_words)).alias("term"))
 
 
 def commonest(term: Column, occurrences: Column) -> Column:
@@ -30,11 +30,11 @@ def commonest(term: Column, occurrences: Column) -> Column:
 
 def top_terms_by_class(corpus: DataFrame, stop_words: Sequence[str], places: int) -> DataFrame:
     """The non-empty terms that occur in most tweets of each class, and their reach in the other class."""
-    terms = with_terms(corpus, "tweet", stop_words)
+    tweets = evaluate_once(corpus, "terms", terms("tweet", stop_words))
     # Each tweet's terms are followed by its distinct terms, so one pass counts occurrences and tweets.
-    listed = terms.select(
-        "sentiment", F.size("terms").alias("size"), F.concat("terms", F.array_distinct("terms")).alias("terms")
-    ).select("sentiment", "size", each_element("terms").alias("position", "term"))
+    listed = tweets.withColumn("size", F.size("terms")).select(
+        "sentiment", "size", F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("position", "term")
+    )
     is_occurrence, sentiment = F.col("position") < F.col("size"), F.col("sentiment")
     counts = (
         listed.where("term != ''")
@@ -60,11 +60,11 @@ def top_terms_by_class(corpus: DataFrame, stop_words: Sequence[str], places: int
 
 def hash_collisions(corpus: DataFrame, stop_words: Sequence[str], widths: Sequence[int]) -> DataFrame:
     """For each feature width, how the corpus's distinct terms share its buckets."""
-    terms = term_occurrences(corpus, "tweet", stop_words).distinct()
+    known = term_occurrences(corpus, "tweet", stop_words).distinct()
     for width in widths:
-        terms = with_bucket(terms, width, f"bucket_{width}")
-    places = (F.struct(F.lit(width).alias("num_features"), F.col(f"bucket_{width}").alias("bucket")) for width in widths)
-    loads = terms.select(F.inline(F.array(*places))).groupBy("num_features", "bucket").agg(F.count("*").alias("load"))
+        known = with_bucket(known, width, f"bucket_{width}")
+    places = (F.expr(f"struct({width} AS num_features, bucket_{width} AS bucket)") for width in widths)
+    loads = known.select(F.inline(F.array(*places))).groupBy("num_features", "bucket").agg(F.count("*").alias("load"))
     no_load = small_frame(corpus.sparkSession, ((width, 0) for width in widths), "num_features int, load bigint")
     load = F.col("load")
     return (
@@ -83,10 +83,9 @@ def hash_collisions(corpus: DataFrame, stop_words: Sequence[str], widths: Sequen
 
 def unseen_terms(messages: DataFrame, corpus: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Per day, how much of the messages' non-empty terms the corpus has never seen."""
-    terms = with_terms(messages, "text", stop_words).select(
-        F.to_date("appended_at").alias("day"), F.explode_outer(F.array_remove("terms", "")).alias("term")
-    )
-    live = terms.groupBy("day", "term").agg(F.count("term").alias("occurrences"))
+    sent = F.explode_outer(terms("text", [*stop_words, ""])).alias("term")
+    daily = messages.select(F.to_date("appended_at").alias("day"), sent)
+    live = daily.groupBy("day", "term").agg(F.count("term").alias("occurrences"))
     known = term_occurrences(corpus, "tweet", stop_words).distinct().withColumn("known", F.lit(True))
     unseen, occurrences = F.when(F.col("known").isNull(), F.col("term")), F.col("occurrences")
     n_terms, n_unseen = F.sum(occurrences), F.sum(F.when(unseen.isNotNull(), occurrences).otherwise(0))
@@ -111,9 +110,9 @@ def frequent_terms(rows: DataFrame, text: str, stop_words: Sequence[str], share:
     """
     # A sketch with m counters is off by at most 3.5 / m of the total, which this makes under half of ``error``.
     counters, places = math.ceil(8 / error), math.ceil(1 / (share - error))
-    terms = term_occurrences(rows, text, stop_words).where("term != ''")
     sketches = (
-        terms.withColumn("merge_group", F.spark_partition_id() % SKETCH_MERGE_GROUPS)
+        term_occurrences(rows, text, [*stop_words, ""])
+        .withColumn("merge_group", F.spark_partition_id() % SKETCH_MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(term, {counters})").alias("sketch"))
     )

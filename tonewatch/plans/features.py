@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonewatch.functions.text import terms, tokens
 from tonewatch.operators import features, vocabulary
 from tonewatch.operators.frames import spread
 from tonewatch.operators.sampling import sides, split_by_hash
@@ -15,15 +16,15 @@ FEATURE_WIDTHS = (1_000, 10_000, 100_000, 1_000_000)
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lower-case tokens of every annotated tweet, as the classifier sees them."""
-    tokens = features.with_tokens(Inputs(spark, data_dir).labeled_texts("tweet_id"), "tweet")
-    return tokens.select("tweet_id", features.each_element("tokens").alias("position", "token"))
+    tweets = Inputs(spark, data_dir).labeled_texts("tweet_id")
+    return tweets.select("tweet_id", F.posexplode(tokens("tweet")).alias("position", "token"))
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms of every annotated tweet: its tokens without the stop words, in order and with repeats."""
     inputs = Inputs(spark, data_dir)
-    terms = features.with_terms(inputs.labeled_texts("tweet_id"), "tweet", inputs.stop_words())
-    return terms.select("tweet_id", features.each_element("terms").alias("position", "term"))
+    tweets = inputs.labeled_texts("tweet_id")
+    return tweets.select("tweet_id", F.posexplode(terms("tweet", inputs.stop_words())).alias("position", "term"))
 
 
 def hashing_tf(spark: SparkSession, data_dir: str) -> DataFrame:

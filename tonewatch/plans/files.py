@@ -10,7 +10,7 @@ from tonewatch.operators.frames import spread, union_all
 from tonewatch.plans.inputs import Inputs, Workspace
 from tonewatch.sources.csv import read_csv, write_csv
 from tonewatch.sources.layouts import LABELED, SENTIMENT, UPLOAD_LAYOUTS
-from tonewatch.sources.uploads import audit_uploads, infer_columns, labelled_uploads, scan_uploads
+from tonewatch.sources.uploads import audit_uploads, infer_columns, scan_uploads, tuned_for_small_files
 from tonewatch.streaming.ingest import start_ingest
 from tonewatch.streaming.replay import instalments
 from tonewatch.streaming.runner import run_until_caught_up
@@ -51,8 +51,7 @@ def csv_upload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered file: its records, how many are bad, and how many would reach the corpus."""
     uploads = Inputs(spark, data_dir).table("csv_uploads")
     files = uploads.where(F.col("layout").isin([layout.name for layout in UPLOAD_LAYOUTS]))
-    records = labelled_uploads(spark, Workspace(spark).landing_folder(uploads))
-    return audit_uploads(files.select("file_id", "file_name", "layout"), records)
+    return audit_uploads(files.select("file_id", "file_name", "layout"), Workspace(spark).landing_folder(uploads))
 
 
 def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,5 +59,7 @@ def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark)
     corpus, quarantine = work.table("uploaded_corpus"), work.table("quarantine")
     for uploads in instalments(Inputs(spark, data_dir).table("csv_uploads"), "uploaded_at", 2):
-        run_until_caught_up(start_ingest(work.landing_folder(uploads), corpus, quarantine, work.run_options()))
+        landing = work.landing_folder(uploads)
+        with tuned_for_small_files(spark):
+            run_until_caught_up(start_ingest(landing, corpus, quarantine, work.run_options()))
     return corpus.read().drop("source_file")

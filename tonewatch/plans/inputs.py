@@ -56,12 +56,12 @@ class Inputs:
 
     def models(self) -> list[Classifier]:
         """All saved models, lowest version first."""
-        return models_from_tables(self.table("saved_models"), self.table("model_weights"), self.stop_words())
+        return models_from_tables(self.table("saved_models"), self.table("model_weights"), self.table("stop_words"))
 
     def current_model(self) -> Classifier:
         """The saved model with the highest version."""
         newest = self.table("saved_models").orderBy(F.desc("model_version")).limit(1)
-        models = models_from_tables(newest, self.table("model_weights"), self.stop_words())
+        models = models_from_tables(newest, self.table("model_weights"), self.table("stop_words"))
         if not models:
             raise LookupError(f"no model is saved in {self.data_dir}")
         return models[0]

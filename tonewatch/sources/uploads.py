@@ -6,17 +6,20 @@ commas, line breaks and doubled quotes, and any empty field is null.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tonewatch.operators.corpus import label_rows
-from tonewatch.operators.frames import small_frame, union_all
+from tonewatch.operators.frames import small_frame, spread, union_all
 from tonewatch.paths import SharedPath
-from tonewatch.session import materialize
+from tonewatch.session import materialize, session_settings
 from tonewatch.sources.layouts import UPLOAD_LAYOUTS, Layout
 
 # Only LF ends a record for the parser, which keeps CRLF inside quotes intact and allows both endings in one file.
@@ -28,6 +31,18 @@ QUARANTINE_SCHEMA = "source_file string, file_id bigint, fault string, record st
 COLUMN_REPORT_SCHEMA = "position int, column_name string, inferred_type string, n_filled bigint"
 
 
+def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for a ``with`` block that reads a landing folder, where most files hold a few kilobytes.
+
+    By default Spark gives a task at most 32 files, and a stream starts one task per new file just to learn its size.
+    """
+    settings = {
+        "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    return session_settings(spark, settings)
+
+
 def unpack_uploads(uploads: DataFrame, landing: str, layouts: Sequence[Layout] = UPLOAD_LAYOUTS) -> None:
     """Restore the files of an archive table (``file_id``, ``layout``, ``csv_text``) to a landing folder.
 
@@ -39,10 +54,6 @@ def unpack_uploads(uploads: DataFrame, landing: str, layouts: Sequence[Layout] =
     uri = str(folder).replace("s3a://", "s3://", 1)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import uuid
-
-        from pyarrow.fs import FileSystem
-
         files, root = FileSystem.from_uri(uri)
         for batch in batches:
             for upload in batch.to_pylist():
@@ -53,7 +64,7 @@ def unpack_uploads(uploads: DataFrame, landing: str, layouts: Sequence[Layout] =
             yield batch.select(["file_id"])
 
     wanted = uploads.where(F.col("layout").isin([layout.name for layout in layouts]))
-    written = wanted.select("file_id", "layout", "csv_text").mapInArrow(write_files, "file_id bigint")
+    written = spread(wanted.select("file_id", "layout", "csv_text")).mapInArrow(write_files, "file_id bigint")
     written.write.format("noop").mode("append").save()
 
 
@@ -64,9 +75,8 @@ def read_uploads(spark: SparkSession, landing: str, layout: Layout, stream: bool
     """
     raw = _read_fields(spark, f"{landing}/{layout.name}", layout.headers, layout.columns, stream)
     numbers = [field for field in layout.fields if field.type in NUMBER_PATTERNS]
-    fault = F.when(F.col("record").isNotNull(), "field_count")
-    for field in numbers:
-        fault = fault.when(_misfit(F.col(field.column), field.type), f"bad_number:{field.column}")
+    checks = " ".join(f"WHEN {_misfit(field.column, field.type)} THEN 'bad_number:{field.column}'" for field in numbers)
+    fault = F.expr(f"CASE WHEN record IS NOT NULL THEN 'field_count' {checks} END")
     as_text = F.to_csv(F.struct(*layout.columns), {"escape": '"'})
     return raw.withColumn("fault", fault).withColumns(
         {
@@ -101,7 +111,9 @@ def scan_uploads(
         for field in layout.fields
         if field.header not in drop
     ]
-    records = materialize(read_uploads(spark, landing, layout).select("source_file", "file_id", *kept, "fault", "record"))
+    with tuned_for_small_files(spark):
+        parsed = read_uploads(spark, landing, layout)
+        records = materialize(parsed.select("source_file", "file_id", *kept, "fault", "record"))
     bad_records(records).write.parquet(quarantine, mode="append")
     return good_records(records).drop("source_file")
 
@@ -119,15 +131,17 @@ def labelled_uploads(
     )
 
 
-def audit_uploads(files: DataFrame, records: DataFrame) -> DataFrame:
-    """Add to each file its numbers of records, of good and bad ones, and of those that would reach the corpus."""
-    good = F.col("fault").isNull()
-    counts = records.groupBy("file_id").agg(
-        F.count("*").alias("n_records"),
-        F.count_if(good).alias("n_good"),
-        F.count_if(~good).alias("n_bad"),
-        F.count_if(good & F.col("sentiment").isNotNull()).alias("n_usable"),
+def audit_uploads(files: DataFrame, landing: str) -> DataFrame:
+    """Add to each ``file_id`` its numbers of records, of good and bad ones, and of those that would reach the corpus."""
+    spark = files.sparkSession
+    tallies = (
+        "count(*) AS n_records",
+        "count_if(fault IS NULL) AS n_good",
+        "count(fault) AS n_bad",
+        "count_if(fault IS NULL AND sentiment IS NOT NULL) AS n_usable",
     )
+    with tuned_for_small_files(spark):
+        counts = materialize(labelled_uploads(spark, landing).groupBy("file_id").agg(*map(F.expr, tallies)))
     return files.join(counts, "file_id", "left").fillna(0, counts.columns[1:])
 
 
@@ -141,24 +155,20 @@ def infer_columns(spark: SparkSession, folder: str) -> DataFrame:
         return small_frame(spark, (), COLUMN_REPORT_SCHEMA)
     columns = [f"_c{position}" for position in range(len(headers))]
 
-    def describe(position: int) -> Column:
-        field, inferred = F.col(columns[position]), F.lit("string")
-        for kind in reversed(NUMBER_PATTERNS):
-            inferred = F.when((F.count(field) > 0) & (F.count_if(_misfit(field, kind)) == 0), kind).otherwise(inferred)
-        return F.struct(
-            F.lit(position).alias("position"),
-            F.lit(headers[position] or columns[position]).alias("column_name"),
-            inferred.alias("inferred_type"),
-            F.count(field).alias("n_filled"),
-        )
+    def describe(column: str) -> Column:
+        fitting = " ".join(f"WHEN NOT any({_misfit(column, kind)}) THEN '{kind}'" for kind in NUMBER_PATTERNS)
+        return F.expr(f"struct(CASE WHEN count({column}) = 0 THEN 'string' {fitting} ELSE 'string' END, count({column}))")
 
-    described = F.array(*map(describe, range(len(headers)))).alias("columns")
-    return _read_fields(spark, folder, headers, columns).agg(described).select(F.inline("columns"))
+    with tuned_for_small_files(spark):
+        found = _read_fields(spark, folder, headers, columns).agg(*map(describe, columns)).first()
+    report = ((position, headers[position] or name, *found[position]) for position, name in enumerate(columns))
+    return small_frame(spark, report, COLUMN_REPORT_SCHEMA)
 
 
 def _first_header(spark: SparkSession, folder: str) -> list[str]:
-    listing = spark.read.format("binaryFile").load(folder).where("length > 0")
-    first = listing.agg(F.min_by("path", F.struct(_file_id(), "path"))).first()[0]
+    with tuned_for_small_files(spark):
+        listing = spark.read.format("binaryFile").load(folder).where("length > 0")
+        first = listing.agg(F.min_by("path", F.struct(_file_id(), "path"))).first()[0]
     header = first and spark.read.options(**DIALECT).csv(first).first()
     return [(name or "").removesuffix("\r") for name in header or ()]
 
@@ -173,16 +183,17 @@ def _read_fields(
     raw = reader.schema(StructType([StructField(name, StringType()) for name in in_file])).csv(folder)
     named = raw.select("_metadata.file_path", _file_id(), "*").toDF("source_file", "file_id", *columns, "record")
     # A CRLF leaves its CR on a record's last field, and makes an empty line look like a record without text.
-    trimmed = {name: F.nullif(F.regexp_replace(name, r"\r\z", ""), F.lit("")) for name in columns}
+    trimmed = {name: rf"nullif(regexp_replace({name}, r'\r\z', ''), '')" for name in columns}
     for name in columns[:-1]:
-        trimmed[name] = F.when(F.col("record").isNull(), F.col(name)).otherwise(trimmed[name])
-    return named.where("record IS DISTINCT FROM ''").withColumns(trimmed)
+        trimmed[name] = f"if(record IS NULL, {name}, {trimmed[name]})"
+    return named.where("record IS DISTINCT FROM ''").withColumns({name: F.expr(sql) for name, sql in trimmed.items()})
 
 
 def _file_id() -> Column:
     return F.regexp_substr("_metadata.file_name", F.lit(r"\A-?\d+")).try_cast("bigint")
 
 
-def _misfit(field: Column, kind: str) -> Column:
-    """Whether a field is filled with something other than a plain number of that type. Casts alone allow padding."""
-    return field.isNotNull() & (~field.rlike(NUMBER_PATTERNS[kind]) | field.try_cast(kind).isNull())
+def _misfit(column: str, kind: str) -> str:
+    """SQL for: the field is filled with something other than a plain number of that type. Casts alone allow padding."""
+    fits = f"{column} RLIKE r'{NUMBER_PATTERNS[kind]}' AND try_cast({column} AS {kind}) IS NOT NULL"
+    return f"({column} IS NOT NULL AND NOT ({fits}))"

@@ -23,6 +23,7 @@ def start_ingest(
     """Load each file of the landing folder once: usable records into ``corpus``, bad ones into ``quarantine``.
 
     A file is read and written by a single task, so after a crash a table holds all of its rows or none.
+    Where files are many, run the stream within ``tuned_for_small_files``.
     """
     spark = corpus.spark
     corpus.create(INGESTED_SCHEMA)

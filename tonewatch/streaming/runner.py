@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -27,29 +28,30 @@ class RunOptions:
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. Only the first after a restart can have been stored before, in whole or in part."""
+    """One micro-batch. A replay was begun by an earlier run, which may have stored it in whole or in part."""
 
     rows: DataFrame
     number: int
     stream_id: str
-    may_be_replay: bool
+    is_replay: bool
 
     def append(self, rows: DataFrame, table: Table, keys: Sequence[str]) -> None:
         """Append rows derived from this batch, without doubling those that an earlier attempt stored."""
-        if self.may_be_replay:
+        if self.is_replay:
             table.append_missing(rows, keys)
         else:
             table.write(rows)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, options: RunOptions) -> StreamingQuery:
+    """Start a stream. It keeps its own copy of the settings made here, so the caller's session is left as it was."""
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    cores = str(spark.sparkContext.defaultParallelism)
     settings = {
         # A busy producer's sessions are merged where the records are read, so that its key gets few rows.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        # By default Spark starts one task per new file just to look up its size.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        # Writes are staged in a folder with this number. Under the default, 0, a write would also commit the files
+        # that a killed run has left there.
+        "mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30)),
     }
     with session_settings(spark, settings):
         return writer.option("checkpointLocation", options.checkpoint).trigger(**trigger).start()
@@ -58,12 +60,11 @@ def start(spark: SparkSession, writer: DataStreamWriter, options: RunOptions) ->
 def start_batches(stream: DataFrame, handle: Callable[[Batch], None], options: RunOptions) -> StreamingQuery:
     """Call ``handle`` for each batch. The position is stored after it returns."""
     spark = stream.sparkSession
-    restarted = SharedPath(spark, options.checkpoint).exists()
+    begun_earlier = (SharedPath(spark, options.checkpoint) / "offsets").names()
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        nonlocal restarted
-        handle(Batch(rows, number, spark.sparkContext.getLocalProperty("sql.streaming.queryId"), restarted))
-        restarted = False
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(Batch(rows, number, stream_id, is_replay=str(number) in begun_earlier))
 
     return start(spark, stream.writeStream.foreachBatch(on_batch), options)
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tonewatch.functions.labels import TOXIC
 from tonewatch.functions.messages import to_payload
 from tonewatch.model.classifier import Classifier, score_by_time
-from tonewatch.model.store import ModelRegistry
+from tonewatch.model.store import ModelRegistry, load_model
 from tonewatch.operators.frames import spread
 from tonewatch.operators.messages import decode_records, invalid_records, valid_messages
 from tonewatch.session import cached, in_parallel
@@ -32,6 +32,11 @@ def fixed_model(model: Classifier) -> Scorer:
     return partial(score_messages, model=model)
 
 
+def reloaded_model(spark: SparkSession, path: str) -> Scorer:
+    """A scorer that reads the model folder before every batch, so that a retrained model takes over at once."""
+    return lambda messages: score_messages(messages, load_model(spark, path))
+
+
 class ServingModels:
     """A scorer that looks for new versions before every batch and gives each message the model of its time.
 
@@ -91,7 +96,7 @@ def start_scoring(
     rejects.create(REJECTS_SCHEMA)
 
     def store(batch: Batch) -> None:
-        with cached(decode_batch(batch)) as decoded:
+        with cached(decode_batch(batch).drop("sentiment", "sent_at")) as decoded:
             in_parallel(
                 spark,
                 [

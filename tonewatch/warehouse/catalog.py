@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tonewatch.functions.quoting import sql_name, sql_string
+from tonewatch.functions.quoting import sql_qualified_name, sql_string
 from tonewatch.operators.frames import align_schema
 from tonewatch.paths import SharedPath
 
@@ -30,7 +30,7 @@ VERIFIED_MARKER = "_VERIFIED"
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create the database unless it exists, by default in the session's warehouse folder."""
     place = f" LOCATION {sql_string(location)}" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(name)}{place}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_qualified_name(name)}{place}")
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ class Table:
         folder.make_folder()
         division = "PARTITIONED BY (day)" if "day" in columns else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {sql_name(self.name)} ({schema}) USING parquet {division} "
+            f"CREATE TABLE IF NOT EXISTS {sql_qualified_name(self.name)} ({schema}) USING parquet {division} "
             f"LOCATION {sql_string(str(folder))}"
         )
         if adopting and division:
@@ -106,8 +106,8 @@ class Table:
             return
         for name in rewrite.names():
             day, location = sql_string(name.removeprefix("day=")), sql_string(f"{rewrite}/{name}")
-            self.spark.sql(f"ALTER TABLE {sql_name(self.name)} PARTITION (day = {day}) SET LOCATION {location}")
+            self.spark.sql(f"ALTER TABLE {sql_qualified_name(self.name)} PARTITION (day = {day}) SET LOCATION {location}")
 
     def _location(self, kind: str, name: str) -> str:
-        details = self.spark.sql(f"DESCRIBE {kind} EXTENDED {sql_name(name)}").collect()
+        details = self.spark.sql(f"DESCRIBE {kind} EXTENDED {sql_qualified_name(name)}").collect()
         return next(row[1] for row in reversed(details) if row[0] == "Location")
