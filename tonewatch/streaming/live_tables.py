@@ -6,7 +6,7 @@ Instead each batch is aggregated on its own and merged into the stored table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,50 +14,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch.operators.messages import valid_messages
-from tonewatch.operators.metrics import measures, outcome_counts
-from tonewatch.operators.traffic import toxic_share, with_day
+from tonewatch.operators.metrics import MEASURES, OUTCOMES, outcome_counts
+from tonewatch.operators.traffic import with_day
 from tonewatch.sources.topics import Topic
 from tonewatch.streaming.runner import Batch, RunOptions, start_batches
 from tonewatch.streaming.scoring import Scorer, decode_batch
-from tonewatch.warehouse.keyed import KeyedTable
+from tonewatch.warehouse.keyed import KeyedTable, MergeRule
 
 LATE_AFTER = "INTERVAL 10 MINUTES"
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class LiveTable:
-    """``contribute`` turns scored messages into stored rows, ``merge`` combines those, ``present`` is for reading."""
+    """``contribute`` turns scored messages into rows of the rule's schema."""
 
-    schema: str
-    contribute: Step
-    merge: Step
-    present: Step
+    contribute: Callable[[DataFrame], DataFrame]
+    rule: MergeRule
 
-    def start(self, spark: SparkSession, topic: Topic, score: Scorer, path: str, options: RunOptions) -> StreamingQuery:
-        table = KeyedTable(spark, path, self.schema, self.merge)
+    def start(self, spark: SparkSession, topic: Topic, score: Scorer, name: str, options: RunOptions) -> StreamingQuery:
+        """Keep the table ``name`` up to date. A batch that is replayed after a crash changes nothing."""
+        table = KeyedTable(spark, name, self.rule)
 
         def update(batch: Batch) -> None:
             table.upsert(self.contribute(score(valid_messages(decode_batch(batch)))), batch.number)
 
         return start_batches(topic.stream(spark, options.max_records), update, options)
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        return self.present(KeyedTable(spark, path, self.schema, self.merge).read())
-
-
-def _sum_by(keys: Sequence[str]) -> Step:
-    return lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.drop(*keys).columns))
-
 
 def _hours(scored: DataFrame) -> DataFrame:
-    hours = scored.withColumn("hour", F.window(F.coalesce("sent_at", "appended_at"), "1 hour"))
-    return hours.select(
-        F.col("hour.start").alias("hour_start"),
-        F.lit(1).alias("n"),
-        F.col("prediction").alias("n_toxic"),
-        (F.col("appended_at") > F.col("hour.end") + F.expr(LATE_AFTER)).alias("n_late"),
+    return scored.withColumn("hour", F.window(F.coalesce("sent_at", "appended_at"), "1 hour")).selectExpr(
+        "hour.start AS hour_start",
+        "1 AS n",
+        "prediction AS n_toxic",
+        f"appended_at > hour.end + {LATE_AFTER} AS n_late",
     )
 
 
@@ -67,47 +56,43 @@ def _outcomes(scored: DataFrame) -> DataFrame:
 
 
 def _sightings(scored: DataFrame) -> DataFrame:
-    return scored.where("id != ''").select(
+    return scored.where("id != ''").selectExpr(
         "id",
-        F.lit(1).alias("n_messages"),
-        F.col("prediction").alias("n_toxic"),
-        F.col("appended_at").alias("first_seen"),
-        F.col("appended_at").alias("last_seen"),
-        F.struct("msg_offset", "text", "prediction").alias("latest"),
-    )
-
-
-def _merge_sightings(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("id").agg(
-        F.sum("n_messages").alias("n_messages"),
-        F.sum("n_toxic").alias("n_toxic"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.max("latest").alias("latest"),
+        "1 AS n_messages",
+        "prediction AS n_toxic",
+        "appended_at AS first_seen",
+        "appended_at AS last_seen",
+        "struct(msg_offset, text, prediction) AS latest",
     )
 
 
 # Messages and toxic share per hour of sending. A message without a usable send time counts at its arrival.
 HOURLY_TOXICITY = LiveTable(
-    "hour_start timestamp_ntz, n bigint, n_toxic bigint, n_late bigint",
     _hours,
-    _sum_by(["hour_start"]),
-    lambda rows: rows.select("hour_start", "n", "n_toxic", toxic_share(), "n_late"),
+    MergeRule(
+        schema="hour_start timestamp_ntz, n bigint, n_toxic bigint, n_late bigint",
+        aggregates={"n": "sum", "n_toxic": "sum", "n_late": "sum"},
+        shown=["hour_start", "n", "n_toxic", "n_toxic / n AS toxic_share", "n_late"],
+    ),
 )
 
 # Accuracy, precision, recall and F1 per day and serving model, from the labels that messages carry.
 DAILY_METRICS = LiveTable(
-    "day date, model_version bigint, tp bigint, fp bigint, fn bigint, tn bigint",
     _outcomes,
-    _sum_by(["day", "model_version"]),
-    lambda rows: rows.withColumns(measures()),
+    MergeRule(
+        schema="day date, model_version bigint, tp bigint, fp bigint, fn bigint, tn bigint",
+        aggregates=dict.fromkeys(OUTCOMES, "sum"),
+        shown=["*", *(f"{formula} AS {name}" for name, formula in MEASURES.items())],
+    ),
 )
 
 # Per tweet id: how often it was sent and flagged, and the message with its highest offset.
 TWEET_TALLY = LiveTable(
-    "id string, n_messages bigint, n_toxic bigint, first_seen timestamp_ntz, last_seen timestamp_ntz, "
-    "latest struct<last_offset: bigint, last_text: string, last_prediction: int>",
     _sightings,
-    _merge_sightings,
-    lambda rows: rows.select("*", "latest.*").drop("latest"),
+    MergeRule(
+        schema="id string, n_messages bigint, n_toxic bigint, first_seen timestamp_ntz, last_seen timestamp_ntz, "
+        "latest struct<last_offset: bigint, last_text: string, last_prediction: int>",
+        aggregates={"n_messages": "sum", "n_toxic": "sum", "first_seen": "min", "last_seen": "max", "latest": "max"},
+        shown=["* EXCEPT (latest)", "latest.*"],
+    ),
 )

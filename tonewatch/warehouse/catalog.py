@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonewatch.functions.quoting import sql_qualified_name, sql_string
-from tonewatch.operators.frames import align_schema
+from tonewatch.operators.frames import align_schema, parse_schema
 from tonewatch.paths import SharedPath
 
 CORPUS_TABLE_SCHEMA = "_c0 string, sentiment int, tweet string"
@@ -33,39 +33,54 @@ def create_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_qualified_name(name)}{place}")
 
 
+def corpus_table(spark: SparkSession, name: str) -> Table:
+    """The table of labelled tweets, created if it is missing."""
+    return Table(spark, name).create(CORPUS_TABLE_SCHEMA)
+
+
+def predictions_table(spark: SparkSession, name: str) -> Table:
+    """The table of scored messages, divided by their day of arrival and created if it is missing."""
+    return Table(spark, name).create(PREDICTIONS_SCHEMA, divided_by="day")
+
+
+def rejects_table(spark: SparkSession, name: str) -> Table:
+    """The table of records that cannot be scored, created if it is missing."""
+    return Table(spark, name).create(REJECTS_SCHEMA)
+
+
 @dataclass(frozen=True)
 class Table:
-    """A catalog table, named ``table`` or ``database.table``. One that has a ``day`` column is divided by day."""
+    """A catalog table, named ``table`` or ``database.table``."""
 
     spark: SparkSession
     name: str
 
-    def create(self, schema: str) -> Table:
-        """Create database and table where they are missing, adopting files that a lost catalog left behind."""
-        columns = StructType.fromDDL(schema).names
-        database, _, short_name = self.name.rpartition(".")
-        database = database or self.spark.catalog.currentDatabase()
-        create_database(self.spark, database)
+    def create(self, schema: str, divided_by: str | None = None) -> Table:
+        """Create database, table and columns where they are missing. Files that a lost catalog left are adopted."""
         if self.spark.catalog.tableExists(self.name):
-            missing = set(columns) - set(self.spark.table(self.name).columns)
-            if missing:
-                raise ValueError(f"table {self.name} exists without the columns {', '.join(sorted(missing))}")
+            self._add_missing_columns(schema)
             return self
 
-        folder = SharedPath(self.spark, self._location("DATABASE", database)) / short_name.lower()
+        database, _, short_name = self.name.rpartition(".")
+        database = database or self.spark.catalog.currentDatabase()
+        create_database(self.spark, database)
+        folder = self._location("DATABASE", database) / short_name.lower()
         adopting = folder.exists()
         folder.make_folder()
-        division = "PARTITIONED BY (day)" if "day" in columns else ""
+        division = f"PARTITIONED BY ({divided_by})" if divided_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {sql_qualified_name(self.name)} ({schema}) USING parquet {division} "
             f"LOCATION {sql_string(str(folder))}"
         )
-        if adopting and division:
+        if adopting and divided_by:
             self.spark.catalog.recoverPartitions(self.name)
-            for rewrite in (folder / REWRITES_FOLDER).names():
-                self._switch_to(folder / REWRITES_FOLDER / rewrite)
+            for rewrite in self._rewrites():
+                self._switch_to(rewrite)
         return self
 
+    def folder(self) -> SharedPath:
+        return self._location("TABLE", self.name)
+
     def read(self) -> DataFrame:
         """The table's rows, including those that other sessions and running streams have added."""
         self.spark.catalog.refreshTable(self.name)
@@ -92,7 +107,7 @@ class Table:
         """
         if not expected:
             return
-        rewrite = SharedPath(self.spark, self._location("TABLE", self.name)) / REWRITES_FOLDER / str(time.time_ns())
+        rewrite = self.folder() / REWRITES_FOLDER / str(time.time_ns())
         schema = self.spark.table(self.name).schema
         align_schema(rows, schema).write.partitionBy("day").parquet(str(rewrite))
         written = dict(self.spark.read.schema(schema).parquet(str(rewrite)).groupBy("day").count().collect())
@@ -101,13 +116,31 @@ class Table:
         (rewrite / VERIFIED_MARKER).write_text("")
         self._switch_to(rewrite)
 
-    def _switch_to(self, rewrite: SharedPath) -> None:
-        if not (rewrite / VERIFIED_MARKER).exists():
-            return
-        for name in rewrite.names():
-            day, location = sql_string(name.removeprefix("day=")), sql_string(f"{rewrite}/{name}")
-            self.spark.sql(f"ALTER TABLE {sql_qualified_name(self.name)} PARTITION (day = {day}) SET LOCATION {location}")
+    def superseded_folders(self) -> list[str]:
+        """The folders of days that have been replaced since, which a retention policy may remove."""
+        copies = [(day, f"{folder}/{day}") for folder in (self.folder(), *self._rewrites()) for day in folder.names()]
+        in_use = set(dict(copies).values())
+        return [path for _, path in copies if path not in in_use]
+
+    def _add_missing_columns(self, schema: str) -> None:
+        present = self.spark.table(self.name).columns
+        missing = StructType([field for field in parse_schema(schema) if field.name not in present])
+        if missing:
+            self.spark.sql(f"ALTER TABLE {sql_qualified_name(self.name)} ADD COLUMNS ({missing.toDDL()})")
 
-    def _location(self, kind: str, name: str) -> str:
+    def _rewrites(self) -> list[SharedPath]:
+        """The verified results of ``replace_days``, oldest first."""
+        folder = self.folder() / REWRITES_FOLDER
+        return [folder / name for name in folder.names() if (folder / name / VERIFIED_MARKER).exists()]
+
+    def _switch_to(self, rewrite: SharedPath) -> None:
+        alter = f"ALTER TABLE {sql_qualified_name(self.name)}"
+        days = {name: f"PARTITION (day = {sql_string(name.removeprefix('day='))})" for name in rewrite.names()}
+        if days:
+            self.spark.sql(f"{alter} ADD IF NOT EXISTS {' '.join(days.values())}")
+        for name, partition in days.items():
+            self.spark.sql(f"{alter} {partition} SET LOCATION {sql_string(f'{rewrite}/{name}')}")
+
+    def _location(self, kind: str, name: str) -> SharedPath:
         details = self.spark.sql(f"DESCRIBE {kind} EXTENDED {sql_qualified_name(name)}").collect()
-        return next(row[1] for row in reversed(details) if row[0] == "Location")
+        return SharedPath(self.spark, next(row[1] for row in reversed(details) if row[0] == "Location"))

@@ -5,23 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewatch.operators.corpus import LABELED_TWEETS, SourceSpec, label_rows, usable_rows
-from tonewatch.warehouse.keyed import KeyedTable
+from tonewatch.operators.corpus import LABELED_TWEETS, SourceSpec, merge_sources
+from tonewatch.warehouse.keyed import KeyedTable, MergeRule
 
-# After the key, the columns stand in order of precedence. An original has no upload time, and null loses.
-JUDGEMENT_SCHEMA = "tweet_id bigint, uploaded_at timestamp_ntz, file_id bigint, sentiment int, tweet string"
+# The fields stand in order of precedence, and the greatest judgement wins. An original has no upload time; null loses.
+JUDGEMENT_FIELDS = "uploaded_at timestamp_ntz, file_id bigint, sentiment int, tweet string"
+LATEST_JUDGEMENT = MergeRule(
+    f"tweet_id bigint, judgement struct<{JUDGEMENT_FIELDS}>", {"judgement": "max"}, ["tweet_id", "judgement.*"]
+)
 
 
-def judgement_table(spark: SparkSession, path: str) -> KeyedTable:
+def judgement_table(spark: SparkSession, name: str) -> KeyedTable:
     """The table keeps each id's winning row, so applying files twice or out of order makes no difference."""
-    return KeyedTable(spark, path, JUDGEMENT_SCHEMA, _winners)
+    return KeyedTable(spark, name, LATEST_JUDGEMENT)
 
 
 def upsert_judgements(table: KeyedTable, rows: DataFrame, spec: SourceSpec = LABELED_TWEETS) -> None:
     """Merge source rows with an id, a text and a known class. Uploads carry ``uploaded_at`` and ``file_id``."""
-    table.upsert(usable_rows(label_rows(rows, spec), JUDGEMENT_SCHEMA).where("tweet_id IS NOT NULL"))
-
-
-def _winners(rows: DataFrame) -> DataFrame:
-    winner = F.max(F.struct("uploaded_at", "file_id", "sentiment", "tweet"))
-    return rows.groupBy("tweet_id").agg(winner.alias("winner")).select("tweet_id", "winner.*")
+    usable = merge_sources([(rows, spec)], f"tweet_id bigint, {JUDGEMENT_FIELDS}").where("tweet_id IS NOT NULL")
+    table.upsert(usable.select("tweet_id", F.struct(*usable.columns[1:]).alias("judgement")))

@@ -2,73 +2,105 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tonewatch.operators.frames import align_schema, small_frame
-from tonewatch.paths import SharedPath
+from tonewatch.functions.quoting import sql_qualified_name
+from tonewatch.operators.frames import align_schema, parse_schema
+from tonewatch.warehouse.catalog import Table
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A folder with one row per key, filled by numbered batches from one writer.
+class MergeRule:
+    """How rows with the same key become one.
 
-    ``merge`` reduces rows of the table's schema to one per key; order and grouping must not matter to it.
-    Each subfolder holds the merged rows of a range of batches and appears in one rename. A new batch absorbs the
-    latest ranges that are no longer than its own, so reading merges only a logarithmic number of them, and a row is
-    rewritten only a logarithmic number of times.
+    ``aggregates`` names ``sum``, ``min`` or ``max`` for each column of ``schema`` that is not part of the key.
+    ``shown`` lists the SQL expressions over a merged row that readers see.
     """
 
-    spark: SparkSession
-    path: str
     schema: str
-    merge: Callable[[DataFrame], DataFrame]
+    aggregates: Mapping[str, str]
+    shown: Sequence[str]
 
-    def read(self) -> DataFrame:
-        ranges = self._current_ranges()
-        return self.merge(self._rows(ranges)) if len(ranges) > 1 else self._rows(ranges)
+    @property
+    def keys(self) -> list[str]:
+        return [name for name in parse_schema(self.schema).names if name not in self.aggregates]
+
+    @property
+    def merged(self) -> list[str]:
+        return [f"{function}({name}) AS {name}" for name, function in self.aggregates.items()]
+
+
+class KeyedTable:
+    """A table with one row per key, filled by numbered batches from one writer and created if it is missing.
+
+    Readers query the view ``name``. Behind it, each partition of ``<name>_parts`` holds the merged rows of a run
+    of batches. A new batch absorbs the latest runs that are no longer than its own, so the view merges only a
+    logarithmic number of partitions. The view is switched last, so a failed upsert leaves the earlier rows in place.
+    """
 
-    def next_batch(self) -> int:
-        return max((batches.stop for batches in self._stored_ranges()), default=0)
+    def __init__(self, spark: SparkSession, name: str, rule: MergeRule) -> None:
+        self.spark, self.name, self._rule = spark, name, rule
+        self._parts = Table(spark, f"{name}_parts").create(f"{rule.schema}, batches string", divided_by="batches")
+        self._folder = self._parts.folder()
+        self._point_view()
+
+    def read(self) -> DataFrame:
+        return Table(self.spark, self.name).read()
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Insert new keys and update known ones. Repeating the number of the last batch changes nothing."""
-        start = self.next_batch()
+        kept, absorbed = self._current_runs(), []
+        start = kept[-1].stop if kept else 0
         stop = start + 1 if batch is None else batch + 1
         if stop == start:
             return
         if stop < start:
-            raise ValueError(f"{self.path} is past batch {batch}; it belongs to another checkpoint")
-        kept, absorbed = self._current_ranges(), []
+            raise ValueError(f"{self.name} is past batch {batch}; it belongs to another checkpoint")
         while kept and len(kept[-1]) <= stop - start:
             absorbed.append(kept.pop())
             start = absorbed[-1].start
 
-        draft = SharedPath(self.spark, self.path).draft()
-        self.merge(align_schema(rows, self.schema).union(self._rows(absorbed))).write.parquet(str(draft))
-        draft.rename(SharedPath(self.spark, self._folder(range(start, stop))))
-
-    def superseded(self) -> list[str]:
-        """The subfolders that later ones have absorbed, which a retention policy may remove."""
-        current = self._current_ranges()
-        return [self._folder(batches) for batches in self._stored_ranges() if batches not in current]
-
-    def _stored_ranges(self) -> list[range]:
-        return [range(*map(int, name.split("-"))) for name in SharedPath(self.spark, self.path).names()]
-
-    def _current_ranges(self) -> list[range]:
+        earlier = self._parts.read().where(_in_runs(absorbed)).drop("batches")
+        grouped = align_schema(rows, self._rule.schema).union(earlier).groupBy(*self._rule.keys)
+        draft = self._folder.draft()
+        grouped.agg(*map(F.expr, self._rule.merged)).write.parquet(str(draft))
+        draft.rename(self._folder / f"batches={_label(range(start, stop))}")
+        self._point_view()
+
+    def superseded_folders(self) -> list[str]:
+        """The partitions that later ones have absorbed, which a retention policy may remove."""
+        current = self._current_runs()
+        return [f"{self._folder}/batches={_label(run)}" for run in self._stored_runs() if run not in current]
+
+    def _point_view(self) -> None:
+        runs, parts = self._current_runs(), sql_qualified_name(self._parts.name)
+        rows = f"SELECT * EXCEPT (batches) FROM {parts} WHERE {_in_runs(runs)}"
+        if runs:
+            self.spark.sql(f"ALTER TABLE {parts} ADD IF NOT EXISTS PARTITION (batches = '{_label(runs[-1])}')")
+        if len(runs) > 1:
+            keys = ", ".join(self._rule.keys)
+            rows = f"SELECT {keys}, {', '.join(self._rule.merged)} FROM ({rows}) GROUP BY {keys}"
+        shown = ", ".join(self._rule.shown)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {sql_qualified_name(self.name)} AS SELECT {shown} FROM ({rows})")
+
+    def _stored_runs(self) -> list[range]:
+        return [range(*map(int, name.removeprefix("batches=").split("-"))) for name in self._folder.names()]
+
+    def _current_runs(self) -> list[range]:
         current: list[range] = []
-        for batches in sorted(self._stored_ranges(), key=lambda batches: batches.stop, reverse=True):
-            if not current or batches.stop <= current[0].start:
-                current.insert(0, batches)
+        for run in sorted(self._stored_runs(), key=lambda run: run.stop, reverse=True):
+            if not current or run.stop <= current[0].start:
+                current.insert(0, run)
         return current
 
-    def _rows(self, ranges: Sequence[range]) -> DataFrame:
-        if not ranges:
-            return small_frame(self.spark, (), self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, ranges))
 
-    def _folder(self, batches: range) -> str:
-        return f"{self.path}/{batches.start:010d}-{batches.stop:010d}"
+def _label(run: range) -> str:
+    return f"{run.start}-{run.stop}"
+
+
+def _in_runs(runs: Sequence[range]) -> str:
+    return " OR ".join(f"batches = '{_label(run)}'" for run in runs) or "false"
