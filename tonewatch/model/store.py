@@ -10,14 +10,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, IDFModel, StopWordsRemover, Tokenizer
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewatch.functions.clock import EPOCH, utc_now
+from tonewatch.functions.clock import utc_now
 from tonewatch.functions.text import normalize_stop_words
 from tonewatch.model.classifier import Classifier, MulticlassClassifier
+from tonewatch.model.mllib import from_mllib
 from tonewatch.operators.features import DEFAULT_NUM_FEATURES
 from tonewatch.operators.frames import collect_bounded
 from tonewatch.paths import SharedPath
@@ -28,7 +28,6 @@ MLLIB_FOLDER = "stages"
 VERSION_PREFIX = "version="
 MAX_STOP_WORDS = 100_000
 MAX_WEIGHTS = 20_000_000
-MLLIB_STAGES = (Tokenizer, StopWordsRemover, HashingTF, IDFModel, LogisticRegressionModel)
 
 
 def save_model(spark: SparkSession, model: Classifier | MulticlassClassifier, path: str) -> None:
@@ -146,17 +145,6 @@ class ModelRegistry:
         return SharedPath(self._spark, f"{self._folder(version)}/{MODEL_FILE}")
 
 
-def from_mllib(fitted: PipelineModel) -> Classifier:
-    """The classifier that scores like a fitted MLlib pipeline of the ``MLLIB_STAGES``."""
-    if tuple(map(type, fitted.stages)) != MLLIB_STAGES:
-        raise ValueError(f"expected the stages {', '.join(stage.__name__ for stage in MLLIB_STAGES)}")
-    _, remover, hasher, idf, regression = fitted.stages
-    if remover.getCaseSensitive() or hasher.getBinary() or regression.getThreshold() != 0.5:
-        raise ValueError("case-sensitive stop words, binary counts and thresholds other than 0.5 are not supported")
-    coefficients = regression.coefficients.toArray()
-    return Classifier(remover.getStopWords(), idf.idf.toArray(), coefficients, regression.intercept, saved_at=EPOCH)
-
-
 def english_stop_words() -> tuple[str, ...]:
     """Spark's own English list."""
     return normalize_stop_words(StopWordsRemover.loadDefaultStopWords("english"))

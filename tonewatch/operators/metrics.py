@@ -15,6 +15,13 @@ from tonewatch.session import materialize
 
 # The label and the prediction of each cell of the confusion matrix.
 OUTCOMES = {"tp": (TOXIC, TOXIC), "fp": (CLEAN, TOXIC), "fn": (TOXIC, CLEAN), "tn": (CLEAN, CLEAN)}
+# SQL over the outcome counts; a measure is 0 where it is undefined.
+MEASURES = {
+    "accuracy": "zeroifnull(try_divide(tp + tn, tp + fp + fn + tn))",
+    "precision": "zeroifnull(try_divide(tp, tp + fp))",
+    "recall": "zeroifnull(try_divide(tp, tp + fn))",
+    "f1": "zeroifnull(try_divide(2 * tp, 2 * tp + fp + fn))",
+}
 SCORE_DECIMALS = 6
 # However many rows there are, a slice this wide holds at most 15,625 different rounded margins.
 SLICE_WIDTH = 1 / 64
@@ -30,21 +37,13 @@ def outcome_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return scored.groupBy(*by).agg(*cells)
 
 
-def measures() -> dict[str, Column]:
-    """Accuracy, precision, recall and F1 from the columns of ``outcome_counts``; 0 where undefined."""
-    tp, fp, fn, tn = map(F.col, OUTCOMES)
-    return {
-        "accuracy": ratio(tp + tn, tp + fp + fn + tn),
-        "precision": ratio(tp, tp + fp),
-        "recall": ratio(tp, tp + fn),
-        "f1": ratio(2 * tp, 2 * tp + fp + fn),
-    }
+def classification_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The row count ``n``, the four outcome counts and the four ``MEASURES``, from one pass."""
+    return _with_measures(outcome_counts(scored, by).selectExpr(*by, "tp + fp + fn + tn AS n", *OUTCOMES))
 
 
-def classification_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The row count ``n``, the four outcome counts and the four ``measures``, from one pass."""
-    counts = outcome_counts(scored, by)
-    return counts.select(*by, F.expr("tp + fp + fn + tn").alias("n"), *OUTCOMES).withColumns(measures())
+def _with_measures(counts: DataFrame) -> DataFrame:
+    return counts.withColumns({name: F.expr(formula) for name, formula in MEASURES.items()})
 
 
 def confusion_matrix(scored: DataFrame, **groups: Sequence) -> DataFrame:
@@ -179,7 +178,7 @@ def calibration_bands(scored: DataFrame, bands: int = PROBABILITY_BANDS) -> Data
 
 
 def bootstrap_intervals(scored: DataFrame, seed: int, resamples: int = 2_000, confidence: float = 0.95) -> DataFrame:
-    """Each of the four ``measures`` with its bootstrap percentile interval.
+    """Each of the four ``MEASURES`` with its bootstrap percentile interval.
 
     The measures depend on a resample only through its four outcome counts, and those follow a multinomial law.
     Drawing the counts directly is the exact bootstrap and takes a single pass over the rows.
@@ -192,8 +191,7 @@ def bootstrap_intervals(scored: DataFrame, seed: int, resamples: int = 2_000, co
         [(False, *observed), *((True, *resample) for resample in drawn)],
         f"resampled boolean, {', '.join(f'{name} bigint' for name in OUTCOMES)}",
     )
-    named = measures()
-    values = counts.withColumns(named).unpivot("resampled", list(named), "metric", "value")
+    values = _with_measures(counts).unpivot("resampled", list(MEASURES), "metric", "value")
     resampled, tail = F.when(F.col("resampled"), F.col("value")), (1 - confidence) / 2
     return values.groupBy("metric").agg(
         F.lit(n).cast("bigint").alias("n"),

@@ -140,9 +140,9 @@ def stream_tweet_tally(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replay_live_table(inputs: Inputs, table: LiveTable, scorer: Scorer) -> DataFrame:
     spark, work = inputs.spark, Workspace(inputs.spark)
-    topic, path = FolderTopic(work.path("topic")), work.path("table")
-    replay(inputs.table("topic_messages"), topic, lambda: table.start(spark, topic, scorer, path, work.run_options()))
-    return table.read(spark, path)
+    topic, stored, options = FolderTopic(work.path("topic")), work.table("live"), work.run_options()
+    replay(inputs.table("topic_messages"), topic, lambda: table.start(spark, topic, scorer, stored.name, options))
+    return stored.read()
 
 
 def stream_toxicity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

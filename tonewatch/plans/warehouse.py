@@ -45,7 +45,7 @@ def predictions_against_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fill_tables(inputs: Inputs) -> tuple[Table, Table]:
     work = Workspace(inputs.spark)
-    corpus, predictions = work.table("processed_data"), work.table("predictions").create(PREDICTIONS_SCHEMA)
+    corpus, predictions = work.table("processed_data"), work.table("predictions").create(PREDICTIONS_SCHEMA, divided_by="day")
     messages = decode_messages(spread(inputs.table("topic_messages"), keep_close="msg_offset"))
     in_parallel(
         inputs.spark,
@@ -60,7 +60,7 @@ def _fill_tables(inputs: Inputs) -> tuple[Table, Table]:
 def warehouse_upsert_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the annotated tweets by id, then merge in the delivered files in two lots; later judgements win."""
     inputs, work = Inputs(spark, data_dir), Workspace(spark)
-    table = judgement_table(spark, work.path("judgements"))
+    table = judgement_table(spark, work.table("judgements").name)
     upsert_judgements(table, inputs.table("labeled_tweets"))
 
     uploads = inputs.table("csv_uploads")

@@ -36,7 +36,7 @@ def start_online_training(
     publish to the registry while the stream is in use.
     """
     spark = predictions.spark
-    predictions.create(PREDICTIONS_SCHEMA)
+    predictions.create(PREDICTIONS_SCHEMA, divided_by="day")
     progress.create(PROGRESS_SCHEMA)
     frozen = registry.load(first_version)
 

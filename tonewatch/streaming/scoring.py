@@ -92,7 +92,7 @@ def start_scoring(
     ``on_stored`` is called when a batch is in both tables, before its position is stored.
     """
     spark = predictions.spark
-    predictions.create(PREDICTIONS_SCHEMA)
+    predictions.create(PREDICTIONS_SCHEMA, divided_by="day")
     rejects.create(REJECTS_SCHEMA)
 
     def store(batch: Batch) -> None:
