@@ -17,9 +17,14 @@ def look_up(key: Column, table: Mapping[object, int]) -> Column:
     return F.coalesce(*(F.when(key == known, number) for known, number in table.items()))
 
 
+def to_integer(label: Column) -> Column:
+    """A label as an integer, or null if it is none. The pattern spares ``try_cast`` an exception for every word."""
+    return F.when(label.cast("string").rlike(r"\A\s*[+-]?\d+\s*\z"), label.try_cast("int"))
+
+
 def recode(label: Column, codes: Mapping[object, int]) -> Column:
     """Replace the listed labels by their codes. Other labels stay if they are integers and become null if not."""
-    return F.coalesce(look_up(label, codes), label.try_cast("int"))
+    return F.coalesce(look_up(label, codes), to_integer(label))
 
 
 def within_quota(label: Column, row_num: Column, quotas: Mapping[int, int]) -> Column:

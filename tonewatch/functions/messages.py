@@ -63,8 +63,8 @@ class PayloadReader:
 
     def sent_at(self) -> Column:
         """The send time if it is a string ``yyyy-MM-dd HH:mm:ss`` that names a real time, otherwise null."""
-        well_formed = f"regexp_extract({self._value('timestamp', 'string')}, r'{SEND_TIME_PATTERN}', 0)"
-        return F.expr(f"try_cast({well_formed} AS timestamp_ntz)")
+        value = self._value("timestamp", "string")
+        return F.expr(f"if({value} RLIKE r'{SEND_TIME_PATTERN}', try_cast({value} AS timestamp_ntz), NULL)")
 
     def fault(self) -> Column:
         """Why a payload has no ``text``."""

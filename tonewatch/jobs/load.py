@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch.sources.csv import read_layout
 from tonewatch.sources.layouts import DATASET
-from tonewatch.warehouse.catalog import CORPUS_TABLE_SCHEMA, Table
+from tonewatch.warehouse.catalog import PROCESSED_DATA, Table
 
 MODES = ("append", "overwrite")
 
@@ -15,7 +15,7 @@ def store_corpus(corpus: DataFrame, table_name: str, mode: str = "append") -> Ta
     """Write corpus rows to the table in one distributed insert, creating database and table if missing."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {', '.join(MODES)}")
-    table = Table(corpus.sparkSession, table_name).create(CORPUS_TABLE_SCHEMA)
+    table = Table(corpus.sparkSession, table_name).create(PROCESSED_DATA)
     table.write(corpus.withColumnRenamed("tweet_id", "_c0"), overwrite=mode == "overwrite")
     return table
 

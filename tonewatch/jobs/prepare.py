@@ -56,7 +56,7 @@ def prepare(
     seed: int | None = None,
     class_map: Mapping[int, int] = CLASS_ZERO_IS_CLEAN,
 ) -> Prepared:
-    """Write the CSV folders ``corpus``, ``train`` and ``test`` and the Parquet folder ``rejects`` under ``output_path``.
+    """Fill ``output_path`` with the CSV folders ``corpus``, ``train`` and ``test`` and the Parquet folder ``rejects``.
 
     A rerun replaces all four. ``class_map`` says which of the first source's three classes are toxic.
     """
@@ -66,7 +66,7 @@ def prepare(
     ]
     for rows, spec in sources:
         preview(spec.name, rows)
-    labelled = materialize(label_sources(sources))
+    labelled = materialize(label_sources(sources).where("sentiment IS NOT NULL OR reason IS NOT NULL"))
     merged = usable_rows(labelled)
     datasets = cap_and_split(merged, cap, holdout, seed)
 

@@ -21,9 +21,9 @@ def open_scorer(spark: SparkSession, model_path: str, refresh: bool = False) ->
     return ServingModels(ModelRegistry(spark, model_path))
 
 
-def rejects_of(predictions: Table) -> Table:
-    """The table beside a predictions table that holds the records which could not be scored."""
-    return Table(predictions.spark, f"{predictions.name}_rejects")
+def rejects_of(table: Table) -> Table:
+    """The table beside a stream's table that holds the records which could not go into it."""
+    return Table(table.spark, f"{table.name}_rejects")
 
 
 def score(

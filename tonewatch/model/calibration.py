@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions.labels import CLASSES
 from tonewatch.functions.numeric import log_loss
-from tonewatch.model.training import sized_for_iterations
-from tonewatch.session import cached
+from tonewatch.model.training import fit_regression
+from tonewatch.session import materialize
 
 
 class Calibration(NamedTuple):
@@ -35,12 +35,12 @@ def fit_calibration(scored: DataFrame) -> Calibration:
     def mean_loss(slope: float, shift: float) -> Column:
         return F.avg(log_loss(slope * margin + shift, label))
 
-    with cached(scored.where(label.isin(*CLASSES)).select("margin", "label")) as points:
-        n, solvable, before = points.agg(F.count("*"), overlap, mean_loss(1.0, 0.0)).first()
-        if not solvable:
-            return Calibration(n, None, None, before, None)
-        instances = sized_for_iterations(points.select("label", array_to_vector(F.array(margin)).alias("features")), n)
-        fitted = LogisticRegression(maxIter=200, tol=1e-10).fit(instances)
-        slope, shift = float(fitted.coefficients[0]), fitted.intercept
-        after = points.agg(mean_loss(slope, shift)).first()[0]
+    points = materialize(scored.where(label.isin(*CLASSES)).select("margin", "label"))
+    n, solvable, before = points.agg(F.count("*"), overlap, mean_loss(1.0, 0.0)).first()
+    if not solvable:
+        return Calibration(n, None, None, before, None)
+    instances = points.select("label", array_to_vector(F.array(margin)).alias("features"))
+    fitted = fit_regression(LogisticRegression(maxIter=200, tol=1e-10), instances, 2 * n)
+    slope, shift = float(fitted.coefficients[0]), fitted.intercept
+    after = points.agg(mean_loss(slope, shift)).first()[0]
     return Calibration(n, slope, shift, before, after) if after < before else Calibration(n, 1.0, 0.0, before, before)

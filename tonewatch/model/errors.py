@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.functions.labels import CLEAN, TOXIC
-from tonewatch.functions.numeric import verdict
+from tonewatch.functions.numeric import logistic, verdict
 from tonewatch.model.classifier import MODELS_PER_PASS, Classifier, with_margin_array
 from tonewatch.operators.frames import small_frame, union_all
 from tonewatch.operators.metrics import SCORE_DECIMALS, roc_auc
 from tonewatch.operators.ranking import top_per_group
 
-AREA_SCHEMA = "model_version bigint, n_toxic bigint, n_clean bigint, roc_auc double"
 CHANGE_SCHEMA = (
     "new_version bigint, old_version bigint, both_clean bigint, both_toxic bigint, "
     "became_toxic bigint, became_clean bigint, n_mended bigint, n_broken bigint"
@@ -50,17 +49,41 @@ def false_alarms_by_segment(scored_clean: DataFrame, dimensions: Sequence[str])
 
 
 def auc_by_version(labelled: DataFrame, text: str, models: Sequence[Classifier]) -> DataFrame:
-    """The exact ROC AUC of each model against ``label``. Models scored in one pass share the text preparation."""
-    spark = labelled.sparkSession
-    areas = [small_frame(spark, (), AREA_SCHEMA)]
+    """The exact ROC AUC of each model against ``label``."""
+    return roc_auc(_margins_by_version(labelled, text, models, keep=["label"]), ["model_version"])
+
+
+def scores_by_version(rows: DataFrame, text: str, models: Sequence[Classifier]) -> DataFrame:
+    """For each model: how many texts it scores and flags, the range of its margins and its mean probability."""
+    margin = F.col("margin")
+    return (
+        _margins_by_version(rows, text, models)
+        .groupBy("model_version")
+        .agg(
+            F.count(margin).alias("n_scored"),
+            F.count_if(margin > 0).alias("n_toxic"),
+            F.min(margin).alias("min_margin"),
+            F.max(margin).alias("max_margin"),
+            F.avg(logistic(margin)).alias("mean_probability"),
+        )
+    )
+
+
+def _margins_by_version(
+    rows: DataFrame, text: str, models: Sequence[Classifier], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Each row's ``margin`` under each ``model_version``. Models scored in one pass share the text preparation.
+
+    Every version also gets one row of nulls, which counts for nothing but keeps it in a grouped result.
+    """
+    placeholders = ((model.version, None) for model in models)
+    margins = small_frame(rows.sparkSession, placeholders, "model_version bigint, margin double")
+    margins = margins.unionByName(rows.select(*keep).limit(0), allowMissingColumns=True)
     for group in itertools.batched(models, MODELS_PER_PASS):
-        versions = [model.version for model in group]
-        scores = F.arrays_zip(F.lit(versions).cast("array<bigint>").alias("model_version"), "margin")
-        margins = with_margin_array(labelled, text, group, "margin").select("label", F.inline(scores))
-        # A row without a label counts for nothing, but keeps its version in the result if there are no others.
-        every_version = small_frame(spark, zip(versions), "model_version bigint")
-        areas.append(roc_auc(margins.unionByName(every_version, allowMissingColumns=True), ["model_version"]))
-    return union_all(areas)
+        versions = F.lit([model.version for model in group]).cast("array<bigint>").alias("model_version")
+        scored = with_margin_array(rows, text, group, "margin")
+        margins = margins.union(scored.select(F.inline(F.arrays_zip(versions, "margin")), *keep))
+    return margins
 
 
 def verdict_changes(messages: DataFrame, models: Sequence[Classifier]) -> DataFrame:

@@ -1,18 +1,35 @@
-"""Exchanging models with jobs that use MLlib alone."""
+"""The classifier as a plain MLlib pipeline, which any Spark application can load without this library."""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import ElementwiseProduct, HashingTF, IDFModel, SQLTransformer, StopWordsRemover, Tokenizer
-from pyspark.ml.linalg import Vectors
+from collections.abc import Iterable
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import IDF, HashingTF, IDFModel, StopWordsRemover, Tokenizer
 
 from tonewatch.functions.clock import EPOCH
 from tonewatch.model.classifier import Classifier
+from tonewatch.operators.features import DEFAULT_NUM_FEATURES
 
 FITTED_STAGES = (Tokenizer, StopWordsRemover, HashingTF, IDFModel, LogisticRegressionModel)
 
 
+def build_pipeline(
+    stop_words: Iterable[str], num_features: int = DEFAULT_NUM_FEATURES, text: str = "tweet", label: str = "sentiment"
+) -> Pipeline:
+    """The unfitted pipeline. Unlike ``fit_classifier``, it hashes the texts anew in each of its three passes."""
+    return Pipeline(
+        stages=[
+            Tokenizer(inputCol=text, outputCol="tokens"),
+            StopWordsRemover(inputCol="tokens", outputCol="terms", stopWords=list(stop_words), locale="en"),
+            HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=num_features),
+            IDF(inputCol="term_counts", outputCol="features"),
+            LogisticRegression(labelCol=label, family="binomial"),
+        ]
+    )
+
+
 def from_mllib(fitted: PipelineModel) -> Classifier:
     """The classifier that scores like a fitted MLlib pipeline of the ``FITTED_STAGES``."""
     if tuple(map(type, fitted.stages)) != FITTED_STAGES:
@@ -22,25 +39,3 @@ def from_mllib(fitted: PipelineModel) -> Classifier:
         raise ValueError("case-sensitive stop words, binary counts and thresholds other than 0.5 are not supported")
     coefficients = regression.coefficients.toArray()
     return Classifier(remover.getStopWords(), idf.idf.toArray(), coefficients, regression.intercept, saved_at=EPOCH)
-
-
-def to_mllib(model: Classifier, text: str = "tweet") -> PipelineModel:
-    """Standard MLlib stages that add the model's ``margin``, ``probability`` and ``prediction`` to non-null texts.
-
-    Once saved, they can be loaded by any Spark application, in any language and without this library.
-    """
-    verdicts = f"""
-        SELECT * EXCEPT (_tokens, _terms, _counts, _weighted),
-               aggregate(_weighted, 0D, (total, weight) -> total + weight) + {model.intercept!r}D AS margin,
-               1 / (1 + exp(-margin)) AS probability,
-               int(margin > 0) AS prediction
-        FROM __THIS__"""
-    return PipelineModel(
-        [
-            Tokenizer(inputCol=text, outputCol="_tokens"),
-            StopWordsRemover(inputCol="_tokens", outputCol="_terms", stopWords=list(model.stop_words)),
-            HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=model.num_features),
-            ElementwiseProduct(inputCol="_counts", outputCol="_weighted", scalingVec=Vectors.dense(model.weights)),
-            SQLTransformer(statement=verdicts),
-        ]
-    )

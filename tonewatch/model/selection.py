@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
-from contextlib import ExitStack
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -23,7 +22,7 @@ from tonewatch.model.errors import auc_by_version
 from tonewatch.model.store import ModelRegistry
 from tonewatch.model.training import DEFAULT_SETTINGS, Fit, TrainingSettings, fit_classifier, fit_hashed, hash_examples
 from tonewatch.operators.corpus import class_sizes
-from tonewatch.operators.frames import small_frame
+from tonewatch.operators.frames import broadcast_if_small, small_frame
 from tonewatch.operators.metrics import classification_metrics, roc_auc
 from tonewatch.operators.sampling import cap_per_class, sides, split_by_hash
 from tonewatch.session import cached, in_parallel, materialize
@@ -43,15 +42,15 @@ def cross_validate(
     The fold depends on the text alone, so no text is scored by a model that has seen it.
     """
     folded = corpus.withColumn("fold", text_slot("tweet", folds)).withColumnRenamed("sentiment", "label")
-    with cached(hash_examples(folded, stop_words, settings.num_features, label="label", keep=["fold"])) as hashed:
-        others = (hashed.where(F.col("fold") != fold) for fold in range(folds))
-        fits = in_parallel(corpus.sparkSession, (partial(fit_hashed, rows, stop_words, settings) for rows in others))
+    hashed = materialize(hash_examples(folded, stop_words, settings.num_features, label="label", keep=["fold"]))
+    others = (hashed.where(F.col("fold") != fold) for fold in range(folds))
+    fits = in_parallel(corpus.sparkSession, (partial(fit_hashed, rows, stop_words, settings) for rows in others))
 
     models = {f"_margin_{fold}": fit.model for fold, fit in enumerate(fits)}
     own_margin = F.coalesce(*(F.when(F.col("fold") == fold, F.col(name)) for fold, name in enumerate(models)))
     scored = materialize(with_margins(folded, "tweet", models).select(*folded.columns, own_margin.alias("margin")))
-    one_row_per_fold = roc_auc(scored, ["fold"]).select("fold", F.col("roc_auc").alias("fold_auc"))
-    return scored.withColumn("prediction", verdict(F.col("margin"))).join(F.broadcast(one_row_per_fold), "fold")
+    areas = roc_auc(scored, ["fold"]).select("fold", F.col("roc_auc").alias("fold_auc"))
+    return scored.withColumn("prediction", verdict(F.col("margin"))).join(broadcast_if_small(areas), "fold")
 
 
 def tune(
@@ -66,20 +65,18 @@ def tune(
     spark = train.sparkSession
     grid = [TrainingSettings.ridge(penalty, width) for width, penalty in itertools.product(widths, penalties)]
 
-    def attempt(hashed: DataFrame, settings: TrainingSettings) -> tuple[Fit, int, float | None]:
-        fit = fit_hashed(hashed.where("training"), stop_words, settings)
-        margins = with_margin_of_counts(hashed.where("NOT training"), "term_counts", fit.model)
+    def hash_by_width(rows: DataFrame) -> dict[int, DataFrame]:
+        return {width: materialize(hash_examples(rows, stop_words, width)) for width in widths}
+
+    hashed_train, hashed_validation = in_parallel(spark, (partial(hash_by_width, rows) for rows in (train, validation)))
+
+    def attempt(settings: TrainingSettings) -> tuple[Fit, int, float | None]:
+        fit = fit_hashed(hashed_train[settings.num_features], stop_words, settings)
+        margins = with_margin_of_counts(hashed_validation[settings.num_features], "term_counts", fit.model)
         n_toxic, n_clean, area = roc_auc(margins).first()
         return fit, n_toxic + n_clean, area
 
-    both = train.withColumn("training", F.lit(True)).unionByName(validation.withColumn("training", F.lit(False)))
-    with ExitStack() as stack:
-        by_width = {
-            width: stack.enter_context(cached(hash_examples(both, stop_words, width, keep=["training"])))
-            for width in widths
-        }
-        attempts = in_parallel(spark, (partial(attempt, by_width[one.num_features], one) for one in grid))
-
+    attempts = in_parallel(spark, (partial(attempt, settings) for settings in grid))
     areas = [area or 0.0 for _, _, area in attempts]
     best = attempts[areas.index(max(areas))][0]
     test_auc = roc_auc(best.model.score_examples(test)).first().roc_auc

@@ -8,7 +8,6 @@ from datetime import datetime
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +39,7 @@ def save_model(spark: SparkSession, model: Classifier | MulticlassClassifier, pa
 
 
 def save_next_version(spark: SparkSession, model: Classifier, path: str) -> None:
-    """Make a model the one that ``load_model`` finds at the path: in a registry beside the others, else in their place."""
+    """Make a model the one that ``load_model`` finds at the path. Only a registry keeps the earlier ones."""
     registry, earlier = ModelRegistry(spark, path), SharedPath(spark, path) / MODEL_FILE
     if registry.versions():
         registry.publish_next(model)
@@ -160,10 +159,8 @@ def models_from_tables(
     versions: DataFrame, weights: DataFrame, words: DataFrame, num_features: int = DEFAULT_NUM_FEATURES
 ) -> list[Classifier]:
     """The models in a table of versions, lowest first, with their rows of a weight table. A missing row counts 0."""
-    stop_words, listed = in_parallel(
-        versions.sparkSession,
-        [partial(stop_words_from_table, words), partial(collect_bounded, versions, MAX_WEIGHTS // num_features, "models")],
-    )
+    list_versions = partial(collect_bounded, versions, MAX_WEIGHTS // num_features, "models")
+    stop_words, listed = in_parallel(versions.sparkSession, [partial(stop_words_from_table, words), list_versions])
     headers = listed.sort_by("model_version").to_pylist()
     wanted = F.col("model_version").isin(listed["model_version"].to_pylist())
     in_use = weights.where(wanted).where(f"bucket_no BETWEEN 0 AND {num_features - 1}")
@@ -179,9 +176,3 @@ def models_from_tables(
         return Classifier(stop_words, idf, coefficients, intercept, model_version, saved_at)
 
     return [model(header["model_version"], header["saved_at"], header["intercept"]) for header in headers]
-
-
-def weight_table(spark: SparkSession, model: Classifier) -> DataFrame:
-    """One row per bucket with the model's ``idf`` and ``coefficient``."""
-    buckets = np.arange(model.num_features, dtype="int32")
-    return spark.createDataFrame(pa.table({"bucket_no": buckets, "idf": model.idf, "coefficient": model.coefficients}))

@@ -1,4 +1,8 @@
-"""Fitting classifiers with MLlib's distributed logistic regression."""
+"""Fitting classifiers with MLlib's distributed logistic regression.
+
+Texts are hashed once, into shared storage. Every pass of a fit, and every block that is lost with an executor,
+starts from there and not from the texts.
+"""
 
 from __future__ import annotations
 
@@ -7,19 +11,22 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.functions.labels import CLASSES, CLEAN, TOXIC, look_up
 from tonewatch.functions.numeric import log_loss
 from tonewatch.model.classifier import Classifier, MulticlassClassifier, check_num_features, with_margin_of_counts
-from tonewatch.operators.features import DEFAULT_NUM_FEATURES, buckets_of, fit_idf, with_scaled, with_term_counts
-from tonewatch.session import cached
+from tonewatch.operators.corpus import class_sizes
+from tonewatch.operators.features import DEFAULT_NUM_FEATURES, fit_idf, with_scaled, with_term_counts
+from tonewatch.session import materialize
 
 # An iteration costs a task a few milliseconds per million values, so small tasks would be all overhead.
 MIN_VALUES_PER_TASK = 400_000
 MAX_VALUES_PER_TASK = 20_000_000
+# Gradients are summed in a tree in which no node takes in more than this many.
+GRADIENT_FAN_IN = 32
 # With one class the best intercept is infinite; this one is as good to eight decimals of probability.
 CERTAIN_MARGIN = 20.0
 
@@ -79,12 +86,12 @@ def fit_classifier(
     label: str = "sentiment",
 ) -> Fit:
     """Learn IDF weights and coefficients from the rows that have a text and the label 0 or 1."""
-    with cached(hash_examples(examples, stop_words, settings.num_features, text, label)) as hashed:
-        return fit_hashed(hashed, stop_words, settings)
+    hashed = materialize(hash_examples(examples, stop_words, settings.num_features, text, label))
+    return fit_hashed(hashed, stop_words, settings)
 
 
 def fit_hashed(hashed: DataFrame, stop_words: Sequence[str], settings: TrainingSettings = DEFAULT_SETTINGS) -> Fit:
-    """``fit_classifier`` on a result of ``hash_examples``, which several fits can share."""
+    """``fit_classifier`` on a stored result of ``hash_examples``, which several fits can share."""
     sizes, idf, coefficients, intercepts = _solve(hashed, CLASSES, "binomial", settings)
     if len(intercepts):
         return Fit(Classifier(stop_words, idf, coefficients[0], float(intercepts[0])), sizes)
@@ -101,8 +108,8 @@ def fit_multiclass(
     label: str = "tweet_class",
 ) -> MulticlassClassifier:
     """Fit multinomial logistic regression on the rows that have a text and one of ``labels``."""
-    with cached(hash_examples(examples, stop_words, settings.num_features, text, label)) as hashed:
-        sizes, idf, coefficients, intercepts = _solve(hashed, labels, "multinomial", settings)
+    hashed = materialize(hash_examples(examples, stop_words, settings.num_features, text, label))
+    sizes, idf, coefficients, intercepts = _solve(hashed, labels, "multinomial", settings)
     seen = [value for value in labels if sizes[value]] or list(labels)
     if not len(intercepts):
         coefficients, intercepts = np.zeros((len(seen), len(idf))), np.zeros(len(seen))
@@ -119,11 +126,13 @@ def mean_log_loss(hashed: DataFrame, model: Classifier) -> float | None:
     return margins.agg(F.avg(log_loss(F.col("margin"), F.col("label")))).first()[0]
 
 
-def sized_for_iterations(instances: DataFrame, n_values: int) -> DataFrame:
-    """Merge partitions so that an iteration is one wave of tasks, unless those would be tiny or very large."""
+def fit_regression(regression: LogisticRegression, instances: DataFrame, n_values: int) -> LogisticRegressionModel:
+    """Fit on ``n_values`` feature values. An iteration is one wave of tasks, unless those would be tiny or huge."""
     cores = instances.sparkSession.sparkContext.defaultParallelism
     fewest, most = (math.ceil(n_values / size) for size in (MAX_VALUES_PER_TASK, MIN_VALUES_PER_TASK))
-    return instances.coalesce(max(fewest, min(cores, most)))
+    tasks = max(fewest, min(cores, most))
+    depth = max(2, math.ceil(math.log(tasks, GRADIENT_FAN_IN)))
+    return regression.setAggregationDepth(depth).fit(instances.coalesce(tasks))
 
 
 def _solve(
@@ -132,18 +141,15 @@ def _solve(
     """Class sizes, IDF, coefficient rows and intercepts. With under two classes the last two are empty."""
     label = F.col("label")
     rows = hashed.where(label.isin(*labels))
-    n_values, *counts = rows.agg(
-        F.sum(F.size(buckets_of("term_counts")) + 1), *(F.count_if(label == value) for value in labels)
-    ).first()
-    sizes = dict(zip(labels, counts))
-    idf = fit_idf(rows, sum(counts), settings.num_features)
+    sizes, frequencies = class_sizes(rows, "label", labels), fit_idf(rows, settings.num_features)
+    idf = frequencies.idf
     seen = [value for value in labels if sizes[value]]
     if len(seen) < 2:
         return sizes, idf, np.empty((0, len(idf))), np.empty(0)
 
     weight = F.lit(1.0)
     if settings.weigh_classes_equally:
-        weight = look_up(label, {value: sum(counts) / (len(seen) * sizes[value]) for value in seen})
+        weight = look_up(label, {value: frequencies.n_docs / (len(seen) * sizes[value]) for value in seen})
     instances = with_scaled(rows, "term_counts", idf, "features").select(
         look_up(label, {value: place for place, value in enumerate(seen)}).alias("label"),
         weight.alias("weight"),
@@ -157,5 +163,5 @@ def _solve(
         regParam=settings.penalty,
         standardization=False,
     )
-    fitted = regression.fit(sized_for_iterations(instances, n_values))
+    fitted = fit_regression(regression, instances, frequencies.n_docs + int(frequencies.doc_freq.sum()))
     return sizes, idf, fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()

@@ -87,7 +87,7 @@ def label_sources(sources: Iterable[Source], schema: str = LABELLED_SCHEMA) -> D
 
 def usable_rows(labelled: DataFrame, schema: str = CORPUS_SCHEMA) -> DataFrame:
     """The labelled rows that belong in the corpus."""
-    return align_schema(labelled.where("tweet IS NOT NULL AND sentiment IS NOT NULL"), schema)
+    return align_schema(labelled.where("sentiment IS NOT NULL"), schema)
 
 
 def faulty_rows(labelled: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.functions.text import terms
@@ -64,20 +66,28 @@ def explode_buckets(**vectors: str) -> Column:
     return F.inline(F.arrays_zip(buckets, *(values_of(vector).alias(name) for name, vector in vectors.items())))
 
 
-def idf_table(documents: DataFrame, n_docs: int, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
-    """Document frequency and ``idf = ln((n_docs + 1) / (doc_freq + 1))`` of every bucket of ``term_counts``."""
-    used = documents.select(F.explode(buckets_of("term_counts")).alias("bucket_no"), F.lit(1).alias("documents"))
-    every = documents.sparkSession.range(num_features, numPartitions=1).select(F.col("id").cast("int"), F.lit(0))
-    frequencies = used.union(every).groupBy("bucket_no").agg(F.sum("documents").alias("doc_freq"))
-    return frequencies.select(
-        "bucket_no",
-        F.lit(n_docs).cast("bigint").alias("n_docs"),
-        "doc_freq",
-        F.log((n_docs + 1) / (F.col("doc_freq") + 1)).alias("idf"),
-    )
+def bucket_table(spark: SparkSession, **columns: np.ndarray) -> DataFrame:
+    """Arrays with one number per bucket, as one row per ``bucket_no``."""
+    table = pa.table(columns)
+    return spark.createDataFrame(table.add_column(0, "bucket_no", [np.arange(table.num_rows, dtype="int32")]))
 
 
-def fit_idf(documents: DataFrame, n_docs: int, num_features: int = DEFAULT_NUM_FEATURES) -> np.ndarray:
-    """The weights of ``idf_table`` as an array with one number per bucket."""
-    table = idf_table(documents, n_docs, num_features).select("bucket_no", "idf").toArrow()
-    return table.sort_by("bucket_no")["idf"].to_numpy()
+@dataclass(frozen=True, eq=False)
+class DocumentFrequencies:
+    """How many documents there are, and how many of them use each bucket."""
+
+    n_docs: int
+    doc_freq: np.ndarray
+
+    @property
+    def idf(self) -> np.ndarray:
+        return np.log((self.n_docs + 1) / (self.doc_freq + 1))
+
+
+def fit_idf(documents: DataFrame, num_features: int = DEFAULT_NUM_FEATURES) -> DocumentFrequencies:
+    """Count documents by bucket of ``term_counts``. An extra bucket that all of them use gives their number."""
+    used = documents.select(F.explode(F.array_append(buckets_of("term_counts"), num_features)).alias("bucket_no"))
+    found = used.groupBy("bucket_no").count().toArrow()
+    counts = np.zeros(num_features + 1, dtype="int64")
+    counts[found["bucket_no"].to_numpy()] = found["count"].to_numpy()
+    return DocumentFrequencies(int(counts[-1]), counts[:-1])

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructField, StructType
 from tonewatch.functions.numeric import ratio
 from tonewatch.functions.quoting import sql_name
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 @cache
 def parse_schema(schema: str) -> StructType:
@@ -51,17 +53,26 @@ def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     return table
 
 
+def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Ready a summary of fixed-width columns for a join: broadcast up to ``max_rows``, shuffled beyond that."""
+    head = summary.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        return summary
+    return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
+
+
 def partition_count(rows: DataFrame) -> int:
     return rows.rdd.getNumPartitions()
 
 
-def spread(rows: DataFrame, keep_close: str | None = None) -> DataFrame:
+def spread(rows: DataFrame, keep_close: str | None = None, filled: float = 1.0) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than there are cores. Large scans are not shuffled.
 
-    With ``keep_close``, rows with neighbouring values in that column stay together.
+    With ``keep_close``, rows with neighbouring values in that column stay together. ``filled`` is the share of the
+    splits that a filter is expected to leave rows in.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if partition_count(rows) >= cores:
+    if partition_count(rows) * filled >= cores:
         return rows
     return rows.repartitionByRange(cores, keep_close) if keep_close else rows.repartition(cores)
 

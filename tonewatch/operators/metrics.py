@@ -80,13 +80,15 @@ def approx_roc_auc(scored: DataFrame, by: Sequence[str] = (), points: int = 1_00
     """
     steps = points // 2
     fractions = F.expr(f"array({', '.join(f'{(step + 0.5) / steps}D' for step in range(steps))})")
-    sketches = scored.groupBy(*by, "label").agg(
-        F.count("*").alias("n"), F.percentile_approx("margin", fractions, 10 * steps).alias("quantiles")
+    of_class = {label: F.when(F.col("label") == label, F.col("margin")) for label in CLASSES}
+    sketches = scored.groupBy(*by).agg(
+        F.struct(F.count(of_class[TOXIC]).alias("n_toxic"), F.count(of_class[CLEAN]).alias("n_clean")).alias("sizes"),
+        F.array(*(F.percentile_approx(of_class[label], fractions, 10 * steps) for label in CLASSES)).alias("classes"),
     )
-    quantiles = sketches.select(*by, "label", "n", F.posexplode("quantiles").alias("step", "margin"))
-    rows_stood_for = f"n * (step + 1) DIV {steps} - n * step DIV {steps}"
-    curve = _counts_by_margin(quantiles, by, rows_stood_for)
-    return _area(_combine_in_order(_with_ties(curve), by, "margin"), by)
+    per_class = sketches.select(*by, "sizes", F.posexplode("classes").alias("label", "quantiles"))
+    keys = [*by, "sizes"]
+    curve = _with_ties(_counts_by_margin(per_class.withColumn("margin", F.explode("quantiles")), keys))
+    return _area(_combine_in_order(curve, keys, "margin"), keys).select(*by, "sizes.*", "roc_auc")
 
 
 def _sliced_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -95,10 +97,9 @@ def _sliced_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return counts.withColumn("slice", F.floor(F.col("margin") / SLICE_WIDTH))
 
 
-def _counts_by_margin(scored: DataFrame, by: Sequence[str], rows: str = "1") -> DataFrame:
+def _counts_by_margin(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return scored.groupBy(*by, "margin").agg(
-        F.expr(f"sum(if(label = {TOXIC}, {rows}, 0)) AS n_toxic"),
-        F.expr(f"sum(if(label = {CLEAN}, {rows}, 0)) AS n_clean"),
+        F.expr(f"count_if(label = {TOXIC}) AS n_toxic"), F.expr(f"count_if(label = {CLEAN}) AS n_clean")
     )
 
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonewatch.operators.frames import partition_count
+from tonewatch.operators.frames import broadcast_if_small, partition_count
 from tonewatch.session import materialize
 
 MAX_HEAP_ROWS = 100_000
@@ -41,7 +41,9 @@ def number_rows(rows: DataFrame, order: Sequence[str], within: Sequence[str] = (
         (F.sum("n").over(group.orderBy("_slice")) - F.col("n") - F.col("first") + 1).alias("_shift"),
         F.sum("n").over(group).alias("group_size"),
     )
-    numbered = _join_slice_summary(sliced, shifts, [*within, "_slice"])
+    # As a struct, the key also matches where a group's value is null.
+    key = F.struct(*within, "_slice").alias("_key")
+    numbered = sliced.select("*", key).join(broadcast_if_small(shifts).select(key, "_shift", "group_size"), "_key")
     return numbered.select(*rows.columns, (F.col("_index") + F.col("_shift")).alias("row_num"), "group_size")
 
 
@@ -73,9 +75,3 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
 def _index_in_partition() -> Column:
     """The lower 33 bits of Spark's increasing id count the rows of a partition from 0."""
     return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-
-
-def _join_slice_summary(sliced: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Broadcast a summary, which has no more rows than there are shuffle partitions and groups together."""
-    key = F.struct(*keys).alias("_key")
-    return sliced.select("*", key).join(F.broadcast(summary.select("*", key).drop(*keys)), "_key")

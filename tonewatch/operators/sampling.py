@@ -19,6 +19,7 @@ DEFAULT_HOLDOUT_SHARE = Fraction(3, 10)
 DEFAULT_SEED = 42
 TEXT_ORDER = ("tweet", "tweet_id")
 HISTOGRAM_DIGITS = 3
+DRAWS_PER_TASK = 10_000_000
 
 
 def cap_per_class(corpus: DataFrame, cap: int = DEFAULT_CAP, order: Sequence[str] = TEXT_ORDER) -> DataFrame:
@@ -108,5 +109,7 @@ def sample_with_replacement(corpus: DataFrame, draws: int | None = None, seed: i
     if draws is None or size == 0:
         draws = size
     pick = F.pmod(digest_number(seeded_digest(seed, "draw_id"), 15), F.lit(size)) + 1
-    picks = corpus.sparkSession.range(draws).toDF("draw_id").withColumn("row_num", pick)
+    spark = corpus.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, draws // DRAWS_PER_TASK)
+    picks = spark.range(draws, numPartitions=tasks).toDF("draw_id").withColumn("row_num", pick)
     return picks.join(numbered, "row_num").select("draw_id", *corpus.columns)

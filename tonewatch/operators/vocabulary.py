@@ -116,7 +116,8 @@ def frequent_terms(rows: DataFrame, text: str, stop_words: Sequence[str], share:
         .groupBy("merge_group")
         .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(term, {counters})").alias("sketch"))
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row where there is no sketch; combining none is an error.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.sum("n").alias("total_occurrences"), F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch")
     )
     estimates = merged.select("total_occurrences", F.inline(F.expr(f"approx_top_k_estimate(sketch, {places})")))

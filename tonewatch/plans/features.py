@@ -38,16 +38,19 @@ def hashing_tf(spark: SparkSession, data_dir: str) -> DataFrame:
 def idf_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document frequency and IDF weight of every bucket, learnt from the train side of the hash split."""
     inputs = Inputs(spark, data_dir)
-    return features.idf_table(*_training_documents(inputs, inputs.stop_words()))
+    learnt = _training_frequencies(inputs, inputs.stop_words())
+    buckets = features.bucket_table(spark, doc_freq=learnt.doc_freq, idf=learnt.idf)
+    return buckets.select("bucket_no", F.lit(learnt.n_docs).cast("bigint").alias("n_docs"), "doc_freq", "idf")
 
 
 def tfidf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF features of every distinct corpus text, with weights learnt from the train side only."""
     inputs = Inputs(spark, data_dir)
     stop_words = inputs.stop_words()
-    idf = features.fit_idf(*_training_documents(inputs, stop_words))
+    idf = _training_frequencies(inputs, stop_words).idf
     texts = split_by_hash(inputs.corpus().select("tweet").distinct())
-    vectors = features.with_scaled(features.with_term_counts(texts, "tweet", stop_words), "term_counts", idf, "features")
+    counted = features.with_term_counts(texts, "tweet", stop_words)
+    vectors = features.with_scaled(counted, "term_counts", idf, "features")
     buckets = vectors.withColumn("tweet_md5", F.md5("tweet")).select(
         "tweet_md5", "split", features.explode_buckets(tf="term_counts", tfidf="features")
     )
@@ -72,6 +75,6 @@ def unseen_term_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.unseen_terms(inputs.messages(), spread(inputs.corpus()), inputs.stop_words())
 
 
-def _training_documents(inputs: Inputs, stop_words: tuple[str, ...]) -> tuple[DataFrame, int]:
+def _training_frequencies(inputs: Inputs, stop_words: tuple[str, ...]) -> features.DocumentFrequencies:
     train, _ = sides(split_by_hash(inputs.corpus()))
-    return features.with_term_counts(spread(train), "tweet", stop_words), train.count()
+    return features.fit_idf(features.with_term_counts(spread(train), "tweet", stop_words))

@@ -91,6 +91,9 @@ class Workspace:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.database()}.{name}")
 
+    def topic(self, name: str = "topic") -> FolderTopic:
+        return FolderTopic(self.path(name))
+
     def run_options(self, interval: str | None = None, max_records: int | None = None) -> RunOptions:
         return RunOptions(self.path("position"), interval, max_records)
 

@@ -2,45 +2,46 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewatch.functions.labels import TOXIC
+from tonewatch.model.errors import scores_by_version
 from tonewatch.model.explain import explain_flagged, strongest_buckets
-from tonewatch.model.store import load_model
+from tonewatch.model.store import load_model, save_model
 from tonewatch.operators.frames import small_frame, spread
 from tonewatch.plans.inputs import Inputs, Workspace
-from tonewatch.session import in_parallel
-
-SCORE_SUMMARY_SCHEMA = (
-    "model_version bigint, n_stop_words int, n_scored bigint, n_toxic bigint, "
-    "min_margin double, max_margin double, mean_probability double"
-)
 
 
 def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current model's margin, probability and verdict for the sentiment tweets; those without text are set aside."""
+    """The current model's margin, probability and verdict for each sentiment tweet. Null texts are set aside."""
     inputs = Inputs(spark, data_dir)
     texts = inputs.table("sentiment_tweets").where("text IS NOT NULL").select("text_id", "text")
     return inputs.current_model().score(spread(texts), "text")
 
 
+def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save each model over the one before it, and summarise the corpus's scores under the model that remains."""
+    inputs, path = Inputs(spark, data_dir), Workspace(spark).path("model")
+    for model in inputs.models():
+        save_model(spark, model, path)
+    return scores_by_version(spread(inputs.corpus()), "tweet", [load_model(spark, path)])
+
+
+def model_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the corpus with the model that a job loads when it is pointed at a registry: the newest."""
+    inputs = Inputs(spark, data_dir)
+    model = load_model(spark, Workspace(spark).registry(*inputs.models()).path)
+    scored = model.score(spread(inputs.corpus()), "tweet")
+    return scored.withColumn("model_version", F.lit(model.version).cast("bigint"))
+
+
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each model as a folder, load it again, and summarise its scores on all annotated tweets."""
     inputs, work = Inputs(spark, data_dir), Workspace(spark)
-    texts = inputs.labeled_texts()
-
-    def summarize(folder: str) -> tuple:
-        model = load_model(spark, folder)
-        summary = model.score(texts, "tweet").agg(
-            F.count("*"), F.count_if(F.col("prediction") == TOXIC), F.min("margin"), F.max("margin"), F.avg("probability")
-        )
-        return model.version, len(model.stop_words), *summary.first()
-
-    summaries = in_parallel(spark, (partial(summarize, work.model_folder(model)) for model in inputs.models()))
-    return small_frame(spark, summaries, SCORE_SUMMARY_SCHEMA)
+    loaded = [load_model(spark, work.model_folder(model)) for model in inputs.models()]
+    sizes = ((model.version, len(model.stop_words)) for model in loaded)
+    described = small_frame(spark, sizes, "model_version bigint, n_stop_words int")
+    return described.join(scores_by_version(inputs.labeled_texts(), "tweet", loaded), "model_version")
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The scoring and explaining queries in DuckDB SQL."""
 
-from tonewatch.plans.shared_sql import CORPUS, SCORED_MESSAGES, features_of, scores_of
+from tonewatch.plans.shared_sql import CORPUS, SCORED_CORPUS, SCORED_MESSAGES, features_of, scores_of
 
 _CURRENT_WEIGHTS = """
 current_weights AS (
@@ -13,6 +13,19 @@ WITH {scores_of("SELECT text FROM sentiment_tweets")}
 SELECT text_id, text, margin, probability, prediction FROM sentiment_tweets JOIN current_scores USING (text)
 """
 
+MODEL_SAVE_SQL = f"""
+WITH {SCORED_CORPUS}
+SELECT (SELECT max(model_version) FROM saved_models) AS model_version,
+       count(*) AS n_scored, count(*) FILTER (margin > 0) AS n_toxic,
+       min(margin) AS min_margin, max(margin) AS max_margin, avg(probability) AS mean_probability
+FROM scored_corpus
+"""
+
+MODEL_LOAD_SQL = f"""
+WITH {SCORED_CORPUS}
+SELECT tweet_id, sentiment, tweet, margin, probability, prediction, model_version FROM scored_corpus
+"""
+
 MODEL_SAVE_LOAD_SQL = f"""
 WITH {scores_of("SELECT tweet FROM labeled_tweets")},
 scored AS (SELECT scores.* FROM labeled_tweets JOIN scores ON text = tweet)

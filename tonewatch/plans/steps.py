@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewatch.functions.labels import CLASSES, CLEAN, TOXIC, recode, within_quota
+from tonewatch.functions.labels import CLASSES, CLEAN, TOXIC, recode, to_integer, within_quota
 from tonewatch.jobs.datasets import PREVIEW_ROWS
 from tonewatch.operators import frames
 from tonewatch.operators.ranking import first_rows, number_rows
@@ -49,7 +49,7 @@ def encode_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sentiment as an integer ``label`` where it is one; a word becomes null instead of failing the job."""
-    return select_columns(spark, data_dir).withColumn("label", F.col("sentiment").try_cast("int"))
+    return select_columns(spark, data_dir).withColumn("label", to_integer(F.col("sentiment")))
 
 
 def collapse_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions.clock import time_literal
 from tonewatch.jobs.score import rejects_of, score
-from tonewatch.operators.frames import spread
+from tonewatch.operators.frames import partition_count, spread
 from tonewatch.operators.messages import decode_messages
 from tonewatch.plans.inputs import Inputs, Workspace
 from tonewatch.sources.topics import DEFAULT_FILE_RECORDS, FolderTopic
@@ -40,7 +40,10 @@ def message_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode and score the topic within the streaming plan itself: one row out for every valid message in."""
     inputs = Inputs(spark, data_dir)
-    scored = inputs.current_model().score(decode_messages(inputs.topic().stream(spark)), "text")
+    records, cores = inputs.topic().stream(spark), spark.sparkContext.defaultParallelism
+    if partition_count(inputs.table("topic_messages")) < cores:
+        records = records.repartition(cores, "msg_offset")
+    scored = inputs.current_model().score(decode_messages(records), "text")
     return _drain(scored.select("msg_offset", "margin", "probability", "prediction"))
 
 
@@ -56,17 +59,21 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each message with the model serving at its time. The newest is published while the stream runs."""
     inputs, work = Inputs(spark, data_dir), Workspace(spark)
     log, models = inputs.table("topic_messages"), sorted(inputs.models(), key=lambda model: model.saved_at)
-    topic, registry, predictions = FolderTopic(work.path("topic")), work.registry(*models[:-1]), work.table("predictions")
+    topic, predictions = work.topic(), work.table("predictions")
+    registry = work.registry(*models[:-1])
+
+    def deliver(records: DataFrame) -> None:
+        topic.append_records(spread(records, keep_close="msg_offset", filled=0.25))
 
     query = score(spark, topic, registry.path, predictions.name, work.run_options(SHORT_INTERVAL), refresh=True)
     try:
         if models:
             before_newest = F.col("appended_at") < time_literal(models[-1].saved_at)
-            topic.append_records(log.where(before_newest))
+            deliver(log.where(before_newest))
             query.processAllAvailable()
             registry.publish(models[-1])
             log = log.where(~before_newest)
-        topic.append_records(log)
+        deliver(log)
     finally:
         run_until_caught_up(query)
     return predictions.read().select("msg_offset", "id", "model_version", "toxicity_prediction")
@@ -75,7 +82,7 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead-letter table: every record that cannot be scored, with its reason and its original bytes."""
     work = Workspace(spark)
-    topic, rejects = FolderTopic(work.path("topic")), work.table("rejects")
+    topic, rejects = work.topic(), work.table("rejects")
     log = Inputs(spark, data_dir).table("topic_messages")
     replay(log, topic, lambda: start_dead_letters(topic, rejects, work.run_options()))
     return rejects.read().select("msg_offset", "producer_id", "reason", F.hex("payload").alias("payload_hex"))
@@ -97,7 +104,8 @@ def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
     topic, limit = _backlog(inputs, work, parts=3)
     model, options = inputs.current_model(), work.run_options(max_records=limit)
     predictions, progress = work.table("predictions"), work.table("progress")
-    run_until_caught_up(start_online_training(topic, work.registry(model), model.version, predictions, progress, options))
+    registry = work.registry(model)
+    run_until_caught_up(start_online_training(topic, registry, model.version, predictions, progress, options))
     return progress.read()
 
 
@@ -114,7 +122,7 @@ def _backlog(inputs: Inputs, work: Workspace, parts: int) -> tuple[FolderTopic,
 def stream_forward_toxic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward the flagged messages to a second topic for moderators, and list what it holds."""
     inputs, work = Inputs(spark, data_dir), Workspace(spark)
-    topic, moderation = FolderTopic(work.path("topic")), FolderTopic(work.path("moderation"))
+    topic, moderation = work.topic(), work.topic("moderation")
     scorer, options = fixed_model(inputs.current_model()), work.run_options()
     replay(inputs.table("topic_messages"), topic, lambda: start_forwarding(spark, topic, scorer, moderation, options))
     return read_forwarded(spark, moderation)
@@ -140,7 +148,7 @@ def stream_tweet_tally(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replay_live_table(inputs: Inputs, table: LiveTable, scorer: Scorer) -> DataFrame:
     spark, work = inputs.spark, Workspace(inputs.spark)
-    topic, stored, options = FolderTopic(work.path("topic")), work.table("live"), work.run_options()
+    topic, stored, options = work.topic(), work.table("live"), work.run_options()
     replay(inputs.table("topic_messages"), topic, lambda: table.start(spark, topic, scorer, stored.name, options))
     return stored.read()
 
@@ -157,7 +165,7 @@ def stream_producer_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replay_windows(inputs: Inputs, report: WindowedReport) -> DataFrame:
     spark, work = inputs.spark, Workspace(inputs.spark)
-    topic, path, options = FolderTopic(work.path("topic")), work.path("closed"), work.run_options()
+    topic, path, options = work.topic(), work.path("closed"), work.run_options()
     log, model = inputs.table("topic_messages"), inputs.current_model()
     replay(log, topic, lambda: report.start(spark, topic, model, path, options), order="appended_at")
     return report.read(spark, path, options.checkpoint)

@@ -20,7 +20,8 @@ SELECT msg_offset, coalesce(id, '') AS id, model_version, prediction AS toxicity
 """
 
 STREAM_MESSAGE_REJECTS_SQL = f"""
-WITH {MESSAGES} SELECT msg_offset, producer_id, reason, hex(payload) AS payload_hex FROM records WHERE reason IS NOT NULL
+WITH {MESSAGES}
+SELECT msg_offset, producer_id, reason, hex(payload) AS payload_hex FROM records WHERE reason IS NOT NULL
 """
 
 STREAM_FORWARD_TOXIC_SQL = f"""
@@ -52,7 +53,8 @@ FROM scored_messages WHERE id <> '' GROUP BY id
 STREAM_TOXICITY_ALERTS_SQL = f"""
 WITH {SCORED_MESSAGES},
 windows AS (
-    SELECT time_bucket(INTERVAL 15 MINUTE, appended_at) - to_minutes(unnest([0, 15, 30, 45])) AS window_start, prediction
+    SELECT time_bucket(INTERVAL 15 MINUTE, appended_at) - to_minutes(unnest([0, 15, 30, 45])) AS window_start,
+           prediction
     FROM scored_messages
 )
 SELECT window_start, window_start + INTERVAL 60 MINUTE AS window_end, count(*) AS n,
@@ -68,7 +70,9 @@ pauses AS (
     FROM records LEFT JOIN current_scores USING (text) WHERE producer_id IS NOT NULL
     WINDOW by_time AS (PARTITION BY producer_id ORDER BY appended_at)
 ),
-runs AS (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY producer_id ORDER BY appended_at) AS run FROM pauses)
+runs AS (
+    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY producer_id ORDER BY appended_at) AS run FROM pauses
+)
 SELECT producer_id, min(appended_at) AS run_start, max(appended_at) AS run_end, count(*) AS n_records,
        count(reason) AS n_invalid, count(*) FILTER (prediction = 1) AS n_toxic
 FROM runs GROUP BY producer_id, run

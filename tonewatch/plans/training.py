@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tonewatch.functions.hashing import text_slot
 from tonewatch.functions.labels import CLASSES
 from tonewatch.model import selection
-from tonewatch.model.store import save_model, weight_table
+from tonewatch.model.mllib import build_pipeline
+from tonewatch.model.store import load_model, save_model
 from tonewatch.model.training import (
     DEFAULT_SETTINGS,
     TrainingSettings,
@@ -18,11 +19,12 @@ from tonewatch.model.training import (
     hash_examples,
     mean_log_loss,
 )
+from tonewatch.operators.features import bucket_table
 from tonewatch.operators.frames import small_frame, spread
 from tonewatch.operators.metrics import class_recalls
 from tonewatch.operators.sampling import sides, split_by_hash
 from tonewatch.plans.inputs import Inputs, Workspace
-from tonewatch.session import cached
+from tonewatch.session import materialize
 
 ANNOTATED_CLASSES = (0, 1, 2)
 PROMOTION_SCHEMA = (
@@ -43,11 +45,11 @@ def logistic_fit_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fitted_weights(inputs: Inputs, settings: TrainingSettings) -> DataFrame:
     stop_words = inputs.stop_words()
-    with cached(hash_examples(spread(inputs.corpus()), stop_words, settings.num_features)) as hashed:
-        fit = fit_hashed(hashed, stop_words, settings)
-        loss = mean_log_loss(hashed, fit.model)
+    hashed = materialize(hash_examples(spread(inputs.corpus()), stop_words, settings.num_features))
+    fit = fit_hashed(hashed, stop_words, settings)
+    loss = mean_log_loss(hashed, fit.model)
     penalty = settings.penalty / 2 * float(fit.model.coefficients @ fit.model.coefficients)
-    return weight_table(inputs.spark, fit.model).withColumns(
+    return bucket_table(inputs.spark, idf=fit.model.idf, coefficient=fit.model.coefficients).withColumns(
         {
             "intercept": F.lit(fit.model.intercept),
             "n_train": F.lit(fit.n_train).cast("bigint"),
@@ -56,6 +58,18 @@ def _fitted_weights(inputs: Inputs, settings: TrainingSettings) -> DataFrame:
     )
 
 
+def pipeline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the classifier as a plain MLlib pipeline, then score the test side with it as loaded again."""
+    inputs, path = Inputs(spark, data_dir), Workspace(spark).path("pipeline")
+    train, test = sides(split_by_hash(inputs.corpus()))
+    if train.isEmpty():
+        # MLlib refuses to fit on nothing, so the folder gets the model that knows nothing.
+        save_model(spark, fit_classifier(train, inputs.stop_words()).model, path)
+    else:
+        build_pipeline(inputs.stop_words()).fit(spread(train)).write().save(path)
+    return load_model(spark, path).score_examples(spread(test))
+
+
 def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """An out-of-fold score for every corpus row under five-fold cross-validation, with each fold's ROC AUC."""
     inputs = Inputs(spark, data_dir)

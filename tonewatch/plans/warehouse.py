@@ -13,7 +13,7 @@ from tonewatch.session import in_parallel
 from tonewatch.sources.layouts import LABELED
 from tonewatch.sources.uploads import scan_uploads
 from tonewatch.streaming.replay import instalments
-from tonewatch.warehouse.catalog import PREDICTIONS_SCHEMA, Table
+from tonewatch.warehouse.catalog import PREDICTIONS, Table, TableSpec
 from tonewatch.warehouse.judgements import judgement_table, upsert_judgements
 from tonewatch.warehouse.predictions import prediction_rows, score_messages
 from tonewatch.warehouse.reports import class_summary, verdicts_by_stored_label
@@ -28,9 +28,9 @@ def create_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_parquet_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the raw annotated tweets in a typed Parquet table. Creating it a second time leaves its rows alone."""
-    table = Workspace(spark).table("labeled_tweets").create(LABELED.schema)
+    table = Workspace(spark).table("labeled_tweets").create(TableSpec(LABELED.schema))
     table.write(Inputs(spark, data_dir).table("labeled_tweets"))
-    return table.create(LABELED.schema).read()
+    return table.create(TableSpec(LABELED.schema)).read()
 
 
 def warehouse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def predictions_against_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fill_tables(inputs: Inputs) -> tuple[Table, Table]:
     work = Workspace(inputs.spark)
-    corpus, predictions = work.table("processed_data"), work.table("predictions").create(PREDICTIONS_SCHEMA, divided_by="day")
+    corpus, predictions = work.table("processed_data"), work.table("predictions").create(PREDICTIONS)
     messages = decode_messages(spread(inputs.table("topic_messages"), keep_close="msg_offset"))
     in_parallel(
         inputs.spark,

@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch.paths import SharedPath
 
-SESSION_DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column slows down the planning that a stream repeats for each batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 MAX_PARALLEL_ACTIONS = 8
 
 T = TypeVar("T")

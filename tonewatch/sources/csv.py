@@ -16,6 +16,8 @@ from tonewatch.sources.layouts import Layout
 
 # A file whose fields may hold line breaks is read by one task, so files are kept small.
 MAX_ROWS_PER_FILE = 1_000_000
+# Reader options for doubled quotes and quoted line breaks. Without the last, NUL is taken for an escape and dropped.
+QUOTING = {"multiLine": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def write_csv(rows: DataFrame, path: str, sep: str = ",") -> None:
@@ -45,7 +47,7 @@ def read_csv(
     in_file = StructType(
         [StructField(name or null_marker, field.dataType) for name, field in zip(headers or columns.names, columns)]
     )
-    rows = spark.read.csv(path, in_file, sep=sep, header=True, escape='"', multiLine=True, nullValue=null_marker)
+    rows = spark.read.csv(path, in_file, sep=sep, header=True, nullValue=null_marker, **QUOTING)
     return rows.toDF(*columns.names)
 
 

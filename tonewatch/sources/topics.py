@@ -9,7 +9,7 @@ import re
 import uuid
 from dataclasses import dataclass
 from typing import Protocol
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +34,12 @@ class Topic(Protocol):
         """Append the ``payload`` column as unkeyed messages. ``delivery`` names a write that may be retried."""
 
 
-def open_topic(address: str, file_records: int = DEFAULT_FILE_RECORDS) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or else the folder at that path."""
+def open_topic(address: str) -> Topic:
+    """The topic at ``kafka://host:port[,host:port]/name``, or else the folder at ``path[?file_records=N]``."""
     parts = urlsplit(address)
     if parts.scheme == "kafka":
         return KafkaTopic(parts.netloc, parts.path.lstrip("/"))
-    return FolderTopic(address, file_records)
+    return FolderTopic(address.partition("?")[0], **{name: int(value) for name, value in parse_qsl(parts.query)})
 
 
 @dataclass(frozen=True)
@@ -109,17 +109,23 @@ class KafkaTopic:
     name: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return kafka_log(spark.read.format("kafka").options(**self.source_options()).load())
+        return kafka_log(spark.read.format("kafka").options(**self.source_options(spark)).load())
 
     def stream(self, spark: SparkSession, max_records: int | None = None) -> DataFrame:
-        return kafka_log(spark.readStream.format("kafka").options(**self.source_options(max_records)).load())
+        return kafka_log(spark.readStream.format("kafka").options(**self.source_options(spark, max_records)).load())
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         values = messages.select(F.col("payload").cast("binary").alias("value"))
         values.write.format("kafka").option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
 
-    def source_options(self, max_records: int | None = None) -> dict[str, str]:
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
+    def source_options(self, spark: SparkSession, max_records: int | None = None) -> dict[str, str]:
+        """``minPartitions`` lets all cores read even a topic with one partition, each its own range of offsets."""
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
+        }
         return options if max_records is None else {**options, "maxOffsetsPerTrigger": str(max_records)}
 
 

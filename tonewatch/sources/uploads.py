@@ -1,7 +1,8 @@
 """Delivered CSV files, which cannot be trusted: scanning, validating and describing them.
 
 A landing folder holds them as ``<layout>/<file_id>.csv``. Records end in LF or CRLF, quoted fields may hold
-commas, line breaks and doubled quotes, and any empty field is null.
+commas, line breaks and doubled quotes, and any empty field is null. A CR that ends a record's last field counts as
+part of the line end even inside quotes, because Spark's reader doesn't tell whether a field was quoted.
 """
 
 from __future__ import annotations
@@ -16,14 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tonewatch.functions.clock import from_instant
 from tonewatch.operators.corpus import label_rows
 from tonewatch.operators.frames import small_frame, spread, union_all
 from tonewatch.paths import SharedPath
 from tonewatch.session import materialize, session_settings
+from tonewatch.sources.csv import QUOTING
 from tonewatch.sources.layouts import UPLOAD_LAYOUTS, Layout
 
 # Only LF ends a record for the parser, which keeps CRLF inside quotes intact and allows both endings in one file.
-DIALECT = {"multiLine": "true", "escape": '"', "lineSep": "\n"}
+DIALECT = {**QUOTING, "lineSep": "\n"}
 INTEGER_PATTERN = r"\A[+-]?\d+\z"
 DECIMAL_PATTERN = r"\A[+-]?(\d++\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 NUMBER_PATTERNS = {"int": INTEGER_PATTERN, "bigint": INTEGER_PATTERN, "double": DECIMAL_PATTERN}
@@ -118,6 +121,12 @@ def scan_uploads(
     return good_records(records).drop("source_file")
 
 
+def arrival_times(spark: SparkSession, landing: str, layout: Layout) -> DataFrame:
+    """The ``uploaded_at`` of each ``file_id`` of a layout, which is when its file was last written."""
+    files = spark.read.format("binaryFile").load(f"{landing}/{layout.name}")
+    return files.groupBy(_file_id().alias("file_id")).agg(from_instant(F.max("modificationTime")).alias("uploaded_at"))
+
+
 def labelled_uploads(
     spark: SparkSession, landing: str, layouts: Sequence[Layout] = UPLOAD_LAYOUTS, stream: bool = False
 ) -> DataFrame:
@@ -132,7 +141,7 @@ def labelled_uploads(
 
 
 def audit_uploads(files: DataFrame, landing: str) -> DataFrame:
-    """Add to each ``file_id`` its numbers of records, of good and bad ones, and of those that would reach the corpus."""
+    """Add to each ``file_id`` its numbers of records, of good and bad ones, and of those fit for the corpus."""
     spark = files.sparkSession
     tallies = (
         "count(*) AS n_records",
@@ -157,7 +166,8 @@ def infer_columns(spark: SparkSession, folder: str) -> DataFrame:
 
     def describe(column: str) -> Column:
         fitting = " ".join(f"WHEN NOT any({_misfit(column, kind)}) THEN '{kind}'" for kind in NUMBER_PATTERNS)
-        return F.expr(f"struct(CASE WHEN count({column}) = 0 THEN 'string' {fitting} ELSE 'string' END, count({column}))")
+        n_filled = f"count({column})"
+        return F.expr(f"struct(CASE WHEN {n_filled} = 0 THEN 'string' {fitting} ELSE 'string' END, {n_filled})")
 
     with tuned_for_small_files(spark):
         found = _read_fields(spark, folder, headers, columns).agg(*map(describe, columns)).first()

@@ -12,7 +12,7 @@ from tonewatch.session import cached, in_parallel
 from tonewatch.sources.layouts import UPLOAD_LAYOUTS, Layout
 from tonewatch.sources.uploads import QUARANTINE_SCHEMA, bad_records, good_records, labelled_uploads
 from tonewatch.streaming.runner import Batch, RunOptions, start_batches
-from tonewatch.warehouse.catalog import Table
+from tonewatch.warehouse.catalog import Table, TableSpec
 
 INGESTED_SCHEMA = f"source_file string, file_id bigint, {CORPUS_SCHEMA}"
 
@@ -26,8 +26,8 @@ def start_ingest(
     Where files are many, run the stream within ``tuned_for_small_files``.
     """
     spark = corpus.spark
-    corpus.create(INGESTED_SCHEMA)
-    quarantine.create(QUARANTINE_SCHEMA)
+    corpus.create(TableSpec(INGESTED_SCHEMA))
+    quarantine.create(TableSpec(QUARANTINE_SCHEMA))
     for layout in layouts:
         (SharedPath(spark, landing) / layout.name).make_folder()
 

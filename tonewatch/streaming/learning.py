@@ -18,9 +18,9 @@ from tonewatch.session import cached, in_parallel
 from tonewatch.sources.topics import Topic
 from tonewatch.streaming.runner import Batch, RunOptions, start_batches
 from tonewatch.streaming.scoring import decode_batch, store_predictions
-from tonewatch.warehouse.catalog import PREDICTIONS_SCHEMA, Table
+from tonewatch.warehouse.catalog import PREDICTIONS, Table, TableSpec
 
-PROGRESS_SCHEMA = (
+PROGRESS = TableSpec(
     "batch_no bigint, model_version bigint, saved_version bigint, n_scored bigint, n_toxic bigint, n_labelled bigint, "
     "accuracy double, log_loss double, frozen_accuracy double, frozen_log_loss double"
 )
@@ -36,8 +36,8 @@ def start_online_training(
     publish to the registry while the stream is in use.
     """
     spark = predictions.spark
-    predictions.create(PREDICTIONS_SCHEMA, divided_by="day")
-    progress.create(PROGRESS_SCHEMA)
+    predictions.create(PREDICTIONS)
+    progress.create(PROGRESS)
     frozen = registry.load(first_version)
 
     def score_then_learn(batch: Batch) -> None:

@@ -96,3 +96,5 @@ TWEET_TALLY = LiveTable(
         shown=["* EXCEPT (latest)", "latest.*"],
     ),
 )
+
+LIVE_TABLES = {"hourly": HOURLY_TOXICITY, "metrics": DAILY_METRICS, "tally": TWEET_TALLY}

@@ -31,7 +31,7 @@ def replay(
 ) -> None:
     """Deliver the log to the topic in instalments. After each, ``start`` resumes the job until it has caught up."""
     for records in instalments(log, order, runs):
-        topic.append_records(spread(records, keep_close=order))
+        topic.append_records(spread(records, keep_close=order, filled=1 / runs))
         run_until_caught_up(start())
 
 

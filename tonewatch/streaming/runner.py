@@ -19,11 +19,13 @@ class RunOptions:
     """``checkpoint`` is the durable folder for the read position, and ``max_records`` bounds a batch.
 
     With an ``interval`` such as '10 seconds' the stream keeps running; without one it stops when it has caught up.
+    A stream with state divides it into ``state_partitions``, by default one per core; its first run fixes that.
     """
 
     checkpoint: str
     interval: str | None = None
     max_records: int | None = None
+    state_partitions: int | None = None
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ from tonewatch.operators.messages import decode_records, invalid_records, valid_
 from tonewatch.session import cached, in_parallel
 from tonewatch.sources.topics import Topic
 from tonewatch.streaming.runner import Batch, RunOptions, start_batches
-from tonewatch.warehouse.catalog import PREDICTIONS_SCHEMA, REJECTS_SCHEMA, Table
+from tonewatch.warehouse.catalog import PREDICTIONS, REJECTS, Table
 from tonewatch.warehouse.predictions import prediction_rows, score_messages
 
 FORWARDED_SCHEMA = "msg_offset bigint, ID string, text string, probability double"
@@ -92,8 +92,8 @@ def start_scoring(
     ``on_stored`` is called when a batch is in both tables, before its position is stored.
     """
     spark = predictions.spark
-    predictions.create(PREDICTIONS_SCHEMA, divided_by="day")
-    rejects.create(REJECTS_SCHEMA)
+    predictions.create(PREDICTIONS)
+    rejects.create(REJECTS)
 
     def store(batch: Batch) -> None:
         with cached(decode_batch(batch).drop("sentiment", "sent_at")) as decoded:
@@ -112,7 +112,7 @@ def start_scoring(
 
 def start_dead_letters(topic: Topic, rejects: Table, options: RunOptions) -> StreamingQuery:
     """Only fill the table of records that cannot be scored. This needs no model."""
-    rejects.create(REJECTS_SCHEMA)
+    rejects.create(REJECTS)
     stream = topic.stream(rejects.spark, options.max_records)
     return start_batches(stream, lambda batch: store_rejects(batch, decode_batch(batch), rejects), options)
 
@@ -132,5 +132,6 @@ def start_forwarding(
 
 def read_forwarded(spark: SparkSession, target: Topic) -> DataFrame:
     """The forwarded messages. One that a broker received twice counts once."""
-    messages = target.read(spark).select(F.from_json(F.col("payload").cast("string"), FORWARDED_SCHEMA).alias("message"))
-    return messages.select("message.*").withColumnRenamed("ID", "id").dropDuplicates(["msg_offset"])
+    message = F.from_json(F.col("payload").cast("string"), FORWARDED_SCHEMA)
+    messages = target.read(spark).select(message.alias("message")).select("message.*")
+    return messages.withColumnRenamed("ID", "id").dropDuplicates(["msg_offset"])

@@ -21,6 +21,7 @@ from tonewatch.operators.frames import small_frame
 from tonewatch.operators.messages import decode_records
 from tonewatch.operators.traffic import toxic_share, toxicity_counts
 from tonewatch.paths import SharedPath
+from tonewatch.session import session_settings
 from tonewatch.sources.topics import Topic
 from tonewatch.streaming import runner
 from tonewatch.streaming.runner import RunOptions
@@ -55,7 +56,9 @@ class WindowedReport(ABC):
         scored = model.score(decode_records(topic.stream(spark, options.max_records)), "text")
         timed = scored.withColumn("event_time", to_instant(F.col("appended_at"))).withWatermark("event_time", disorder)
         writer = self.present(self.aggregate(timed)).writeStream.format("parquet").option("path", path)
-        return runner.start(spark, writer, options)
+        state_partitions = options.state_partitions or spark.sparkContext.defaultParallelism
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(state_partitions)}):
+            return runner.start(spark, writer, options)
 
     def read(self, spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
         """The report of a stopped stream: its closed windows, and the open ones as they stand."""

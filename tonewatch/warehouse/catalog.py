@@ -15,16 +15,27 @@ from tonewatch.functions.quoting import sql_qualified_name, sql_string
 from tonewatch.operators.frames import align_schema, parse_schema
 from tonewatch.paths import SharedPath
 
-CORPUS_TABLE_SCHEMA = "_c0 string, sentiment int, tweet string"
-PREDICTIONS_SCHEMA = (
+REWRITES_FOLDER = "_rewrites"
+VERIFIED_MARKER = "_VERIFIED"
+
+
+@dataclass(frozen=True)
+class TableSpec:
+    """A table's columns, and the one that it is partitioned by, if any."""
+
+    schema: str
+    partition_by: str | None = None
+
+
+PROCESSED_DATA = TableSpec("_c0 string, sentiment int, tweet string")
+PREDICTIONS = TableSpec(
     "id string, text string, toxicity_prediction int, msg_offset bigint, model_version bigint, "
-    "previous_prediction int, batch_no bigint, day date"
+    "previous_prediction int, batch_no bigint, day date",
+    partition_by="day",
 )
-REJECTS_SCHEMA = (
+REJECTS = TableSpec(
     "msg_offset bigint, producer_id bigint, appended_at timestamp_ntz, reason string, payload binary, batch_no bigint"
 )
-REWRITES_FOLDER = "_rewrites"
-VERIFIED_MARKER = "_VERIFIED"
 
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -33,21 +44,6 @@ def create_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_qualified_name(name)}{place}")
 
 
-def corpus_table(spark: SparkSession, name: str) -> Table:
-    """The table of labelled tweets, created if it is missing."""
-    return Table(spark, name).create(CORPUS_TABLE_SCHEMA)
-
-
-def predictions_table(spark: SparkSession, name: str) -> Table:
-    """The table of scored messages, divided by their day of arrival and created if it is missing."""
-    return Table(spark, name).create(PREDICTIONS_SCHEMA, divided_by="day")
-
-
-def rejects_table(spark: SparkSession, name: str) -> Table:
-    """The table of records that cannot be scored, created if it is missing."""
-    return Table(spark, name).create(REJECTS_SCHEMA)
-
-
 @dataclass(frozen=True)
 class Table:
     """A catalog table, named ``table`` or ``database.table``."""
@@ -55,10 +51,10 @@ class Table:
     spark: SparkSession
     name: str
 
-    def create(self, schema: str, divided_by: str | None = None) -> Table:
+    def create(self, spec: TableSpec) -> Table:
         """Create database, table and columns where they are missing. Files that a lost catalog left are adopted."""
         if self.spark.catalog.tableExists(self.name):
-            self._add_missing_columns(schema)
+            self._add_missing_columns(spec.schema)
             return self
 
         database, _, short_name = self.name.rpartition(".")
@@ -67,12 +63,12 @@ class Table:
         folder = self._location("DATABASE", database) / short_name.lower()
         adopting = folder.exists()
         folder.make_folder()
-        division = f"PARTITIONED BY ({divided_by})" if divided_by else ""
+        partitioning = f"PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {sql_qualified_name(self.name)} ({schema}) USING parquet {division} "
-            f"LOCATION {sql_string(str(folder))}"
+            f"CREATE TABLE IF NOT EXISTS {sql_qualified_name(self.name)} ({spec.schema}) USING parquet "
+            f"{partitioning} LOCATION {sql_string(str(folder))}"
         )
-        if adopting and divided_by:
+        if adopting and spec.partition_by:
             self.spark.catalog.recoverPartitions(self.name)
             for rewrite in self._rewrites():
                 self._switch_to(rewrite)
@@ -92,6 +88,9 @@ class Table:
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys the table doesn't hold. Only the part of it within their range is read."""
+        if any(column.isPartition for column in self.spark.catalog.listColumns(self.name)):
+            # An insert moves its files into place before it registers their partitions, and may have died in between.
+            self.spark.catalog.recoverPartitions(self.name)
         bounds = rows.agg(*(F.struct(F.min(key), F.max(key)) for key in keys)).first()
         stored = self.read().select(*keys)
         for key, (lowest, highest) in zip(keys, bounds):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions.quoting import sql_qualified_name
 from tonewatch.operators.frames import align_schema, parse_schema
-from tonewatch.warehouse.catalog import Table
+from tonewatch.warehouse.catalog import Table, TableSpec
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, name: str, rule: MergeRule) -> None:
         self.spark, self.name, self._rule = spark, name, rule
-        self._parts = Table(spark, f"{name}_parts").create(f"{rule.schema}, batches string", divided_by="batches")
+        self._parts = Table(spark, f"{name}_parts").create(TableSpec(f"{rule.schema}, batches string", "batches"))
         self._folder = self._parts.folder()
         self._point_view()
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.model.classifier import Classifier
-from tonewatch.operators.frames import small_frame
+from tonewatch.operators.frames import broadcast_if_small, small_frame
 from tonewatch.operators.messages import decode_messages
 from tonewatch.operators.traffic import with_day
 from tonewatch.session import materialize
@@ -40,7 +40,7 @@ def prediction_rows(scored: DataFrame) -> DataFrame:
 
 
 def rescore(table: Table, model: Classifier, first_day: date = date.min, last_day: date = date.max) -> list[date]:
-    """Score again the rows that another model scored, keeping their ``previous_prediction``; return the days changed."""
+    """Score again the rows that another model scored, keeping ``previous_prediction``; return the days changed."""
     stored = table.read().where(F.col("day").between(first_day.isoformat(), last_day.isoformat()))
     current = F.col("model_version").eqNullSafe(model.version)
     days = stored.groupBy("day").agg(F.count("*").alias("n"), F.every(current).alias("current"))
@@ -101,7 +101,7 @@ def compact(table: Table, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
         # A row's old position picks its new file, so that equal rows spread as evenly as different ones.
         rows = table.read().withColumn("position", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
         expected = {row.day: row.n_rows for row in fragmented}
-        placed = rows.where(F.col("day").isin(*expected)).join(F.broadcast(one_row_per_day), "day")
+        placed = rows.where(F.col("day").isin(*expected)).join(broadcast_if_small(one_row_per_day), "day")
         file_number = F.col("first_file") + F.pmod("position", "n_files").cast("int")
         table.replace_days(placed.repartitionById(sum(wanted), file_number), expected)
 
