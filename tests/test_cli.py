@@ -65,7 +65,7 @@ def test_the_jobs_one_by_one(spark, work, tmp_path, sources, capsys, caplog):
     run("rescore", table=predictions.name, model=model)
     run("publish", dataset=test, topic=topic, draws=2)
     run("repair", table=predictions.name, topic=topic, model=model)
-    run("compact", table=predictions.name)
+    run("compact", table=predictions.name, period="2025-01-01..")
     assert_same_rows(predictions.read().groupBy("model_version").count(), [(2, 42)])
     run("summary", database=work.database())
     assert "|processed_data|1|25|" in capsys.readouterr().out.replace(" ", "")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import brute_force
+from tests.support.compare import physical_plan
 from tonewatch.model.calibration import fit_calibration
 from tonewatch.operators import metrics
 from tonewatch.operators.frames import small_frame
@@ -43,6 +44,12 @@ def test_the_measures_of_a_known_confusion_matrix(spark):
     assert metrics.classification_metrics(scored.where("prediction = 0")).first().precision == 0
 
 
+def test_the_threshold_curve_is_not_built_in_one_task(spark):
+    scored = spark.range(1_000).selectExpr("id / 100 AS margin", "int(id % 2) AS label")
+    curve = metrics.threshold_curve(scored).drop("is_best")
+    assert "SinglePartition" not in physical_plan(curve) and "hashpartitioning(slice" in physical_plan(curve)
+
+
 def test_daily_roc_auc(spark, data_dir):
     days = grouped(labelled_messages(data_dir), lambda message: message["day"])
     rows = quality.roc_auc_approx(spark, data_dir).collect()

@@ -13,7 +13,7 @@ from tonewatch.session import in_parallel
 # Their results are not fixed; test_training, test_estimates, test_jobs and test_streaming check them in other ways.
 WITHOUT_SQL = {
     *("train_classifier", "publish_sample", "run_all_jobs", "stream_rate_limit", "stream_online_training"),
-    *("logistic_fit", "logistic_fit_ridge", "pipeline_fit", "cross_validate_classifier", "tune_classifier"),
+    *("logistic_fit", "logistic_fit_ridge", "train_mllib_model", "cross_validate_classifier", "tune_classifier"),
     *("train_class_weighted", "train_three_class", "class_cap_learning_curve", "retrain_and_promote"),
     *("train_score_documents", "calibrate_scores", "metric_confidence_intervals", "roc_auc_approx"),
     *("approx_distinct_texts", "approx_frequent_toxic_terms", "approx_message_lag"),

@@ -46,13 +46,10 @@ def test_results_do_not_depend_on_order_or_partitioning(spark, operator):
 
 
 def test_copies_of_one_row_are_numbered_by_many_tasks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "8")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    copies = session.range(8_000, numPartitions=16).select(F.lit("same").alias("tweet"))
+    copies = spark.range(8_000, numPartitions=16).select(F.lit("same").alias("tweet"))
     numbered = ranking.number_rows(copies, ["tweet"])
     assert rows_of(numbered.select("row_num")) == [(number,) for number in range(1, 8_001)]
-    assert max(session.read.parquet(path).count() for path in numbered.inputFiles()) <= 2_000
+    assert max(spark.read.parquet(path).count() for path in numbered.inputFiles()) <= 2_000
 
 
 def test_a_null_group_is_numbered_like_any_other(spark):

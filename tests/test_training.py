@@ -56,7 +56,7 @@ def test_ridge_fit_finds_the_optimum(spark, request, folder):
 
 
 def test_the_mllib_pipeline_does_well_on_held_out_rows(spark, sample_dir):
-    scored = training.pipeline_fit(spark, sample_dir).toPandas()
+    scored = training.train_mllib_model(spark, sample_dir).toPandas()
     assert len(scored) == len(in_slots(brute_force.corpus(sample_dir), TEST_SLOTS))
     assert brute_force.roc_auc(scored.margin.to_numpy(), scored.label) >= 0.75
 

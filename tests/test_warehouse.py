@@ -14,9 +14,18 @@ from tonewatch.operators.frames import small_frame
 from tonewatch.operators.messages import decode_messages
 from tonewatch.warehouse.catalog import PREDICTIONS, TableSpec
 from tonewatch.warehouse.keyed import KeyedTable, MergeRule
-from tonewatch.warehouse.predictions import compact, files_per_day, prediction_rows, repair, rescore, score_messages
+from tonewatch.warehouse.predictions import (
+    Period,
+    compact,
+    files_per_day,
+    prediction_rows,
+    repair,
+    rescore,
+    score_messages,
+)
 
 FIRST_DAY, SECOND_DAY = date(2025, 4, 5), date(2025, 4, 6)
+ROW_COUNTS = {FIRST_DAY: 2, SECOND_DAY: 1}
 TOTALS = MergeRule("name string, total bigint", {"total": "sum"}, ["*"])
 
 
@@ -69,7 +78,7 @@ def test_rescoring_some_days_leaves_the_others_and_can_be_run_again(table, rows,
     contrary = replace(model, version=2, coefficients=-model.coefficients)
     first_days_files = {path for path in table.read().inputFiles() if str(FIRST_DAY) in path}
 
-    assert rescore(table, contrary, first_day=SECOND_DAY) == [SECOND_DAY]
+    assert rescore(table, contrary, Period(first=SECOND_DAY)) == [SECOND_DAY]
     assert first_days_files < set(table.read().inputFiles())
     assert rescore(table, contrary) == [FIRST_DAY]
     assert rescore(table, contrary) == []
@@ -109,14 +118,30 @@ def test_a_large_day_of_equal_rows_is_compacted_into_several_even_files(spark, t
 def test_a_failed_or_incomplete_rewrite_leaves_the_table_as_it_was(spark, table, rows):
     table.write(rows)
     with pytest.raises(Exception, match="disk full"):
-        table.replace_days(table.read().withColumn("text", F.raise_error("disk full")), {FIRST_DAY: 2, SECOND_DAY: 1})
+        table.replace_days(table.read().withColumn("text", F.raise_error("disk full")), ROW_COUNTS, ROW_COUNTS)
     with pytest.raises(RuntimeError, match="unchanged"):
-        table.replace_days(table.read().where("msg_offset = 1"), {FIRST_DAY: 2})
+        table.replace_days(table.read().where("msg_offset != 1"), ROW_COUNTS, ROW_COUNTS)
     assert offsets(table) == [1, 2, 3]
     spark.sql(f"DROP TABLE {table.name}")
     assert offsets(table.create(PREDICTIONS)) == [1, 2, 3]
 
 
+def test_rows_appended_during_a_rewrite_are_not_lost(table, rows):
+    table.write(rows)
+    table.write(rows.where("msg_offset = 3").withColumn("msg_offset", F.lit(9)))
+    with pytest.raises(RuntimeError, match="unchanged"):
+        table.replace_days(rows, ROW_COUNTS, ROW_COUNTS)
+    assert offsets(table) == [1, 2, 3, 9]
+
+
+def test_repair_and_compaction_keep_to_their_period(table, rows, log, model):
+    for _ in range(2):
+        table.write(rows.where("msg_offset = 3"))
+    assert_same_rows(repair(table, log, model, Period(last=FIRST_DAY)), [(1, "inserted"), (2, "inserted")])
+    assert_same_rows(compact(table, Period(last=FIRST_DAY)), [(FIRST_DAY, 1, 1)])
+    assert_same_rows(files_per_day(table).drop("n_bytes"), [(FIRST_DAY, 2, 1), (SECOND_DAY, 2, 2)])
+
+
 def test_upserts_add_up_over_many_batches_and_ignore_a_replay(spark, work):
     name = work.table("totals").name
     for batch in (0, 1, 1, 2, 4, 5, 6, 6):

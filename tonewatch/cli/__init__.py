@@ -10,6 +10,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from numbers import Number
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -40,7 +41,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
             details["required"] = True
         else:
             details["default"] = parameter.default
-            if parameter.default:
+            if parameter.default and isinstance(parameter.default, str | Number):
                 details["help"] += " (default: %(default)s)"
         parser.add_argument(f"--{parameter.name.replace('_', '-')}", **details)
 

@@ -28,7 +28,7 @@ from tonewatch.sources.topics import open_topic
 from tonewatch.sources.uploads import arrival_times, scan_uploads
 from tonewatch.warehouse.catalog import PREDICTIONS, PROCESSED_DATA, Table
 from tonewatch.warehouse.judgements import judgement_table, upsert_judgements
-from tonewatch.warehouse.predictions import compact, repair, rescore
+from tonewatch.warehouse.predictions import ALL_DAYS, Period, compact, repair, rescore
 from tonewatch.warehouse.reports import class_summary
 
 
@@ -122,21 +122,21 @@ def upsert_uploads(spark: SparkSession, landing: str, table: str, rejects: str,
     upsert_judgements(judgements, records.join(arrival_times(spark, landing, LABELED), "file_id", "left"))
 
 
-def rescore_predictions(spark: SparkSession, table: str, model: str) -> None:
+def rescore_predictions(spark: SparkSession, table: str, model: str, period: Period = ALL_DAYS) -> None:
     """Score again the stored predictions that another model made."""
-    log.info("rescored %d days", len(rescore(_predictions(spark, table), load_model(spark, model))))
+    log.info("rescored %d days", len(rescore(_predictions(spark, table), load_model(spark, model), period)))
 
 
-def repair_predictions(spark: SparkSession, table: str, topic: str, model: str) -> DataFrame:
+def repair_predictions(spark: SparkSession, table: str, topic: str, model: str, period: Period = ALL_DAYS) -> DataFrame:
     """Score the topic's messages that the predictions table lacks, and remove its doubled rows."""
-    actions = repair(_predictions(spark, table), open_topic(topic).read(spark), load_model(spark, model))
+    actions = repair(_predictions(spark, table), open_topic(topic).read(spark), load_model(spark, model), period)
     return actions.groupBy("action").count()
 
 
-def compact_predictions(spark: SparkSession, table: str) -> DataFrame:
+def compact_predictions(spark: SparkSession, table: str, period: Period = ALL_DAYS) -> DataFrame:
     """Rewrite the small files of the predictions table into few, and list the folders that are no longer in use."""
     predictions = _predictions(spark, table)
-    file_counts = compact(predictions)
+    file_counts = compact(predictions, period)
     for folder in predictions.superseded_folders():
         log.info("no longer in use: %s", folder)
     return file_counts

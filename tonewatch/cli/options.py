@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
 from fractions import Fraction
 
 from tonewatch.jobs.load import MODES
 from tonewatch.plans.catalogue import named_queries
 from tonewatch.streaming.live_tables import LIVE_TABLES
+from tonewatch.warehouse.predictions import Period
 
 
 def setting(text: str) -> tuple[str, str]:
@@ -26,6 +28,11 @@ def count_or_share(text: str) -> int | Fraction:
     return size if 0 <= size < 1 else count(text)
 
 
+def period(text: str) -> Period:
+    first, last = text.split("..")
+    return Period(*(date.fromisoformat(day) if day else None for day in (first, last)))
+
+
 OPTIONS = {
     # Files and tables
     "labeled": {"help": "CSV file or folder of three-class tweets"},
@@ -41,6 +48,7 @@ OPTIONS = {
     "database": {"help": "warehouse database"},
     "table": {"help": "warehouse table, as DATABASE.TABLE"},
     "mode": {"choices": MODES, "help": "whether the table's earlier rows stay"},
+    "period": {"type": period, "help": "only these days, as 2025-03-24..2025-03-31; either end may be left out"},
     "data": {"help": "folder of Parquet tables"},
     "name": {"choices": list(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     # Preparing and training

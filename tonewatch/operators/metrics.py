@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions.labels import CLASSES, CLEAN, TOXIC
 from tonewatch.functions.numeric import log_loss, probability_band, ratio
-from tonewatch.operators.frames import count_cells, share_within, small_frame
+from tonewatch.operators.frames import broadcast_if_small, count_cells, share_within, small_frame
 from tonewatch.session import materialize
 
 # The label and the prediction of each cell of the confusion matrix.
@@ -157,7 +157,7 @@ def _totals_from_the_top(counts: DataFrame, amounts: Mapping[str, Column]) -> Da
     )
     in_slice = _so_far(["slice"], F.desc("margin"))
     totals = {name: F.col(f"above_{name}") + F.sum(amount).over(in_slice) for name, amount in amounts.items()}
-    return counts.join(offsets, "slice").withColumns(totals)
+    return counts.join(broadcast_if_small(offsets), "slice").withColumns(totals)
 
 
 def calibration_bands(scored: DataFrame, bands: int = PROBABILITY_BANDS) -> DataFrame:

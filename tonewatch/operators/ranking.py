@@ -18,21 +18,28 @@ from tonewatch.session import materialize
 
 MAX_HEAP_ROWS = 100_000
 MAX_MERGE_ROWS = 2_000_000
+# Spark finds range bounds from about a million sampled rows, which is too few for more slices than this.
+MAX_SLICES = 100_000
+
+
+def sort_in_slices(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort ascending, nulls first, into as many partitions as there were and at least one per core.
+
+    The partition that a row came from is the last range key, so that even the copies of a single row are shared
+    among slices. Their number is fixed, or Spark would merge the slices of copies again, as those compress so well.
+    """
+    slices = min(max(partition_count(rows), rows.sparkSession.sparkContext.defaultParallelism), MAX_SLICES)
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(slices, *keys, "_origin")
+    return ranged.sortWithinPartitions(*keys).drop("_origin")
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Add ``row_num``, counting from 1 in ascending order (nulls first), and ``group_size``.
 
-    ``within`` names a small set of groups, such as the classes. The partition that a row came from is the last
-    range key, so that even the copies of a single row are shared among slices.
+    ``within`` names the groups that are numbered separately, such as the classes.
     """
-    keys = [*within, *order]
-    sliced = materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*keys, "_origin")
-        .sortWithinPartitions(*keys)
-        .select(*rows.columns, F.spark_partition_id().alias("_slice"), _index_in_partition().alias("_index"))
-    )
+    positions = {"_slice": F.spark_partition_id(), "_index": _index_in_partition()}
+    sliced = materialize(sort_in_slices(rows, [*within, *order]).withColumns(positions))
     group = Window.partitionBy(*within)
     slices = sliced.groupBy(*within, "_slice").agg(F.count("*").alias("n"), F.min("_index").alias("first"))
     shifts = slices.select(

@@ -27,6 +27,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """Sorted names in this folder, without those that Spark's readers hide. A missing folder is empty."""
         if not self.exists():

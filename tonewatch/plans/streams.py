@@ -1,4 +1,4 @@
-"""The streaming jobs, played over the archived topic. Most get it in two instalments, with a restart in between."""
+"""The streaming jobs, played over the archived topic."""
 
 from __future__ import annotations
 
@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions.clock import time_literal
 from tonewatch.jobs.score import rejects_of, score
-from tonewatch.operators.frames import partition_count, spread
+from tonewatch.operators.frames import partition_count
 from tonewatch.operators.messages import decode_messages
 from tonewatch.plans.inputs import Inputs, Workspace
-from tonewatch.sources.topics import DEFAULT_FILE_RECORDS, FolderTopic
+from tonewatch.sources.topics import BATCH_RECORDS_PER_CORE, FolderTopic
 from tonewatch.streaming import runner
 from tonewatch.streaming.learning import start_online_training
 from tonewatch.streaming.live_tables import DAILY_METRICS, HOURLY_TOXICITY, TWEET_TALLY, LiveTable
-from tonewatch.streaming.replay import deliver_backlog, replay
+from tonewatch.streaming.replay import Job, deliver, replay
 from tonewatch.streaming.runner import run_until_caught_up
 from tonewatch.streaming.scoring import (
     Scorer,
@@ -62,18 +62,15 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     topic, predictions = work.topic(), work.table("predictions")
     registry = work.registry(*models[:-1])
 
-    def deliver(records: DataFrame) -> None:
-        topic.append_records(spread(records, keep_close="msg_offset", filled=0.25))
-
     query = score(spark, topic, registry.path, predictions.name, work.run_options(SHORT_INTERVAL), refresh=True)
     try:
         if models:
             before_newest = F.col("appended_at") < time_literal(models[-1].saved_at)
-            deliver(log.where(before_newest))
+            topic.append_records(log.where(before_newest))
             query.processAllAvailable()
             registry.publish(models[-1])
             log = log.where(~before_newest)
-        deliver(log)
+        topic.append_records(log)
     finally:
         run_until_caught_up(query)
     return predictions.read().select("msg_offset", "id", "model_version", "toxicity_prediction")
@@ -82,9 +79,8 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead-letter table: every record that cannot be scored, with its reason and its original bytes."""
     work = Workspace(spark)
-    topic, rejects = work.topic(), work.table("rejects")
-    log = Inputs(spark, data_dir).table("topic_messages")
-    replay(log, topic, lambda: start_dead_letters(topic, rejects, work.run_options()))
+    rejects = work.table("rejects")
+    _play(Inputs(spark, data_dir), work, lambda topic: start_dead_letters(topic, rejects, work.run_options()))
     return rejects.read().select("msg_offset", "producer_id", "reason", F.hex("payload").alias("payload_hex"))
 
 
@@ -110,49 +106,59 @@ def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _backlog(inputs: Inputs, work: Workspace, parts: int) -> tuple[FolderTopic, int]:
-    """The whole log waiting on a topic, and the batch limit that is one part of it. A batch has a file per core."""
-    log = inputs.table("topic_messages")
-    limit = max(1, math.ceil(log.count() / parts))
-    file_records = min(DEFAULT_FILE_RECORDS, max(1, limit // inputs.spark.sparkContext.defaultParallelism))
+    """The whole log waiting on a topic, with a file per core in each batch, and a batch limit of one part or less."""
+    log, cores = inputs.table("topic_messages"), inputs.spark.sparkContext.defaultParallelism
+    limit = min(max(1, math.ceil(log.count() / parts)), BATCH_RECORDS_PER_CORE * cores)
+    file_records = max(1, limit // cores)
     topic = FolderTopic(work.path("topic"), file_records)
-    deliver_backlog(log, topic)
+    deliver(log, topic)
     return topic, limit
 
 
 def stream_forward_toxic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward the flagged messages to a second topic for moderators, and list what it holds."""
     inputs, work = Inputs(spark, data_dir), Workspace(spark)
-    topic, moderation = work.topic(), work.topic("moderation")
-    scorer, options = fixed_model(inputs.current_model()), work.run_options()
-    replay(inputs.table("topic_messages"), topic, lambda: start_forwarding(spark, topic, scorer, moderation, options))
+    scorer, moderation = fixed_model(inputs.current_model()), work.topic("moderation")
+    _play(inputs, work, lambda topic: start_forwarding(spark, topic, scorer, moderation, work.run_options()))
     return read_forwarded(spark, moderation)
 
 
 def stream_hourly_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of messages and toxic share per hour of sending, corrected by late messages."""
     inputs = Inputs(spark, data_dir)
-    return _replay_live_table(inputs, HOURLY_TOXICITY, fixed_model(inputs.current_model()))
+    return _live_table(inputs, HOURLY_TOXICITY, fixed_model(inputs.current_model()))
 
 
 def stream_live_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of daily accuracy, precision, recall and F1 of each serving model."""
     inputs = Inputs(spark, data_dir)
-    return _replay_live_table(inputs, DAILY_METRICS, ServingModels(Workspace(spark).registry(*inputs.models())))
+    return _live_table(inputs, DAILY_METRICS, ServingModels(Workspace(spark).registry(*inputs.models())))
 
 
 def stream_tweet_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table with one row per tweet id: how often it was sent and flagged, and its latest verdict."""
     inputs = Inputs(spark, data_dir)
-    return _replay_live_table(inputs, TWEET_TALLY, fixed_model(inputs.current_model()))
+    return _live_table(inputs, TWEET_TALLY, fixed_model(inputs.current_model()))
 
 
-def _replay_live_table(inputs: Inputs, table: LiveTable, scorer: Scorer) -> DataFrame:
-    spark, work = inputs.spark, Workspace(inputs.spark)
-    topic, stored, options = work.topic(), work.table("live"), work.run_options()
-    replay(inputs.table("topic_messages"), topic, lambda: table.start(spark, topic, scorer, stored.name, options))
+def _live_table(inputs: Inputs, table: LiveTable, scorer: Scorer) -> DataFrame:
+    work = Workspace(inputs.spark)
+    stored = work.table("live")
+    _play(inputs, work, lambda topic: table.start(inputs.spark, topic, scorer, stored.name, work.run_options()))
     return stored.read()
 
 
+def _play(inputs: Inputs, work: Workspace, job: Job) -> None:
+    """Run a job to which the order of records doesn't matter, over several batches.
+
+    A large archive is streamed in place. One that would be a single batch is replayed with a restart half-way.
+    """
+    if inputs.topic().fits_one_batch(inputs.spark):
+        replay(inputs.table("topic_messages"), work.topic(), job)
+    else:
+        run_until_caught_up(job(inputs.topic()))
+
+
 def stream_toxicity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every sliding hour with at least ten messages, of which at least 70% are toxic."""
     return _replay_windows(Inputs(spark, data_dir), ToxicityAlerts())
@@ -165,7 +171,7 @@ def stream_producer_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replay_windows(inputs: Inputs, report: WindowedReport) -> DataFrame:
     spark, work = inputs.spark, Workspace(inputs.spark)
-    topic, path, options = work.topic(), work.path("closed"), work.run_options()
+    path, options = work.path("closed"), work.run_options()
     log, model = inputs.table("topic_messages"), inputs.current_model()
-    replay(log, topic, lambda: report.start(spark, topic, model, path, options), order="appended_at")
+    replay(log, work.topic(), lambda topic: report.start(spark, topic, model, path, options), order="appended_at")
     return report.read(spark, path, options.checkpoint)

@@ -58,7 +58,7 @@ def _fitted_weights(inputs: Inputs, settings: TrainingSettings) -> DataFrame:
     )
 
 
-def pipeline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_mllib_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the classifier as a plain MLlib pipeline, then score the test side with it as loaded again."""
     inputs, path = Inputs(spark, data_dir), Workspace(spark).path("pipeline")
     train, test = sides(split_by_hash(inputs.corpus()))

@@ -21,6 +21,9 @@ from tonewatch.paths import SharedPath
 LOG_SCHEMA = "msg_offset bigint, producer_id bigint, appended_at timestamp_ntz, payload binary"
 DEFAULT_FILE_RECORDS = 1_000_000
 KAFKA_OFFSET_BITS = 48
+# Without a stated limit, a batch gives each core up to about a minute's work, however long the backlog is.
+BATCH_RECORDS_PER_CORE = 2_000_000
+BATCH_BYTES_PER_CORE = 64 << 20
 
 
 class Topic(Protocol):
@@ -28,7 +31,7 @@ class Topic(Protocol):
         """All records that the topic holds now."""
 
     def stream(self, spark: SparkSession, max_records: int | None = None) -> DataFrame:
-        """The records as a stream from the earliest one, with at most ``max_records`` in a batch."""
+        """The records as a stream from the earliest one, in batches of at most ``max_records`` or a default size."""
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Append the ``payload`` column as unkeyed messages. ``delivery`` names a write that may be retried."""
@@ -58,12 +61,18 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession, max_records: int | None = None) -> DataFrame:
         reader = spark.readStream.schema(LOG_SCHEMA)
-        if max_records is not None:
-            if max_records < self.file_records:
-                raise ValueError(f"a batch cannot be smaller than a file, which may hold {self.file_records:,} records")
+        if max_records is None:
+            reader = reader.option("maxBytesPerTrigger", _batch_bytes(spark))
+        elif max_records >= self.file_records:
             reader = reader.option("maxFilesPerTrigger", max_records // self.file_records)
+        else:
+            raise ValueError(f"a batch cannot be smaller than a file, which may hold {self.file_records:,} records")
         return reader.parquet(str(self._folder(spark)), recursiveFileLookup=True)
 
+    def fits_one_batch(self, spark: SparkSession) -> bool:
+        """Whether a stream with the default limit would take in everything at once."""
+        return self._folder(spark).size() <= _batch_bytes(spark)
+
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         stored = [name.partition("_") for name in self._folder(messages.sparkSession).names()]
         if any(name == delivery for _, _, name in stored):
@@ -95,6 +104,10 @@ class FolderTopic:
         return folder
 
 
+def _batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def _write_order(file_name: str) -> tuple[int, int]:
     """The numbers of the task and of its file in a name such as ``part-00003-<id>-c012.snappy.parquet``."""
     task, sequence = re.match(r"part-(\d+)-.*c(\d+)\.", file_name).groups()
@@ -120,13 +133,14 @@ class KafkaTopic:
 
     def source_options(self, spark: SparkSession, max_records: int | None = None) -> dict[str, str]:
         """``minPartitions`` lets all cores read even a topic with one partition, each its own range of offsets."""
-        options = {
+        cores = spark.sparkContext.defaultParallelism
+        return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
-            "minPartitions": str(spark.sparkContext.defaultParallelism),
+            "minPartitions": str(cores),
+            "maxOffsetsPerTrigger": str(max_records or BATCH_RECORDS_PER_CORE * cores),
         }
-        return options if max_records is None else {**options, "maxOffsetsPerTrigger": str(max_records)}
 
 
 def kafka_log(records: DataFrame) -> DataFrame:

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tonewatch.operators.frames import spread
-from tonewatch.sources.topics import FolderTopic
+from tonewatch.operators.ranking import sort_in_slices
+from tonewatch.sources.topics import FolderTopic, Topic
 from tonewatch.streaming.runner import run_until_caught_up
 
+# Starts a streaming job on a topic, or resumes it from its checkpoint.
+Job = Callable[[Topic], StreamingQuery]
+
 
 def instalments(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
     """Cut rows into about equal, consecutive parts along a column that is never null."""
@@ -26,15 +29,13 @@ def instalments(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
     return [*parts, rows]
 
 
-def replay(
-    log: DataFrame, topic: FolderTopic, start: Callable[[], StreamingQuery], order: str = "msg_offset", runs: int = 2
-) -> None:
-    """Deliver the log to the topic in instalments. After each, ``start`` resumes the job until it has caught up."""
-    for records in instalments(log, order, runs):
-        topic.append_records(spread(records, keep_close=order, filled=1 / runs))
-        run_until_caught_up(start())
+def deliver(records: DataFrame, topic: FolderTopic, order: str = "msg_offset") -> None:
+    """Append archived records so that a stream takes them in that order, whatever the size of its batches."""
+    topic.append_records(sort_in_slices(records, [order]))
 
 
-def deliver_backlog(log: DataFrame, topic: FolderTopic) -> None:
-    """Deliver the whole log at once, so that a stream with bounded batches takes it in offset order."""
-    topic.append_records(log.orderBy("msg_offset"))
+def replay(log: DataFrame, topic: FolderTopic, job: Job, order: str = "msg_offset", runs: int = 2) -> None:
+    """Deliver the log to the topic in instalments. After each, the job is resumed until it has caught up."""
+    for records in instalments(log, order, runs):
+        deliver(records, topic, order)
+        run_until_caught_up(job(topic))

@@ -6,6 +6,7 @@ import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from tonewatch.functions.quoting import sql_qualified_name, sql_string
 from tonewatch.operators.frames import align_schema, parse_schema
 from tonewatch.paths import SharedPath
+from tonewatch.session import in_parallel
 
 REWRITES_FOLDER = "_rewrites"
 VERIFIED_MARKER = "_VERIFIED"
@@ -44,6 +46,10 @@ def create_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_qualified_name(name)}{place}")
 
 
+def rows_per_day(rows: DataFrame) -> dict[date, int]:
+    return dict(rows.groupBy("day").count().collect())
+
+
 @dataclass(frozen=True)
 class Table:
     """A catalog table, named ``table`` or ``database.table``."""
@@ -97,21 +103,22 @@ class Table:
             stored = stored.where(F.col(key).between(lowest, highest))
         self.write(rows.join(stored.distinct(), list(keys), "left_anti"))
 
-    def replace_days(self, rows: DataFrame, expected: Mapping[date, int]) -> None:
-        """Make ``rows`` the content of the ``expected`` days, provided that they have exactly those row counts.
+    def replace_days(self, rows: DataFrame, before: Mapping[date, int], after: Mapping[date, int]) -> None:
+        """Make ``rows`` the content of some days, if those still have the row counts ``before`` and get ``after``.
 
         The rows go to a new folder, and then the catalog is pointed at it day by day. Readers see each day wholly
-        old or wholly new, whenever a failure strikes. The old files stay for those still reading them.
-        Nothing else may write to these days meanwhile.
+        old or wholly new, whenever a failure strikes. The old files stay for those still reading them. Nothing
+        else should write to these days; the recount catches a writer that did so during the rewrite.
         """
-        if not expected:
+        if not before:
             return
         rewrite = self.folder() / REWRITES_FOLDER / str(time.time_ns())
         schema = self.spark.table(self.name).schema
         align_schema(rows, schema).write.partitionBy("day").parquet(str(rewrite))
-        written = dict(self.spark.read.schema(schema).parquet(str(rewrite)).groupBy("day").count().collect())
-        if written != dict(expected):
-            raise RuntimeError(f"{self.name} is unchanged: expected rows per day {dict(expected)}, wrote {written}")
+        old, new = self.read().where(F.col("day").isin(*before)), self.spark.read.schema(schema).parquet(str(rewrite))
+        found = in_parallel(self.spark, [partial(rows_per_day, old), partial(rows_per_day, new)])
+        if found != [before, after]:
+            raise RuntimeError(f"{self.name} is unchanged: expected rows per day {[before, after]}, found {found}")
         (rewrite / VERIFIED_MARKER).write_text("")
         self._switch_to(rewrite)
 

@@ -1,12 +1,15 @@
 """The rows of the predictions table, and the jobs that keep it in shape: rescoring, repair and compaction.
 
-Each job rewrites only the days that need it, and can be run again after an interruption.
+Each job rewrites only the days that need it, and can be run again after an interruption. Beside a running stream,
+give it a period that ends before the day which the stream is writing.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,11 +20,26 @@ from tonewatch.operators.frames import broadcast_if_small, small_frame
 from tonewatch.operators.messages import decode_messages
 from tonewatch.operators.traffic import with_day
 from tonewatch.session import materialize
-from tonewatch.warehouse.catalog import Table
+from tonewatch.warehouse.catalog import Table, rows_per_day
 
 TARGET_FILE_BYTES = 128 << 20
 
 
+@dataclass(frozen=True)
+class Period:
+    """The days from ``first`` to ``last``, both included. None leaves that end open."""
+
+    first: date | None = None
+    last: date | None = None
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        rows = rows.where(F.col("day") >= self.first) if self.first else rows
+        return rows.where(F.col("day") <= self.last) if self.last else rows
+
+
+ALL_DAYS = Period()
+
+
 def score_messages(messages: DataFrame, model: Classifier) -> DataFrame:
     """Add the model's scores and its ``model_version`` to rows with a ``text``."""
     return model.score(messages, "text").withColumn("model_version", F.lit(model.version).cast("bigint"))
@@ -39,9 +57,9 @@ def prediction_rows(scored: DataFrame) -> DataFrame:
     )
 
 
-def rescore(table: Table, model: Classifier, first_day: date = date.min, last_day: date = date.max) -> list[date]:
+def rescore(table: Table, model: Classifier, period: Period = ALL_DAYS) -> list[date]:
     """Score again the rows that another model scored, keeping ``previous_prediction``; return the days changed."""
-    stored = table.read().where(F.col("day").between(first_day.isoformat(), last_day.isoformat()))
+    stored = period.select(table.read())
     current = F.col("model_version").eqNullSafe(model.version)
     days = stored.groupBy("day").agg(F.count("*").alias("n"), F.every(current).alias("current"))
     stale_days = dict(days.where("NOT current").select("day", "n").collect())
@@ -50,17 +68,17 @@ def rescore(table: Table, model: Classifier, first_day: date = date.min, last_da
     rescored = score_messages(rows.where(~current), model).withColumns(
         {"previous_prediction": F.col("toxicity_prediction"), "toxicity_prediction": F.col("prediction")}
     )
-    table.replace_days(rescored.select(*rows.columns).union(rows.where(current)), stale_days)
+    table.replace_days(rescored.select(*rows.columns).union(rows.where(current)), stale_days, stale_days)
     return sorted(stale_days)
 
 
-def repair(table: Table, log: DataFrame, model: Classifier) -> DataFrame:
+def repair(table: Table, log: DataFrame, model: Classifier, period: Period = ALL_DAYS) -> DataFrame:
     """Make the table hold each valid message of the log once; return the ``action`` taken per mended offset.
 
     Table and log are compared on offsets alone, and only the records found missing are decoded and scored.
     Stored rows that have aged out of the log stay.
     """
-    stored = table.read()
+    stored, log = period.select(table.read()), period.select(with_day(log))
     sightings = stored.select("msg_offset", "day").unionByName(log.select("msg_offset"), allowMissingColumns=True)
     copies = sightings.groupBy("msg_offset").agg(F.count("day").alias("copies"), F.max("day").alias("day"))
     findings = materialize(copies.where("copies != 1"))
@@ -68,8 +86,9 @@ def repair(table: Table, log: DataFrame, model: Classifier) -> DataFrame:
 
     surplus = dict(doubled.groupBy("day").agg(F.sum(F.col("copies") - 1)).collect())
     damaged = stored.where(F.col("day").isin(*surplus))
-    expected = {day: n - surplus[day] for day, n in damaged.groupBy("day").count().collect()}
-    table.replace_days(damaged.dropDuplicates(["msg_offset"]).hint("rebalance", "day"), expected)
+    before = rows_per_day(damaged)
+    after = {day: n - surplus[day] for day, n in before.items()}
+    table.replace_days(damaged.dropDuplicates(["msg_offset"]).hint("rebalance", "day"), before, after)
 
     absent = log.join(findings.where("copies = 0"), "msg_offset", "left_semi")
     inserted = materialize(prediction_rows(score_messages(decode_messages(absent), model)))
@@ -79,32 +98,33 @@ def repair(table: Table, log: DataFrame, model: Classifier) -> DataFrame:
     )
 
 
-def files_per_day(table: Table) -> DataFrame:
+def files_per_day(table: Table, period: Period = ALL_DAYS) -> DataFrame:
     """The numbers of rows, data files and bytes of each day."""
-    files = table.read().groupBy("day", "_metadata.file_path", "_metadata.file_size").count()
+    files = period.select(table.read()).groupBy("day", "_metadata.file_path", "_metadata.file_size").count()
     return files.groupBy("day").agg(
         F.sum("count").alias("n_rows"), F.count("*").alias("n_files"), F.sum("file_size").alias("n_bytes")
     )
 
 
-def compact(table: Table, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact(table: Table, period: Period = ALL_DAYS, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the days that have more files than their size calls for; return each day's file counts."""
-    before = files_per_day(table).collect()
+    before = files_per_day(table, period).collect()
     fragmented = [row for row in before if math.ceil(row.n_bytes / file_bytes) < row.n_files]
     if fragmented:
-        wanted = [math.ceil(row.n_bytes / file_bytes) for row in fragmented]
-        one_row_per_day = small_frame(
-            table.spark,
-            zip((row.day for row in fragmented), itertools.accumulate(wanted, initial=0), wanted),
-            "day date, first_file int, n_files int",
-        )
-        # A row's old position picks its new file, so that equal rows spread as evenly as different ones.
-        rows = table.read().withColumn("position", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-        expected = {row.day: row.n_rows for row in fragmented}
-        placed = rows.where(F.col("day").isin(*expected)).join(broadcast_if_small(one_row_per_day), "day")
-        file_number = F.col("first_file") + F.pmod("position", "n_files").cast("int")
-        table.replace_days(placed.repartitionById(sum(wanted), file_number), expected)
-
-    after = dict(files_per_day(table).select("day", "n_files").collect())
+        rows = _in_files(table.read(), {row.day: math.ceil(row.n_bytes / file_bytes) for row in fragmented})
+        row_counts = {row.day: row.n_rows for row in fragmented}
+        table.replace_days(rows, row_counts, row_counts)
+
+    after = dict(files_per_day(table, period).select("day", "n_files").collect())
     counts = ((row.day, row.n_files, after[row.day]) for row in before)
     return small_frame(table.spark, counts, "day date, files_before bigint, files_after bigint")
+
+
+def _in_files(stored: DataFrame, n_files: Mapping[date, int]) -> DataFrame:
+    """The stored rows of the given days, in one partition for each file that a day is to have."""
+    first_files = itertools.accumulate(n_files.values(), initial=0)
+    days = small_frame(stored.sparkSession, zip(n_files, first_files, n_files.values()), "day date, first int, n int")
+    # A row's old position picks its new file, so that equal rows spread as evenly as different ones.
+    rows = stored.withColumn("position", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    placed = rows.where(F.col("day").isin(*n_files)).join(broadcast_if_small(days), "day")
+    return placed.repartitionById(sum(n_files.values()), F.col("first") + F.pmod("position", "n").cast("int"))
