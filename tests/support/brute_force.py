@@ -5,7 +5,7 @@ import json
 import re
 import struct
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cache
 
@@ -152,7 +152,7 @@ class SparseRows:
         return np.log((self.height + 1) / (np.bincount(self.columns, minlength=self.width) + 1))
 
     def scaled(self, factors):
-        return SparseRows(self.rows, self.columns, self.values * factors[self.columns], self.height, self.width)
+        return replace(self, values=self.values * factors[self.columns])
 
     def margins(self, weights):
         return np.bincount(self.rows, self.values * weights[self.columns], self.height) + weights[-1]
@@ -175,7 +175,8 @@ def best_weights(features, labels, penalty=0.0, steps=40):
         gradient = features.column_means(probability - labels) + ridge * weights
         if np.abs(gradient).max() < 1e-10:
             break
-        step = _newton_step(features, probability * (1 - probability), ridge + 1e-9, gradient)
+        damping = np.abs(gradient).max() / 10
+        step = _newton_step(features, probability * (1 - probability), ridge + damping, gradient)
         while objective(weights - step) > objective(weights):
             step /= 2
         weights = weights - step
@@ -183,14 +184,15 @@ def best_weights(features, labels, penalty=0.0, steps=40):
 
 
 def _newton_step(features, curvature, ridge, gradient):
-    """Conjugate gradients on the Hessian, which is never formed."""
-    step, residual, direction = np.zeros_like(gradient), gradient, gradient
+    """Conjugate gradients on the Hessian, which is never formed, preconditioned by its diagonal."""
+    diagonal = replace(features, values=features.values**2).column_means(curvature) + ridge
+    step, residual, direction = np.zeros_like(gradient), gradient, gradient / diagonal
     for _ in range(100):
         bent = features.column_means(curvature * features.margins(direction)) + ridge * direction
-        size = (residual**2).sum()
+        size = (residual**2 / diagonal).sum()
         length = size / (direction * bent).sum()
         step, residual = step + length * direction, residual - length * bent
         if (residual**2).sum() < 1e-6 * (gradient**2).sum():
             break
-        direction = residual + (residual**2).sum() / size * direction
+        direction = residual / diagonal + (residual**2 / diagonal).sum() / size * direction
     return step

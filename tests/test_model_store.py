@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 
 from tests.support.compare import assert_same_rows
 from tonewatch.model.classifier import MulticlassClassifier
-from tonewatch.model.mllib import build_pipeline, from_mllib
+from tonewatch.model.mllib import fit_mllib, from_mllib
 from tonewatch.model.store import ModelRegistry, load_model, load_multiclass_model, save_model, save_next_version
 from tonewatch.plans.inputs import Inputs
 
@@ -30,7 +30,7 @@ def test_a_multiclass_model_loads_unchanged_but_not_as_a_binary_one(spark, tmp_p
 
 def test_a_saved_mllib_pipeline_scores_as_mllib_does(spark, odd_dir, work):
     corpus = Inputs(spark, odd_dir).corpus()
-    fitted = build_pipeline(["the", "It's"], num_features=500).fit(corpus)
+    fitted = fit_mllib(corpus, ["the", "It's"], num_features=500)
     fitted.write().save(work.path("pipeline"))
     assert_same_rows(
         load_model(spark, work.path("pipeline")).score(corpus, "tweet").select("tweet", "margin"),

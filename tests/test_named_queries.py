@@ -3,6 +3,7 @@
 import importlib
 import math
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -42,4 +43,5 @@ def test_query_without_sql_survives_odd_and_empty_tables(spark, odd_dir, empty_d
 
 
 def test_every_query_is_documented():
-    assert all(query.__doc__ for query in QUERIES.values())
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert not [name for name, query in QUERIES.items() if not query.__doc__ or f"| `{name}` |" not in listed]

@@ -42,7 +42,7 @@ def test_unpenalised_fit_comes_close_to_the_lowest_loss(spark, sample_dir):
     assert list(fitted.bucket_no) == list(range(10_000)) and set(fitted.n_train) == {len(labels)}
     assert np.allclose(fitted.idf, idf) and np.allclose(fitted.log_loss, loss)
     assert not np.delete(fitted.coefficient, features.columns).any()
-    assert loss <= best_weights(features, labels)[1] + 0.02
+    assert 0 <= loss - best_weights(features, labels)[1] <= 0.02
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])

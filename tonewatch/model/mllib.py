@@ -4,30 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import IDF, HashingTF, IDFModel, StopWordsRemover, Tokenizer
+from pyspark.sql import DataFrame
 
 from tonewatch.functions.clock import EPOCH
 from tonewatch.model.classifier import Classifier
+from tonewatch.model.training import fit_regression
 from tonewatch.operators.features import DEFAULT_NUM_FEATURES
+from tonewatch.session import materialize
 
 FITTED_STAGES = (Tokenizer, StopWordsRemover, HashingTF, IDFModel, LogisticRegressionModel)
 
 
-def build_pipeline(
-    stop_words: Iterable[str], num_features: int = DEFAULT_NUM_FEATURES, text: str = "tweet", label: str = "sentiment"
-) -> Pipeline:
-    """The unfitted pipeline. Unlike ``fit_classifier``, it hashes the texts anew in each of its three passes."""
-    return Pipeline(
-        stages=[
-            Tokenizer(inputCol=text, outputCol="tokens"),
-            StopWordsRemover(inputCol="tokens", outputCol="terms", stopWords=list(stop_words), locale="en"),
-            HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=num_features),
-            IDF(inputCol="term_counts", outputCol="features"),
-            LogisticRegression(labelCol=label, family="binomial"),
-        ]
-    )
+def fit_mllib(corpus: DataFrame, stop_words: Iterable[str], num_features: int = DEFAULT_NUM_FEATURES) -> PipelineModel:
+    """Fit the ``FITTED_STAGES`` on corpus rows. Texts are hashed once, where ``Pipeline.fit`` would do it thrice."""
+    preparation = [
+        Tokenizer(inputCol="tweet", outputCol="tokens"),
+        StopWordsRemover(inputCol="tokens", outputCol="terms", stopWords=list(stop_words), locale="en"),
+        HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=num_features),
+    ]
+    hashed = materialize(PipelineModel(preparation).transform(corpus).select("sentiment", "term_counts"))
+    idf = IDF(inputCol="term_counts", outputCol="features").fit(hashed)
+    regression = LogisticRegression(labelCol="sentiment", family="binomial")
+    fitted = fit_regression(regression, idf.transform(hashed), idf.numDocs + sum(idf.docFreq))
+    return PipelineModel([*preparation, idf, fitted])
 
 
 def from_mllib(fitted: PipelineModel) -> Classifier:

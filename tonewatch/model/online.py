@@ -24,7 +24,8 @@ def update_classifier(model: Classifier, messages: DataFrame, steps: int = 3, st
     bound on it (Jaakkola and Jordan, 2000), taken bucket by bucket. It can therefore never rise, and there is no
     learning rate to tune.
     """
-    examples = messages.where("sentiment IS NOT NULL").select("text", "sentiment").distinct()
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    examples = messages.where("sentiment IS NOT NULL").select("text", "sentiment").distinct().coalesce(cores)
     anchor = np.append(model.weights, model.intercept)
     idf = np.where(model.idf == 0, 1.0, model.idf)
     weights = anchor

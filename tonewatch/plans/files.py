@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.operators.corpus import CORPUS_SCHEMA
 from tonewatch.operators.frames import spread, union_all
 from tonewatch.plans.inputs import Inputs, Workspace
+from tonewatch.session import in_parallel
 from tonewatch.sources.csv import read_csv, write_csv
 from tonewatch.sources.layouts import LABELED, SENTIMENT, UPLOAD_LAYOUTS
 from tonewatch.sources.uploads import audit_uploads, infer_columns, scan_uploads, tuned_for_small_files
@@ -41,10 +44,12 @@ def csv_scan_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names and types of each layout's delivered files, found without a declared schema."""
     landing = Workspace(spark).landing_folder(Inputs(spark, data_dir).table("csv_uploads"))
-    return union_all(
-        infer_columns(spark, f"{landing}/{layout.name}").select(F.lit(layout.name).alias("layout"), "*")
-        for layout in UPLOAD_LAYOUTS
-    )
+
+    def describe(layout: str) -> DataFrame:
+        return infer_columns(spark, f"{landing}/{layout}").select(F.lit(layout).alias("layout"), "*")
+
+    with tuned_for_small_files(spark):
+        return union_all(in_parallel(spark, (partial(describe, layout.name) for layout in UPLOAD_LAYOUTS)))
 
 
 def csv_upload_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tonewatch.functions.hashing import text_slot
 from tonewatch.functions.labels import CLASSES
 from tonewatch.model import selection
-from tonewatch.model.mllib import build_pipeline
+from tonewatch.model.mllib import fit_mllib
 from tonewatch.model.store import load_model, save_model
 from tonewatch.model.training import (
     DEFAULT_SETTINGS,
@@ -66,7 +66,7 @@ def train_mllib_model(spark: SparkSession, data_dir: str) -> DataFrame:
         # MLlib refuses to fit on nothing, so the folder gets the model that knows nothing.
         save_model(spark, fit_classifier(train, inputs.stop_words()).model, path)
     else:
-        build_pipeline(inputs.stop_words()).fit(spread(train)).write().save(path)
+        fit_mllib(spread(train), inputs.stop_words()).save(path)
     return load_model(spark, path).score_examples(spread(test))
 
 

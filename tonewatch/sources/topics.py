@@ -20,6 +20,7 @@ from tonewatch.paths import SharedPath
 
 LOG_SCHEMA = "msg_offset bigint, producer_id bigint, appended_at timestamp_ntz, payload binary"
 DEFAULT_FILE_RECORDS = 1_000_000
+DRAFTS_FOLDER = "_drafts"
 KAFKA_OFFSET_BITS = 48
 # Without a stated limit, a batch gives each core up to about a minute's work, however long the backlog is.
 BATCH_RECORDS_PER_CORE = 2_000_000
@@ -89,12 +90,12 @@ class FolderTopic:
         """Store records that already have offsets. Streams take them in the order of partitions and rows."""
         spark = records.sparkSession
         folder = self._folder(spark)
-        draft = folder.draft()
+        draft = folder / DRAFTS_FOLDER / uuid.uuid4().hex
         align_schema(records, LOG_SCHEMA).write.option("maxRecordsPerFile", self.file_records).parquet(str(draft))
         # Spark's file source takes files in the order of their modification times.
         for name in sorted(draft.names(), key=_write_order):
             (draft / name).touch()
-        last_offset = spark.read.schema(LOG_SCHEMA).parquet(f"{draft}/part-*").agg(F.max("msg_offset")).first()[0]
+        last_offset = spark.read.schema(LOG_SCHEMA).parquet(str(draft)).agg(F.max("msg_offset")).first()[0]
         draft.rename(folder / f"{-1 if last_offset is None else last_offset:020d}_{delivery or uuid.uuid4().hex}")
 
     def _folder(self, spark: SparkSession) -> SharedPath:

@@ -26,7 +26,8 @@ from tonewatch.sources.csv import QUOTING
 from tonewatch.sources.layouts import UPLOAD_LAYOUTS, Layout
 
 # Only LF ends a record for the parser, which keeps CRLF inside quotes intact and allows both endings in one file.
-DIALECT = {**QUOTING, "lineSep": "\n"}
+# Its buffer is allocated anew for every file, and by default takes two megabytes.
+DIALECT = {**QUOTING, "lineSep": "\n", "inputBufferSize": "16384"}
 INTEGER_PATTERN = r"\A[+-]?\d+\z"
 DECIMAL_PATTERN = r"\A[+-]?(\d++\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 NUMBER_PATTERNS = {"int": INTEGER_PATTERN, "bigint": INTEGER_PATTERN, "double": DECIMAL_PATTERN}
