@@ -39,7 +39,7 @@ def sources(tmp_path):
 def feed(spark, work, model):
     records = [(n, 100 * n, payload(f"nasty word{n}", ID=n, sentiment=1)) for n in range(3)]
     work.topic().append_records(log_of(spark, *records))
-    return {"topic": work.topic().path, "model": work.model_folder(model)}
+    return {"topic": work.topic().path, "model": work.save_model(model)}
 
 
 def test_the_jobs_one_by_one(spark, work, tmp_path, sources, capsys, caplog):

@@ -43,7 +43,7 @@ def test_a_saved_mllib_pipeline_scores_as_mllib_does(spark, odd_dir, work):
 
 def test_retraining_counts_up_the_version_in_a_folder_and_in_a_registry(spark, work, model):
     registry = work.registry(model)
-    for path in (work.model_folder(model), registry.path):
+    for path in (work.save_model(model), registry.path):
         save_next_version(spark, model, path)
         assert load_model(spark, path).version == 2
     assert registry.versions() == [1, 2]

@@ -43,7 +43,7 @@ def run_with_crashes(work, start, *deliveries):
 
 
 def test_replayed_batches_double_neither_predictions_nor_rejects(spark, work, model):
-    table, model_path = work.table("predictions"), work.model_folder(model)
+    table, model_path = work.table("predictions"), work.save_model(model)
     run_with_crashes(
         work,
         lambda topic, options: score(spark, topic, model_path, table.name, options),
@@ -56,7 +56,7 @@ def test_replayed_batches_double_neither_predictions_nor_rejects(spark, work, mo
 
 
 def test_a_half_written_batch_is_completed(spark, work, model, monkeypatch):
-    table, model_path, write = work.table("predictions"), work.model_folder(model), Table.write
+    table, model_path, write = work.table("predictions"), work.save_model(model), Table.write
     work.topic().append_records(log_of(spark, *((offset, 0, NASTY) for offset in range(6))))
 
     def write_half(self, rows):
@@ -108,7 +108,7 @@ def test_live_tables_count_each_message_once_however_late(spark, work, model, re
 
 
 def test_a_running_stream_picks_up_a_model_retrained_in_place(spark, work, model):
-    table, model_path, topic = work.table("predictions"), work.model_folder(model), work.topic()
+    table, model_path, topic = work.table("predictions"), work.save_model(model), work.topic()
     query = score(spark, topic, model_path, table.name, work.run_options("100 milliseconds"), refresh=True)
     try:
         topic.append_records(log_of(spark, (1, 0, NICE)))

@@ -1,7 +1,9 @@
 """Warehouse tables and their maintenance, with failures part-way. The messages are made up for the tests."""
 
+import shutil
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +75,12 @@ def test_a_replay_finds_rows_whose_partition_was_never_registered(table, rows):
     assert offsets(table) == [1, 2, 3]
 
 
+def test_files_that_a_killed_insert_left_staged_are_not_committed_by_the_next(table, rows):
+    rows.write.partitionBy("day").parquet(f"{table.folder()}/_temporary/0/task_202504051500_0001_m_000000")
+    table.write(rows)
+    assert offsets(table) == [1, 2, 3]
+
+
 def test_rescoring_some_days_leaves_the_others_and_can_be_run_again(table, rows, model):
     table.write(rows)
     contrary = replace(model, version=2, coefficients=-model.coefficients)
@@ -162,4 +170,17 @@ def test_a_failed_upsert_leaves_the_earlier_rows_and_can_be_retried(spark, work)
     assert_same_rows(totals.read(), [("a", 1)])
     totals.upsert(changes)
     assert_same_rows(totals.read(), [("a", 2)])
-    assert [path.rpartition("/")[2] for path in totals.superseded_folders()] == ["batches=0-1"]
+
+
+def test_small_upserts_are_folded_together_without_rewriting_a_large_table(spark, work):
+    totals = KeyedTable(spark, work.table("totals").name, TOTALS)
+    totals.upsert(spark.range(20_000).selectExpr("string(id) AS name", "1 AS total"))
+    first_files = set(totals.read().inputFiles())
+    for _ in range(7):
+        totals.upsert(small_frame(spark, [("7", 1)], TOTALS.schema))
+
+    superseded = [Path(folder.removeprefix("file:")) for folder in totals.superseded_folders()]
+    assert len(superseded) == 6 and not [path for path in first_files for folder in superseded if str(folder) in path]
+    for folder in superseded:
+        shutil.rmtree(folder)
+    assert_same_rows(totals.read().groupBy("total").count(), [(1, 19_999), (8, 1)])

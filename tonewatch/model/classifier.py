@@ -55,6 +55,10 @@ class Classifier:
         """Add ``margin`` (the log odds of toxic), ``probability`` and ``prediction``; all null for a null text."""
         return _with_verdict(with_margins(rows, text, {"margin": self}), F.col("margin"))
 
+    def score_hashed(self, hashed: DataFrame) -> DataFrame:
+        """``score`` for rows whose terms are already counted in ``term_counts``."""
+        return _with_verdict(with_margin_of_counts(hashed, "term_counts", self), F.col("margin"))
+
     def score_examples(self, examples: DataFrame, text: str = "tweet") -> DataFrame:
         """Score the rows whose ``sentiment`` is known, and call that ``label``, as the quality measures expect."""
         return self.score(examples.where("sentiment IS NOT NULL").withColumnRenamed("sentiment", "label"), text)

@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 from tonewatch.functions.hashing import text_slot
 from tonewatch.functions.labels import CLEAN, TOXIC
 from tonewatch.functions.numeric import verdict
-from tonewatch.model.classifier import Classifier, with_margin_of_counts, with_margins
+from tonewatch.model.classifier import Classifier, with_margin_of_counts
 from tonewatch.model.errors import auc_by_version
 from tonewatch.model.store import ModelRegistry
 from tonewatch.model.training import DEFAULT_SETTINGS, Fit, TrainingSettings, fit_classifier, fit_hashed, hash_examples
 from tonewatch.operators.corpus import class_sizes
-from tonewatch.operators.frames import broadcast_if_small, small_frame
+from tonewatch.operators.frames import broadcast_if_small, evaluate_once, small_frame
 from tonewatch.operators.metrics import classification_metrics, roc_auc
 from tonewatch.operators.sampling import cap_per_class, sides, split_by_hash
-from tonewatch.session import cached, in_parallel, materialize
+from tonewatch.session import in_parallel, materialize
 
 TUNING_SCHEMA = (
     "setting int, num_features int, penalty double, n_train bigint, n_validation bigint, "
@@ -41,14 +41,16 @@ def cross_validate(
 
     The fold depends on the text alone, so no text is scored by a model that has seen it.
     """
-    folded = corpus.withColumn("fold", text_slot("tweet", folds)).withColumnRenamed("sentiment", "label")
-    hashed = materialize(hash_examples(folded, stop_words, settings.num_features, label="label", keep=["fold"]))
+    folded = corpus.withColumn("fold", text_slot("tweet", folds))
+    kept = folded.drop("sentiment").columns
+    hashed = materialize(hash_examples(folded, stop_words, settings.num_features, keep=kept))
     others = (hashed.where(F.col("fold") != fold) for fold in range(folds))
     fits = in_parallel(corpus.sparkSession, (partial(fit_hashed, rows, stop_words, settings) for rows in others))
 
-    models = {f"_margin_{fold}": fit.model for fold, fit in enumerate(fits)}
-    own_margin = F.coalesce(*(F.when(F.col("fold") == fold, F.col(name)) for fold, name in enumerate(models)))
-    scored = materialize(with_margins(folded, "tweet", models).select(*folded.columns, own_margin.alias("margin")))
+    for fold, fit in enumerate(fits):
+        hashed = with_margin_of_counts(hashed, "term_counts", fit.model, f"_margin_{fold}")
+    own_margin = F.coalesce(*(F.when(F.col("fold") == fold, F.col(f"_margin_{fold}")) for fold in range(folds)))
+    scored = evaluate_once(hashed, "margin", own_margin).select(*kept, "label", "margin")
     areas = roc_auc(scored, ["fold"]).select("fold", F.col("roc_auc").alias("fold_auc"))
     return scored.withColumn("prediction", verdict(F.col("margin"))).join(broadcast_if_small(areas), "fold")
 
@@ -72,8 +74,7 @@ def tune(
 
     def attempt(settings: TrainingSettings) -> tuple[Fit, int, float | None]:
         fit = fit_hashed(hashed_train[settings.num_features], stop_words, settings)
-        margins = with_margin_of_counts(hashed_validation[settings.num_features], "term_counts", fit.model)
-        n_toxic, n_clean, area = roc_auc(margins).first()
+        n_toxic, n_clean, area = roc_auc(fit.model.score_hashed(hashed_validation[settings.num_features])).first()
         return fit, n_toxic + n_clean, area
 
     attempts = in_parallel(spark, (partial(attempt, settings) for settings in grid))
@@ -92,11 +93,12 @@ def cap_learning_curve(
 ) -> DataFrame:
     """Test quality under each cap per class, None meaning no cap. Caps that cut nothing share one fit."""
     spark = train.sparkSession
+    hashed_test = materialize(hash_examples(test, stop_words))
 
     def measure(cap: int | None) -> tuple:
         fit = fit_classifier(train if cap is None else cap_per_class(train, cap), stop_words)
-        with cached(fit.model.score_examples(test).select("label", "margin", "prediction")) as scored:
-            metrics, area = classification_metrics(scored).first(), roc_auc(scored).first()
+        scored = fit.model.score_hashed(hashed_test)
+        metrics, area = classification_metrics(scored).first(), roc_auc(scored).first()
         return fit.class_sizes[CLEAN], fit.class_sizes[TOXIC], metrics.n, area.roc_auc, metrics.accuracy
 
     largest_class = max(class_sizes(train).values())

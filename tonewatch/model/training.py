@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions.labels import CLASSES, CLEAN, TOXIC, look_up
 from tonewatch.functions.numeric import log_loss
-from tonewatch.model.classifier import Classifier, MulticlassClassifier, check_num_features, with_margin_of_counts
+from tonewatch.model.classifier import Classifier, MulticlassClassifier, check_num_features
 from tonewatch.operators.corpus import class_sizes
 from tonewatch.operators.features import DEFAULT_NUM_FEATURES, fit_idf, with_scaled, with_term_counts
 from tonewatch.session import materialize
@@ -122,8 +122,7 @@ def fit_multiclass(
 
 def mean_log_loss(hashed: DataFrame, model: Classifier) -> float | None:
     """The model's mean loss on a result of ``hash_examples``; None without rows."""
-    margins = with_margin_of_counts(hashed, "term_counts", model)
-    return margins.agg(F.avg(log_loss(F.col("margin"), F.col("label")))).first()[0]
+    return model.score_hashed(hashed).agg(F.avg(log_loss(F.col("margin"), F.col("label")))).first()[0]
 
 
 def fit_regression(regression: LogisticRegression, instances: DataFrame, n_values: int) -> LogisticRegressionModel:

@@ -97,7 +97,8 @@ class Workspace:
     def run_options(self, interval: str | None = None, max_records: int | None = None) -> RunOptions:
         return RunOptions(self.path("position"), interval, max_records)
 
-    def model_folder(self, model: Classifier) -> str:
+    def save_model(self, model: Classifier) -> str:
+        """Save the model in a folder of its own, and return that."""
         path = self.path(f"model-{model.version}")
         save_model(self.spark, model, path)
         return path

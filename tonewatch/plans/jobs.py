@@ -47,7 +47,7 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, precision, recall and F1 of the current model, loaded from its folder, on the whole corpus."""
     inputs, work = Inputs(spark, data_dir), Workspace(spark)
     (test_path,) = work.dataset_folders(test=inputs.corpus())
-    return evaluate(spark, work.model_folder(inputs.current_model()), test_path, work.path("rejects"))
+    return evaluate(spark, work.save_model(inputs.current_model()), test_path, work.path("rejects"))
 
 
 def warehouse_load_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def publish_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the topic as a stream into a new predictions table, and list each row with its offset, model and day."""
     inputs, work = Inputs(spark, data_dir), Workspace(spark)
-    model_path, predictions = work.model_folder(inputs.current_model()), work.table("predictions")
+    model_path, predictions = work.save_model(inputs.current_model()), work.table("predictions")
     run_until_caught_up(score(spark, inputs.topic(), model_path, predictions.name, work.run_options()))
     return predictions.read().drop("previous_prediction", "batch_no")
 

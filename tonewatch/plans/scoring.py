@@ -38,7 +38,7 @@ def model_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each model as a folder, load it again, and summarise its scores on all annotated tweets."""
     inputs, work = Inputs(spark, data_dir), Workspace(spark)
-    loaded = [load_model(spark, work.model_folder(model)) for model in inputs.models()]
+    loaded = [load_model(spark, work.save_model(model)) for model in inputs.models()]
     sizes = ((model.version, len(model.stop_words)) for model in loaded)
     described = small_frame(spark, sizes, "model_version bigint, n_stop_words int")
     return described.join(scores_by_version(inputs.labeled_texts(), "tweet", loaded), "model_version")

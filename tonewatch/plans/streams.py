@@ -51,7 +51,7 @@ def _drain(stream: DataFrame) -> DataFrame:
     spark = stream.sparkSession
     work = Workspace(spark)
     writer = stream.writeStream.format("parquet").option("path", work.path("output"))
-    run_until_caught_up(runner.start(spark, writer, work.run_options()))
+    run_until_caught_up(runner.start(writer, work.run_options()))
     return spark.read.schema(stream.schema).parquet(work.path("output"))
 
 
@@ -88,7 +88,7 @@ def stream_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the topic as a backlog, at most a fifth of it per batch, and list each record's batch and verdict."""
     inputs, work = Inputs(spark, data_dir), Workspace(spark)
     topic, limit = _backlog(inputs, work, parts=5)
-    model_path, predictions = work.model_folder(inputs.current_model()), work.table("predictions")
+    model_path, predictions = work.save_model(inputs.current_model()), work.table("predictions")
     run_until_caught_up(score(spark, topic, model_path, predictions.name, work.run_options(SHORT_INTERVAL, limit)))
     records = predictions.read().unionByName(rejects_of(predictions).read(), allowMissingColumns=True)
     return records.select("msg_offset", "batch_no", "toxicity_prediction")

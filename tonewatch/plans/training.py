@@ -19,7 +19,7 @@ from tonewatch.model.training import (
     hash_examples,
     mean_log_loss,
 )
-from tonewatch.operators.features import bucket_table
+from tonewatch.operators.features import bucket_table, with_term_counts
 from tonewatch.operators.frames import small_frame, spread
 from tonewatch.operators.metrics import class_recalls
 from tonewatch.operators.sampling import sides, split_by_hash
@@ -89,18 +89,18 @@ def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         widths=(1_000, 10_000),
         penalties=(0.001, 0.01, 0.1),
     )
-    Workspace(spark).model_folder(best)
+    Workspace(spark).save_model(best)
     return report
 
 
 def train_class_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance the classes by weights instead of a cap, save the model, and report recalls on both sides."""
     inputs = Inputs(spark, data_dir)
-    split = split_by_hash(spread(inputs.corpus()))
-    train, _ = sides(split)
-    model = fit_classifier(train, inputs.stop_words(), TrainingSettings(weigh_classes_equally=True)).model
-    Workspace(spark).model_folder(model)
-    return class_recalls(model.score_examples(split), by=["split"])
+    stop_words, settings = inputs.stop_words(), TrainingSettings(weigh_classes_equally=True)
+    hashed = materialize(hash_examples(split_by_hash(spread(inputs.corpus())), stop_words, keep=["split"]))
+    model = fit_hashed(hashed.where("split = 'train'"), stop_words, settings).model
+    Workspace(spark).save_model(model)
+    return class_recalls(model.score_hashed(hashed), by=["split"])
 
 
 def train_three_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +133,8 @@ def train_score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     documents = spread(inputs.table("documents").where("text IS NOT NULL").select("doc_id", "text"))
     labels = inputs.table("labels").select("doc_id", F.col("toxic").alias("label")).where(F.col("label").isin(*CLASSES))
-    model = fit_classifier(documents.join(labels, "doc_id"), inputs.stop_words(), text="text", label="label").model
-    Workspace(spark).model_folder(model)
-    # Scoring comes before the join, so that the texts are not shuffled a second time.
-    scored = model.score(documents, "text").join(labels, "doc_id", "left")
-    return scored.select("doc_id", "label", "probability", "prediction")
+    stop_words = inputs.stop_words()
+    hashed = materialize(with_term_counts(documents, "text", stop_words).drop("text").join(labels, "doc_id", "left"))
+    model = fit_hashed(hashed, stop_words).model
+    Workspace(spark).save_model(model)
+    return model.score_hashed(hashed).select("doc_id", "label", "probability", "prediction")

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tonewatch.paths import SharedPath
-from tonewatch.session import session_settings
 from tonewatch.warehouse.catalog import Table
 
 
@@ -45,18 +43,10 @@ class Batch:
             table.write(rows)
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, options: RunOptions) -> StreamingQuery:
-    """Start a stream. It keeps its own copy of the settings made here, so the caller's session is left as it was."""
+def start(writer: DataStreamWriter, options: RunOptions) -> StreamingQuery:
+    """Start a stream from its stored position."""
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    settings = {
-        # A busy producer's sessions are merged where the records are read, so that its key gets few rows.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        # Writes are staged in a folder with this number. Under the default, 0, a write would also commit the files
-        # that a killed run has left there.
-        "mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30)),
-    }
-    with session_settings(spark, settings):
-        return writer.option("checkpointLocation", options.checkpoint).trigger(**trigger).start()
+    return writer.option("checkpointLocation", options.checkpoint).trigger(**trigger).start()
 
 
 def start_batches(stream: DataFrame, handle: Callable[[Batch], None], options: RunOptions) -> StreamingQuery:
@@ -68,7 +58,7 @@ def start_batches(stream: DataFrame, handle: Callable[[Batch], None], options: R
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(Batch(rows, number, stream_id, is_replay=str(number) in begun_earlier))
 
-    return start(spark, stream.writeStream.foreachBatch(on_batch), options)
+    return start(stream.writeStream.foreachBatch(on_batch), options)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

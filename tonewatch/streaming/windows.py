@@ -56,9 +56,14 @@ class WindowedReport(ABC):
         scored = model.score(decode_records(topic.stream(spark, options.max_records)), "text")
         timed = scored.withColumn("event_time", to_instant(F.col("appended_at"))).withWatermark("event_time", disorder)
         writer = self.present(self.aggregate(timed)).writeStream.format("parquet").option("path", path)
-        state_partitions = options.state_partitions or spark.sparkContext.defaultParallelism
-        with session_settings(spark, {"spark.sql.shuffle.partitions": str(state_partitions)}):
-            return runner.start(spark, writer, options)
+        settings = {
+            "spark.sql.shuffle.partitions": str(options.state_partitions or spark.sparkContext.defaultParallelism),
+            # A busy producer's sessions are merged where the records are read, so that its key gets few rows.
+            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        }
+        # The stream keeps its own copy of the settings with which it starts.
+        with session_settings(spark, settings):
+            return runner.start(writer, options)
 
     def read(self, spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
         """The report of a stopped stream: its closed windows, and the open ones as they stand."""

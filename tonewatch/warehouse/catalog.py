@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -19,6 +20,9 @@ from tonewatch.session import in_parallel
 
 REWRITES_FOLDER = "_rewrites"
 VERIFIED_MARKER = "_VERIFIED"
+# Inserts are staged in a folder with this number. Under the default, which is 0 in every application, an insert
+# would also commit the files that a killed one has left there.
+STAGING_NUMBER = 1 + secrets.randbits(30)
 
 
 @dataclass(frozen=True)
@@ -90,6 +94,7 @@ class Table:
 
     def write(self, rows: DataFrame, overwrite: bool = False) -> None:
         """Append rows, or replace the table's. Columns match by name, and those that the rows lack are null."""
+        rows.sparkSession.conf.set("mapreduce.job.application.attempt.id", STAGING_NUMBER)
         align_schema(rows, self.spark.table(self.name).schema).write.insertInto(self.name, overwrite)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions.quoting import sql_qualified_name
 from tonewatch.operators.frames import align_schema, parse_schema
+from tonewatch.paths import SharedPath
 from tonewatch.warehouse.catalog import Table, TableSpec
 
 
@@ -37,15 +38,17 @@ class MergeRule:
 class KeyedTable:
     """A table with one row per key, filled by numbered batches from one writer and created if it is missing.
 
-    Readers query the view ``name``. Behind it, each partition of ``<name>_parts`` holds the merged rows of a run
-    of batches. A new batch absorbs the latest runs that are no longer than its own, so the view merges only a
-    logarithmic number of partitions. The view is switched last, so a failed upsert leaves the earlier rows in place.
+    Readers query the view ``name``, which merges the current partitions of ``<name>_parts``. Each of those holds a
+    range of batches. The view is switched last, so a failed upsert leaves the earlier rows in place.
     """
 
     def __init__(self, spark: SparkSession, name: str, rule: MergeRule) -> None:
         self.spark, self.name, self._rule = spark, name, rule
         self._parts = Table(spark, f"{name}_parts").create(TableSpec(f"{rule.schema}, batches string", "batches"))
         self._folder = self._parts.folder()
+        self._current: list[range] = []
+        for part in self._stored_parts():
+            self._make_current(part)
         self._point_view()
 
     def read(self) -> DataFrame:
@@ -53,54 +56,58 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Insert new keys and update known ones. Repeating the number of the last batch changes nothing."""
-        kept, absorbed = self._current_runs(), []
-        start = kept[-1].stop if kept else 0
-        stop = start + 1 if batch is None else batch + 1
-        if stop == start:
+        next_batch = self._current[-1].stop if self._current else 0
+        batch = next_batch if batch is None else batch
+        if batch == next_batch - 1:
             return
-        if stop < start:
+        if batch < next_batch:
             raise ValueError(f"{self.name} is past batch {batch}; it belongs to another checkpoint")
-        while kept and len(kept[-1]) <= stop - start:
-            absorbed.append(kept.pop())
-            start = absorbed[-1].start
 
-        earlier = self._parts.read().where(_in_runs(absorbed)).drop("batches")
-        grouped = align_schema(rows, self._rule.schema).union(earlier).groupBy(*self._rule.keys)
+        absorbed = self._parts_to_absorb()
+        part = range(absorbed[0].start if absorbed else next_batch, batch + 1)
+        changes = align_schema(rows, self._rule.schema).union(self.spark.sql(self._select(absorbed)))
         draft = self._folder.draft()
-        grouped.agg(*map(F.expr, self._rule.merged)).write.parquet(str(draft))
-        draft.rename(self._folder / f"batches={_label(range(start, stop))}")
+        changes.groupBy(*self._rule.keys).agg(*map(F.expr, self._rule.merged)).write.parquet(str(draft))
+        draft.rename(self._folder_of(part))
+        self._make_current(part)
         self._point_view()
 
     def superseded_folders(self) -> list[str]:
         """The partitions that later ones have absorbed, which a retention policy may remove."""
-        current = self._current_runs()
-        return [f"{self._folder}/batches={_label(run)}" for run in self._stored_runs() if run not in current]
+        return [str(self._folder_of(part)) for part in self._stored_parts() if part not in self._current]
+
+    def _parts_to_absorb(self) -> list[range]:
+        """A partition is rewritten only once the later ones together are as large, which keeps their number low."""
+        sizes = [self._folder_of(part).size() for part in self._current]
+        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        return self._current[next(outgrown, len(sizes)) :]
+
+    def _make_current(self, part: range) -> None:
+        self._current = [*(earlier for earlier in self._current if earlier.stop <= part.start), part]
 
     def _point_view(self) -> None:
-        runs, parts = self._current_runs(), sql_qualified_name(self._parts.name)
-        rows = f"SELECT * EXCEPT (batches) FROM {parts} WHERE {_in_runs(runs)}"
-        if runs:
-            self.spark.sql(f"ALTER TABLE {parts} ADD IF NOT EXISTS PARTITION (batches = '{_label(runs[-1])}')")
-        if len(runs) > 1:
+        rows = self._select(self._current)
+        if self._current:
+            newest = f"PARTITION (batches = '{_label(self._current[-1])}')"
+            self.spark.sql(f"ALTER TABLE {sql_qualified_name(self._parts.name)} ADD IF NOT EXISTS {newest}")
+        if len(self._current) > 1:
             keys = ", ".join(self._rule.keys)
             rows = f"SELECT {keys}, {', '.join(self._rule.merged)} FROM ({rows}) GROUP BY {keys}"
         shown = ", ".join(self._rule.shown)
         self.spark.sql(f"CREATE OR REPLACE VIEW {sql_qualified_name(self.name)} AS SELECT {shown} FROM ({rows})")
 
-    def _stored_runs(self) -> list[range]:
-        return [range(*map(int, name.removeprefix("batches=").split("-"))) for name in self._folder.names()]
-
-    def _current_runs(self) -> list[range]:
-        current: list[range] = []
-        for run in sorted(self._stored_runs(), key=lambda run: run.stop, reverse=True):
-            if not current or run.stop <= current[0].start:
-                current.insert(0, run)
-        return current
+    def _select(self, parts: Sequence[range]) -> str:
+        wanted = " OR ".join(f"batches = '{_label(part)}'" for part in parts) or "false"
+        return f"SELECT * EXCEPT (batches) FROM {sql_qualified_name(self._parts.name)} WHERE {wanted}"
 
+    def _stored_parts(self) -> list[range]:
+        """In the order in which they were written."""
+        parts = (range(*map(int, name.removeprefix("batches=").split("-"))) for name in self._folder.names())
+        return sorted(parts, key=lambda part: part.stop)
 
-def _label(run: range) -> str:
-    return f"{run.start}-{run.stop}"
+    def _folder_of(self, part: range) -> SharedPath:
+        return self._folder / f"batches={_label(part)}"
 
 
-def _in_runs(runs: Sequence[range]) -> str:
-    return " OR ".join(f"batches = '{_label(run)}'" for run in runs) or "false"
+def _label(part: range) -> str:
+    return f"{part.start}-{part.stop}"
