@@ -21,6 +21,8 @@ from tonewatch.paths import SharedPath
 LOG_SCHEMA = "msg_offset bigint, producer_id bigint, appended_at timestamp_ntz, payload binary"
 DEFAULT_FILE_RECORDS = 1_000_000
 DRAFTS_FOLDER = "_drafts"
+# Scoring takes about a second per megabyte, so even one file should be shared among several tasks.
+ROW_GROUP_BYTES = 4 << 20
 KAFKA_OFFSET_BITS = 48
 # Without a stated limit, a batch gives each core up to about a minute's work, however long the backlog is.
 BATCH_RECORDS_PER_CORE = 2_000_000
@@ -91,7 +93,8 @@ class FolderTopic:
         spark = records.sparkSession
         folder = self._folder(spark)
         draft = folder / DRAFTS_FOLDER / uuid.uuid4().hex
-        align_schema(records, LOG_SCHEMA).write.option("maxRecordsPerFile", self.file_records).parquet(str(draft))
+        sizes = {"maxRecordsPerFile": self.file_records, "parquet.block.size": ROW_GROUP_BYTES}
+        align_schema(records, LOG_SCHEMA).write.options(**sizes).parquet(str(draft))
         # Spark's file source takes files in the order of their modification times.
         for name in sorted(draft.names(), key=_write_order):
             (draft / name).touch()
