@@ -1,5 +1,6 @@
 """Comparing results regardless of row order."""
 
+import importlib
 import io
 import math
 from contextlib import redirect_stdout
@@ -14,6 +15,11 @@ from tonewatch.session import in_parallel
 from tonewatch.sources.tables import TABLE_SCHEMAS, table_path
 
 
+def sql_of(query: Query) -> str:
+    """A named query's counterpart, from the SQL module beside it."""
+    return getattr(importlib.import_module(f"{query.__module__}_sql"), f"{query.__name__.upper()}_SQL")
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:

@@ -16,7 +16,8 @@ from tonewatch.session import build_session
 def spark(tmp_path_factory):
     """The session's zone is far from UTC and changes its offset within the data's two weeks; no result may care."""
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[4,2]",
+        "spark.stage.maxConsecutiveAttempts": "20",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Australia/Adelaide",

@@ -118,6 +118,12 @@ def test_delivered_files_are_ingested_and_the_latest_judgement_wins(work, tmp_pa
     assert judged.read().where("tweet_id = 0").first().tweet == "file 1"
 
 
+def test_any_parquet_table_can_be_scored(spark, work, model):
+    spark.sql("VALUES (1, 'So NASTY'), (2, NULL) AS posts(id, body)").write.parquet(work.path("posts"))
+    run("predict", model=work.save_model(model), texts=work.path("posts"), column="body", output=work.path("scored"))
+    assert_same_rows(spark.read.parquet(work.path("scored")).select("id", "prediction"), [(1, 1), (2, None)])
+
+
 def test_a_named_query_is_written_to_a_folder(spark, tmp_path, odd_dir):
     run("query", name="class_counts", data=odd_dir, output=tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).columns == ["sentiment", "n"]

@@ -1,13 +1,12 @@
 """Every named query against its SQL counterpart, on sample, odd and empty tables."""
 
-import importlib
 import math
 from functools import partial
 from pathlib import Path
 
 import pytest
 
-from tests.support.compare import assert_matches_sql, physical_plan
+from tests.support.compare import assert_matches_sql, physical_plan, sql_of
 from tonewatch.plans.catalogue import named_queries
 from tonewatch.session import in_parallel
 
@@ -26,8 +25,7 @@ QUERIES = named_queries()
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
 def test_query_matches_its_sql(spark, sample_dir, odd_dir, empty_dir, name):
     query = QUERIES[name]
-    sql = getattr(importlib.import_module(f"{query.__module__}_sql"), f"{name.upper()}_SQL")
-    result, *_ = assert_matches_sql(spark, query, sql, sample_dir, odd_dir, empty_dir)
+    result, *_ = assert_matches_sql(spark, query, sql_of(query), sample_dir, odd_dir, empty_dir)
     plan = physical_plan(result)
     assert not [node for node in UNSCALABLE_NODES if node in plan]
 

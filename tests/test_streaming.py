@@ -9,13 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import brute_force
-from tests.support.compare import assert_same_rows, run_sql
+from tests.support.compare import assert_same_rows, run_sql, sql_of
 from tests.support.streams import forget_last_commit
 from tests.support.tables import START, log_of, payload
 from tonewatch.jobs.score import rejects_of, score
 from tonewatch.model.store import save_next_version
 from tonewatch.operators.messages import decode_messages
-from tonewatch.plans import streams, streams_sql
+from tonewatch.plans import streams
 from tonewatch.sources import topics
 from tonewatch.sources.tables import read_table, table_path
 from tonewatch.streaming.learning import start_online_training
@@ -165,13 +165,14 @@ def test_a_backlog_is_taken_in_order_and_within_the_limit(spark, request, folder
     assert max(Counter(batches).values()) <= math.ceil(len(offsets) / 5)
 
 
-@pytest.mark.parametrize("name", ["stream_tweet_tally", "stream_toxicity_alerts", "stream_producer_runs"])
-def test_an_unordered_archive_that_is_larger_than_a_batch(spark, odd_dir, tmp_path, monkeypatch, name):
+@pytest.mark.parametrize(
+    "query", [streams.stream_tweet_tally, streams.stream_toxicity_alerts, streams.stream_producer_runs]
+)
+def test_an_unordered_archive_that_is_larger_than_a_batch(spark, odd_dir, tmp_path, monkeypatch, query):
     monkeypatch.setattr(topics, "BATCH_BYTES_PER_CORE", 1)
     for table in ("stop_words", "saved_models", "model_weights", "topic_messages"):
         read_table(spark, odd_dir, table).repartition(3).write.parquet(table_path(tmp_path, table))
-    expected = run_sql(getattr(streams_sql, f"{name.upper()}_SQL"), odd_dir)
-    assert_same_rows(getattr(streams, name)(spark, str(tmp_path)), expected)
+    assert_same_rows(query(spark, str(tmp_path)), run_sql(sql_of(query), odd_dir))
 
 
 def test_online_training_beats_the_frozen_model_on_batches_it_has_not_seen(spark, sample_dir):

@@ -14,7 +14,7 @@ from tests.support.compare import assert_same_rows, physical_plan
 from tests.support.tables import ODD_TEXTS, START
 from tonewatch.functions.text import terms, tokens
 from tonewatch.model.classifier import MAX_NUM_FEATURES, MODELS_PER_PASS, Classifier, score_by_time
-from tonewatch.model.errors import scores_by_version, verdict_changes
+from tonewatch.model.comparison import scores_by_version, verdict_changes
 from tonewatch.operators.features import with_bucket
 from tonewatch.operators.frames import small_frame
 from tonewatch.plans.inputs import Inputs

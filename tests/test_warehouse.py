@@ -14,7 +14,7 @@ from tonewatch.jobs.load import store_corpus
 from tonewatch.operators.corpus import CORPUS_SCHEMA
 from tonewatch.operators.frames import small_frame
 from tonewatch.operators.messages import decode_messages
-from tonewatch.warehouse.catalog import PREDICTIONS, TableSpec
+from tonewatch.warehouse.catalog import PREDICTIONS, Table, TableSpec
 from tonewatch.warehouse.keyed import KeyedTable, MergeRule
 from tonewatch.warehouse.predictions import (
     Period,
@@ -134,6 +134,16 @@ def test_a_failed_or_incomplete_rewrite_leaves_the_table_as_it_was(spark, table,
     assert offsets(table.create(PREDICTIONS)) == [1, 2, 3]
 
 
+def test_a_rewrite_that_died_before_the_switch_supersedes_nothing_and_can_be_redone(table, rows, monkeypatch):
+    table.write(rows)
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_switch_to", lambda self, rewrite: None)
+        table.replace_days(rows, ROW_COUNTS, ROW_COUNTS)
+    assert table.superseded_folders() == []
+    table.replace_days(rows, ROW_COUNTS, ROW_COUNTS)
+    assert len(table.superseded_folders()) == 4 and offsets(table) == [1, 2, 3]
+
+
 def test_rows_appended_during_a_rewrite_are_not_lost(table, rows):
     table.write(rows)
     table.write(rows.where("msg_offset = 3").withColumn("msg_offset", F.lit(9)))

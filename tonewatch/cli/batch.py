@@ -19,6 +19,7 @@ from tonewatch.model.store import ModelRegistry, load_model, stop_words_from_tab
 from tonewatch.model.training import TrainingSettings
 from tonewatch.operators.corpus import CLASS_ZERO_IS_CLEAN, HATE_IS_TOXIC
 from tonewatch.operators.features import DEFAULT_NUM_FEATURES
+from tonewatch.operators.frames import spread
 from tonewatch.operators.messages import decode_messages
 from tonewatch.operators.sampling import DEFAULT_CAP, DEFAULT_HOLDOUT, DEFAULT_HOLDOUT_SHARE, DEFAULT_SEED
 from tonewatch.plans.catalogue import named_queries
@@ -69,6 +70,11 @@ def evaluate_model(spark: SparkSession, model: str, test: str, rejects: str | No
     return evaluate(spark, model, test, rejects)
 
 
+def predict_table(spark: SparkSession, model: str, texts: str, output: str, column: str = "text") -> None:
+    """Copy a Parquet table to a new folder, with a margin, probability and prediction added to each row."""
+    load_model(spark, model).score(spread(spark.read.parquet(texts)), column).write.parquet(output)
+
+
 def load_corpus(spark: SparkSession, dataset: str, table: str, mode: str = "append") -> None:
     """Load a corpus folder into a warehouse table, which is created if it is missing."""
     log.info("%s holds %d rows", table, load(spark, dataset, table, mode).read().count())
@@ -156,6 +162,7 @@ COMMANDS = {
     "prepare": prepare_datasets,
     "train": train_model,
     "evaluate": evaluate_model,
+    "predict": predict_table,
     "load": load_corpus,
     "publish": publish_sample,
     "run-all": run_all_jobs,

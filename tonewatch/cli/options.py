@@ -41,6 +41,8 @@ OPTIONS = {
     "dataset": {"help": "CSV folder of corpus rows, as 'prepare' writes them"},
     "train": {"help": "CSV folder of training rows"},
     "test": {"help": "CSV folder of test rows"},
+    "texts": {"help": "Parquet file or folder to score"},
+    "column": {"help": "the column that holds the text"},
     "rejects": {"help": "Parquet folder to which unusable rows are added"},
     "landing": {"help": "folder in which delivered files land as LAYOUT/FILE_ID.csv"},
     "model": {"help": "model folder, registry of model versions, or saved MLlib pipeline"},

@@ -1,25 +1,18 @@
-"""Where a model goes wrong, and what a change of model does to its verdicts."""
+"""Where a model goes wrong."""
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.functions.labels import CLEAN, TOXIC
-from tonewatch.functions.numeric import logistic, verdict
-from tonewatch.model.classifier import MODELS_PER_PASS, Classifier, with_margin_array
-from tonewatch.operators.frames import small_frame, union_all
-from tonewatch.operators.metrics import SCORE_DECIMALS, roc_auc
+from tonewatch.model.classifier import Classifier
+from tonewatch.operators.corpus import ANNOTATED_CLASSES, VOTES_BY_CLASS
+from tonewatch.operators.metrics import SCORE_DECIMALS
 from tonewatch.operators.ranking import top_per_group
 
-CHANGE_SCHEMA = (
-    "new_version bigint, old_version bigint, both_clean bigint, both_toxic bigint, "
-    "became_toxic bigint, became_clean bigint, n_mended bigint, n_broken bigint"
-)
-
 
 def worst_errors(corpus: DataFrame, model: Classifier, places: int) -> DataFrame:
     """The most confident false alarms and misses, with equal tweets counted as ``n_rows``."""
@@ -48,69 +41,13 @@ def false_alarms_by_segment(scored_clean: DataFrame, dimensions: Sequence[str])
     return segments.withColumns({"false_alarm_rate": F.col("n_flagged") / F.col("n"), "overall_rate": overall})
 
 
-def auc_by_version(labelled: DataFrame, text: str, models: Sequence[Classifier]) -> DataFrame:
-    """The exact ROC AUC of each model against ``label``."""
-    return roc_auc(_margins_by_version(labelled, text, models, keep=["label"]), ["model_version"])
-
-
-def scores_by_version(rows: DataFrame, text: str, models: Sequence[Classifier]) -> DataFrame:
-    """For each model: how many texts it scores and flags, the range of its margins and its mean probability."""
-    margin = F.col("margin")
-    return (
-        _margins_by_version(rows, text, models)
-        .groupBy("model_version")
-        .agg(
-            F.count(margin).alias("n_scored"),
-            F.count_if(margin > 0).alias("n_toxic"),
-            F.min(margin).alias("min_margin"),
-            F.max(margin).alias("max_margin"),
-            F.avg(logistic(margin)).alias("mean_probability"),
-        )
-    )
-
-
-def _margins_by_version(
-    rows: DataFrame, text: str, models: Sequence[Classifier], keep: Sequence[str] = ()
-) -> DataFrame:
-    """Each row's ``margin`` under each ``model_version``. Models scored in one pass share the text preparation.
+def flag_rate_by_class(scored: DataFrame) -> DataFrame:
+    """For annotated tweets, the share flagged in each original class, where the vote was ``unanimous`` and where not.
 
-    Every version also gets one row of nulls, which counts for nothing but keeps it in a grouped result.
+    The corpus folds three classes into two, so its own measures cannot show that one of them slips through.
     """
-    placeholders = ((model.version, None) for model in models)
-    margins = small_frame(rows.sparkSession, placeholders, "model_version bigint, margin double")
-    margins = margins.unionByName(rows.select(*keep).limit(0), allowMissingColumns=True)
-    for group in itertools.batched(models, MODELS_PER_PASS):
-        versions = F.lit([model.version for model in group]).cast("array<bigint>").alias("model_version")
-        scored = with_margin_array(rows, text, group, "margin")
-        margins = margins.union(scored.select(F.inline(F.arrays_zip(versions, "margin")), *keep))
-    return margins
-
-
-def verdict_changes(messages: DataFrame, models: Sequence[Classifier]) -> DataFrame:
-    """For each model and the one before it: the verdicts that flip, and how many of them the labels bear out."""
-    changes = [small_frame(messages.sparkSession, (), CHANGE_SCHEMA)]
-    for start in range(0, len(models) - 1, MODELS_PER_PASS - 1):
-        changes.append(_verdict_changes(messages, models[start : start + MODELS_PER_PASS]))
-    return union_all(changes)
-
-
-def _verdict_changes(messages: DataFrame, models: Sequence[Classifier]) -> DataFrame:
-    label, pairs = F.col("sentiment"), []
-    for place, (earlier, later) in enumerate(itertools.pairwise(models)):
-        old, new = verdict(F.col("margins")[place]), verdict(F.col("margins")[place + 1])
-        counted = {
-            "both_clean": (old == CLEAN) & (new == CLEAN),
-            "both_toxic": (old == TOXIC) & (new == TOXIC),
-            "became_toxic": new > old,
-            "became_clean": new < old,
-            "n_mended": (new != old) & (new == label),
-            "n_broken": (new != old) & (old == label),
-        }
-        versions = {"new_version": later.version, "old_version": earlier.version}
-        pairs.append(
-            F.struct(
-                *(F.lit(version).cast("bigint").alias(name) for name, version in versions.items()),
-                *(F.count_if(condition).alias(name) for name, condition in counted.items()),
-            )
-        )
-    return with_margin_array(messages, "text", models).agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+    votes_for_class = F.get(F.array(*VOTES_BY_CLASS), F.col("tweet_class"))
+    unanimous = F.coalesce(votes_for_class == F.col("vote_count"), F.lit(False)).alias("unanimous")
+    n, n_flagged = F.count("*"), F.count_if(F.col("prediction") == TOXIC)
+    groups = scored.where(F.col("tweet_class").isin(*ANNOTATED_CLASSES)).groupBy("tweet_class", unanimous)
+    return groups.agg(n.alias("n"), n_flagged.alias("n_flagged"), (n_flagged / n).alias("flag_rate"))

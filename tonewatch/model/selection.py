@@ -18,7 +18,7 @@ from tonewatch.functions.hashing import text_slot
 from tonewatch.functions.labels import CLEAN, TOXIC
 from tonewatch.functions.numeric import verdict
 from tonewatch.model.classifier import Classifier, with_margin_of_counts
-from tonewatch.model.errors import auc_by_version
+from tonewatch.model.comparison import auc_by_version
 from tonewatch.model.store import ModelRegistry
 from tonewatch.model.training import DEFAULT_SETTINGS, Fit, TrainingSettings, fit_classifier, fit_hashed, hash_examples
 from tonewatch.operators.corpus import class_sizes

@@ -17,7 +17,9 @@ CORPUS_SCHEMA = "tweet_id bigint, sentiment int, tweet string"
 LABELLED_SCHEMA = f"source string, source_id string, raw_label string, reason string, {CORPUS_SCHEMA}"
 REJECT_COLUMNS = ("source", "source_id", "raw_label", "tweet", "reason")
 
-# Two readings of the annotators' classes 0 (hate speech), 1 (offensive language) and 2 (neither).
+# The annotators' classes, the columns with their votes, and two readings of which of them are toxic.
+ANNOTATED_CLASSES = (0, 1, 2)
+VOTES_BY_CLASS = ("hate_speech", "offensive_language", "neither")
 CLASS_ZERO_IS_CLEAN = {0: CLEAN, 1: TOXIC, 2: TOXIC}
 HATE_IS_TOXIC = {0: TOXIC, 1: TOXIC, 2: CLEAN}
 

@@ -14,6 +14,7 @@ from tonewatch.model.store import ModelRegistry, models_from_tables, save_model,
 from tonewatch.operators.corpus import CORPUS_SCHEMA, LABELED_TWEETS, SENTIMENT_TWEETS, Source, merge_sources
 from tonewatch.operators.frames import spread
 from tonewatch.operators.messages import decode_messages
+from tonewatch.paths import SharedPath
 from tonewatch.session import in_parallel, scratch_folder
 from tonewatch.sources.csv import write_layout
 from tonewatch.sources.layouts import DATASET, LABELED, SENTIMENT, UPLOAD_LAYOUTS, Layout
@@ -46,7 +47,10 @@ class Inputs:
 
     def topic(self) -> FolderTopic:
         """The archived log, read in place as a topic."""
-        return FolderTopic(table_path(self.data_dir, "topic_messages"))
+        path = table_path(self.data_dir, "topic_messages")
+        if not SharedPath(self.spark, path).exists():
+            raise FileNotFoundError(path)
+        return FolderTopic(path)
 
     def messages(self) -> DataFrame:
         return decode_messages(spread(self.table("topic_messages")))

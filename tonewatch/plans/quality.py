@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonewatch.model import errors
+from tonewatch.model import comparison, errors
 from tonewatch.model.calibration import fit_calibration
 from tonewatch.operators import metrics
-from tonewatch.operators.corpus import CORPUS_SCHEMA, LABELED_TWEETS, SENTIMENT_TWEETS
+from tonewatch.operators.corpus import CORPUS_SCHEMA, LABELED_TWEETS, SENTIMENT_TWEETS, VOTES_BY_CLASS
 from tonewatch.operators.frames import small_frame, spread
 from tonewatch.operators.sampling import DEFAULT_SEED
 from tonewatch.operators.traffic import with_day
@@ -51,7 +51,7 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under the ROC curve of every saved model on the corpus."""
     inputs = Inputs(spark, data_dir)
     labelled = spread(inputs.corpus()).withColumnRenamed("sentiment", "label")
-    return errors.auc_by_version(labelled, "tweet", inputs.models())
+    return comparison.auc_by_version(labelled, "tweet", inputs.models())
 
 
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +91,13 @@ def false_alarms_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.false_alarms_by_segment(inputs.current_model().score(friendly, "text"), SEGMENT_DIMENSIONS)
 
 
+def flag_rate_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the current model flags hate speech, offensive language and neither: a check on the class map."""
+    inputs = Inputs(spark, data_dir)
+    tweets = inputs.labeled_texts("tweet_class", "vote_count", *VOTES_BY_CLASS)
+    return errors.flag_rate_by_class(inputs.current_model().score(tweets, "tweet"))
+
+
 def worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's hundred most confident false alarms and hundred most confident misses."""
     inputs = Inputs(spark, data_dir)
@@ -100,4 +107,4 @@ def worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All traffic through each saved model and its predecessor: which verdicts flip, and whether that helps."""
     inputs = Inputs(spark, data_dir)
-    return errors.verdict_changes(inputs.messages(), inputs.models())
+    return comparison.verdict_changes(inputs.messages(), inputs.models())

@@ -75,6 +75,13 @@ SELECT dimension, coalesce(value, '') AS segment, count(*) AS n, count(*) FILTER
 FROM memberships GROUP BY dimension, segment
 """
 
+FLAG_RATE_BY_CLASS_SQL = f"""
+WITH {scores_of("SELECT tweet FROM labeled_tweets")}
+SELECT tweet_class, ([hate_speech, offensive_language, neither][tweet_class + 1] = vote_count) IS TRUE AS unanimous,
+       count(*) AS n, count(*) FILTER (prediction = 1) AS n_flagged, n_flagged / n AS flag_rate
+FROM labeled_tweets JOIN current_scores ON text = tweet WHERE tweet_class IN (0, 1, 2) GROUP BY tweet_class, unanimous
+"""
+
 WORST_ERRORS_SQL = f"""
 WITH {SCORED_CORPUS},
 errors AS (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewatch.model.errors import scores_by_version
+from tonewatch.model.comparison import scores_by_version
 from tonewatch.model.explain import explain_flagged, strongest_buckets
 from tonewatch.model.store import load_model, save_model
 from tonewatch.operators.frames import small_frame, spread

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tonewatch.functions.labels import CLASSES, CLEAN, TOXIC, recode, to_integer, within_quota
 from tonewatch.jobs.datasets import PREVIEW_ROWS
 from tonewatch.operators import frames
+from tonewatch.operators.corpus import VOTES_BY_CLASS
 from tonewatch.operators.ranking import first_rows, number_rows
 from tonewatch.operators.sampling import DEFAULT_CAP, DEFAULT_HOLDOUT, TEXT_ORDER, cap_per_class
 from tonewatch.plans.inputs import Inputs
+from tonewatch.session import materialize
 
-VOTE_COLUMNS = ("vote_count", "hate_speech", "offensive_language", "neither")
 RAW_LABEL_SCHEMA = "tweet_id bigint, sentiment string, tweet string"
 
 
@@ -24,7 +25,7 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annotated tweets without their votes."""
-    return Inputs(spark, data_dir).table("labeled_tweets").drop(*VOTE_COLUMNS)
+    return Inputs(spark, data_dir).table("labeled_tweets").drop("vote_count", *VOTES_BY_CLASS)
 
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,4 +95,4 @@ def top_k_of_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def except_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct corpus rows outside the default hold-out. Copies are merged before the join, to avoid skew."""
     corpus = Inputs(spark, data_dir).corpus()
-    return corpus.distinct().subtract(cap_per_class(corpus, DEFAULT_HOLDOUT))
+    return corpus.distinct().subtract(materialize(cap_per_class(corpus, DEFAULT_HOLDOUT)))

@@ -19,6 +19,7 @@ from tonewatch.model.training import (
     hash_examples,
     mean_log_loss,
 )
+from tonewatch.operators.corpus import ANNOTATED_CLASSES
 from tonewatch.operators.features import bucket_table, with_term_counts
 from tonewatch.operators.frames import small_frame, spread
 from tonewatch.operators.metrics import class_recalls
@@ -26,7 +27,6 @@ from tonewatch.operators.sampling import sides, split_by_hash
 from tonewatch.plans.inputs import Inputs, Workspace
 from tonewatch.session import materialize
 
-ANNOTATED_CLASSES = (0, 1, 2)
 PROMOTION_SCHEMA = (
     "n_train bigint, n_test bigint, current_version bigint, current_auc double, candidate_auc double, "
     "promoted boolean, serving_version bigint"

@@ -60,7 +60,7 @@ class FolderTopic:
     file_records: int = DEFAULT_FILE_RECORDS
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(LOG_SCHEMA).parquet(str(self._folder(spark)), recursiveFileLookup=True)
+        return spark.read.schema(LOG_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self, spark: SparkSession, max_records: int | None = None) -> DataFrame:
         reader = spark.readStream.schema(LOG_SCHEMA)
@@ -102,6 +102,7 @@ class FolderTopic:
         draft.rename(folder / f"{-1 if last_offset is None else last_offset:020d}_{delivery or uuid.uuid4().hex}")
 
     def _folder(self, spark: SparkSession) -> SharedPath:
+        """Whichever comes first, publisher or subscriber, creates the topic."""
         folder = SharedPath(spark, self.path)
         if not folder.exists():
             folder.make_folder()

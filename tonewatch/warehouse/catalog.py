@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import secrets
 import time
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -128,10 +129,16 @@ class Table:
         self._switch_to(rewrite)
 
     def superseded_folders(self) -> list[str]:
-        """The folders of days that have been replaced since, which a retention policy may remove."""
-        copies = [(day, f"{folder}/{day}") for folder in (self.folder(), *self._rewrites()) for day in folder.names()]
-        in_use = set(dict(copies).values())
-        return [path for _, path in copies if path not in in_use]
+        """The folders of days that the catalog has left for a later rewrite, which a retention policy may remove."""
+        copies = defaultdict(list)
+        for folder in (self.folder(), *self._rewrites()):
+            for name in folder.names():
+                copies[name].append(f"{folder}/{name}")
+        superseded = []
+        for name, paths in copies.items():
+            if len(paths) > 1:
+                superseded += paths[: paths.index(str(self._location("TABLE", self.name, _partition(name))))]
+        return superseded
 
     def _add_missing_columns(self, schema: str) -> None:
         present = self.spark.table(self.name).columns
@@ -146,12 +153,18 @@ class Table:
 
     def _switch_to(self, rewrite: SharedPath) -> None:
         alter = f"ALTER TABLE {sql_qualified_name(self.name)}"
-        days = {name: f"PARTITION (day = {sql_string(name.removeprefix('day='))})" for name in rewrite.names()}
-        if days:
-            self.spark.sql(f"{alter} ADD IF NOT EXISTS {' '.join(days.values())}")
-        for name, partition in days.items():
-            self.spark.sql(f"{alter} {partition} SET LOCATION {sql_string(f'{rewrite}/{name}')}")
-
-    def _location(self, kind: str, name: str) -> SharedPath:
-        details = self.spark.sql(f"DESCRIBE {kind} EXTENDED {sql_qualified_name(name)}").collect()
-        return SharedPath(self.spark, next(row[1] for row in reversed(details) if row[0] == "Location"))
+        names = rewrite.names()
+        if names:
+            self.spark.sql(f"{alter} ADD IF NOT EXISTS {' '.join(map(_partition, names))}")
+        for name in names:
+            self.spark.sql(f"{alter} {_partition(name)} SET LOCATION {sql_string(f'{rewrite}/{name}')}")
+
+    def _location(self, kind: str, name: str, partition: str = "") -> SharedPath:
+        details = self.spark.sql(f"DESCRIBE {kind} EXTENDED {sql_qualified_name(name)} {partition}").collect()
+        return SharedPath(self.spark, next(row[1] for row in details if row[0] == "Location" and "/" in row[1]))
+
+
+def _partition(folder_name: str) -> str:
+    """The SQL clause for the partition in a folder such as ``day=2025-03-24``."""
+    column, value = folder_name.split("=")
+    return f"PARTITION ({column} = {sql_string(value)})"
