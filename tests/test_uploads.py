@@ -1,5 +1,7 @@
 """Delivered files: validation, inference and ingestion. The files, broken ones included, are made up for the tests."""
 
+import os
+
 import pytest
 
 from tests.support.compare import assert_same_rows
@@ -67,3 +69,12 @@ def test_each_file_is_ingested_once_across_a_crash(spark, tmp_path, work):
         forget_last_commit(options)
     assert_same_rows(corpus.read().drop("source_file"), [(1, 1, 1, "same"), (2, 1, 1, "same")] * 2)
     assert_same_rows(quarantine.read().select("file_id", "record"), [(1, "bad"), (2, "bad")])
+
+
+def test_a_file_that_was_written_long_ago_is_still_ingested(spark, tmp_path, work):
+    corpus, quarantine = work.table("corpus"), work.table("quarantine")
+    for file_id, written in ((1, 1_700_000_000), (2, 1_000_000_000)):
+        land(tmp_path, file_id, "1,3,0,3,0,2,text")
+        os.utime(tmp_path / "labeled" / f"{file_id}.csv", (written, written))
+        run_until_caught_up(start_ingest(str(tmp_path), corpus, quarantine, work.run_options()))
+    assert_same_rows(corpus.read().select("file_id"), [(1,), (2,)])

@@ -13,6 +13,7 @@ from tonewatch.functions.labels import CLASSES
 from tonewatch.operators.frames import union_all
 from tonewatch.operators.ranking import first_rows, number_rows
 
+# Rows per class in the prepared corpus, and how many of them are held out for testing.
 DEFAULT_CAP = 10_000
 DEFAULT_HOLDOUT = 3_000
 DEFAULT_HOLDOUT_SHARE = Fraction(3, 10)

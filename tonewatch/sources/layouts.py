@@ -36,6 +36,7 @@ class Layout:
         return [field.column for field in self.fields]
 
 
+# The header of the annotated tweets: a nameless row id, the number of votes, the votes by class and the winning class.
 LABELED = Layout(
     "labeled",
     (
@@ -50,6 +51,7 @@ LABELED = Layout(
     LABELED_TWEETS,
 )
 
+# The header of the tweets with a mood, which ends in facts about the author and their country.
 SENTIMENT = Layout(
     "sentiment",
     (

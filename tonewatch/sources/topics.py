@@ -65,7 +65,7 @@ class FolderTopic:
     def stream(self, spark: SparkSession, max_records: int | None = None) -> DataFrame:
         reader = spark.readStream.schema(LOG_SCHEMA)
         if max_records is None:
-            reader = reader.option("maxBytesPerTrigger", _batch_bytes(spark))
+            reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
         elif max_records >= self.file_records:
             reader = reader.option("maxFilesPerTrigger", max_records // self.file_records)
         else:
@@ -74,7 +74,7 @@ class FolderTopic:
 
     def fits_one_batch(self, spark: SparkSession) -> bool:
         """Whether a stream with the default limit would take in everything at once."""
-        return self._folder(spark).size() <= _batch_bytes(spark)
+        return self._folder(spark).size() <= batch_bytes(spark)
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         stored = [name.partition("_") for name in self._folder(messages.sparkSession).names()]
@@ -109,7 +109,8 @@ class FolderTopic:
         return folder
 
 
-def _batch_bytes(spark: SparkSession) -> int:
+def batch_bytes(spark: SparkSession) -> int:
+    """The default limit on a batch of files."""
     return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 

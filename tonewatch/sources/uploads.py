@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tonewatch.functions.clock import from_instant
@@ -24,6 +25,7 @@ from tonewatch.paths import SharedPath
 from tonewatch.session import materialize, session_settings
 from tonewatch.sources.csv import QUOTING
 from tonewatch.sources.layouts import UPLOAD_LAYOUTS, Layout
+from tonewatch.sources.topics import batch_bytes
 
 # Only LF ends a record for the parser, which keeps CRLF inside quotes intact and allows both endings in one file.
 # Its buffer is allocated anew for every file, and by default takes two megabytes.
@@ -190,7 +192,7 @@ def _read_fields(
     """Records as text fields by position. ``record`` is set for those with too few or too many fields."""
     distinct_headers = len({header.lower() for header in headers}) == len(headers)
     in_file = [*(headers if distinct_headers else columns), "_corrupt_record"]
-    reader = (spark.readStream if stream else spark.read).options(header="true", **DIALECT)
+    reader = (_arriving_files(spark) if stream else spark.read).options(header="true", **DIALECT)
     raw = reader.schema(StructType([StructField(name, StringType()) for name in in_file])).csv(folder)
     named = raw.select("_metadata.file_path", _file_id(), "*").toDF("source_file", "file_id", *columns, "record")
     # A CRLF leaves its CR on a record's last field, and makes an empty line look like a record without text.
@@ -200,6 +202,11 @@ def _read_fields(
     return named.where("record IS DISTINCT FROM ''").withColumns({name: F.expr(sql) for name, sql in trimmed.items()})
 
 
+def _arriving_files(spark: SparkSession) -> DataStreamReader:
+    """By default Spark would skip a late delivery that was written over a week before the newest one."""
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes(spark))
+
+
 def _file_id() -> Column:
     return F.regexp_substr("_metadata.file_name", F.lit(r"\A-?\d+")).try_cast("bigint")
 
