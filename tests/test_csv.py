@@ -43,6 +43,13 @@ def test_a_source_file_may_have_a_blank_first_header_and_quoted_line_breaks(spar
     assert_same_rows(rows, [(0, 2, 'say "hi",\nok'), (1, None, " padded ")])
 
 
+def test_names_and_types_are_inferred_without_a_schema(spark, tmp_path):
+    (tmp_path / "source.csv").write_text(',Land Area (Km),tweet\n0,1.5,"two\nlines"\n3000000000,,NULL\n')
+    rows = read_csv(spark, str(tmp_path))
+    assert rows.dtypes == [("_c0", "bigint"), ("Land Area (Km)", "double"), ("tweet", "string")]
+    assert_same_rows(rows, [(0, 1.5, "two\nlines"), (3_000_000_000, None, "NULL")])
+
+
 def test_unusable_dataset_rows_are_set_aside_with_their_reason(spark, tmp_path):
     (tmp_path / "rows.csv").write_text('_c0,sentiment,tweet\n1,0,""\n,1,b\n3,2,c\n4,word,d\n5,,e\n6,1,\n')
     usable = read_dataset(spark, str(tmp_path / "rows.csv"), str(tmp_path / "rejects"))

@@ -13,7 +13,7 @@ from tonewatch.operators.corpus import CORPUS_SCHEMA
 from tonewatch.operators.frames import small_frame
 from tonewatch.operators.messages import decode_messages, decode_records, encode_messages
 from tonewatch.plans.inputs import Inputs
-from tonewatch.sources.topics import FolderTopic, KafkaTopic, kafka_log, open_topic
+from tonewatch.sources.topics import KAFKA_TASK_RECORDS, FolderTopic, KafkaTopic, kafka_log, open_topic
 
 JSON_VALUES = ["0", "1", "-0", "-1", "2", "1.0", "1e0", "1.5", "1e999", "9" * 19, "9" * 50, "true", "null", "[1]", "{}"]
 NOT_JSON_VALUES = ["01", "+1", ".5", "1.", "NaN", "Infinity", "'a'", "nul", '"\\x"', '"raw\nbreak"', "/**/1"]
@@ -96,10 +96,10 @@ def test_addresses_name_the_transport():
     assert open_topic("/topics/tweets?file_records=50") == FolderTopic("/topics/tweets", 50)
 
 
-def test_kafka_is_read_from_the_start_in_bounded_batches_on_all_cores(spark):
+def test_kafka_is_read_from_the_start_in_bounded_batches_and_tasks(spark):
     options = KafkaTopic("one:9092", "tweets").source_options(spark, max_records=500)
     assert options["startingOffsets"] == "earliest" and options["maxOffsetsPerTrigger"] == "500"
-    assert options["minPartitions"] == str(spark.sparkContext.defaultParallelism)
+    assert options["maxRecordsPerPartition"] == str(KAFKA_TASK_RECORDS)
 
 
 def test_kafka_offsets_stay_unique_across_partitions(spark):

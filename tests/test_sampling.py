@@ -124,3 +124,4 @@ def test_only_scans_with_few_splits_are_spread(spark):
     wide = spark.range(100, numPartitions=cores)
     assert spread(wide) is wide
     assert partition_count(spread(spark.range(100, numPartitions=1))) == cores
+    assert partition_count(spread(spark.range(100, numPartitions=1), min_task_rows=50)) == 2

@@ -55,6 +55,13 @@ def test_replayed_batches_double_neither_predictions_nor_rejects(spark, work, mo
     assert_same_rows(rejects, [(3, "bad_encoding", b"\xff"), (5, "empty", None)])
 
 
+def test_a_small_batch_makes_one_file(spark, work, model):
+    table = work.table("predictions")
+    work.topic().append_records(log_of(spark, *((offset, 0, NICE) for offset in range(50))).coalesce(1))
+    run_until_caught_up(score(spark, work.topic(), work.save_model(model), table.name, work.run_options()))
+    assert table.read().count() == 50 and len(table.read().inputFiles()) == 1
+
+
 def test_a_half_written_batch_is_completed(spark, work, model, monkeypatch):
     table, model_path, write = work.table("predictions"), work.save_model(model), Table.write
     work.topic().append_records(log_of(spark, *((offset, 0, NASTY) for offset in range(6))))

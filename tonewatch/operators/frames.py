@@ -15,6 +15,7 @@ from tonewatch.functions.numeric import ratio
 from tonewatch.functions.quoting import sql_name
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_TASKS_PER_SPLIT = 64
 
 
 @cache
@@ -65,15 +66,24 @@ def partition_count(rows: DataFrame) -> int:
     return rows.rdd.getNumPartitions()
 
 
-def spread(rows: DataFrame, keep_close: str | None = None) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than there are cores. Large scans are not shuffled.
+def tasks_for(spark: SparkSession, splits: int) -> int:
+    """A task per split, or more to keep all cores busy, but not thousands for a small input on a large cluster."""
+    return max(splits, min(spark.sparkContext.defaultParallelism, MAX_TASKS_PER_SPLIT * splits))
 
-    With ``keep_close``, rows with neighbouring values in that column stay together.
+
+def spread(rows: DataFrame, keep_close: str | None = None, min_task_rows: int | None = None) -> DataFrame:
+    """Share out a scan that has fewer splits than there are cores. Large scans are not shuffled.
+
+    With ``keep_close``, rows with neighbouring values in that column stay together. With ``min_task_rows``, such a
+    scan is counted first, and each task gets about that many rows or more.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if partition_count(rows) >= cores:
+    splits = partition_count(rows)
+    tasks = tasks_for(rows.sparkSession, splits)
+    if min_task_rows and tasks > splits:
+        tasks = min(tasks, rows.count() // min_task_rows)
+    if tasks <= splits:
         return rows
-    return rows.repartitionByRange(cores, keep_close) if keep_close else rows.repartition(cores)
+    return rows.repartitionByRange(tasks, keep_close) if keep_close else rows.repartition(tasks)
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

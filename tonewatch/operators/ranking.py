@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonewatch.operators.frames import broadcast_if_small, partition_count
+from tonewatch.operators.frames import broadcast_if_small, partition_count, tasks_for
 from tonewatch.session import materialize
 
 MAX_HEAP_ROWS = 100_000
@@ -23,12 +23,12 @@ MAX_SLICES = 100_000
 
 
 def sort_in_slices(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sort ascending, nulls first, into as many partitions as there were and at least one per core.
+    """Sort ascending, nulls first, into at least as many partitions as there were.
 
     The partition that a row came from is the last range key, so that even the copies of a single row are shared
     among slices. Their number is fixed, or Spark would merge the slices of copies again, as those compress so well.
     """
-    slices = min(max(partition_count(rows), rows.sparkSession.sparkContext.defaultParallelism), MAX_SLICES)
+    slices = min(tasks_for(rows.sparkSession, partition_count(rows)) or 1, MAX_SLICES)
     ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(slices, *keys, "_origin")
     return ranged.sortWithinPartitions(*keys).drop("_origin")
 

@@ -35,20 +35,23 @@ def write_csv(rows: DataFrame, path: str, sep: str = ",") -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str, sep: str = ",", headers: Sequence[str] | None = None
+    spark: SparkSession, path: str, schema: str | None = None, sep: str = ",", headers: Sequence[str] | None = None
 ) -> DataFrame:
     """Read a CSV file or folder. Fields match the schema by position; one that doesn't fit its type is null.
 
-    ``headers`` are the names expected in the header line, where they differ from the schema's.
+    ``headers`` are the names expected in the header line, where they differ from the schema's. Without a schema,
+    names come from the header, a blank one becoming ``_c<position>``, and types from an extra pass over the files.
     """
     # The reader turns its null marker into null even in quotes, so the marker must be a text that never occurs.
     null_marker = uuid.uuid4().hex
+    reader = spark.read.options(sep=sep, header=True, nullValue=null_marker, **QUOTING)
+    if schema is None:
+        return reader.csv(path, inferSchema=True)
     columns = StructType.fromDDL(schema)
     in_file = StructType(
         [StructField(name or null_marker, field.dataType) for name, field in zip(headers or columns.names, columns)]
     )
-    rows = spark.read.csv(path, in_file, sep=sep, header=True, nullValue=null_marker, **QUOTING)
-    return rows.toDF(*columns.names)
+    return reader.csv(path, in_file).toDF(*columns.names)
 
 
 def write_layout(rows: DataFrame, path: str, layout: Layout) -> None:

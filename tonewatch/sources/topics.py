@@ -24,6 +24,7 @@ DRAFTS_FOLDER = "_drafts"
 # Scoring takes about a second per megabyte, so even one file should be shared among several tasks.
 ROW_GROUP_BYTES = 4 << 20
 KAFKA_OFFSET_BITS = 48
+KAFKA_TASK_RECORDS = 500_000
 # Without a stated limit, a batch gives each core up to about a minute's work, however long the backlog is.
 BATCH_RECORDS_PER_CORE = 2_000_000
 BATCH_BYTES_PER_CORE = 64 << 20
@@ -138,14 +139,13 @@ class KafkaTopic:
         values.write.format("kafka").option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
 
     def source_options(self, spark: SparkSession, max_records: int | None = None) -> dict[str, str]:
-        """``minPartitions`` lets all cores read even a topic with one partition, each its own range of offsets."""
-        cores = spark.sparkContext.defaultParallelism
+        """A large batch is read by many tasks, each its own range of offsets, even from a single partition."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
-            "minPartitions": str(cores),
-            "maxOffsetsPerTrigger": str(max_records or BATCH_RECORDS_PER_CORE * cores),
+            "maxRecordsPerPartition": str(KAFKA_TASK_RECORDS),
+            "maxOffsetsPerTrigger": str(max_records or BATCH_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism),
         }
 
 

@@ -22,7 +22,10 @@ from tonewatch.warehouse.catalog import PREDICTIONS, REJECTS, Table
 from tonewatch.warehouse.predictions import prediction_rows, score_messages
 
 FORWARDED_SCHEMA = "msg_offset bigint, ID string, text string, probability double"
+# Up to this many models are all applied; with more, it pays to look up which of them a batch needs.
 FEW_MODELS = 4
+# Every task writes files of its own, so a trickle of messages is not shared out.
+MIN_TASK_RECORDS = 3_000
 
 # Adds ``margin``, ``probability``, ``prediction`` and ``model_version`` to a batch of valid messages.
 Scorer = Callable[[DataFrame], DataFrame]
@@ -66,7 +69,7 @@ class ServingModels:
 
 def decode_batch(batch: Batch) -> DataFrame:
     """The batch's decoded records. Only invalid ones keep their payload."""
-    decoded = decode_records(spread(batch.rows, keep_close="msg_offset"))
+    decoded = decode_records(spread(batch.rows, keep_close="msg_offset", min_task_rows=MIN_TASK_RECORDS))
     return decoded.withColumn("payload", F.when(F.col("text").isNull(), F.col("payload")))
 
 
