@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -52,6 +54,16 @@ class SharedPath:
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
+    @contextmanager
+    def working_folder(self) -> Iterator[SharedPath]:
+        """A new folder inside this one that lasts for the length of a ``with`` block."""
+        folder = self / f"work-{uuid.uuid4().hex}"
+        folder.make_temporary_folder()
+        try:
+            yield folder
+        finally:
+            self._fs.delete(folder._path, True)
+
     def rename(self, target: SharedPath) -> None:
         """Move this file or folder to ``target``, which must not exist."""
         if target.exists():

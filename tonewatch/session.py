@@ -32,20 +32,23 @@ def build_session(app_name: str = "tonewatch", settings: Mapping[str, str] | Non
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that every executor can reach. It is removed when the application exits."""
-    folder = SharedPath(spark, _shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    folder = shared_root(spark) / f"{purpose}-{uuid.uuid4().hex}"
     folder.make_temporary_folder()
     return str(folder)
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> SharedPath:
+    """The folder in ``spark.checkpoint.dir``. Only a local session may leave it unset, and then gets its own."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
-        return root
+        return SharedPath(spark, root)
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tonewatch-"))
-    return context.getCheckpointDir()
+    own = SharedPath(spark, f"file://{tempfile.gettempdir()}/tonewatch-{uuid.uuid4().hex}")
+    own.make_temporary_folder()
+    context.setCheckpointDir(str(own))
+    return SharedPath(spark, context.getCheckpointDir())
 
 
 def materialize(rows: DataFrame) -> DataFrame:
