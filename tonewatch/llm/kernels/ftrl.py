@@ -21,10 +21,10 @@ class Ftrl:
 
     buckets: int = 1 << 18
     longest_ngram: int = 2
-    alpha: float = 4.0
+    alpha: float = 30.0
     beta: float = 0.1
-    l1: float = 0.001
-    l2: float = 0.001
+    l1: float = 0.003
+    l2: float = 0.0001
     # The bias is an input about as large as a frequent word's share, so that it learns at the same pace.
     bias_input: float = 0.05
 

@@ -5,11 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonewatch.llm.decontamination import find_contamination
+from tonewatch.llm.embedding_duplicates import group_similar_vectors
+from tonewatch.llm.html_extraction import extract_main_text, labelled_blocks, train_block_tree
 from tonewatch.llm.language import train_language_model
 from tonewatch.llm.near_duplicates import group_near_duplicates
+from tonewatch.llm.packing import pack_pieces, split_into_pieces
 from tonewatch.llm.quality import train_quality_model
 from tonewatch.llm.repeats import remove_repeats
-from tonewatch.llm.tables import read_spread, read_table
+from tonewatch.llm.sharding import assign_shards, describe_documents
+from tonewatch.llm.tables import read_spread, read_table, tokenizer_file
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
+    pieces = split_into_pieces(read_spread(spark, sf_dir, "documents"), tokenizer_file(), capacity=2048)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048)
 
 
 def repeated_span_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -33,6 +44,46 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = extract_main_text(read_spread(spark, sf_dir, "pages"), train_block_tree(labelled_blocks(spark)))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds a copy of a benchmark item, and if so its best match."""
+    found = find_contamination(read_spread(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    best = F.get("matches", 0)
+    return found.select(
+        "doc_id",
+        "contaminated",
+        F.size("matches").alias("n_items"),
+        F.coalesce(best["score"], F.lit(0.0)).alias("score"),
+        *(best[name].alias(name) for name in ("item_id", "start_word", "end_word")),
+    )
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's place in 40 shards of near-equal bytes. Such shards promise nothing about a 41st."""
+    described = describe_documents(read_table(spark, sf_dir, "documents"))
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    return assign_shards(described.withColumn("text_crc32", checksum).drop("text"), shards=40).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def similar_vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's links and group among those of its label, at a cosine of 0.93."""
+    grouped = group_similar_vectors(read_table(spark, sf_dir, "embeddings"), min_cosine=0.93)
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group of near copies, at a Jaccard similarity of 0.75 on five-word shingles."""
     grouped = group_near_duplicates(read_spread(spark, sf_dir, "documents"))

@@ -1,7 +1,9 @@
-"""The Parquet tables that the training-data queries read from a data folder."""
+"""The Parquet tables and the tokenizer that the training-data queries read."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch.operators.frames import spread
@@ -15,3 +17,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table for heavy work on every row: one with fewer splits than there are cores is shared out first."""
     return spread(read_table(spark, data_dir, name))
+
+
+def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
+    """A vocabulary file in ``folder``, by default the one that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
