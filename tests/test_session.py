@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from tonewatch.session import materialize, scratch_folder, session_settings
+from tonewatch.warehouse.catalog import TableSpec
 
 
 def test_lineage_is_cut_in_the_checkpoint_folder(spark):
@@ -26,3 +27,18 @@ def test_settings_are_restored_after_a_failure(spark):
     with pytest.raises(KeyError), session_settings(spark, changed):
         raise KeyError
     assert [spark.conf.get(key) for key in changed] == before
+
+
+def test_overlapping_blocks_keep_their_setting_until_the_last_one_ends(spark):
+    key = "spark.sql.shuffle.partitions"
+    before, (first, second) = spark.conf.get(key), (session_settings(spark, {key: "99"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key) == "99"
+    assert spark.conf.get(key) == before
+
+
+def test_writing_a_table_leaves_the_session_as_it_was(spark, work):
+    work.table("numbers").create(TableSpec("id bigint")).write(spark.range(1))
+    assert not [key for key in spark.conf.getAll if key.startswith("mapreduce")]

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,10 @@ MAX_PARALLEL_ACTIONS = 8
 
 T = TypeVar("T")
 
+# For each session and changed setting: its original value, then those of the blocks that are still open.
+_held_settings: WeakKeyDictionary[SparkSession, dict[str, list[str | None]]] = WeakKeyDictionary()
+_settings_lock = threading.Lock()
+
 
 def build_session(app_name: str = "tonewatch", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Master, catalog and sizes are left to the deployment."""
@@ -70,18 +76,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change SQL settings for the length of a ``with`` block."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Change SQL settings for the length of a ``with`` block. Blocks in different threads may overlap."""
+    with _settings_lock:
+        held = _held_settings.setdefault(spark, {})
         for key, value in settings.items():
+            held.setdefault(key, [spark.conf.get(key, None)]).append(value)
             spark.conf.set(key, value)
+    try:
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _settings_lock:
+            for key, value in settings.items():
+                values = held[key]
+                del values[-1 - values[::-1].index(value)]
+                if values[-1] is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, values[-1])
+                if len(values) == 1:
+                    del held[key]
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

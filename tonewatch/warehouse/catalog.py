@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tonewatch.functions.quoting import sql_qualified_name, sql_string
 from tonewatch.operators.frames import align_schema, parse_schema
 from tonewatch.paths import SharedPath
-from tonewatch.session import in_parallel
+from tonewatch.session import in_parallel, session_settings
 
 REWRITES_FOLDER = "_rewrites"
 VERIFIED_MARKER = "_VERIFIED"
@@ -95,8 +95,8 @@ class Table:
 
     def write(self, rows: DataFrame, overwrite: bool = False) -> None:
         """Append rows, or replace the table's. Columns match by name, and those that the rows lack are null."""
-        rows.sparkSession.conf.set("mapreduce.job.application.attempt.id", STAGING_NUMBER)
-        align_schema(rows, self.spark.table(self.name).schema).write.insertInto(self.name, overwrite)
+        with session_settings(rows.sparkSession, {"mapreduce.job.application.attempt.id": str(STAGING_NUMBER)}):
+            align_schema(rows, self.spark.table(self.name).schema).write.insertInto(self.name, overwrite)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys the table doesn't hold. Only the part of it within their range is read."""
