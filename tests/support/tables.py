@@ -93,9 +93,7 @@ def odd_rows():
 
 def _uploads():
     quoted = ['"' + text.replace('"', '""') + '"' for text in ODD_TEXTS]
-    # A last field that ends in CR is a known limit, which test_uploads records.
-    last_fields = [text for text in quoted if not text.endswith('\r"')]
-    labeled = [f"{7 + number % 5},3,0,3,0,{number % 4},{text}" for number, text in enumerate(last_fields)]
+    labeled = [f"{7 + number % 5},3,0,3,0,{number % 4},{text}" for number, text in enumerate(quoted)]
     labeled += [",,,,,,", '"","","","","",1,x', "1,3,0,3,0,1", "1,3,0,3,0,1,a,b", "1,3,0,3,0,1,a,", "", "word", " "]
     labeled += ["1,n/a,0,3,0,1,x", "1,3000000000,0,3,0,1,x", "3000000000,3,0,3,0,2, x ", "1, 3,0,3,0,1,x"]
     sentiment = [f"0123,{text},x,positive,noon,0-20,Peru,1,1.5,2" for text in quoted]

@@ -7,8 +7,9 @@ import pytest
 from tests.support.compare import assert_same_rows
 from tests.support.streams import forget_last_commit
 from tests.support.tables import LABELED_HEADER
+from tonewatch.operators.frames import small_frame
 from tonewatch.sources.layouts import LABELED
-from tonewatch.sources.uploads import infer_columns, scan_uploads
+from tonewatch.sources.uploads import infer_columns, scan_uploads, unpack_uploads
 from tonewatch.streaming.ingest import start_ingest
 from tonewatch.streaming.runner import RunOptions, run_until_caught_up
 
@@ -46,7 +47,6 @@ def test_broken_quoting_affects_no_other_file(spark, tmp_path, work):
     assert_same_rows(good.where("file_id = 2").select("tweet"), [("whole",)])
 
 
-@pytest.mark.xfail(strict=True, reason="Spark's reader does not tell a quoted CR from the first half of a CRLF")
 def test_a_quoted_last_field_keeps_its_final_carriage_return(spark, tmp_path, work):
     land(tmp_path, 1, '1,3,0,3,0,1,"text\r"')
     assert scan_uploads(spark, str(tmp_path), LABELED, work.path("quarantine")).first().tweet == "text\r"
@@ -78,3 +78,28 @@ def test_a_file_that_was_written_long_ago_is_still_ingested(spark, tmp_path, wor
         os.utime(tmp_path / "labeled" / f"{file_id}.csv", (written, written))
         run_until_caught_up(start_ingest(str(tmp_path), corpus, quarantine, work.run_options()))
     assert_same_rows(corpus.read().select("file_id"), [(1,), (2,)])
+
+
+def test_blank_lines_and_a_byte_order_mark_before_the_header_are_no_records(spark, tmp_path, work):
+    land(tmp_path, 1, '1,3,0,3,0,1,"\r"\r', "", header=f"﻿\r\n\n{LABELED_HEADER}\r")
+    assert_same_rows(scan_uploads(spark, str(tmp_path), LABELED, work.path("quarantine")).select("tweet"), [("\r",)])
+    assert spark.read.parquet(work.path("quarantine")).isEmpty()
+
+
+def test_the_ingest_carries_on_past_a_record_of_very_many_fields(tmp_path, work):
+    corpus, quarantine, wide, long = work.table("corpus"), work.table("quarantine"), "," * 21_000, 'a"\n' * 100_000
+    land(tmp_path, 1, wide, "1,3,0,3,0,2,after", '2,3,0,3,0,2,"' + long.replace('"', '""') + '"')
+    run_until_caught_up(start_ingest(str(tmp_path), corpus, quarantine, work.run_options()))
+    assert_same_rows(corpus.read().select("tweet"), [("after",), (long,)])
+    assert_same_rows(quarantine.read().select("fault", "record"), [("field_count", wide)])
+    with pytest.raises(ValueError, match="ingested whole"):
+        start_ingest(str(tmp_path), corpus, quarantine, work.run_options(max_records=5))
+
+
+def test_restored_files_are_spread_over_folders_of_bounded_size(spark, tmp_path, work):
+    ids = [-1_500, 7, 1_007, 1_234_567]
+    files = [(file_id, "labeled", f"{LABELED_HEADER}\n1,3,0,3,0,2,text") for file_id in ids]
+    unpack_uploads(small_frame(spark, files, "file_id bigint, layout string, csv_text string"), str(tmp_path))
+    stored = {str(path.relative_to(tmp_path / "labeled")) for path in tmp_path.rglob("*.csv")}
+    assert stored == {"-1/-1500.csv", "7.csv", "1/1007.csv", "1/234/1234567.csv"}
+    assert_same_rows(scan_uploads(spark, str(tmp_path), LABELED, work.path("quarantine")).select("file_id"), zip(ids))

@@ -1,8 +1,10 @@
 """Delivered CSV files, which cannot be trusted: scanning, validating and describing them.
 
-A landing folder holds them as ``<layout>/<file_id>.csv``. Records end in LF or CRLF, quoted fields may hold
-commas, line breaks and doubled quotes, and any empty field is null. A CR that ends a record's last field counts as
-part of the line end even inside quotes, because Spark's reader doesn't tell whether a field was quoted.
+A landing folder holds them as ``<file_id>.csv`` at any depth under ``<layout>``. Records end in LF or CRLF, quoted
+fields may hold commas, line breaks and doubled quotes, and any empty field is null.
+
+Spark's CSV reader cannot take both line ends in one file without altering quoted ones, and fails on a record with too
+many fields. So each file is read as one text and divided by two patterns; it has to fit in a task's memory.
 """
 
 from __future__ import annotations
@@ -16,20 +18,18 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tonewatch.functions.clock import from_instant
 from tonewatch.operators.corpus import label_rows
-from tonewatch.operators.frames import small_frame, spread, union_all
+from tonewatch.operators.frames import align_schema, evaluate_once, small_frame, spread, union_all
 from tonewatch.paths import SharedPath
 from tonewatch.session import materialize, session_settings
-from tonewatch.sources.csv import QUOTING
 from tonewatch.sources.layouts import UPLOAD_LAYOUTS, Layout
 from tonewatch.sources.topics import batch_bytes
 
-# Only LF ends a record for the parser, which keeps CRLF inside quotes intact and allows both endings in one file.
-# Its buffer is allocated anew for every file, and by default takes two megabytes.
-DIALECT = {**QUOTING, "lineSep": "\n", "inputBufferSize": "16384"}
+FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+NEXT_FIELD = rf"\G({FIELD}),"
+NEXT_RECORD = rf"\G(?:\A\x{{FEFF}})?({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)"
 INTEGER_PATTERN = r"\A[+-]?\d+\z"
 DECIMAL_PATTERN = r"\A[+-]?(\d++\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 NUMBER_PATTERNS = {"int": INTEGER_PATTERN, "bigint": INTEGER_PATTERN, "double": DECIMAL_PATTERN}
@@ -52,7 +52,8 @@ def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
 def unpack_uploads(uploads: DataFrame, landing: str, layouts: Sequence[Layout] = UPLOAD_LAYOUTS) -> None:
     """Restore the files of an archive table (``file_id``, ``layout``, ``csv_text``) to a landing folder.
 
-    The executors write the files. Each appears in one rename, so a retried task does no harm.
+    The executors write the files. Each appears in one rename, so a retried task does no harm. File 1234567 goes to
+    ``1/234/1234567.csv``, so no folder grows with the number of files.
     """
     folder = SharedPath(uploads.sparkSession, landing)
     for layout in layouts:
@@ -63,10 +64,13 @@ def unpack_uploads(uploads: DataFrame, landing: str, layouts: Sequence[Layout] =
         files, root = FileSystem.from_uri(uri)
         for batch in batches:
             for upload in batch.to_pylist():
-                draft = f"{root}/{upload['layout']}/_draft-{uuid.uuid4().hex}"
+                *thousands, _ = f"{upload['file_id']:,}".split(",")
+                shard = "/".join([root, upload["layout"], *thousands])
+                files.create_dir(shard)
+                draft = f"{shard}/_draft-{uuid.uuid4().hex}"
                 with files.open_output_stream(draft) as stream:
                     stream.write(upload["csv_text"].encode())
-                files.move(draft, f"{root}/{upload['layout']}/{upload['file_id']}.csv")
+                files.move(draft, f"{shard}/{upload['file_id']}.csv")
             yield batch.select(["file_id"])
 
     wanted = uploads.where(F.col("layout").isin([layout.name for layout in layouts]))
@@ -79,17 +83,13 @@ def read_uploads(spark: SparkSession, landing: str, layout: Layout, stream: bool
 
     ``fault`` is null for a good record. Otherwise it says what is wrong, and ``record`` holds the record's text.
     """
-    raw = _read_fields(spark, f"{landing}/{layout.name}", layout.headers, layout.columns, stream)
+    raw = _records(_read_files(spark, f"{landing}/{layout.name}", stream), layout.columns)
     numbers = [field for field in layout.fields if field.type in NUMBER_PATTERNS]
     checks = " ".join(f"WHEN {_misfit(field.column, field.type)} THEN 'bad_number:{field.column}'" for field in numbers)
-    fault = F.expr(f"CASE WHEN record IS NOT NULL THEN 'field_count' {checks} END")
-    as_text = F.to_csv(F.struct(*layout.columns), {"escape": '"'})
-    return raw.withColumn("fault", fault).withColumns(
-        {
-            "record": F.when(F.col("fault").isNotNull(), F.coalesce("record", as_text)),
-            **{field.column: F.col(field.column).try_cast(field.type) for field in numbers},
-        }
-    )
+    fault = F.expr(f"CASE WHEN n_fields != {len(layout.fields)} THEN 'field_count' {checks} END")
+    typed = {field.column: F.col(field.column).try_cast(field.type) for field in numbers}
+    record = F.when(F.col("fault").isNotNull(), F.col("record"))
+    return raw.withColumn("fault", fault).withColumns({"record": record, **typed}).drop("n_fields")
 
 
 def good_records(records: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def good_records(records: DataFrame) -> DataFrame:
 
 
 def bad_records(records: DataFrame) -> DataFrame:
-    return records.where("fault IS NOT NULL").select("source_file", "file_id", "fault", "record")
+    return align_schema(records.where("fault IS NOT NULL"), QUARANTINE_SCHEMA)
 
 
 def scan_uploads(
@@ -126,7 +126,7 @@ def scan_uploads(
 
 def arrival_times(spark: SparkSession, landing: str, layout: Layout) -> DataFrame:
     """The ``uploaded_at`` of each ``file_id`` of a layout, which is when its file was last written."""
-    files = spark.read.format("binaryFile").load(f"{landing}/{layout.name}")
+    files = spark.read.format("binaryFile").load(f"{landing}/{layout.name}", recursiveFileLookup=True)
     return files.groupBy(_file_id().alias("file_id")).agg(from_instant(F.max("modificationTime")).alias("uploaded_at"))
 
 
@@ -162,7 +162,9 @@ def infer_columns(spark: SparkSession, folder: str) -> DataFrame:
 
     Names come from the header of the file with the lowest id; a blank one becomes ``_c<position>``.
     """
-    headers = _first_header(spark, folder)
+    with tuned_for_small_files(spark):
+        files = _read_files(spark, folder)
+        headers = _first_header(files)
     if not headers:
         return small_frame(spark, (), COLUMN_REPORT_SCHEMA)
     columns = [f"_c{position}" for position in range(len(headers))]
@@ -173,33 +175,41 @@ def infer_columns(spark: SparkSession, folder: str) -> DataFrame:
         return F.expr(f"struct(CASE WHEN {n_filled} = 0 THEN 'string' {fitting} ELSE 'string' END, {n_filled})")
 
     with tuned_for_small_files(spark):
-        found = _read_fields(spark, folder, headers, columns).agg(*map(describe, columns)).first()
+        found = _records(files, columns).agg(*map(describe, columns)).first()
     report = ((position, headers[position] or name, *found[position]) for position, name in enumerate(columns))
     return small_frame(spark, report, COLUMN_REPORT_SCHEMA)
 
 
-def _first_header(spark: SparkSession, folder: str) -> list[str]:
-    with tuned_for_small_files(spark):
-        listing = spark.read.format("binaryFile").load(folder).where("length > 0")
-        first = listing.agg(F.min_by("path", F.struct(_file_id(), "path"))).first()[0]
-    header = first and spark.read.options(**DIALECT).csv(first).first()
-    return [(name or "").removesuffix("\r") for name in header or ()]
+def _first_header(files: DataFrame) -> list[str | None]:
+    headed = files.where("size(lines) > 0").select("file_id", "source_file", F.col("lines")[0].alias("header"))
+    first = headed.orderBy("file_id", "source_file").limit(1).select(_fields(F.col("header"))).first()
+    return first[0] if first else []
 
 
-def _read_fields(
-    spark: SparkSession, folder: str, headers: Sequence[str], columns: Sequence[str], stream: bool = False
-) -> DataFrame:
-    """Records as text fields by position. ``record`` is set for those with too few or too many fields."""
-    distinct_headers = len({header.lower() for header in headers}) == len(headers)
-    in_file = [*(headers if distinct_headers else columns), "_corrupt_record"]
-    reader = (_arriving_files(spark) if stream else spark.read).options(header="true", **DIALECT)
-    raw = reader.schema(StructType([StructField(name, StringType()) for name in in_file])).csv(folder)
-    named = raw.select("_metadata.file_path", _file_id(), "*").toDF("source_file", "file_id", *columns, "record")
-    # A CRLF leaves its CR on a record's last field, and makes an empty line look like a record without text.
-    trimmed = {name: rf"nullif(regexp_replace({name}, r'\r\z', ''), '')" for name in columns}
-    for name in columns[:-1]:
-        trimmed[name] = f"if(record IS NULL, {name}, {trimmed[name]})"
-    return named.where("record IS DISTINCT FROM ''").withColumns({name: F.expr(sql) for name, sql in trimmed.items()})
+def _read_files(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
+    """One row per file, with its header and its records as ``lines``. The folder is listed once."""
+    files = (_arriving_files(spark) if stream else spark.read).text(folder, wholetext=True, recursiveFileLookup=True)
+    named = files.select(F.col("_metadata.file_path").alias("source_file"), _file_id().alias("file_id"), "value")
+    lines = F.array_remove(F.regexp_extract_all("value", F.lit(NEXT_RECORD)), "")
+    return evaluate_once(named, "lines", lines).drop("value")
+
+
+def _records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each ``record`` with ``n_fields``, and its leading fields by position as text."""
+    records = files.select("source_file", "file_id", F.explode(F.slice("lines", 2, F.size("lines"))).alias("record"))
+    by_position = (F.get("fields", position).alias(name) for position, name in enumerate(columns))
+    return evaluate_once(records, "fields", _fields(F.col("record"))).select(
+        "source_file", "file_id", *by_position, "record", F.size("fields").alias("n_fields")
+    )
+
+
+def _fields(record: Column) -> Column:
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+        return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
+
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(NEXT_FIELD)), unquoted)
 
 
 def _arriving_files(spark: SparkSession) -> DataStreamReader:
