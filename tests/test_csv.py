@@ -7,8 +7,9 @@ import pytest
 from tests.support.compare import assert_same_rows
 from tests.support.tables import ODD_TEXTS
 from tonewatch.jobs.datasets import read_dataset
+from tonewatch.jobs.load import load
 from tonewatch.operators.frames import small_frame
-from tonewatch.sources.csv import read_csv, read_layout, write_csv
+from tonewatch.sources.csv import read_csv, read_layout, scan_layout, write_csv
 from tonewatch.sources.layouts import LABELED
 
 # Every text of up to four characters that mean something to a CSV reader.
@@ -37,7 +38,7 @@ def test_writing_again_replaces_the_earlier_output(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_source_file_may_have_a_blank_first_header_and_quoted_line_breaks(spark, tmp_path, line_end):
-    lines = [",".join(LABELED.headers), '0,3,0,0,3,2,"say ""hi"",\nok"', "1,3,0,3,0,n/a, padded ", ""]
+    lines = [",".join(LABELED.headers), '0,3,0,0,3,2,"say ""hi"",\nok"', "1,3,0,3,0,, padded ", ""]
     (tmp_path / "source.csv").write_bytes(line_end.join(lines).encode())
     rows = read_layout(spark, str(tmp_path / "source.csv"), LABELED).select("tweet_id", "tweet_class", "tweet")
     assert_same_rows(rows, [(0, 2, 'say "hi",\nok'), (1, None, " padded ")])
@@ -63,3 +64,49 @@ def test_unusable_dataset_rows_are_set_aside_with_their_reason(spark, tmp_path):
             ("6", "1", "null_text"),
         ],
     )
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_quoted_line_ends_survive_whatever_ends_the_records(spark, tmp_path, line_end):
+    texts = ["a\r\nb", "a\nb", "a\r", "\r", "\n", ""]
+    lines = ["_c0,sentiment,tweet", *(f'{n},1,"{text}"' for n, text in enumerate(texts)), "9,0,plain", ""]
+    (tmp_path / "rows.csv").write_bytes(line_end.join(lines).encode())
+    expected = [*((n, 1, text) for n, text in enumerate(texts)), (9, 0, "plain")]
+    assert_same_rows(read_dataset(spark, str(tmp_path)), expected)
+
+
+def test_each_file_is_read_by_its_own_header_and_misfits_are_rejected_whole(spark, tmp_path):
+    folder = tmp_path / "rows of May"
+    folder.mkdir()
+    files = {
+        "usual.csv": "_c0,sentiment,tweet\n1,0,a\n2,1,hello, world\nx7,1,b\n3,1\n",
+        "turned [2].csv": '﻿Tweet,note,sentiment,\r\n"c\r\nd",x,1,4\r\n',
+        "short.csv": "_c0,tweet\n5,e\n",
+        "empty.csv": "",
+    }
+    for name, content in files.items():
+        (folder / name).write_bytes(content.encode())
+    assert_same_rows(read_dataset(spark, str(folder), str(tmp_path / "rejects")), [(1, 0, "a"), (4, 1, "c\r\nd")])
+    rejects = spark.read.parquet(str(tmp_path / "rejects"))
+    assert_same_rows(
+        rejects.selectExpr("substring_index(source_file, '/', -1)", "reason", "record"),
+        [
+            ("usual.csv", "field_count", "2,1,hello, world"),
+            ("usual.csv", "bad_number:tweet_id", "x7,1,b"),
+            ("usual.csv", "field_count", "3,1"),
+            ("short.csv", "missing_column", "5,e"),
+        ],
+    )
+
+
+def test_a_word_in_a_number_column_is_a_fault_or_an_error_but_never_a_silent_null(spark, tmp_path):
+    (tmp_path / "source.csv").write_text(",".join(LABELED.headers) + "\n1,3,0,3,0,n/a,text")
+    assert scan_layout(spark, str(tmp_path), LABELED).first().fault == "bad_number:tweet_class"
+    with pytest.raises(Exception, match="bad_number:tweet_class in .*source.csv"):
+        read_layout(spark, str(tmp_path), LABELED).collect()
+
+
+def test_loading_keeps_ids_as_text_and_sets_misfits_aside(spark, tmp_path, work):
+    (tmp_path / "rows.csv").write_text("_c0,sentiment,tweet\nabc12,1,x\n3,1,p,q\n")
+    assert_same_rows(load(spark, str(tmp_path), work.table("corpus").name).read(), [("abc12", 1, "x")])
+    assert_same_rows(work.table("corpus_rejects").read().select("fault", "record"), [("field_count", "3,1,p,q")])

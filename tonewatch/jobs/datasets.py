@@ -1,31 +1,50 @@
-"""What the batch jobs share: reading a labelled dataset and showing a few rows of it."""
+"""What the batch jobs share: reading labelled CSV files and showing a few rows of them."""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from tonewatch.operators.corpus import faulty_rows, label_rows, usable_rows
-from tonewatch.operators.frames import spread
-from tonewatch.sources.csv import read_csv
-from tonewatch.sources.layouts import DATASET
+from tonewatch.operators.corpus import LABELLED_SCHEMA, REJECT_COLUMNS, label_rows, usable_rows
+from tonewatch.operators.frames import align_schema, spread
+from tonewatch.session import materialize
+from tonewatch.sources.csv import scan_layout
+from tonewatch.sources.layouts import DATASET, Layout
 
 PREVIEW_ROWS = 10
 
 log = logging.getLogger("tonewatch")
 
 
+def read_labelled(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """Every record of a source in corpus columns, with a ``reason`` if it is faulty or doesn't fit its file's header."""
+    spec = layout.source
+    id_type = next(field.type for field in layout.fields if field.column == spec.id_column)
+    # The label is read as text, so that a stray word is reported as it stands.
+    types = {spec.id_column: id_type, spec.text_column: "string", spec.label_column: "string"}
+    labelled = label_rows(scan_layout(spark, path, layout, types), spec)
+    with_faults = labelled.withColumn("reason", F.coalesce("fault", "reason"))
+    return align_schema(with_faults, f"{LABELLED_SCHEMA}, source_file string, record string")
+
+
+def rejected_records(labelled: DataFrame) -> DataFrame:
+    """The records of ``read_labelled`` that are set aside, with their reason and file."""
+    return labelled.where("reason IS NOT NULL").select(*REJECT_COLUMNS, "source_file", "record")
+
+
 def read_dataset(spark: SparkSession, path: str, rejects_path: str | None = None) -> DataFrame:
-    """The rows of a corpus, train or test folder that have a text and the label 0 or 1.
+    """The rows of a corpus, train or test folder that have a text and the label 0 or 1. It is parsed once.
 
-    The others are set aside, and added to the Parquet folder ``rejects_path`` if one is given.
+    The others are counted in the log, and added to the Parquet folder ``rejects_path`` if one is given.
     """
-    # The label is read as text, so that a stray word is reported as it stands.
-    rows = read_csv(spark, path, "tweet_id bigint, sentiment string, tweet string", headers=DATASET.headers)
-    labelled = label_rows(rows, DATASET.source)
-    if rejects_path:
-        faulty_rows(labelled).write.parquet(rejects_path, mode="append")
+    seen = Observation()
+    labelled = materialize(read_labelled(spark, path, DATASET).observe(seen, F.count("reason").alias("rejected")))
+    if rejected := seen.get["rejected"]:
+        log.warning("%d records of %s are set aside", rejected, path)
+        if rejects_path:
+            rejected_records(labelled).write.parquet(rejects_path, mode="append")
     return spread(usable_rows(labelled))
 
 

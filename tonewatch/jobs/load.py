@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from tonewatch.sources.csv import read_layout
+from tonewatch.jobs.datasets import log
+from tonewatch.jobs.score import rejects_of
+from tonewatch.sources.csv import scan_layout
 from tonewatch.sources.layouts import DATASET
-from tonewatch.warehouse.catalog import PROCESSED_DATA, Table
+from tonewatch.warehouse.catalog import PROCESSED_DATA, Table, TableSpec
 
 MODES = ("append", "overwrite")
+MISFITS = TableSpec("source_file string, fault string, record string")
 
 
 def store_corpus(corpus: DataFrame, table_name: str, mode: str = "append") -> Table:
@@ -21,5 +25,15 @@ def store_corpus(corpus: DataFrame, table_name: str, mode: str = "append") -> Ta
 
 
 def load(spark: SparkSession, corpus_path: str, table_name: str, mode: str = "append") -> Table:
-    """Load a corpus CSV folder. Appending keeps the earlier rows, so loading twice doubles them."""
-    return store_corpus(read_layout(spark, corpus_path, DATASET), table_name, mode)
+    """Load a corpus CSV folder. Appending keeps the earlier rows, so loading twice doubles them.
+
+    Ids are stored as the text that they are. Records that don't fit are added to the table ``<table>_rejects``.
+    """
+    types, seen = {"tweet_id": "string", "sentiment": "int", "tweet": "string"}, Observation()
+    records = scan_layout(spark, corpus_path, DATASET, types)
+    watched = records.observe(seen, F.count("fault").alias("misfits"))
+    table = store_corpus(watched.where("fault IS NULL"), table_name, mode)
+    if misfits := seen.get["misfits"]:
+        log.warning("%d records of %s are set aside", misfits, corpus_path)
+        rejects_of(table).create(MISFITS).write(records.where("fault IS NOT NULL"))
+    return table

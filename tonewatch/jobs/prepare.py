@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewatch.jobs.datasets import log, preview
-from tonewatch.operators.corpus import CLASS_ZERO_IS_CLEAN, balance_report, faulty_rows, label_sources, usable_rows
+from tonewatch.functions.labels import CLASSES
+from tonewatch.jobs.datasets import log, preview, read_labelled, rejected_records
+from tonewatch.operators.corpus import CLASS_ZERO_IS_CLEAN, usable_rows
+from tonewatch.operators.frames import union_all
 from tonewatch.operators.sampling import (
     DEFAULT_CAP,
     DEFAULT_HOLDOUT,
@@ -22,7 +25,7 @@ from tonewatch.operators.sampling import (
     with_shuffle_key,
 )
 from tonewatch.session import in_parallel, materialize
-from tonewatch.sources.csv import read_layout, write_layout
+from tonewatch.sources.csv import write_layout
 from tonewatch.sources.layouts import DATASET, LABELED, SENTIMENT
 
 
@@ -60,28 +63,30 @@ def prepare(
 
     A rerun replaces all four. ``class_map`` says which of the first source's three classes are toxic.
     """
-    sources = [
-        (read_layout(spark, labeled_path, LABELED), replace(LABELED.source, label_map=class_map)),
-        (read_layout(spark, sentiment_path, SENTIMENT), SENTIMENT.source),
-    ]
-    for rows, spec in sources:
-        preview(spec.name, rows)
-    labelled = materialize(label_sources(sources).where("sentiment IS NOT NULL OR reason IS NOT NULL"))
-    merged = usable_rows(labelled)
-    datasets = cap_and_split(merged, cap, holdout, seed)
+    sources = [(labeled_path, LABELED.with_label_map(class_map)), (sentiment_path, SENTIMENT)]
+    records = union_all(in_parallel(spark, (partial(read_labelled, spark, *source) for source in sources)))
+    labelled = materialize(records.where("sentiment IS NOT NULL OR reason IS NOT NULL"))
+    names = [layout.source.name for _, layout in sources]
+    for name in names:
+        preview(name, labelled.where(F.col("source") == name).select("source_id", "raw_label", "tweet"))
+    datasets = cap_and_split(usable_rows(labelled), cap, holdout, seed)
 
-    stages = {spec.name: usable_rows(labelled.where(F.col("source") == spec.name)) for _, spec in sources}
-    stages.update(merged=merged, capped=datasets["corpus"], test=datasets["test"], train=datasets["train"])
+    later_stages = {"capped": datasets["corpus"], "test": datasets["test"], "train": datasets["train"]}
+    tagged = [labelled, *(rows.withColumn("source", F.lit(stage)) for stage, rows in later_stages.items())]
+    tally = union_all(rows.select("source", "sentiment") for rows in tagged).groupBy("source", "sentiment").count()
     paths = {name: f"{output_path}/{name}" for name in datasets}
     report, *_ = in_parallel(
         spark,
         [
-            balance_report(stages).collect,
-            partial(faulty_rows(labelled).write.parquet, f"{output_path}/rejects", mode="overwrite"),
+            tally.collect,
+            partial(rejected_records(labelled).write.parquet, f"{output_path}/rejects", mode="overwrite"),
             *(partial(write_layout, rows, paths[name], DATASET) for name, rows in datasets.items()),
         ],
     )
-    counts = {(row.stage, row.sentiment): row.n for row in report}
+    found = Counter({(stage, label): n for stage, label, n in report})
+    found.update({("merged", label): sum(found[name, label] for name in names) for label in CLASSES})
+    stages = [*names, "merged", *later_stages]
+    counts = {(stage, label): found[stage, label] for stage in stages for label in CLASSES}
     for stage in stages:
         log.info("%s: %d clean, %d toxic", stage, counts[stage, 0], counts[stage, 1])
     return Prepared(paths, counts)

@@ -1,25 +1,57 @@
 """CSV folders that lose nothing.
 
 Spark's default options trim padding, break records at quoted line ends and confuse the empty text with null.
-Here quotes are doubled, null is an empty field and the empty text is ``""``, so no text is reserved.
+Here quotes are doubled, null is an empty field and the empty text is ``""``, so no text is reserved. Each file is
+read by its own header, which names its columns and shows whether its records end in LF, CRLF or CR.
 """
 
 from __future__ import annotations
 
+import csv
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tonewatch.sources.layouts import Layout
+from tonewatch.operators.frames import collect_bounded, parse_schema, union_all
+from tonewatch.sources.layouts import Field, Layout
 
 # A file whose fields may hold line breaks is read by one task, so files are kept small.
 MAX_ROWS_PER_FILE = 1_000_000
+MAX_FIELDS = 1 << 20
+MAX_HEADER_KINDS = 1_000
+RECORD_COLUMN = "_record"
 # Reader options for doubled quotes and quoted line breaks. Without the last, NUL is taken for an escape and dropped.
 QUOTING = {"multiLine": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
+@dataclass(frozen=True)
+class _FileGroup:
+    """The files of a folder that begin with the same line. ``files`` is None if that is all of them."""
+
+    headers: Sequence[str]
+    line_end: str = "\n"
+    files: Sequence[str] | None = None
+
+    def reader(self, spark: SparkSession, sep: str) -> DataFrameReader:
+        # The reader turns its null marker into null even in quotes, so the marker must be a text that never occurs.
+        options = {"sep": sep, "lineSep": self.line_end, "nullValue": uuid.uuid4().hex, **QUOTING}
+        misfits = {"columnNameOfCorruptRecord": RECORD_COLUMN, "maxColumns": MAX_FIELDS, "columnPruning": False}
+        return spark.read.options(header=True, **options, **misfits)
+
+    def read(self, spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
+        rows = self.reader(spark, sep).csv(path, schema)
+        return rows if self.files is None else rows.where(F.col("_metadata.file_path").isin(*self.files))
+
+    def position_of(self, header: str) -> int | None:
+        """Where the one column of that name stands. Case and padding don't matter, and a blank name is ``_c0``."""
+        wanted, *names = ((name.strip().lower() or "_c0") for name in (header, *self.headers))
+        return names.index(wanted) if names.count(wanted) == 1 else None
+
+
 def write_csv(rows: DataFrame, path: str, sep: str = ",") -> None:
     """Write a folder of CSV files, each with a header, in place of any earlier output."""
     rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).csv(
@@ -34,31 +66,82 @@ def write_csv(rows: DataFrame, path: str, sep: str = ",") -> None:
     )
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, sep: str = ",", headers: Sequence[str] | None = None
-) -> DataFrame:
-    """Read a CSV file or folder. Fields match the schema by position; one that doesn't fit its type is null.
+def write_layout(rows: DataFrame, path: str, layout: Layout) -> None:
+    """Write the layout's columns under its header names."""
+    write_csv(rows.select(*layout.columns).toDF(*layout.headers), path)
+
 
-    ``headers`` are the names expected in the header line, where they differ from the schema's. Without a schema,
-    names come from the header, a blank one becoming ``_c<position>``, and types from an extra pass over the files.
+def read_csv(spark: SparkSession, path: str, schema: str | None = None, sep: str = ",") -> DataFrame:
+    """Read a trusted CSV file or folder. Fields match the schema by position; one that doesn't fit its type is null.
+
+    Without a schema, names come from the header, a blank one becoming ``_c<position>``, and types from an extra pass
+    over the files, which then must all have the same header.
     """
-    # The reader turns its null marker into null even in quotes, so the marker must be a text that never occurs.
-    null_marker = uuid.uuid4().hex
-    reader = spark.read.options(sep=sep, header=True, nullValue=null_marker, **QUOTING)
-    if schema is None:
-        return reader.csv(path, inferSchema=True)
-    columns = StructType.fromDDL(schema)
-    in_file = StructType(
-        [StructField(name or null_marker, field.dataType) for name, field in zip(headers or columns.names, columns)]
-    )
-    return reader.csv(path, in_file).toDF(*columns.names)
+    groups = _file_groups(spark, path, sep)
+    if schema is not None:
+        return union_all(group.read(spark, path, parse_schema(schema), sep) for group in groups)
+    if len(groups) > 1:
+        raise ValueError(f"the files in {path} differ in their headers")
+    return groups[0].reader(spark, sep).csv(path, inferSchema=True)
 
 
-def write_layout(rows: DataFrame, path: str, layout: Layout) -> None:
-    """Write the layout's columns under its header names."""
-    write_csv(rows.select(*layout.columns).toDF(*layout.headers), path)
+def scan_layout(spark: SparkSession, path: str, layout: Layout, types: Mapping[str, str] | None = None) -> DataFrame:
+    """Every record of a file or folder with its ``source_file``, finding columns by header name in each file.
+
+    ``types`` picks some of the layout's columns and says what to read them as; other columns of a file are ignored.
+    A record that doesn't fit has null in all of them, its text as ``record``, and as ``fault`` the first that applies
+    of 'missing_column', 'field_count' and 'bad_number:<column>'.
+    """
+    fields = layout.fields
+    if types is not None:
+        fields = [field._replace(type=types[field.column]) for field in fields if field.column in types]
+    return union_all(_scan_group(spark, path, group, fields) for group in _file_groups(spark, path))
 
 
 def read_layout(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Read files of a known layout into its column names and types."""
-    return read_csv(spark, path, layout.schema, headers=layout.headers)
+    """Files of a known layout in its column names and types. A record that doesn't fit is an error."""
+    problem = F.concat_ws(" ", "fault", F.lit("in"), "source_file")
+    checked = scan_layout(spark, path, layout).where(F.assert_true(F.col("fault").isNull(), problem).isNull())
+    return checked.select(*layout.columns)
+
+
+def _scan_group(spark: SparkSession, path: str, group: _FileGroup, fields: Sequence[Field]) -> DataFrame:
+    places = [f"_c{position}" for position in range(len(group.headers))]
+    # Under the file's own names, where those are usable, Spark has no mismatch to warn about.
+    usable = len({name.lower() for name in (*group.headers, RECORD_COLUMN, "_metadata")}) == len(places) + 2
+    names = [*(group.headers if usable else places), RECORD_COLUMN]
+    schema = StructType([StructField(name, StringType()) for name in names])
+    raw = group.read(spark, path, schema).select("_metadata.file_path", "*").toDF("source_file", *places, "record")
+
+    positions = {field: group.position_of(field.header) for field in fields}
+    texts = {field: F.lit(None) if at is None else F.col(places[at]) for field, at in positions.items()}
+    fault = F.when(F.lit(None in positions.values()), "missing_column").when(F.col("record").isNotNull(), "field_count")
+    for field, text in texts.items():
+        if field.type != "string":
+            fault = fault.when(text.isNotNull() & text.try_cast(field.type).isNull(), f"bad_number:{field.column}")
+    fits = F.col("fault").isNull()
+    unpadded = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    return raw.withColumn("fault", fault).select(
+        *(F.when(fits, text.try_cast(field.type)).alias(field.column) for field, text in texts.items()),
+        "source_file",
+        "fault",
+        F.when(~fits, F.coalesce("record", F.to_csv(F.struct(*places), unpadded))).alias("record"),
+    )
+
+
+def _file_groups(spark: SparkSession, path: str, sep: str = ",") -> list[_FileGroup]:
+    """Tasks hash the first line of each file; only one line of each kind is fetched."""
+    lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0 AND value NOT IN ('', '\r')")
+    file = F.col("_metadata.file_path")
+    first_line = F.min_by(F.xxhash64("value"), "place").alias("first_line")
+    numbered = lines.select(file.alias("file"), "value", F.monotonically_increasing_id().alias("place"))
+    kinds = numbered.groupBy("file").agg(first_line).groupBy("first_line").agg(F.collect_list("file").alias("files"))
+    file_lists = collect_bounded(kinds, MAX_HEADER_KINDS, f"different headers in {path}")["files"].to_pylist()
+
+    def group(files: list[str]) -> _FileGroup:
+        header, carriage_return, rest = lines.where(file == files[0]).first().value.partition("\r")
+        line_end = "\r" if rest else f"{carriage_return}\n"
+        headers = next(csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")], delimiter=sep)) or [""]
+        return _FileGroup(headers, line_end, files if len(file_lists) > 1 else None)
+
+    return [group(files) for files in file_lists] or [_FileGroup([""])]

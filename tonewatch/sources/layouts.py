@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from tonewatch.functions.labels import CLEAN, TOXIC
@@ -35,6 +36,10 @@ class Layout:
     def columns(self) -> list[str]:
         return [field.column for field in self.fields]
 
+    def with_label_map(self, label_map: Mapping[int | str, int]) -> Layout:
+        """The same files under another reading of their labels."""
+        return replace(self, source=replace(self.source, label_map=label_map))
+
 
 # The header of the annotated tweets: a nameless row id, the number of votes, the votes by class and the winning class.
 LABELED = Layout(
