@@ -23,6 +23,16 @@ def test_training_scores_the_test_side_well(spark, sample_dir):
     assert (scored.prediction == (scored.margin > 0)).all()
 
 
+def test_a_handed_over_model_scores_alike_in_plain_spark_and_in_every_job(spark, sample_dir):
+    scored = jobs.standard_model_handover(spark, sample_dir).toArrow().to_pandas()
+    n_test = len(brute_force.in_slots(brute_force.corpus(sample_dir), range(3)))
+    assert scored.model.value_counts().to_dict() == {"current": n_test, "trained": n_test}
+    assert np.allclose(scored.margin, scored.plain_margin) and np.allclose(scored.margin, scored.batch_margin)
+    assert (scored.stream_prediction == (scored.batch_margin > 0)).all()
+    trained = scored[scored.model == "trained"]
+    assert brute_force.roc_auc(trained.margin.to_numpy(), trained.label) >= 0.75
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_published_messages_are_uniform_draws_from_the_pool(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

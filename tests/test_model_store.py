@@ -4,6 +4,8 @@ from dataclasses import asdict, replace
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 
 from tests.support.compare import assert_same_rows
@@ -41,6 +43,22 @@ def test_a_saved_mllib_pipeline_scores_as_mllib_does(spark, odd_dir, work):
         from_mllib(fitted)
 
 
+def test_a_save_in_either_format_leaves_no_older_model_loadable(spark, tmp_path, model):
+    path, tweets = str(tmp_path), spark.sql("SELECT 'The NASTY one' AS tweet")
+    for version, mllib in enumerate((False, True, True, False), start=1):
+        older_regressions = list(tmp_path.glob("stages/*LogisticRegression*"))
+        save_next_version(spark, replace(model, intercept=float(version)), path, mllib)
+        loaded = load_model(spark, path)
+        assert (loaded.version, loaded.score(tweets, "tweet").first().margin) == (version, version + 2)
+        if mllib:
+            assert PipelineModel.load(path).transform(tweets).first().rawPrediction[1] == version + 2
+        for stage in older_regressions:
+            with pytest.raises(Exception, match="MappingException"):
+                LogisticRegressionModel.load(str(stage))
+    with pytest.raises(KeyError):
+        PipelineModel.load(path)
+
+
 def test_retraining_counts_up_the_version_in_a_folder_and_in_a_registry(spark, work, model):
     registry = work.registry(model)
     for path in (work.save_model(model), registry.path):

@@ -12,10 +12,13 @@ from tonewatch.model.classifier import Classifier
 from tonewatch.model.store import english_stop_words, load_model, save_next_version
 from tonewatch.model.training import DEFAULT_SETTINGS, TrainingSettings, fit_classifier
 from tonewatch.operators.metrics import roc_auc
+from tonewatch.session import materialize
 
 
 @dataclass(frozen=True)
 class Trained:
+    """The model as it was fitted, and how its saved copy does on the test set."""
+
     model: Classifier
     scored_test: DataFrame
     roc_auc: float | None
@@ -29,18 +32,22 @@ def train(
     stop_words: Sequence[str] | None = None,
     settings: TrainingSettings = DEFAULT_SETTINGS,
     rejects_path: str | None = None,
+    mllib: bool = False,
 ) -> Trained:
-    """Save a new model that takes over from any earlier one. The test set is scored by the model as loaded again."""
+    """Save a new model that takes over from any earlier one. The test set is scored by the model as loaded again.
+
+    With ``mllib`` the model is saved as a standard pipeline, which Spark can load without this library.
+    """
     train_rows, test_rows = (read_dataset(spark, path, rejects_path) for path in (train_path, test_path))
     preview("train", train_rows)
     preview("test", test_rows)
 
     fit = fit_classifier(train_rows, english_stop_words() if stop_words is None else stop_words, settings)
-    save_next_version(spark, fit.model, model_path)
+    save_next_version(spark, fit.model, model_path, mllib)
     model = load_model(spark, model_path)
 
-    scored = model.score_examples(test_rows)
+    scored = materialize(model.score_examples(test_rows))
     preview("predictions", scored)
     area = roc_auc(scored).first().roc_auc
     log.info("trained on %d rows; ROC AUC on test: %s", fit.n_train, area)
-    return Trained(model, scored, area)
+    return Trained(fit.model, scored, area)

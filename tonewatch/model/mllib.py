@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import IDF, HashingTF, IDFModel, StopWordsRemover, Tokenizer
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.wrapper import JavaWrapper
+from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch.functions.clock import EPOCH
 from tonewatch.model.classifier import Classifier
@@ -20,11 +23,7 @@ FITTED_STAGES = (Tokenizer, StopWordsRemover, HashingTF, IDFModel, LogisticRegre
 
 def fit_mllib(corpus: DataFrame, stop_words: Iterable[str], num_features: int = DEFAULT_NUM_FEATURES) -> PipelineModel:
     """Fit the ``FITTED_STAGES`` on corpus rows. Texts are hashed once, where ``Pipeline.fit`` would do it thrice."""
-    preparation = [
-        Tokenizer(inputCol="tweet", outputCol="tokens"),
-        StopWordsRemover(inputCol="tokens", outputCol="terms", stopWords=list(stop_words), locale="en"),
-        HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=num_features),
-    ]
+    preparation = _preparation(stop_words, num_features)
     hashed = materialize(PipelineModel(preparation).transform(corpus).select("sentiment", "term_counts"))
     idf = IDF(inputCol="term_counts", outputCol="features").fit(hashed)
     regression = LogisticRegression(labelCol="sentiment", family="binomial")
@@ -32,6 +31,29 @@ def fit_mllib(corpus: DataFrame, stop_words: Iterable[str], num_features: int =
     return PipelineModel([*preparation, idf, fitted])
 
 
+def to_mllib(spark: SparkSession, model: Classifier) -> PipelineModel:
+    """The ``FITTED_STAGES`` that score the column ``tweet`` like the model.
+
+    Python offers no way to make fitted stages from given weights, so their JVM constructors are called.
+    """
+    new, uid = JavaWrapper._new_java_obj, uuid.uuid4().hex[:12]
+    gateway = spark.sparkContext._gateway
+    idf_vector = new("org.apache.spark.mllib.linalg.Vectors.fromML", Vectors.dense(model.idf))
+    unknown_counts = gateway.new_array(gateway.jvm.long, model.num_features)
+    weights = gateway.jvm.org.apache.spark.mllib.feature.IDFModel(idf_vector, unknown_counts, 0)
+    idf = IDFModel(new("org.apache.spark.ml.feature.IDFModel", f"IDF_{uid}", weights))
+    regression = LogisticRegressionModel(
+        new(
+            "org.apache.spark.ml.classification.LogisticRegressionModel",
+            f"LogisticRegression_{uid}",
+            Vectors.dense(model.coefficients),
+            float(model.intercept),
+        )
+    )
+    idf.setInputCol("term_counts").setOutputCol("features")
+    return PipelineModel([*_preparation(model.stop_words, model.num_features), idf, regression])
+
+
 def from_mllib(fitted: PipelineModel) -> Classifier:
     """The classifier that scores like a fitted MLlib pipeline of the ``FITTED_STAGES``."""
     if tuple(map(type, fitted.stages)) != FITTED_STAGES:
@@ -41,3 +63,11 @@ def from_mllib(fitted: PipelineModel) -> Classifier:
         raise ValueError("case-sensitive stop words, binary counts and thresholds other than 0.5 are not supported")
     coefficients = regression.coefficients.toArray()
     return Classifier(remover.getStopWords(), idf.idf.toArray(), coefficients, regression.intercept, saved_at=EPOCH)
+
+
+def _preparation(stop_words: Iterable[str], num_features: int) -> list[Transformer]:
+    return [
+        Tokenizer(inputCol="tweet", outputCol="tokens"),
+        StopWordsRemover(inputCol="tokens", outputCol="terms", stopWords=list(stop_words), locale="en"),
+        HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=num_features),
+    ]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tonewatch.functions.clock import utc_now
 from tonewatch.functions.text import normalize_stop_words
 from tonewatch.model.classifier import Classifier, MulticlassClassifier
-from tonewatch.model.mllib import from_mllib
+from tonewatch.model.mllib import from_mllib, to_mllib
 from tonewatch.operators.features import DEFAULT_NUM_FEATURES
 from tonewatch.operators.frames import collect_bounded
 from tonewatch.paths import SharedPath
@@ -24,28 +24,58 @@ from tonewatch.session import in_parallel
 
 MODEL_FILE = "model.json"
 MLLIB_FOLDER = "stages"
+REPLACED = json.dumps({"replaced": "a later save has taken the place of this model"})
 VERSION_PREFIX = "version="
 MAX_STOP_WORDS = 100_000
 MAX_WEIGHTS = 20_000_000
 
 
-def save_model(spark: SparkSession, model: Classifier | MulticlassClassifier, path: str) -> None:
-    """Write a self-contained model folder. The model is one file, so it replaces an older one wholly and at once."""
+def save_model(spark: SparkSession, model: Classifier | MulticlassClassifier, path: str, mllib: bool = False) -> None:
+    """Write a self-contained model folder: one JSON file or, with ``mllib``, a standard pipeline.
+
+    The new model takes over by the rename of one file, so a reader never finds half of it. The stages of an older
+    pipeline are not deleted but marked as replaced, after which nothing can load them.
+    """
+    folder = SharedPath(spark, path)
+    outdated = [folder / MLLIB_FOLDER / name for name in (folder / MLLIB_FOLDER).names()]
     if isinstance(model, MulticlassClassifier):
+        if mllib:
+            raise ValueError("only a binary model can be saved as a pipeline")
         document = {"labels": model.labels, "models": {key: _to_document(part) for key, part in model.models.items()}}
+    elif mllib:
+        _install_pipeline(to_mllib(spark, model), folder)
+        document = {"version": model.version, "saved_at": model.saved_at.isoformat(), "mllib": True}
     else:
         document = _to_document(model)
-    (SharedPath(spark, path) / MODEL_FILE).write_text(json.dumps(document))
+    (folder / MODEL_FILE).write_text(json.dumps(document))
+    for part in outdated if mllib or not outdated else [folder, *outdated]:
+        _metadata_file(part).write_text(REPLACED)
+
+
+def _install_pipeline(pipeline: PipelineModel, folder: SharedPath) -> None:
+    """Stage folders have unique names, so new ones can stand beside the old until the metadata points to them."""
+    with folder.working_folder() as work:
+        draft = work / "pipeline"
+        pipeline.save(str(draft))
+        (folder / MLLIB_FOLDER).make_folder()
+        for name in (draft / MLLIB_FOLDER).names():
+            (draft / MLLIB_FOLDER / name).rename(folder / MLLIB_FOLDER / name)
+        _metadata_file(folder).write_text(_metadata_file(draft).read_text())
+
+
+def _metadata_file(saved: SharedPath) -> SharedPath:
+    folder = saved / "metadata"
+    return folder / next(iter(folder.names()), "part-00000")
 
 
-def save_next_version(spark: SparkSession, model: Classifier, path: str) -> None:
+def save_next_version(spark: SparkSession, model: Classifier, path: str, mllib: bool = False) -> None:
     """Make a model the one that ``load_model`` finds at the path. Only a registry keeps the earlier ones."""
     registry, earlier = ModelRegistry(spark, path), SharedPath(spark, path) / MODEL_FILE
     if registry.versions():
-        registry.publish_next(model)
+        registry.publish_next(model, mllib)
     else:
         last_version = json.loads(earlier.read_text()).get("version", 0) if earlier.exists() else 0
-        save_model(spark, replace(model, version=last_version + 1, saved_at=utc_now()), path)
+        save_model(spark, replace(model, version=last_version + 1, saved_at=utc_now()), path, mllib)
 
 
 def holds_one_model(spark: SparkSession, path: str) -> bool:
@@ -60,6 +90,9 @@ def load_model(spark: SparkSession, path: str) -> Classifier:
         document = json.loads((folder / MODEL_FILE).read_text())
         if "models" in document:
             raise ValueError(f"{path} holds a multiclass model, not a binary one")
+        if document.get("mllib"):
+            saved_at = datetime.fromisoformat(document["saved_at"])
+            return replace(from_mllib(PipelineModel.load(path)), version=document["version"], saved_at=saved_at)
         return _from_document(document)
     if (folder / MLLIB_FOLDER).exists():
         return from_mllib(PipelineModel.load(path))
@@ -117,7 +150,7 @@ class ModelRegistry:
         return sorted((self._saved_at[version], version) for version in versions)
 
     def load(self, version: int) -> Classifier:
-        return _from_document(json.loads(self._file(version).read_text()))
+        return load_model(self._spark, self._folder(version))
 
     def latest(self) -> Classifier:
         versions = self.versions()
@@ -125,16 +158,16 @@ class ModelRegistry:
             raise FileNotFoundError(f"no model is saved in {self.path}")
         return self.load(versions[-1])
 
-    def publish(self, model: Classifier) -> None:
+    def publish(self, model: Classifier, mllib: bool = False) -> None:
         """Store a model under its own version, which must be new."""
         if self._file(model.version).exists():
             raise FileExistsError(f"version {model.version} is already published in {self.path}")
-        save_model(self._spark, model, self._folder(model.version))
+        save_model(self._spark, model, self._folder(model.version), mllib)
 
-    def publish_next(self, model: Classifier) -> Classifier:
+    def publish_next(self, model: Classifier, mllib: bool = False) -> Classifier:
         """Store a model as the next version, serving from now."""
         numbered = replace(model, version=max(self.versions(), default=0) + 1, saved_at=utc_now())
-        self.publish(numbered)
+        self.publish(numbered, mllib)
         return numbered
 
     def _folder(self, version: int) -> str:

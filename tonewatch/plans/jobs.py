@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewatch.functions.clock import whole_seconds
+from tonewatch.functions.clock import time_literal, utc_now, whole_seconds
+from tonewatch.jobs.datasets import log
 from tonewatch.jobs.evaluate import evaluate
 from tonewatch.jobs.load import load
 from tonewatch.jobs.prepare import prepare
@@ -13,10 +16,13 @@ from tonewatch.jobs.publish import publish
 from tonewatch.jobs.run_all import run_all
 from tonewatch.jobs.score import score
 from tonewatch.jobs.train import train
-from tonewatch.operators.frames import union_all
-from tonewatch.operators.messages import decode_messages
+from tonewatch.model.classifier import Classifier, with_margins
+from tonewatch.model.store import load_model, save_model
+from tonewatch.operators.frames import spread, union_all
+from tonewatch.operators.messages import decode_messages, encode_messages
 from tonewatch.operators.sampling import sides, split_by_hash
 from tonewatch.plans.inputs import Inputs, Workspace
+from tonewatch.session import materialize
 from tonewatch.sources.csv import read_layout
 from tonewatch.sources.layouts import DATASET
 from tonewatch.sources.topics import open_topic
@@ -50,6 +56,37 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate(spark, work.save_model(inputs.current_model()), test_path, work.path("rejects"))
 
 
+def standard_model_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the current and then a newly trained model as MLlib pipelines, and score the test side in every way."""
+    inputs, work = Inputs(spark, data_dir), Workspace(spark)
+    train_rows, test_rows = sides(split_by_hash(inputs.corpus()))
+    (train_path, test_path), path = work.dataset_folders(train=train_rows, test=test_rows), work.path("model")
+    tests, now = materialize(spread(test_rows).withColumn("msg_offset", F.monotonically_increasing_id())), utc_now()
+    work.topic().append_records(encode_messages(tests, time_literal(now)).withColumn("appended_at", time_literal(now)))
+
+    def verdicts(name: str, unsaved: Classifier) -> DataFrame:
+        log.info("%s: %s", name, evaluate(spark, path, test_path).first().asDict())
+        predictions = work.table(f"{name}_predictions")
+        run_until_caught_up(score(spark, work.topic(), path, predictions.name, Workspace(spark).run_options()))
+        margins = with_margins(tests, "tweet", {"margin": unsaved, "batch_margin": load_model(spark, path)})
+        return PipelineModel.load(path).transform(margins).join(predictions.read(), "msg_offset", "left").select(
+            F.lit(name).alias("model"),
+            "tweet_id",
+            "tweet",
+            F.col("sentiment").alias("label"),
+            "margin",
+            vector_to_array("rawPrediction")[1].alias("plain_margin"),
+            "batch_margin",
+            F.col("toxicity_prediction").alias("stream_prediction"),
+        )
+
+    current = inputs.current_model()
+    save_model(spark, current, path, mllib=True)
+    by_current = verdicts("current", current)
+    trained = train(spark, train_path, test_path, path, inputs.stop_words(), mllib=True)
+    return by_current.unionByName(verdicts("trained", trained.model))
+
+
 def warehouse_load_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the corpus CSV folder into a new table ``processed_data``."""
     work = Workspace(spark)
