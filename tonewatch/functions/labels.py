@@ -25,8 +25,3 @@ def to_integer(label: Column) -> Column:
 def recode(label: Column, codes: Mapping[object, int]) -> Column:
     """Replace the listed labels by their codes. Other labels stay if they are integers and become null if not."""
     return F.coalesce(look_up(label, codes), to_integer(label))
-
-
-def within_quota(label: Column, row_num: Column, quotas: Mapping[int, int]) -> Column:
-    """Whether a row's number is within the quota of its class; never true for a class without a quota."""
-    return row_num <= look_up(label, quotas)

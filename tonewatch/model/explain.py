@@ -37,9 +37,11 @@ def strongest_buckets(corpus: DataFrame, model: Classifier, places: int) -> Data
     ]
     buckets = small_frame(corpus.sparkSession, listed, "direction string, place int, bucket_no int, weight double")
 
-    terms = term_occurrences(corpus, "tweet", model.stop_words).groupBy("term").agg(F.count("*").alias("occurrences"))
     contents = (
-        with_bucket(terms, model.num_features)
+        with_bucket(term_occurrences(corpus, "tweet", model.stop_words), model.num_features)
+        .where(F.col("bucket_no").isin([bucket for _, _, bucket, _ in listed]))
+        .groupBy("bucket_no", "term")
+        .agg(F.count("*").alias("occurrences"))
         .groupBy("bucket_no")
         .agg(
             F.count("*").alias("n_terms"),

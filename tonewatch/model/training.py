@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tonewatch.functions.labels import CLASSES, CLEAN, TOXIC, look_up
 from tonewatch.functions.numeric import log_loss
 from tonewatch.model.classifier import Classifier, MulticlassClassifier, check_num_features
-from tonewatch.operators.corpus import class_sizes
 from tonewatch.operators.features import DEFAULT_NUM_FEATURES, fit_idf, with_scaled, with_term_counts
 from tonewatch.session import materialize
 
@@ -140,8 +139,9 @@ def _solve(
     """Class sizes, IDF, coefficient rows and intercepts. With under two classes the last two are empty."""
     label = F.col("label")
     rows = hashed.where(label.isin(*labels))
-    sizes, frequencies = class_sizes(rows, "label", labels), fit_idf(rows, settings.num_features)
-    idf = frequencies.idf
+    kind = look_up(label, {value: place for place, value in enumerate(labels)})
+    frequencies = fit_idf(rows, settings.num_features, kind, len(labels))
+    sizes, idf = dict(zip(labels, frequencies.kind_sizes)), frequencies.idf
     seen = [value for value in labels if sizes[value]]
     if len(seen) < 2:
         return sizes, idf, np.empty((0, len(idf))), np.empty(0)

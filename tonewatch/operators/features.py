@@ -74,20 +74,26 @@ def bucket_table(spark: SparkSession, **columns: np.ndarray) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class DocumentFrequencies:
-    """How many documents there are, and how many of them use each bucket."""
+    """How many documents there are of each kind, and how many of all use each bucket."""
 
-    n_docs: int
+    kind_sizes: list[int]
     doc_freq: np.ndarray
 
+    @property
+    def n_docs(self) -> int:
+        return sum(self.kind_sizes)
+
     @property
     def idf(self) -> np.ndarray:
         return np.log((self.n_docs + 1) / (self.doc_freq + 1))
 
 
-def fit_idf(documents: DataFrame, num_features: int = DEFAULT_NUM_FEATURES) -> DocumentFrequencies:
-    """Count documents by bucket of ``term_counts``. An extra bucket that all of them use gives their number."""
-    used = documents.select(F.explode(F.array_append(buckets_of("term_counts"), num_features)).alias("bucket_no"))
+def fit_idf(
+    documents: DataFrame, num_features: int = DEFAULT_NUM_FEATURES, kind: Column | int = 0, kinds: int = 1
+) -> DocumentFrequencies:
+    """Count documents by bucket of ``term_counts``, and in the same pass by ``kind``, through one extra bucket each."""
+    used = documents.select(F.explode(F.array_append(buckets_of("term_counts"), kind + num_features)).alias("bucket_no"))
     found = used.groupBy("bucket_no").count().toArrow()
-    counts = np.zeros(num_features + 1, dtype="int64")
+    counts = np.zeros(num_features + kinds, dtype="int64")
     counts[found["bucket_no"].to_numpy()] = found["count"].to_numpy()
-    return DocumentFrequencies(int(counts[-1]), counts[:-1])
+    return DocumentFrequencies(counts[num_features:].tolist(), counts[:num_features])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewatch.functions.labels import CLASSES, CLEAN, TOXIC, recode, to_integer, within_quota
+from tonewatch.functions.labels import CLEAN, TOXIC, recode, to_integer
 from tonewatch.jobs.datasets import PREVIEW_ROWS
 from tonewatch.operators import frames
 from tonewatch.operators.corpus import VOTES_BY_CLASS
@@ -20,7 +20,8 @@ RAW_LABEL_SCHEMA = "tweet_id bigint, sentiment string, tweet string"
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten annotated tweets with the lowest ids, for a first look at the source."""
     tweets = Inputs(spark, data_dir).table("labeled_tweets")
-    return first_rows(tweets, tweets.columns, PREVIEW_ROWS)
+    marked = tweets.withColumn("no_id", F.col("tweet_id").isNull())
+    return first_rows(marked, ["no_id", *tweets.columns], PREVIEW_ROWS).drop("no_id")
 
 
 def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +84,8 @@ def sort_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_class_quota(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered corpus rows that lie within a quota of 10,000 for their class."""
-    numbered = number_rows(Inputs(spark, data_dir).corpus(), TEXT_ORDER, within=["sentiment"]).drop("group_size")
-    return numbered.where(within_quota(F.col("sentiment"), F.col("row_num"), dict.fromkeys(CLASSES, DEFAULT_CAP)))
+    survivors = materialize(cap_per_class(Inputs(spark, data_dir).corpus(), DEFAULT_CAP))
+    return number_rows(survivors, TEXT_ORDER, within=["sentiment"]).drop("group_size")
 
 
 def top_k_of_class(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,10 @@ from tonewatch.plans.shared_sql import CORPUS, PREPARED_DATASETS, RANKED_CORPUS
 
 _INTEGER_SENTIMENT = r"CASE WHEN regexp_full_match(sentiment, '\s*[+-]?\d+\s*') THEN try_cast(sentiment AS INT) END"
 
-PREVIEW_ROWS_SQL = "SELECT * FROM labeled_tweets ORDER BY ALL NULLS FIRST LIMIT 10"
+PREVIEW_ROWS_SQL = """
+SELECT * EXCLUDE (no_id)
+FROM (SELECT tweet_id IS NULL AS no_id, * FROM labeled_tweets ORDER BY ALL NULLS FIRST LIMIT 10)
+"""
 
 DROP_COLUMNS_SQL = "SELECT tweet_id, tweet_class, tweet FROM labeled_tweets"
 
