@@ -12,6 +12,7 @@ from tonewatch.functions.clock import time_literal
 from tonewatch.operators.corpus import CORPUS_SCHEMA
 from tonewatch.operators.frames import small_frame
 from tonewatch.operators.messages import decode_messages, decode_records, encode_messages
+from tonewatch.paths import SharedPath
 from tonewatch.plans.inputs import Inputs
 from tonewatch.sources.topics import KAFKA_TASK_RECORDS, FolderTopic, KafkaTopic, kafka_log, open_topic
 
@@ -64,12 +65,12 @@ def test_encoded_messages_parse_back_exactly(spark):
         assert "\n" not in row.payload
 
 
-def test_published_offsets_grow_and_a_retried_delivery_is_stored_once(spark, work):
+def test_published_offsets_are_dense_and_a_retried_delivery_is_stored_once(spark, work):
     topic = work.topic()
     for delivery, texts in [("a", "123"), ("a", "123"), ("empty", ""), ("b", "45"), (None, "6")]:
         topic.publish(small_frame(spark, zip(texts), "payload string").repartition(2), delivery)
     records = topic.read(spark).orderBy("msg_offset").collect()
-    assert len({record.msg_offset for record in records}) == 6
+    assert [record.msg_offset for record in records] == list(range(6))
     assert [sorted(int(record.payload) for record in part) for part in (records[:3], records[3:5], records[5:])] == [
         [1, 2, 3],
         [4, 5],
@@ -85,9 +86,18 @@ def test_a_failed_delivery_leaves_nothing_on_the_topic(spark, work):
     assert topic.read(spark).count() == 0
 
 
-def test_a_batch_limit_that_the_files_cannot_keep_is_refused(spark, work):
-    with pytest.raises(ValueError, match="smaller than a file"):
-        FolderTopic(work.path("topic"), file_records=10).stream(spark, max_records=9)
+def test_a_delivery_that_failed_at_the_last_step_can_be_retried_without_listing_the_topic(spark, work, monkeypatch):
+    def fail(self, target):
+        raise OSError("power cut")
+
+    topic, messages = work.topic(), small_frame(spark, zip("ab"), "payload string")
+    topic.publish(messages, "first")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(SharedPath, "rename", fail)
+        topic.publish(messages, "second")
+    monkeypatch.delattr(SharedPath, "names")
+    topic.publish(messages, "second")
+    assert_same_rows(topic.read(spark).select("msg_offset"), zip(range(4)))
 
 
 def test_addresses_name_the_transport():

@@ -17,6 +17,7 @@ WITHOUT_SQL = {
     *("train_class_weighted", "train_three_class", "class_cap_learning_curve", "retrain_and_promote"),
     *("train_score_documents", "calibrate_scores", "metric_confidence_intervals", "roc_auc_approx"),
     *("approx_distinct_texts", "approx_frequent_toxic_terms", "approx_message_lag"),
+    *("stream_slow_intake", "standard_model_handover"),
 }
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 QUERIES = named_queries()

@@ -1,7 +1,6 @@
 """Streaming jobs across restarts and crashes. The messages, invalid ones included, are made up for the tests."""
 
 import math
-from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
 
@@ -16,13 +15,13 @@ from tonewatch.jobs.score import rejects_of, score
 from tonewatch.model.store import save_next_version
 from tonewatch.operators.messages import decode_messages
 from tonewatch.plans import streams
-from tonewatch.sources import topics
 from tonewatch.sources.tables import read_table, table_path
+from tonewatch.sources.topics import OFFSET_BITS
 from tonewatch.streaming.learning import start_online_training
 from tonewatch.streaming.live_tables import LIVE_TABLES
-from tonewatch.streaming.runner import run_until_caught_up
+from tonewatch.streaming.runner import RunOptions, follow, run_until_caught_up
 from tonewatch.streaming.scoring import FEW_MODELS, ServingModels, fixed_model, start_dead_letters, start_forwarding
-from tonewatch.streaming.windows import ProducerRuns, ToxicityAlerts
+from tonewatch.streaming.windows import producer_runs, toxicity_alerts
 from tonewatch.warehouse.catalog import Table
 
 NASTY, NICE = payload("nasty", ID=7, sentiment=1), payload("nice", ID=7, sentiment=0)
@@ -135,29 +134,67 @@ def test_a_long_model_history_serves_each_message_the_model_of_its_time(spark, w
         assert_same_rows(scored.select("msg_offset", "model_version"), zip(times, versions))
 
 
-def test_alerts_are_stored_once_and_open_windows_count(spark, work, model):
-    alerts, path = ToxicityAlerts("20 minutes", "10 minutes", min_messages=2, min_share=0.6), work.path("alerts")
+def test_alerts_are_stored_once_and_count_messages_however_late(spark, work, model):
+    alerts, table = toxicity_alerts("20 minutes", "10 minutes", min_messages=2, min_share=0.6), work.table("alerts")
     run_with_crashes(
         work,
-        lambda topic, options: alerts.start(spark, topic, model, path, options),
-        [(1, 0, NASTY), (2, 1, b"{")],
-        [(3, 9, NASTY), (4, 10, NICE), (5, 19, NICE), (6, 100, NASTY), (7, 110, NASTY)],
+        lambda topic, options: alerts.start(spark, topic, fixed_model(model), table.name, options),
+        [(1, 0, NASTY), (2, 1, b"{"), (3, 1000, NASTY)],
+        [(4, 10, NICE), (5, 19, NICE), (6, 1010, NASTY)],
+        [(7, 9, NASTY)],
     )
-    closed, still_open = (minutes(-10), minutes(10), 2, 2, 1.0), (minutes(100), minutes(120), 2, 2, 1.0)
-    assert_same_rows(spark.read.parquet(path), [closed])
-    assert_same_rows(alerts.read(spark, path, work.run_options().checkpoint), [closed, still_open])
+    assert_same_rows(table.read(), [(minutes(-10), minutes(10), 2, 2, 1.0), (minutes(1000), minutes(1020), 2, 2, 1.0)])
 
 
-def test_a_run_survives_a_restart_and_a_pause_of_exactly_the_gap(spark, work, model):
-    runs, path = ProducerRuns(), work.path("runs")
+def test_runs_survive_a_restart_and_a_pause_of_exactly_the_gap_and_a_late_record_joins_two(spark, work, model):
+    table = work.table("runs")
     run_with_crashes(
         work,
-        lambda topic, options: runs.start(spark, topic, model, path, options),
-        [(1, 0, NASTY), (2, 30, b"{")],
-        [(3, 60, NICE), (4, 90.001, NICE)],
+        lambda topic, options: producer_runs().start(spark, topic, fixed_model(model), table.name, options),
+        [(1, 0, NASTY), (2, 60, NICE), (3, 90.001, NICE), (4, 5000, NICE)],
+        [(5, 30, b"{")],
     )
-    expected = [(1, START, minutes(60), 3, 1, 1), (1, minutes(90.001), minutes(90.001), 1, 0, 0)]
-    assert_same_rows(runs.read(spark, path, work.run_options().checkpoint), expected)
+    alone = [(1, minutes(time), minutes(time), 1, 0, 0) for time in (90.001, 5000)]
+    assert_same_rows(table.read(), [(1, START, minutes(60), 3, 1, 1), *alone])
+
+
+def test_a_live_table_refuses_the_batches_of_another_checkpoint(spark, work, model):
+    def run(options):
+        table = work.table("live").name
+        run_until_caught_up(LIVE_TABLES["tally"].start(spark, work.topic(), fixed_model(model), table, options))
+
+    work.topic().append_records(log_of(spark, (1, 0, NASTY)))
+    run(work.run_options())
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        run(RunOptions(work.path("other position")))
+
+
+def test_any_limit_is_kept_across_restarts_crashes_and_partitions_that_grow_at_their_own_pace(spark, work):
+    batches, second = {}, 1 << OFFSET_BITS
+
+    def run(*arrivals, **limits):
+        if arrivals:
+            work.topic().append_records(log_of(spark, *((offset, 0, NICE) for offset in arrivals)).coalesce(2))
+        run_until_caught_up(follow(spark, work.topic(), note, work.run_options(**limits)))
+
+    def note(batch):
+        offsets = sorted(row.msg_offset for row in batch.rows.collect())
+        assert batches.setdefault(batch.number, offsets) == offsets
+
+    run(2, second + 1, 0, second, 1, second + 2, max_records=2, max_batches=2)
+    forget_last_commit(work.run_options())
+    run(4, 3, second + 3, max_records=3)
+    run()
+    assert batches == {0: [0, 1], 1: [2, second], 2: [3, 4, second + 1], 3: [second + 2, second + 3]}
+
+
+def test_a_slow_run_takes_single_records_and_the_next_catches_up(spark, odd_dir):
+    verdicts = {message["msg_offset"]: int(message["margin"] > 0) for message in brute_force.messages(odd_dir)}
+    offsets = sorted(record["msg_offset"] for record in brute_force.table(odd_dir, "topic_messages"))
+    rows = sorted(streams.stream_slow_intake(spark, odd_dir).collect())
+    limit = math.ceil(len(offsets) / 5)
+    places = [(1, n) for n in range(3)] + [(2, 3 + n // limit) for n in range(len(offsets) - 3)]
+    assert rows == [(key, *place, verdicts.get(key)) for key, place in zip(offsets, places)]
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
@@ -168,15 +205,13 @@ def test_a_backlog_is_taken_in_order_and_within_the_limit(spark, request, folder
     rows = sorted(streams.stream_rate_limit(spark, data_dir).collect())
     batches = [row.batch_no for row in rows]
     assert [(row.msg_offset, row.toxicity_prediction) for row in rows] == [(key, verdicts.get(key)) for key in offsets]
-    assert batches == sorted(batches) and batches[0] == 0
-    assert max(Counter(batches).values()) <= math.ceil(len(offsets) / 5)
+    assert batches == [place // math.ceil(len(offsets) / 5) for place in range(len(offsets))]
 
 
 @pytest.mark.parametrize(
     "query", [streams.stream_tweet_tally, streams.stream_toxicity_alerts, streams.stream_producer_runs]
 )
-def test_an_unordered_archive_that_is_larger_than_a_batch(spark, odd_dir, tmp_path, monkeypatch, query):
-    monkeypatch.setattr(topics, "BATCH_BYTES_PER_CORE", 1)
+def test_an_unordered_archive_that_is_larger_than_a_batch(spark, odd_dir, tmp_path, query):
     for table in ("stop_words", "saved_models", "model_weights", "topic_messages"):
         read_table(spark, odd_dir, table).repartition(3).write.parquet(table_path(tmp_path, table))
     assert_same_rows(query(spark, str(tmp_path)), run_sql(sql_of(query), odd_dir))
@@ -189,14 +224,22 @@ def test_online_training_beats_the_frozen_model_on_batches_it_has_not_seen(spark
     assert sum(row.n_labelled * (row.log_loss - row.frozen_log_loss) for row in later) < 0
 
 
+def test_online_training_does_not_depend_on_the_number_of_cores(spark, odd_dir, monkeypatch):
+    usual = streams.stream_online_training(spark, odd_dir)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 7)
+    assert_same_rows(streams.stream_online_training(spark, odd_dir), usual)
+
+
 def test_a_replayed_batch_is_not_learnt_twice(work, model):
-    registry, predictions, progress = work.registry(model), work.table("predictions"), work.table("progress")
+    registry = work.registry(model)
+    predictions, rejects, progress = map(work.table, ("predictions", "rejects", "progress"))
     run_with_crashes(
         work,
-        lambda topic, options: start_online_training(topic, registry, 1, predictions, progress, options),
+        lambda topic, options: start_online_training(topic, registry, 1, predictions, rejects, progress, options),
         [(1, 0, NASTY)],
-        [(2, 0, NICE)],
+        [(2, 0, NICE), (3, 0, b"{")],
     )
+    assert_same_rows(rejects.read().select("msg_offset", "reason"), [(3, "bad_json")])
     assert registry.versions() == [1, 2, 3]
     assert_same_rows(predictions.read().select("msg_offset", "model_version"), [(1, 1), (2, 2)])
     assert_same_rows(progress.read().select("batch_no", "n_scored"), [(0, 1), (1, 1)])

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch.model.store import ModelRegistry, holds_one_model, load_model
 from tonewatch.sources.topics import Topic
+from tonewatch.streaming.live_tables import LIVE_TABLES
 from tonewatch.streaming.runner import RunOptions
 from tonewatch.streaming.scoring import Scorer, ServingModels, fixed_model, reloaded_model, start_scoring
 from tonewatch.warehouse.catalog import Table
@@ -26,9 +27,24 @@ def rejects_of(table: Table) -> Table:
     return Table(table.spark, f"{table.name}_rejects")
 
 
+def report_of(table: Table, report: str) -> Table:
+    """The table beside a stream's table that holds one of its summaries."""
+    return Table(table.spark, f"{table.name}_{report}")
+
+
 def score(
-    spark: SparkSession, source: Topic, model_path: str, table_name: str, options: RunOptions, refresh: bool = False
+    spark: SparkSession,
+    source: Topic,
+    model_path: str,
+    table_name: str,
+    options: RunOptions,
+    refresh: bool = False,
+    report: str | None = None,
 ) -> StreamingQuery:
-    """Start scoring from the stored position, or from the earliest record if there is none."""
-    predictions = Table(spark, table_name)
-    return start_scoring(source, open_scorer(spark, model_path, refresh), predictions, rejects_of(predictions), options)
+    """Start scoring from the stored position, or from the earliest record if there is none.
+
+    ``report`` names one of the ``LIVE_TABLES`` to keep up to date in the same stream.
+    """
+    predictions, scorer = Table(spark, table_name), open_scorer(spark, model_path, refresh)
+    update = LIVE_TABLES[report].updater(spark, scorer, report_of(predictions, report).name) if report else None
+    return start_scoring(source, scorer, predictions, rejects_of(predictions), options, update)

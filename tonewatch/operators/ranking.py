@@ -38,7 +38,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], within: Sequence[str] = (
 
     ``within`` names the groups that are numbered separately, such as the classes.
     """
-    positions = {"_slice": F.spark_partition_id(), "_index": _index_in_partition()}
+    positions = {"_slice": F.spark_partition_id(), "_index": index_in_partition()}
     sliced = materialize(sort_in_slices(rows, [*within, *order]).withColumns(positions))
     group = Window.partitionBy(*within)
     slices = sliced.groupBy(*within, "_slice").agg(F.count("*").alias("n"), F.min("_index").alias("first"))
@@ -65,7 +65,7 @@ def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     partitions = partition_count(rows)
     while partitions * count > MAX_MERGE_ROWS:
         partitions = math.ceil(partitions * count / MAX_MERGE_ROWS)
-        indexed = rows.sortWithinPartitions(*order).withColumn("_index", _index_in_partition())
+        indexed = rows.sortWithinPartitions(*order).withColumn("_index", index_in_partition())
         rows = indexed.where(F.col("_index") < count).drop("_index").repartition(partitions)
     return rows.orderBy(*order).limit(count)
 
@@ -79,6 +79,19 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
-def _index_in_partition() -> Column:
+def instalments(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
+    """Cut rows into about equal, consecutive parts along a column that is never null. Nothing is sorted."""
+    kind = rows.schema[order].dataType
+    fractions = [part / count for part in range(1, count)]
+    cuts = fractions and rows.agg(F.percentile_approx(order, fractions, 100).cast("array<string>")).first()[0]
+    parts = []
+    for cut in cuts or ():
+        early = F.col(order) <= F.lit(cut).cast(kind)
+        parts.append(rows.where(early))
+        rows = rows.where(~early)
+    return [*parts, rows]
+
+
+def index_in_partition() -> Column:
     """The lower 33 bits of Spark's increasing id count the rows of a partition from 0."""
     return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import time
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,6 +10,11 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def literal_glob(path: str) -> str:
+    """The pattern under which Spark's readers find exactly this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class SharedPath:
     """A ``pathlib``-like handle on a Hadoop path, for listing, renaming and small documents."""
 
@@ -71,11 +76,6 @@ class SharedPath:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot rename {self} to {target}")
 
-    def touch(self) -> None:
-        """Give this file a modification time later than that of every file touched before it."""
-        time.sleep(0.001)
-        self._fs.setTimes(self._path, time.time_ns() // 1_000_000, -1)
-
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

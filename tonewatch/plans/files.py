@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tonewatch.operators.corpus import CORPUS_SCHEMA
 from tonewatch.operators.frames import spread, union_all
+from tonewatch.operators.ranking import instalments
 from tonewatch.plans.inputs import Inputs, Workspace
 from tonewatch.session import in_parallel
 from tonewatch.sources.csv import read_csv, write_csv
 from tonewatch.sources.layouts import LABELED, SENTIMENT, UPLOAD_LAYOUTS
 from tonewatch.sources.uploads import audit_uploads, infer_columns, scan_uploads, tuned_for_small_files
 from tonewatch.streaming.ingest import start_ingest
-from tonewatch.streaming.replay import instalments
 from tonewatch.streaming.runner import run_until_caught_up
 
 

@@ -98,8 +98,10 @@ class Workspace:
     def topic(self, name: str = "topic") -> FolderTopic:
         return FolderTopic(self.path(name))
 
-    def run_options(self, interval: str | None = None, max_records: int | None = None) -> RunOptions:
-        return RunOptions(self.path("position"), interval, max_records)
+    def run_options(
+        self, interval: str | None = None, max_records: int | None = None, max_batches: int | None = None
+    ) -> RunOptions:
+        return RunOptions(self.path("position"), interval, max_records, max_batches)
 
     def save_model(self, model: Classifier) -> str:
         """Save the model in a folder of its own, and return that."""

@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch.functions.clock import time_literal
 from tonewatch.jobs.score import rejects_of, score
 from tonewatch.operators.frames import partition_count
 from tonewatch.operators.messages import decode_messages
 from tonewatch.plans.inputs import Inputs, Workspace
-from tonewatch.sources.topics import BATCH_RECORDS_PER_CORE, FolderTopic
+from tonewatch.sources.topics import Topic
 from tonewatch.streaming import runner
 from tonewatch.streaming.learning import start_online_training
 from tonewatch.streaming.live_tables import DAILY_METRICS, HOURLY_TOXICITY, TWEET_TALLY, LiveTable
-from tonewatch.streaming.replay import Job, deliver, replay
-from tonewatch.streaming.runner import run_until_caught_up
+from tonewatch.streaming.runner import RunOptions, run_until_caught_up
 from tonewatch.streaming.scoring import (
     Scorer,
     ServingModels,
@@ -26,9 +28,10 @@ from tonewatch.streaming.scoring import (
     start_dead_letters,
     start_forwarding,
 )
-from tonewatch.streaming.windows import ProducerRuns, ToxicityAlerts, WindowedReport
+from tonewatch.streaming.windows import producer_runs, toxicity_alerts
 
 SHORT_INTERVAL = "100 milliseconds"
+SLOW_BATCHES = 3
 
 
 def message_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,55 +81,62 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead-letter table: every record that cannot be scored, with its reason and its original bytes."""
-    work = Workspace(spark)
+    inputs, work = Inputs(spark, data_dir), Workspace(spark)
     rejects = work.table("rejects")
-    _play(Inputs(spark, data_dir), work, lambda topic: start_dead_letters(topic, rejects, work.run_options()))
+    _run_in_halves(inputs, work, partial(start_dead_letters, inputs.topic(), rejects))
     return rejects.read().select("msg_offset", "producer_id", "reason", F.hex("payload").alias("payload_hex"))
 
 
 def stream_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the topic as a backlog, at most a fifth of it per batch, and list each record's batch and verdict."""
     inputs, work = Inputs(spark, data_dir), Workspace(spark)
-    topic, limit = _backlog(inputs, work, parts=5)
+    options = work.run_options(SHORT_INTERVAL, max_records=_part_of_log(inputs, 5))
+    return _score_in_runs(inputs, work, inputs.topic(), options).select("msg_offset", "batch_no", "toxicity_prediction")
+
+
+def stream_slow_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score three records of a published topic at one a second, then restart and catch up a fifth at a time."""
+    inputs, work = Inputs(spark, data_dir), Workspace(spark)
+    work.topic().append_records(inputs.table("topic_messages"))
+    slow = work.run_options("1 second", max_records=1, max_batches=SLOW_BATCHES)
+    records = _score_in_runs(inputs, work, work.topic(), slow, work.run_options(max_records=_part_of_log(inputs, 5)))
+    run_no = F.when(F.col("batch_no") < SLOW_BATCHES, 1).otherwise(2).alias("run_no")
+    return records.select("msg_offset", run_no, "batch_no", "toxicity_prediction")
+
+
+def _score_in_runs(inputs: Inputs, work: Workspace, topic: Topic, *runs: RunOptions) -> DataFrame:
+    """The predictions and the rejects that some runs of the scoring job leave."""
     model_path, predictions = work.save_model(inputs.current_model()), work.table("predictions")
-    run_until_caught_up(score(spark, topic, model_path, predictions.name, work.run_options(SHORT_INTERVAL, limit)))
-    records = predictions.read().unionByName(rejects_of(predictions).read(), allowMissingColumns=True)
-    return records.select("msg_offset", "batch_no", "toxicity_prediction")
+    for options in runs:
+        run_until_caught_up(score(inputs.spark, topic, model_path, predictions.name, options))
+    return predictions.read().unionByName(rejects_of(predictions).read(), allowMissingColumns=True)
 
 
 def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score, then learn from, each batch in turn; one row per batch sets the learning model against the frozen one."""
     inputs, work = Inputs(spark, data_dir), Workspace(spark)
-    topic, limit = _backlog(inputs, work, parts=3)
-    model, options = inputs.current_model(), work.run_options(max_records=limit)
-    predictions, progress = work.table("predictions"), work.table("progress")
-    registry = work.registry(model)
-    run_until_caught_up(start_online_training(topic, registry, model.version, predictions, progress, options))
-    return progress.read()
+    model, options = inputs.current_model(), work.run_options(max_records=_part_of_log(inputs, 3))
+    tables = [work.table(name) for name in ("predictions", "rejects", "progress")]
+    run_until_caught_up(start_online_training(inputs.topic(), work.registry(model), model.version, *tables, options))
+    return tables[-1].read()
 
 
-def _backlog(inputs: Inputs, work: Workspace, parts: int) -> tuple[FolderTopic, int]:
-    """The whole log waiting on a topic, with a file per core in each batch, and a batch limit of one part or less."""
-    log, cores = inputs.table("topic_messages"), inputs.spark.sparkContext.defaultParallelism
-    limit = min(max(1, math.ceil(log.count() / parts)), BATCH_RECORDS_PER_CORE * cores)
-    file_records = max(1, limit // cores)
-    topic = FolderTopic(work.path("topic"), file_records)
-    deliver(log, topic)
-    return topic, limit
+def _part_of_log(inputs: Inputs, parts: int) -> int:
+    """The batch limit at which the whole log takes that many batches."""
+    return max(1, math.ceil(inputs.table("topic_messages").count() / parts))
 
 
 def stream_forward_toxic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward the flagged messages to a second topic for moderators, and list what it holds."""
     inputs, work = Inputs(spark, data_dir), Workspace(spark)
     scorer, moderation = fixed_model(inputs.current_model()), work.topic("moderation")
-    _play(inputs, work, lambda topic: start_forwarding(spark, topic, scorer, moderation, work.run_options()))
+    _run_in_halves(inputs, work, partial(start_forwarding, spark, inputs.topic(), scorer, moderation))
     return read_forwarded(spark, moderation)
 
 
 def stream_hourly_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of messages and toxic share per hour of sending, corrected by late messages."""
-    inputs = Inputs(spark, data_dir)
-    return _live_table(inputs, HOURLY_TOXICITY, fixed_model(inputs.current_model()))
+    return _live_table(Inputs(spark, data_dir), HOURLY_TOXICITY)
 
 
 def stream_live_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,41 +147,28 @@ def stream_live_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_tweet_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table with one row per tweet id: how often it was sent and flagged, and its latest verdict."""
-    inputs = Inputs(spark, data_dir)
-    return _live_table(inputs, TWEET_TALLY, fixed_model(inputs.current_model()))
-
-
-def _live_table(inputs: Inputs, table: LiveTable, scorer: Scorer) -> DataFrame:
-    work = Workspace(inputs.spark)
-    stored = work.table("live")
-    _play(inputs, work, lambda topic: table.start(inputs.spark, topic, scorer, stored.name, work.run_options()))
-    return stored.read()
-
-
-def _play(inputs: Inputs, work: Workspace, job: Job) -> None:
-    """Run a job to which the order of records doesn't matter, over several batches.
-
-    A large archive is streamed in place. One that would be a single batch is replayed with a restart half-way.
-    """
-    if inputs.topic().fits_one_batch(inputs.spark):
-        replay(inputs.table("topic_messages"), work.topic(), job)
-    else:
-        run_until_caught_up(job(inputs.topic()))
+    return _live_table(Inputs(spark, data_dir), TWEET_TALLY)
 
 
 def stream_toxicity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every sliding hour with at least ten messages, of which at least 70% are toxic."""
-    return _replay_windows(Inputs(spark, data_dir), ToxicityAlerts())
+    return _live_table(Inputs(spark, data_dir), toxicity_alerts())
 
 
 def stream_producer_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each producer's runs between pauses of over 30 minutes, with their invalid and toxic records."""
-    return _replay_windows(Inputs(spark, data_dir), ProducerRuns())
+    return _live_table(Inputs(spark, data_dir), producer_runs())
+
+
+def _live_table(inputs: Inputs, table: LiveTable, scorer: Scorer | None = None) -> DataFrame:
+    work, scorer = Workspace(inputs.spark), scorer or fixed_model(inputs.current_model())
+    stored = work.table("live")
+    _run_in_halves(inputs, work, partial(table.start, inputs.spark, inputs.topic(), scorer, stored.name))
+    return stored.read()
 
 
-def _replay_windows(inputs: Inputs, report: WindowedReport) -> DataFrame:
-    spark, work = inputs.spark, Workspace(inputs.spark)
-    path, options = work.path("closed"), work.run_options()
-    log, model = inputs.table("topic_messages"), inputs.current_model()
-    replay(log, work.topic(), lambda topic: report.start(spark, topic, model, path, options), order="appended_at")
-    return report.read(spark, path, options.checkpoint)
+def _run_in_halves(inputs: Inputs, work: Workspace, start: Callable[[RunOptions], StreamingQuery]) -> None:
+    """Run a job over the first half of the log, stop it, and resume it for the rest. The log is read in place."""
+    half = _part_of_log(inputs, 2)
+    for max_batches in (1, None):
+        run_until_caught_up(start(work.run_options(max_records=half, max_batches=max_batches)))

@@ -8,11 +8,11 @@ from tonewatch.jobs.load import store_corpus
 from tonewatch.operators.corpus import class_counts
 from tonewatch.operators.frames import spread
 from tonewatch.operators.messages import decode_messages
+from tonewatch.operators.ranking import instalments
 from tonewatch.plans.inputs import Inputs, Workspace
 from tonewatch.session import in_parallel
 from tonewatch.sources.layouts import LABELED
 from tonewatch.sources.uploads import scan_uploads
-from tonewatch.streaming.replay import instalments
 from tonewatch.warehouse.catalog import PREDICTIONS, Table, TableSpec
 from tonewatch.warehouse.judgements import judgement_table, upsert_judgements
 from tonewatch.warehouse.predictions import prediction_rows, score_messages

@@ -1,41 +1,70 @@
 """Message topics: a Kafka topic, or a folder that stands in for one where there is no broker.
 
-Both present their records as a log with the columns of ``LOG_SCHEMA``, so no job depends on the transport.
+Both present their records as a log with the columns of ``LOG_SCHEMA``, so no job depends on the transport. Where a
+topic has several partitions, the high bits of ``msg_offset`` hold the partition and the others the offset within it.
 """
 
 from __future__ import annotations
 
-import re
+import itertools
+import json
 import uuid
 from dataclasses import dataclass
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.functions.clock import from_instant, time_literal, utc_now
 from tonewatch.operators.frames import align_schema
+from tonewatch.operators.ranking import index_in_partition
 from tonewatch.paths import SharedPath
+from tonewatch.session import shared_root
+from tonewatch.sources.backlog import FolderIntake
 
 LOG_SCHEMA = "msg_offset bigint, producer_id bigint, appended_at timestamp_ntz, payload binary"
 DEFAULT_FILE_RECORDS = 1_000_000
 DRAFTS_FOLDER = "_drafts"
+HEAD_FILE = "_head.json"
 # Scoring takes about a second per megabyte, so even one file should be shared among several tasks.
 ROW_GROUP_BYTES = 4 << 20
-KAFKA_OFFSET_BITS = 48
+OFFSET_BITS = 48
 KAFKA_TASK_RECORDS = 500_000
 # Without a stated limit, a batch gives each core up to about a minute's work, however long the backlog is.
 BATCH_RECORDS_PER_CORE = 2_000_000
 BATCH_BYTES_PER_CORE = 64 << 20
 
 
+class Intake(Protocol):
+    """How a consumer gets its batches: ``stream`` sets them off, and ``take`` gives the records of each."""
+
+    stream: DataFrame
+    knows_its_end: bool
+
+    def take(self, arrived: DataFrame, number: int) -> DataFrame: ...
+
+
+@dataclass(frozen=True)
+class DirectIntake:
+    """A stream whose own batches are the consumer's."""
+
+    stream: DataFrame
+    knows_its_end: bool = True
+
+    def take(self, arrived: DataFrame, number: int) -> DataFrame:
+        return arrived
+
+
 class Topic(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """All records that the topic holds now."""
 
-    def stream(self, spark: SparkSession, max_records: int | None = None) -> DataFrame:
-        """The records as a stream from the earliest one, in batches of at most ``max_records`` or a default size."""
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """All records as a stream, for plans to which their order doesn't matter."""
+
+    def intake(self, spark: SparkSession, checkpoint: str, max_records: int | None, max_batches: int | None) -> Intake:
+        """The records from the stored position on, in order, at most ``max_records`` or a default to a batch."""
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Append the ``payload`` column as unkeyed messages. ``delivery`` names a write that may be retried."""
@@ -53,8 +82,8 @@ def open_topic(address: str) -> Topic:
 class FolderTopic:
     """A log in Parquet files of at most ``file_records`` records, for one writer at a time.
 
-    Each delivery is a subfolder that appears in one rename and is named after its last offset. A delivery that
-    is retried under the same name is stored once.
+    Each delivery is a subfolder that appears in one rename. A small head file names the latest one and the next
+    offset, so publishing costs the same however long the history is, and a retry of that delivery is stored once.
     """
 
     path: str
@@ -63,44 +92,57 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(LOG_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
-    def stream(self, spark: SparkSession, max_records: int | None = None) -> DataFrame:
-        reader = spark.readStream.schema(LOG_SCHEMA)
-        if max_records is None:
-            reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
-        elif max_records >= self.file_records:
-            reader = reader.option("maxFilesPerTrigger", max_records // self.file_records)
-        else:
-            raise ValueError(f"a batch cannot be smaller than a file, which may hold {self.file_records:,} records")
+    def stream(self, spark: SparkSession) -> DataFrame:
+        reader = spark.readStream.schema(LOG_SCHEMA).option("maxBytesPerTrigger", batch_bytes(spark))
         return reader.parquet(str(self._folder(spark)), recursiveFileLookup=True)
 
-    def fits_one_batch(self, spark: SparkSession) -> bool:
-        """Whether a stream with the default limit would take in everything at once."""
-        return self._folder(spark).size() <= batch_bytes(spark)
+    def intake(self, spark: SparkSession, checkpoint: str, max_records: int | None, max_batches: int | None) -> Intake:
+        limit = batch_records(spark) if max_records is None else max_records
+        return FolderIntake(spark, str(self._folder(spark)), LOG_SCHEMA, checkpoint, limit, max_batches)
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
-        stored = [name.partition("_") for name in self._folder(messages.sparkSession).names()]
-        if any(name == delivery for _, _, name in stored):
+        """Offsets have no gaps. The payloads are stored before they are counted, so a lost task changes no count."""
+        spark = messages.sparkSession
+        head = self._head(spark)
+        if delivery is not None and delivery == head["delivery"]:
             return
-        next_offset = max((int(last_offset) + 1 for last_offset, _, _ in stored), default=0)
-        records = messages.select(
-            (F.monotonically_increasing_id() + next_offset).alias("msg_offset"),
-            time_literal(utc_now()).alias("appended_at"),
-            "payload",
-        )
-        self.append_records(records, delivery)
-
-    def append_records(self, records: DataFrame, delivery: str | None = None) -> None:
-        """Store records that already have offsets. Streams take them in the order of partitions and rows."""
+        placed = messages.select("payload", F.spark_partition_id().alias("part"), index_in_partition().alias("place"))
+        with shared_root(spark).working_folder() as folder:
+            placed.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(f"{folder}/payloads")
+            stored = spark.read.schema(placed.schema).parquet(f"{folder}/payloads")
+            counts = dict(stored.groupBy("part").count().collect())
+            sizes = (counts.get(part, 0) for part in range(max(counts, default=0) + 1))
+            *starts, end = itertools.accumulate(sizes, initial=head["next_offset"])
+            offset = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[F.col("part")] + F.col("place")
+            records = stored.withColumns({"msg_offset": offset, "appended_at": time_literal(utc_now())})
+            self._commit(spark, self._draft(records), head, end, delivery)
+
+    def append_records(self, records: DataFrame) -> None:
+        """Store records that already have offsets, which must be unique. They may come in any order."""
         spark = records.sparkSession
-        folder = self._folder(spark)
-        draft = folder / DRAFTS_FOLDER / uuid.uuid4().hex
+        head, draft = self._head(spark), self._draft(records)
+        end = _end_offset(spark.read.schema(LOG_SCHEMA).parquet(str(draft)))
+        self._commit(spark, draft, head, max(end, head["next_offset"]))
+
+    def _draft(self, records: DataFrame) -> SharedPath:
+        draft = self._folder(records.sparkSession) / DRAFTS_FOLDER / uuid.uuid4().hex
         sizes = {"maxRecordsPerFile": self.file_records, "parquet.block.size": ROW_GROUP_BYTES}
         align_schema(records, LOG_SCHEMA).write.options(**sizes).parquet(str(draft))
-        # Spark's file source takes files in the order of their modification times.
-        for name in sorted(draft.names(), key=_write_order):
-            (draft / name).touch()
-        last_offset = spark.read.schema(LOG_SCHEMA).parquet(str(draft)).agg(F.max("msg_offset")).first()[0]
-        draft.rename(folder / f"{-1 if last_offset is None else last_offset:020d}_{delivery or uuid.uuid4().hex}")
+        return draft
+
+    def _commit(self, spark: SparkSession, draft: SharedPath, head: dict, end: int, delivery: str | None = None) -> None:
+        """The head is written first, with its old content beside the new. The rename decides which of them holds."""
+        folder, name = self._folder(spark), f"{end - 1:020d}_{uuid.uuid4().hex}"
+        heads = {"folder": name, "new": {"next_offset": end, "delivery": delivery}, "old": head}
+        (folder / HEAD_FILE).write_text(json.dumps(heads))
+        draft.rename(folder / name)
+
+    def _head(self, spark: SparkSession) -> dict:
+        folder = self._folder(spark)
+        if not (folder / HEAD_FILE).exists():
+            return {"next_offset": _end_offset(self.read(spark)) if folder.names() else 0, "delivery": None}
+        heads = json.loads((folder / HEAD_FILE).read_text())
+        return heads["new" if (folder / heads["folder"]).exists() else "old"]
 
     def _folder(self, spark: SparkSession) -> SharedPath:
         """Whichever comes first, publisher or subscriber, creates the topic."""
@@ -115,10 +157,23 @@ def batch_bytes(spark: SparkSession) -> int:
     return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
-def _write_order(file_name: str) -> tuple[int, int]:
-    """The numbers of the task and of its file in a name such as ``part-00003-<id>-c012.snappy.parquet``."""
-    task, sequence = re.match(r"part-(\d+)-.*c(\d+)\.", file_name).groups()
-    return int(task), int(sequence)
+def batch_records(spark: SparkSession) -> int:
+    """The default limit on a batch of records."""
+    return BATCH_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def log_offset(partition: Column, offset: Column) -> Column:
+    """The ``msg_offset`` of the record at ``offset`` within ``partition``."""
+    return F.shiftleft(partition.cast("bigint"), OFFSET_BITS) + offset
+
+
+def partition_and_offset(msg_offset: Column) -> tuple[Column, Column]:
+    return F.shiftright(msg_offset, OFFSET_BITS).cast("int"), msg_offset.bitwiseAND((1 << OFFSET_BITS) - 1)
+
+
+def _end_offset(records: DataFrame) -> int:
+    last = records.agg(F.max("msg_offset")).first()[0]
+    return 0 if last is None else last + 1
 
 
 @dataclass(frozen=True)
@@ -134,6 +189,11 @@ class KafkaTopic:
     def stream(self, spark: SparkSession, max_records: int | None = None) -> DataFrame:
         return kafka_log(spark.readStream.format("kafka").options(**self.source_options(spark, max_records)).load())
 
+    def intake(self, spark: SparkSession, checkpoint: str, max_records: int | None, max_batches: int | None) -> Intake:
+        if max_batches is not None:
+            raise ValueError("only a folder topic can be read for a set number of batches")
+        return DirectIntake(self.stream(spark, max_records))
+
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         values = messages.select(F.col("payload").cast("binary").alias("value"))
         values.write.format("kafka").option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
@@ -145,15 +205,14 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "maxRecordsPerPartition": str(KAFKA_TASK_RECORDS),
-            "maxOffsetsPerTrigger": str(max_records or BATCH_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism),
+            "maxOffsetsPerTrigger": str(max_records or batch_records(spark)),
         }
 
 
 def kafka_log(records: DataFrame) -> DataFrame:
-    """Kafka records as a log. The partition goes into the high bits of the offset, to keep offsets unique."""
-    offset = F.shiftleft(F.col("partition").cast("bigint"), KAFKA_OFFSET_BITS) + F.col("offset")
+    """Kafka records as a log."""
     renamed = records.select(
-        offset.alias("msg_offset"),
+        log_offset(F.col("partition"), F.col("offset")).alias("msg_offset"),
         from_instant(F.col("timestamp")).alias("appended_at"),
         F.col("value").alias("payload"),
     )

@@ -10,6 +10,7 @@ from tonewatch.operators.corpus import CORPUS_SCHEMA, usable_rows
 from tonewatch.paths import SharedPath
 from tonewatch.session import cached, in_parallel
 from tonewatch.sources.layouts import UPLOAD_LAYOUTS, Layout
+from tonewatch.sources.topics import DirectIntake
 from tonewatch.sources.uploads import QUARANTINE_SCHEMA, bad_records, good_records, labelled_uploads
 from tonewatch.streaming.runner import Batch, RunOptions, start_batches
 from tonewatch.warehouse.catalog import Table, TableSpec
@@ -25,6 +26,8 @@ def start_ingest(
     A file is read and written by a single task, so after a crash a table holds all of its rows or none.
     Where files are many, run the stream within ``tuned_for_small_files``.
     """
+    if options.max_records or options.max_batches:
+        raise ValueError("files are ingested whole, so neither records nor batches can be limited")
     spark = corpus.spark
     corpus.create(TableSpec(INGESTED_SCHEMA))
     quarantine.create(TableSpec(QUARANTINE_SCHEMA))
@@ -41,4 +44,4 @@ def start_ingest(
                 ],
             )
 
-    return start_batches(labelled_uploads(spark, landing, layouts, stream=True), store, options)
+    return start_batches(DirectIntake(labelled_uploads(spark, landing, layouts, stream=True)), store, options)

@@ -16,9 +16,9 @@ from tonewatch.model.store import ModelRegistry
 from tonewatch.operators.messages import valid_messages
 from tonewatch.session import cached, in_parallel
 from tonewatch.sources.topics import Topic
-from tonewatch.streaming.runner import Batch, RunOptions, start_batches
-from tonewatch.streaming.scoring import decode_batch, store_predictions
-from tonewatch.warehouse.catalog import PREDICTIONS, Table, TableSpec
+from tonewatch.streaming.runner import Batch, RunOptions, follow
+from tonewatch.streaming.scoring import decode_batch, store_predictions, store_rejects
+from tonewatch.warehouse.catalog import PREDICTIONS, REJECTS, Table, TableSpec
 
 PROGRESS = TableSpec(
     "batch_no bigint, model_version bigint, saved_version bigint, n_scored bigint, n_toxic bigint, n_labelled bigint, "
@@ -27,22 +27,29 @@ PROGRESS = TableSpec(
 
 
 def start_online_training(
-    topic: Topic, registry: ModelRegistry, first_version: int, predictions: Table, progress: Table, options: RunOptions
+    topic: Topic,
+    registry: ModelRegistry,
+    first_version: int,
+    predictions: Table,
+    rejects: Table,
+    progress: Table,
+    options: RunOptions,
 ) -> StreamingQuery:
     """Batch ``n`` is scored by version ``first_version + n``, and its labels then make the next version.
 
     A batch is thus always judged by a model that hasn't seen it, and a replayed batch is not learnt twice.
     ``progress`` gets one row per batch, which sets that model against the first one, left frozen. Nothing else may
-    publish to the registry while the stream is in use.
+    publish to the registry while the stream is in use. Invalid records go to ``rejects``.
     """
     spark = predictions.spark
     predictions.create(PREDICTIONS)
+    rejects.create(REJECTS)
     progress.create(PROGRESS)
     frozen = registry.load(first_version)
 
     def score_then_learn(batch: Batch) -> None:
         model = registry.load(first_version + batch.number)
-        margins = with_margins(valid_messages(decode_batch(batch)), "text", {"margin": model, "frozen_margin": frozen})
+        margins = with_margins(decode_batch(batch), "text", {"margin": model, "frozen_margin": frozen})
         verdicts = {"prediction": verdict(F.col("margin")), "model_version": F.lit(model.version)}
 
         def learn(messages: DataFrame) -> None:
@@ -50,17 +57,19 @@ def start_online_training(
                 updated = update_classifier(model, messages)
                 registry.publish(replace(updated, version=model.version + 1, saved_at=utc_now()))
 
-        with cached(margins.withColumns(verdicts)) as scored:
+        with cached(margins.withColumns(verdicts)) as records:
+            scored = valid_messages(records)
             in_parallel(
                 spark,
                 [
                     lambda: store_predictions(batch, scored, predictions),
+                    lambda: store_rejects(batch, records, rejects),
                     lambda: batch.append(_progress(scored, batch.number, model.version), progress, ["batch_no"]),
                     lambda: learn(scored),
                 ],
             )
 
-    return start_batches(topic.stream(spark, options.max_records), score_then_learn, options)
+    return follow(spark, topic, score_then_learn, options)
 
 
 def _progress(scored: DataFrame, batch_no: int, version: int) -> DataFrame:

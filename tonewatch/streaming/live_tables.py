@@ -16,8 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tonewatch.operators.messages import valid_messages
 from tonewatch.operators.metrics import MEASURES, OUTCOMES, outcome_counts
 from tonewatch.operators.traffic import with_day
-from tonewatch.sources.topics import Topic
-from tonewatch.streaming.runner import Batch, RunOptions, start_batches
+from tonewatch.sources.topics import Topic, partition_and_offset
+from tonewatch.streaming.runner import Batch, RunOptions, follow
 from tonewatch.streaming.scoring import Scorer, decode_batch
 from tonewatch.warehouse.keyed import KeyedTable, MergeRule
 
@@ -26,19 +26,29 @@ LATE_AFTER = "INTERVAL 10 MINUTES"
 
 @dataclass(frozen=True)
 class LiveTable:
-    """``contribute`` turns scored messages into rows of the rule's schema."""
+    """``contribute`` turns scored messages into rows of the rule's schema.
+
+    With ``counts_invalid`` it gets the other records too, which have a ``reason`` and no prediction.
+    """
 
     contribute: Callable[[DataFrame], DataFrame]
     rule: MergeRule
+    counts_invalid: bool = False
 
     def start(self, spark: SparkSession, topic: Topic, score: Scorer, name: str, options: RunOptions) -> StreamingQuery:
-        """Keep the table ``name`` up to date. A batch that is replayed after a crash changes nothing."""
+        """Keep the table ``name`` up to date in a stream of its own."""
+        update = self.updater(spark, score, name)
+        return follow(spark, topic, lambda batch: update(batch, decode_batch(batch)), options)
+
+    def updater(self, spark: SparkSession, score: Scorer, name: str) -> Callable[[Batch, DataFrame], None]:
+        """A function that merges a batch's decoded records into the table. A replayed batch changes nothing."""
         table = KeyedTable(spark, name, self.rule)
 
-        def update(batch: Batch) -> None:
-            table.upsert(self.contribute(score(valid_messages(decode_batch(batch)))), batch.number)
+        def update(batch: Batch, decoded: DataFrame) -> None:
+            records = decoded if self.counts_invalid else valid_messages(decoded)
+            table.upsert(self.contribute(score(records)), batch.number, batch.stream_id)
 
-        return start_batches(topic.stream(spark, options.max_records), update, options)
+        return update
 
 
 def _hours(scored: DataFrame) -> DataFrame:
@@ -66,6 +76,19 @@ def _sightings(scored: DataFrame) -> DataFrame:
     )
 
 
+def _arrivals(records: DataFrame) -> DataFrame:
+    partition, offset = partition_and_offset(F.col("msg_offset"))
+    return records.select(
+        partition.alias("partition_no"),
+        F.window("appended_at", "1 hour")["start"].alias("hour_start"),
+        offset.alias("first_offset"),
+        offset.alias("last_offset"),
+        F.lit(1).alias("n_records"),
+        F.col("reason").isNotNull().alias("n_invalid"),
+        F.coalesce("prediction", F.lit(0)).alias("n_toxic"),
+    )
+
+
 # Messages and toxic share per hour of sending. A message without a usable send time counts at its arrival.
 HOURLY_TOXICITY = LiveTable(
     _hours,
@@ -97,4 +120,22 @@ TWEET_TALLY = LiveTable(
     ),
 )
 
-LIVE_TABLES = {"hourly": HOURLY_TOXICITY, "metrics": DAILY_METRICS, "tally": TWEET_TALLY}
+# Per partition and hour of arrival: the offsets read, and how many of those records were invalid or toxic.
+PARTITION_PROGRESS = LiveTable(
+    _arrivals,
+    MergeRule(
+        schema="partition_no int, hour_start timestamp_ntz, first_offset bigint, last_offset bigint, "
+        "n_records bigint, n_invalid bigint, n_toxic bigint",
+        aggregates={"first_offset": "min", "last_offset": "max"}
+        | dict.fromkeys(("n_records", "n_invalid", "n_toxic"), "sum"),
+        shown=["*"],
+    ),
+    counts_invalid=True,
+)
+
+LIVE_TABLES = {
+    "hourly": HOURLY_TOXICITY,
+    "metrics": DAILY_METRICS,
+    "tally": TWEET_TALLY,
+    "partitions": PARTITION_PROGRESS,
+}

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tonewatch.paths import SharedPath
+from tonewatch.sources.topics import Intake, Topic
 from tonewatch.warehouse.catalog import Table
 
 
@@ -17,13 +18,13 @@ class RunOptions:
     """``checkpoint`` is the durable folder for the read position, and ``max_records`` bounds a batch.
 
     With an ``interval`` such as '10 seconds' the stream keeps running; without one it stops when it has caught up.
-    A stream with state divides it into ``state_partitions``, by default one per core; its first run fixes that.
+    After ``max_batches`` a run on a folder topic leaves the rest of its backlog for the next run.
     """
 
     checkpoint: str
     interval: str | None = None
     max_records: int | None = None
-    state_partitions: int | None = None
+    max_batches: int | None = None
 
 
 @dataclass(frozen=True)
@@ -49,16 +50,24 @@ def start(writer: DataStreamWriter, options: RunOptions) -> StreamingQuery:
     return writer.option("checkpointLocation", options.checkpoint).trigger(**trigger).start()
 
 
-def start_batches(stream: DataFrame, handle: Callable[[Batch], None], options: RunOptions) -> StreamingQuery:
+def follow(spark: SparkSession, topic: Topic, handle: Callable[[Batch], None], options: RunOptions) -> StreamingQuery:
+    """Call ``handle`` for each batch of a topic's records. Without an interval, end it with ``run_until_caught_up``."""
+    intake = topic.intake(spark, options.checkpoint, options.max_records, options.max_batches)
+    return start_batches(intake, handle, options)
+
+
+def start_batches(intake: Intake, handle: Callable[[Batch], None], options: RunOptions) -> StreamingQuery:
     """Call ``handle`` for each batch. The position is stored after it returns."""
-    spark = stream.sparkSession
+    spark = intake.stream.sparkSession
     begun_earlier = (SharedPath(spark, options.checkpoint) / "offsets").names()
+    if not (options.interval or intake.knows_its_end):
+        options = replace(options, interval="0 seconds")
 
-    def on_batch(rows: DataFrame, number: int) -> None:
+    def on_batch(arrived: DataFrame, number: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(Batch(rows, number, stream_id, is_replay=str(number) in begun_earlier))
+        handle(Batch(intake.take(arrived, number), number, stream_id, is_replay=str(number) in begun_earlier))
 
-    return start(stream.writeStream.foreachBatch(on_batch), options)
+    return start(intake.stream.writeStream.foreachBatch(on_batch), options)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

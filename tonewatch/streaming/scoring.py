@@ -17,7 +17,7 @@ from tonewatch.operators.frames import spread
 from tonewatch.operators.messages import decode_records, invalid_records, valid_messages
 from tonewatch.session import cached, in_parallel
 from tonewatch.sources.topics import Topic
-from tonewatch.streaming.runner import Batch, RunOptions, start_batches
+from tonewatch.streaming.runner import Batch, RunOptions, follow
 from tonewatch.warehouse.catalog import PREDICTIONS, REJECTS, Table
 from tonewatch.warehouse.predictions import prediction_rows, score_messages
 
@@ -87,19 +87,20 @@ def start_scoring(
     predictions: Table,
     rejects: Table,
     options: RunOptions,
-    on_stored: Callable[[Batch], None] | None = None,
+    on_stored: Callable[[Batch, DataFrame], None] | None = None,
 ) -> StreamingQuery:
     """Append each valid message to ``predictions`` and each other record to ``rejects``, exactly once.
 
     The tables are created if missing and must be fed by this topic only, because offsets identify their rows.
-    ``on_stored`` is called when a batch is in both tables, before its position is stored.
+    ``on_stored`` gets each batch and its decoded records once they are in both tables, before the position is stored.
     """
     spark = predictions.spark
     predictions.create(PREDICTIONS)
     rejects.create(REJECTS)
+    unused = () if on_stored else ("sentiment", "sent_at")
 
     def store(batch: Batch) -> None:
-        with cached(decode_batch(batch).drop("sentiment", "sent_at")) as decoded:
+        with cached(decode_batch(batch).drop(*unused)) as decoded:
             in_parallel(
                 spark,
                 [
@@ -107,17 +108,16 @@ def start_scoring(
                     lambda: store_rejects(batch, decoded, rejects),
                 ],
             )
-        if on_stored:
-            on_stored(batch)
+            if on_stored:
+                on_stored(batch, decoded)
 
-    return start_batches(topic.stream(spark, options.max_records), store, options)
+    return follow(spark, topic, store, options)
 
 
 def start_dead_letters(topic: Topic, rejects: Table, options: RunOptions) -> StreamingQuery:
     """Only fill the table of records that cannot be scored. This needs no model."""
     rejects.create(REJECTS)
-    stream = topic.stream(rejects.spark, options.max_records)
-    return start_batches(stream, lambda batch: store_rejects(batch, decode_batch(batch), rejects), options)
+    return follow(rejects.spark, topic, lambda batch: store_rejects(batch, decode_batch(batch), rejects), options)
 
 
 def start_forwarding(
@@ -130,7 +130,7 @@ def start_forwarding(
         message = F.struct("msg_offset", F.col("id").alias("ID"), "text", "probability")
         target.publish(flagged.select(to_payload(message).alias("payload")), f"{batch.stream_id}-{batch.number}")
 
-    return start_batches(topic.stream(spark, options.max_records), forward, options)
+    return follow(spark, topic, forward, options)
 
 
 def read_forwarded(spark: SparkSession, target: Topic) -> DataFrame:

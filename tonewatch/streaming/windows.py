@@ -1,129 +1,78 @@
-"""Event-time windows on a topic: alerts on waves of toxic messages, and the runs of each producer.
+"""Live tables over event-time windows: alerts on waves of toxic messages, and the runs of each producer.
 
-Both follow ``appended_at``, the log's own clock, so a short watermark closes windows and bounds the state without
-losing records. A closed window is stored once; the windows still open can be read from the checkpoint.
+Both store only counts and extremes that can be merged, and leave the rest to the table's view. So there is no
+watermark: a record counts in its windows however late it comes, and may then join two runs or lift an alert.
 """
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from dataclasses import dataclass
-from typing import ClassVar
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
-from tonewatch.functions.clock import from_instant, to_instant
-from tonewatch.functions.labels import TOXIC
-from tonewatch.model.classifier import Classifier
-from tonewatch.operators.frames import small_frame
-from tonewatch.operators.messages import decode_records
-from tonewatch.operators.traffic import toxic_share, toxicity_counts
-from tonewatch.paths import SharedPath
-from tonewatch.session import session_settings
-from tonewatch.sources.topics import Topic
-from tonewatch.streaming import runner
-from tonewatch.streaming.runner import RunOptions
-
-DEFAULT_DISORDER = "10 minutes"
-
-
-class WindowedReport(ABC):
-    """A windowed aggregation of scored records, with ``key_schema`` and ``value_schema`` as its columns."""
-
-    key_schema: ClassVar[str]
-    value_schema: ClassVar[str]
-
-    @abstractmethod
-    def aggregate(self, records: DataFrame) -> DataFrame:
-        """Group scored records, valid or not, by a window on ``event_time``."""
-
-    @abstractmethod
-    def present(self, windows: DataFrame) -> DataFrame:
-        """Turn aggregated windows into the report's rows."""
-
-    def start(
-        self,
-        spark: SparkSession,
-        topic: Topic,
-        model: Classifier,
-        path: str,
-        options: RunOptions,
-        disorder: str = DEFAULT_DISORDER,
-    ) -> StreamingQuery:
-        """Append closed windows to the folder ``path``. ``disorder`` is how far the log's clock can run backwards."""
-        scored = model.score(decode_records(topic.stream(spark, options.max_records)), "text")
-        timed = scored.withColumn("event_time", to_instant(F.col("appended_at"))).withWatermark("event_time", disorder)
-        writer = self.present(self.aggregate(timed)).writeStream.format("parquet").option("path", path)
-        settings = {
-            "spark.sql.shuffle.partitions": str(options.state_partitions or spark.sparkContext.defaultParallelism),
-            # A busy producer's sessions are merged where the records are read, so that its key gets few rows.
-            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        }
-        # The stream keeps its own copy of the settings with which it starts.
-        with session_settings(spark, settings):
-            return runner.start(writer, options)
 
-    def read(self, spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
-        """The report of a stopped stream: its closed windows, and the open ones as they stand."""
-        nothing = self.present(small_frame(spark, (), f"{self.key_schema}, {self.value_schema}"))
-        if not (SharedPath(spark, checkpoint) / "commits").names():
-            return nothing
-        open_windows = self.from_state(spark.read.format("statestore").load(checkpoint))
-        return spark.read.schema(nothing.schema).parquet(path).unionByName(self.present(open_windows))
+from tonewatch.streaming.live_tables import LiveTable
+from tonewatch.warehouse.keyed import MergeRule
 
-    def from_state(self, state: DataFrame) -> DataFrame:
-        """Aggregated windows from the rows of the state store, which doesn't keep the aggregates' names."""
-        named = state.withColumn("value", F.col("value").cast(f"struct<{self.value_schema}>"))
-        return named.select("key.*", "value.*")
+ALERT_LENGTH = "60 minutes"
+ALERT_STEP = "15 minutes"
+ALERT_MESSAGES = 10
+ALERT_SHARE = 0.7
+RUN_GAP = "30 minutes"
 
 
-@dataclass(frozen=True)
-class ToxicityAlerts(WindowedReport):
+def toxicity_alerts(
+    length: str = ALERT_LENGTH,
+    step: str = ALERT_STEP,
+    min_messages: int = ALERT_MESSAGES,
+    min_share: float = ALERT_SHARE,
+) -> LiveTable:
     """One row per sliding window with enough valid messages and a high enough toxic share."""
 
-    length: str = "60 minutes"
-    step: str = "15 minutes"
-    min_messages: int = 10
-    min_share: float = 0.7
-
-    key_schema = "window struct<start: timestamp, end: timestamp>"
-    value_schema = "n bigint, n_toxic bigint"
-
-    def aggregate(self, records: DataFrame) -> DataFrame:
-        windows = records.where("text IS NOT NULL").groupBy(F.window("event_time", self.length, self.step))
-        return windows.agg(*toxicity_counts())
-
-    def present(self, windows: DataFrame) -> DataFrame:
-        bounds = (from_instant(F.col("window")[side]).alias(f"window_{side}") for side in ("start", "end"))
-        alarming = (F.col("n") >= self.min_messages) & (F.col("toxic_share") >= self.min_share)
-        return windows.select(*bounds, "n", "n_toxic", toxic_share()).where(alarming)
-
-
-@dataclass(frozen=True)
-class ProducerRuns(WindowedReport):
-    """One row per run of a producer; a pause longer than ``gap`` ends a run."""
-
-    gap: str = "30 minutes"
-
-    key_schema = "session_window struct<start: timestamp, end: timestamp>, producer_id bigint"
-    value_schema = "run_start timestamp_ntz, run_end timestamp_ntz, n_records bigint, n_invalid bigint, n_toxic bigint"
-
-    def aggregate(self, records: DataFrame) -> DataFrame:
-        runs = records.where("producer_id IS NOT NULL").groupBy(F.session_window("event_time", self.gap), "producer_id")
-        return runs.agg(
-            F.min("appended_at").alias("run_start"),
-            F.max("appended_at").alias("run_end"),
-            F.count("*").alias("n_records"),
-            F.count("reason").alias("n_invalid"),
-            F.count_if(F.col("prediction") == TOXIC).alias("n_toxic"),
+    def contribute(scored: DataFrame) -> DataFrame:
+        return scored.select(F.window("appended_at", length, step), "prediction").selectExpr(
+            "window.start AS window_start", "window.end AS window_end", "1 AS n", "prediction AS n_toxic"
         )
 
-    def present(self, windows: DataFrame) -> DataFrame:
-        return windows.drop("session_window")
+    rule = MergeRule(
+        schema="window_start timestamp_ntz, window_end timestamp_ntz, n bigint, n_toxic bigint",
+        aggregates={"n": "sum", "n_toxic": "sum"},
+        shown=["*", "n_toxic / n AS toxic_share"],
+        source=f"{{merged}} WHERE n >= {min_messages:d} AND n_toxic / n >= {float(min_share)!r}D",
+    )
+    return LiveTable(contribute, rule)
+
+
+def producer_runs(gap: str = RUN_GAP) -> LiveTable:
+    """One row per run of a producer; a pause longer than ``gap`` ends a run.
+
+    Time is cut into slots as long as the gap, so no run can end inside one. A busy producer thus has one stored row
+    per slot however much it sends, and the view only has to chain neighbouring slots.
+    """
+
+    def contribute(records: DataFrame) -> DataFrame:
+        return records.where("producer_id IS NOT NULL").withColumn("slot", F.window("appended_at", gap)).selectExpr(
+            "producer_id",
+            "slot",
+            "appended_at AS first_at",
+            "appended_at AS last_at",
+            "1 AS n_records",
+            "reason IS NOT NULL AS n_invalid",
+            "coalesce(prediction, 0) AS n_toxic",
+        )
 
-    def from_state(self, state: DataFrame) -> DataFrame:
-        """For sessions, the stored value repeats the key."""
-        value = F.col("value").cast(f"struct<{self.key_schema}, {self.value_schema}>")
-        return state.select(value.alias("value")).select("value.*")
+    in_order = "OVER (PARTITION BY producer_id ORDER BY first_at)"
+    rule = MergeRule(
+        schema="producer_id bigint, slot struct<start: timestamp_ntz, end: timestamp_ntz>, first_at timestamp_ntz, "
+        "last_at timestamp_ntz, n_records bigint, n_invalid bigint, n_toxic bigint",
+        aggregates={"first_at": "min", "last_at": "max", "n_records": "sum", "n_invalid": "sum", "n_toxic": "sum"},
+        shown=[
+            "producer_id",
+            "min(first_at) AS run_start",
+            "max(last_at) AS run_end",
+            *(f"sum({name}) AS {name}" for name in ("n_records", "n_invalid", "n_toxic")),
+        ],
+        source=f"""(
+            SELECT *, count_if(pause > slot.end - slot.start) {in_order} AS run
+            FROM (SELECT *, first_at - lag(last_at) {in_order} AS pause FROM {{merged}})
+        ) GROUP BY producer_id, run""",
+    )
+    return LiveTable(contribute, rule, counts_invalid=True)

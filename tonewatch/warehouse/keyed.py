@@ -13,18 +13,21 @@ from tonewatch.operators.frames import align_schema, parse_schema
 from tonewatch.paths import SharedPath
 from tonewatch.warehouse.catalog import Table, TableSpec
 
+OWNER_FILE = "_stream_id"
+
 
 @dataclass(frozen=True)
 class MergeRule:
     """How rows with the same key become one.
 
     ``aggregates`` names ``sum``, ``min`` or ``max`` for each column of ``schema`` that is not part of the key.
-    ``shown`` lists the SQL expressions over a merged row that readers see.
+    Readers see the SQL expressions ``shown``, selected from ``source``, in which ``{merged}`` stands for those rows.
     """
 
     schema: str
     aggregates: Mapping[str, str]
     shown: Sequence[str]
+    source: str = "{merged}"
 
     @property
     def keys(self) -> list[str]:
@@ -54,8 +57,16 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return Table(self.spark, self.name).read()
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Insert new keys and update known ones. Repeating the number of the last batch changes nothing."""
+    def upsert(self, rows: DataFrame, batch: int | None = None, stream_id: str = "") -> None:
+        """Insert new keys and update known ones. Repeating the number of the last batch changes nothing.
+
+        Batch numbers mean something only within one stream, so the table refuses any other than its first.
+        """
+        owner = self._folder / OWNER_FILE
+        if not self._current:
+            owner.write_text(stream_id)
+        elif stream_id != (owner.read_text() if owner.exists() else ""):
+            raise ValueError(f"{self.name} is filled by another stream; it belongs to another checkpoint")
         next_batch = self._current[-1].stop if self._current else 0
         batch = next_batch if batch is None else batch
         if batch == next_batch - 1:
@@ -93,8 +104,8 @@ class KeyedTable:
         if len(self._current) > 1:
             keys = ", ".join(self._rule.keys)
             rows = f"SELECT {keys}, {', '.join(self._rule.merged)} FROM ({rows}) GROUP BY {keys}"
-        shown = ", ".join(self._rule.shown)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {sql_qualified_name(self.name)} AS SELECT {shown} FROM ({rows})")
+        shown, source = ", ".join(self._rule.shown), self._rule.source.format(merged=f"({rows})")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {sql_qualified_name(self.name)} AS SELECT {shown} FROM {source}")
 
     def _select(self, parts: Sequence[range]) -> str:
         wanted = " OR ".join(f"batches = '{_label(part)}'" for part in parts) or "false"
