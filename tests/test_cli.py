@@ -8,6 +8,7 @@ import pytest
 from tests.support.compare import assert_same_rows
 from tests.support.tables import LABELED_HEADER, SENTIMENT_HEADER, log_of, payload
 from tonewatch.cli import build_parser, main
+from tonewatch.jobs.datasets import read_dataset
 from tonewatch.model.store import load_model
 from tonewatch.sources.topics import open_topic
 
@@ -43,7 +44,7 @@ def feed(spark, work, model):
 
 
 def test_the_jobs_one_by_one(spark, work, tmp_path, sources, capsys, caplog):
-    train, test, model, topic = (tmp_path / name for name in ("train", "test", "model", "topic?file_records=10"))
+    train, test, model, topic = (tmp_path / name for name in ("train", "test", "model", "topic"))
     predictions = work.table("predictions")
 
     run("prepare", **sources, output=tmp_path, cap=25, holdout=5)
@@ -61,7 +62,7 @@ def test_the_jobs_one_by_one(spark, work, tmp_path, sources, capsys, caplog):
     batch_sizes = [row["count"] for row in predictions.read().groupBy("batch_no").count().collect()]
     assert sum(batch_sizes) == 40 and max(batch_sizes) <= 20
 
-    run("train", train=train, test=test, model=model, penalty=0.1, num_features=100, weigh_classes=True)
+    run("train", train=train, test=test, model=model, penalty=0.1, num_features=100, weigh_classes=True, mllib=True)
     run("rescore", table=predictions.name, model=model)
     run("publish", dataset=test, topic=topic, draws=2)
     run("repair", table=predictions.name, topic=topic, model=model)
@@ -89,10 +90,22 @@ def test_monitoring_streams(spark, work, feed):
     assert open_topic(work.path("flagged")).read(spark).count() == 3
     run("live", **feed, report="tally", table=work.table("tally").name, checkpoint=work.path("live"))
     assert work.table("tally").read().count() == 3
-    run("alerts", **feed, step="1 hour", min_messages=1, output=work.path("alerts"), checkpoint=work.path("windows"))
-    assert spark.read.parquet(work.path("alerts")).count() == 2
-    run("producer-runs", **feed, output=work.path("runs"), checkpoint=work.path("sessions"))
-    assert spark.read.parquet(work.path("runs")).count() == 2
+    alerts, runs = work.table("alerts"), work.table("runs")
+    run("alerts", **feed, step="1 hour", min_messages=1, table=alerts.name, checkpoint=work.path("windows"))
+    run("producer-runs", **feed, table=runs.name, checkpoint=work.path("sessions"))
+    assert alerts.read().count() == runs.read().count() == 3
+
+
+def test_every_command_that_labels_tweets_follows_the_class_map(spark, work, tmp_path, sources):
+    labeled = write_lines(tmp_path / "landing" / "labeled" / "1.csv", LABELED_HEADER, "5,3,3,0,0,0,class zero")
+    both, landing = sources | {"labeled": labeled, "hate_is_toxic": True}, tmp_path / "landing"
+    run("prepare", **both, output=tmp_path / "prepared")
+    run("run-all", **both, output=tmp_path / "run", database=work.database())
+    run("ingest", landing=landing, table=work.table("grown").name, checkpoint=work.path("position"), hate_is_toxic=True)
+    run("upsert", landing=landing, table=work.table("judged").name, rejects=work.path("rejects"), hate_is_toxic=True)
+    tables = [work.table(name).read() for name in ("processed_data", "grown", "judged")]
+    for rows in (read_dataset(spark, str(tmp_path / "prepared" / "corpus")), *tables):
+        assert rows.where("tweet = 'class zero'").first().sentiment == 1
 
 
 def test_keeping_a_registry_current(spark, work, tmp_path, feed, caplog):

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tonewatch.cli import batch, streams
 from tonewatch.cli.options import OPTIONS, setting
 from tonewatch.session import build_session
+from tonewatch.streaming.runner import run_until_caught_up
 
 SHOWN_ROWS = 50
 
@@ -54,7 +55,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tonewatch").setLevel(logging.INFO)
 
     result = command(build_session(f"tonewatch {command.__name__}", settings), **arguments)
-    if isinstance(result, StreamingQuery):
+    if isinstance(result, StreamingQuery) and arguments["interval"]:
         result.awaitTermination()
+    elif isinstance(result, StreamingQuery):
+        run_until_caught_up(result)
     elif isinstance(result, DataFrame):
         result.show(SHOWN_ROWS, truncate=80)

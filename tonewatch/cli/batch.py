@@ -17,16 +17,17 @@ from tonewatch.jobs.train import train as train_job
 from tonewatch.model.selection import retrain_and_promote
 from tonewatch.model.store import ModelRegistry, load_model, stop_words_from_table
 from tonewatch.model.training import TrainingSettings
-from tonewatch.operators.corpus import CLASS_ZERO_IS_CLEAN, HATE_IS_TOXIC
+from tonewatch.operators.corpus import class_map
 from tonewatch.operators.features import DEFAULT_NUM_FEATURES
 from tonewatch.operators.frames import spread
 from tonewatch.operators.messages import decode_messages
 from tonewatch.operators.sampling import DEFAULT_CAP, DEFAULT_HOLDOUT, DEFAULT_HOLDOUT_SHARE, DEFAULT_SEED
 from tonewatch.plans.catalogue import named_queries
-from tonewatch.sources.csv import read_layout
+from tonewatch.session import materialize
+from tonewatch.sources.csv import scan_layout
 from tonewatch.sources.layouts import LABELED
 from tonewatch.sources.topics import open_topic
-from tonewatch.sources.uploads import arrival_times, scan_uploads
+from tonewatch.sources.uploads import arrival_times, bad_records, good_records, scan_uploads
 from tonewatch.warehouse.catalog import PREDICTIONS, PROCESSED_DATA, Table
 from tonewatch.warehouse.judgements import judgement_table, upsert_judgements
 from tonewatch.warehouse.predictions import ALL_DAYS, Period, compact, repair, rescore
@@ -44,8 +45,7 @@ def prepare_datasets(
     hate_is_toxic: bool = False,
 ) -> None:
     """Merge the two sources, cap each class, and write the corpus, train and test folders."""
-    class_map = HATE_IS_TOXIC if hate_is_toxic else CLASS_ZERO_IS_CLEAN
-    prepare(spark, labeled, sentiment, output, cap, holdout, seed, class_map)
+    prepare(spark, labeled, sentiment, output, cap, holdout, seed, class_map(hate_is_toxic))
 
 
 def train_model(
@@ -58,11 +58,12 @@ def train_model(
     penalty: float = 0.0,
     weigh_classes: bool = False,
     rejects: str | None = None,
+    mllib: bool = False,
 ) -> None:
     """Fit the classifier, save it and report its ROC AUC on the test rows."""
     words = stop_words and stop_words_from_table(spark.read.text(stop_words).toDF("word").where("word != ''"))
     settings = TrainingSettings.ridge(penalty, num_features) if penalty else TrainingSettings(num_features)
-    train_job(spark, train, test, model, words, replace(settings, weigh_classes_equally=weigh_classes), rejects)
+    train_job(spark, train, test, model, words, replace(settings, weigh_classes_equally=weigh_classes), rejects, mllib)
 
 
 def evaluate_model(spark: SparkSession, model: str, test: str, rejects: str | None = None) -> DataFrame:
@@ -96,9 +97,10 @@ def run_all_jobs(
     topic: str | None = None,
     cap: int = DEFAULT_CAP,
     holdout: int | Fraction = DEFAULT_HOLDOUT_SHARE,
+    hate_is_toxic: bool = False,
 ) -> DataFrame:
     """Prepare, train, evaluate, load, publish and score, stopping at the first failure."""
-    run_all(spark, labeled, sentiment, output, database, topic, cap, holdout)
+    run_all(spark, labeled, sentiment, output, database, topic, cap, holdout, class_map=class_map(hate_is_toxic))
     return summarize(spark, database)
 
 
@@ -119,13 +121,18 @@ def retrain_model(spark: SparkSession, dataset: str, topic: str, registry: str)
     log.info("%s", retrain_and_promote(read_dataset(spark, dataset), messages, ModelRegistry(spark, registry)))
 
 
-def upsert_uploads(spark: SparkSession, landing: str, table: str, rejects: str, labeled: str | None = None) -> None:
+def upsert_uploads(
+    spark: SparkSession, landing: str, table: str, rejects: str, labeled: str | None = None, hate_is_toxic: bool = False
+) -> None:
     """Merge delivered three-class files into a table by tweet id. They beat the original source, if that is given."""
-    judgements = judgement_table(spark, table)
+    judgements, spec = judgement_table(spark, table), LABELED.with_label_map(class_map(hate_is_toxic)).source
     if labeled:
-        upsert_judgements(judgements, read_layout(spark, labeled, LABELED))
+        types = {"tweet_id": "bigint", "tweet_class": "int", "tweet": "string"}
+        originals = materialize(scan_layout(spark, labeled, LABELED, types))
+        bad_records(originals).write.parquet(rejects, mode="append")
+        upsert_judgements(judgements, good_records(originals), spec)
     records = scan_uploads(spark, landing, LABELED, rejects)
-    upsert_judgements(judgements, records.join(arrival_times(spark, landing, LABELED), "file_id", "left"))
+    upsert_judgements(judgements, records.join(arrival_times(spark, landing, LABELED), "file_id", "left"), spec)
 
 
 def rescore_predictions(spark: SparkSession, table: str, model: str, period: Period = ALL_DAYS) -> None:

@@ -44,7 +44,7 @@ OPTIONS = {
     "texts": {"help": "Parquet file or folder to score"},
     "column": {"help": "the column that holds the text"},
     "rejects": {"help": "Parquet folder to which unusable rows are added"},
-    "landing": {"help": "folder in which delivered files land as LAYOUT/FILE_ID.csv"},
+    "landing": {"help": "folder in which delivered files land, as FILE_ID.csv at any depth under LAYOUT"},
     "model": {"help": "model folder, registry of model versions, or saved MLlib pipeline"},
     "registry": {"help": "folder with one model per version"},
     "database": {"help": "warehouse database"},
@@ -62,6 +62,7 @@ OPTIONS = {
     "num_features": {"type": count, "help": "number of hash buckets"},
     "penalty": {"type": float, "help": "weight of the squared penalty on coefficients"},
     "weigh_classes": {"action": "store_true", "help": "give both classes the same total weight"},
+    "mllib": {"action": "store_true", "help": "save a standard MLlib pipeline that reads the column 'tweet'"},
     "first_version": {"type": int, "help": "the version that scores the stream's very first batch"},
     # Topics and streams
     "topic": {"help": "kafka://HOST:PORT/NAME, or a folder as PATH[?file_records=N]"},
@@ -70,6 +71,7 @@ OPTIONS = {
     "checkpoint": {"help": "durable folder for the stream's position"},
     "interval": {"help": "keep running with a batch every interval, such as '10 seconds'; else stop when caught up"},
     "max_records": {"type": count, "help": "most records in one batch"},
+    "max_batches": {"type": count, "help": "leave the rest of a folder topic's backlog after so many batches"},
     "refresh": {"action": "store_true", "help": "pick up newly saved models without a restart"},
     "report": {"choices": list(LIVE_TABLES), "help": "the summary to keep"},
     "length": {"help": "length of a window"},

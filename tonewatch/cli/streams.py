@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tonewatch.jobs.score import open_scorer, rejects_of, score
-from tonewatch.model.store import ModelRegistry, load_model
+from tonewatch.jobs.score import open_scorer, rejects_of, report_of, score
+from tonewatch.model.store import ModelRegistry
+from tonewatch.operators.corpus import class_map
+from tonewatch.sources.layouts import LABELED, SENTIMENT
 from tonewatch.sources.topics import open_topic
 from tonewatch.sources.uploads import tuned_for_small_files
+from tonewatch.streaming import windows
 from tonewatch.streaming.ingest import start_ingest
 from tonewatch.streaming.learning import start_online_training
 from tonewatch.streaming.live_tables import LIVE_TABLES
 from tonewatch.streaming.runner import RunOptions
 from tonewatch.streaming.scoring import start_forwarding
-from tonewatch.streaming.windows import ProducerRuns, ToxicityAlerts
 from tonewatch.warehouse.catalog import Table
 
 
@@ -26,10 +28,13 @@ def score_topic(
     checkpoint: str,
     interval: str | None = None,
     max_records: int | None = None,
+    max_batches: int | None = None,
     refresh: bool = False,
+    report: str | None = None,
 ) -> StreamingQuery:
-    """Append a verdict on each message to the table, and each invalid record to TABLE_rejects."""
-    return score(spark, open_topic(topic), model, table, RunOptions(checkpoint, interval, max_records), refresh)
+    """Append a verdict on each message to the table, each invalid record to TABLE_rejects, and keep TABLE_REPORT."""
+    options = RunOptions(checkpoint, interval, max_records, max_batches)
+    return score(spark, open_topic(topic), model, table, options, refresh, report)
 
 
 def forward_toxic(
@@ -65,31 +70,31 @@ def raise_alerts(
     spark: SparkSession,
     topic: str,
     model: str,
-    output: str,
+    table: str,
     checkpoint: str,
     interval: str | None = None,
-    length: str = ToxicityAlerts.length,
-    step: str = ToxicityAlerts.step,
-    min_messages: int = ToxicityAlerts.min_messages,
-    min_share: float = ToxicityAlerts.min_share,
+    length: str = windows.ALERT_LENGTH,
+    step: str = windows.ALERT_STEP,
+    min_messages: int = windows.ALERT_MESSAGES,
+    min_share: float = windows.ALERT_SHARE,
 ) -> StreamingQuery:
     """Store an alert for every sliding window that a wave of toxic messages hits."""
-    alerts = ToxicityAlerts(length, step, min_messages, min_share)
-    return alerts.start(spark, open_topic(topic), load_model(spark, model), output, RunOptions(checkpoint, interval))
+    alerts = windows.toxicity_alerts(length, step, min_messages, min_share)
+    return alerts.start(spark, open_topic(topic), open_scorer(spark, model), table, RunOptions(checkpoint, interval))
 
 
 def follow_producers(
     spark: SparkSession,
     topic: str,
     model: str,
-    output: str,
+    table: str,
     checkpoint: str,
     interval: str | None = None,
-    gap: str = ProducerRuns.gap,
+    gap: str = windows.RUN_GAP,
 ) -> StreamingQuery:
     """Store each producer's runs, with their numbers of records, invalid payloads and toxic messages."""
-    runs = ProducerRuns(gap)
-    return runs.start(spark, open_topic(topic), load_model(spark, model), output, RunOptions(checkpoint, interval))
+    runs = windows.producer_runs(gap)
+    return runs.start(spark, open_topic(topic), open_scorer(spark, model), table, RunOptions(checkpoint, interval))
 
 
 def learn_online(
@@ -104,15 +109,23 @@ def learn_online(
 ) -> StreamingQuery:
     """Score each batch into the table, then publish a model updated from its labels; TABLE_progress tracks that."""
     models, options = ModelRegistry(spark, registry), RunOptions(checkpoint, interval, max_records)
-    predictions, progress = Table(spark, table), Table(spark, f"{table}_progress")
-    return start_online_training(open_topic(topic), models, first_version, predictions, progress, options)
+    predictions = Table(spark, table)
+    tables = predictions, rejects_of(predictions), report_of(predictions, "progress")
+    return start_online_training(open_topic(topic), models, first_version, *tables, options)
 
 
-def ingest_uploads(spark: SparkSession, landing: str, table: str, checkpoint: str, interval: str | None = None) -> None:
+def ingest_uploads(
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    checkpoint: str,
+    interval: str | None = None,
+    hate_is_toxic: bool = False,
+) -> None:
     """Append the usable records of each delivered file to the table, and the bad ones to TABLE_rejects."""
-    corpus = Table(spark, table)
+    corpus, layouts = Table(spark, table), (LABELED.with_label_map(class_map(hate_is_toxic)), SENTIMENT)
     with tuned_for_small_files(spark):
-        start_ingest(landing, corpus, rejects_of(corpus), RunOptions(checkpoint, interval)).awaitTermination()
+        start_ingest(landing, corpus, rejects_of(corpus), RunOptions(checkpoint, interval), layouts).awaitTermination()
 
 
 COMMANDS = {

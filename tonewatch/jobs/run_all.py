@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -15,6 +15,7 @@ from tonewatch.jobs.prepare import prepare
 from tonewatch.jobs.publish import publish_rows
 from tonewatch.jobs.score import score
 from tonewatch.jobs.train import train
+from tonewatch.operators.corpus import CLASS_ZERO_IS_CLEAN
 from tonewatch.operators.messages import decode_messages
 from tonewatch.operators.sampling import DEFAULT_CAP, DEFAULT_HOLDOUT_SHARE
 from tonewatch.sources.topics import open_topic
@@ -41,6 +42,7 @@ def run_all(
     cap: int = DEFAULT_CAP,
     holdout: int | Fraction = DEFAULT_HOLDOUT_SHARE,
     stop_words: Sequence[str] | None = None,
+    class_map: Mapping[int, int] = CLASS_ZERO_IS_CLEAN,
 ) -> RunReport:
     """Run the six jobs in order, stopping at the first failure. Every test row is published once.
 
@@ -50,7 +52,7 @@ def run_all(
     model_path, address = f"{work_path}/model", topic_address or f"{work_path}/topic"
     topic, predictions = open_topic(address), Table(spark, f"{database}.predictions")
 
-    paths = prepare(spark, labeled_path, sentiment_path, work_path, cap, holdout).paths
+    paths = prepare(spark, labeled_path, sentiment_path, work_path, cap, holdout, class_map=class_map).paths
     trained = train(spark, paths["train"], paths["test"], model_path, stop_words)
     metrics = evaluate(spark, model_path, paths["test"]).first()
     log.info("evaluation: %s", metrics.asDict())

@@ -52,6 +52,10 @@ SENTIMENT_TWEETS = SourceSpec(
 Source = tuple[DataFrame, SourceSpec]
 
 
+def class_map(hate_is_toxic: bool) -> Mapping[int, int]:
+    return HATE_IS_TOXIC if hate_is_toxic else CLASS_ZERO_IS_CLEAN
+
+
 def label_rows(rows: DataFrame, spec: SourceSpec) -> DataFrame:
     """Describe every row by ``source``, ``source_id``, ``raw_label``, ``tweet``, ``sentiment`` and ``reason``.
 
