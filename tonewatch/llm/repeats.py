@@ -13,7 +13,7 @@ cut into passages such that equal windows share an anchor, which divides the suf
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -28,6 +28,8 @@ from tonewatch.llm.kernels.bwt import MergedTransforms, transform
 from tonewatch.llm.kernels.passages import cut_passages
 
 BUCKET_BYTES = 1 << 18
+# Each longer anchor cuts a crowded passage into about this many, of which only one or two stay crowded.
+SPLIT_FACTOR = 7
 # Both kernels hold several 8-byte values per byte of text.
 KERNEL_CHUNK_BYTES = 1 << 16
 
@@ -59,9 +61,8 @@ def remove_repeats(
         raise ValueError("window must be at least one byte")
     key, data = content_key(id_column, text), F.coalesce(F.make_valid_utf8(text), F.lit("")).cast("binary")
     strings = documents.select(key, data.alias("data"), F.lit(1).cast("long").alias("copies"))
-    anchor_sizes = sorted({math.ceil(window / 4), math.ceil(window * 7 / 8), window})
     with working_tables(documents.sparkSession) as store:
-        spans = keep(_maximal_spans(_repeated_runs(strings, window, anchor_sizes, bucket_bytes, store)))
+        spans = keep(_repeated_spans(strings, window, math.ceil(window / 4), bucket_bytes, store))
 
     marked = attach(documents, key, spans).withColumns({"spans": F.coalesce("spans", F.array()), "kept_bytes": data})
     uncut = F.col("kept_bytes")
@@ -74,26 +75,25 @@ def remove_repeats(
     )
 
 
-def _repeated_runs(
-    strings: DataFrame, window: int, anchor_sizes: Sequence[int], bucket_bytes: int, store: Store
-) -> DataFrame:
-    """Byte ranges covered by runs of repeated windows, for strings given as ``key``, ``data`` and ``copies``."""
-    anchor_bytes, *longer_anchors = anchor_sizes
+def _repeated_spans(strings: DataFrame, window: int, anchor_bytes: int, bucket_bytes: int, store: Store) -> DataFrame:
+    """The ``spans`` of each ``key`` that repeated windows cover, for strings of ``data`` that have ``copies``."""
     places = store(strings.mapInArrow(partial(_cut, window, anchor_bytes), PLACE_SCHEMA))
     anchors = summarise(places, ["anchor"], F.sum("anchor_count").alias("seen"))
     places = store(places.drop("anchor_count").join(anchors.where(F.col("seen") > 1), "anchor", "left_semi"))
     passages = store(_distinct_passages(strings, places))
 
-    crowded = (F.col("anchor_load") > bucket_bytes) & F.lit(bool(longer_anchors))
+    crowded = (F.col("anchor_load") > bucket_bytes) & F.lit(anchor_bytes < window)
     n_bytes, n_crowded = passages.agg(F.sum(F.when(~crowded, F.col("size"))), F.count_if(crowded)).first()
     runs = _search_transforms(passages.where(~crowded), window, math.ceil((n_bytes or 1) / bucket_bytes))
     if n_crowded:
         again = passages.where(crowded).select("key", "data", "copies")
-        runs = runs.unionByName(_repeated_runs(again, window, longer_anchors, bucket_bytes, store))
+        longer = window - (window - anchor_bytes) // SPLIT_FACTOR
+        deeper = _repeated_spans(again, window, longer, bucket_bytes, store)
+        runs = runs.unionByName(deeper.select("key", F.inline("spans")))
 
     located = places.join(store(runs).toDF("fingerprint", "first", "last"), "fingerprint")
-    start = F.col("start")
-    return located.select("key", (start + F.col("first")).alias("start"), (start + F.col("last")).alias("end"))
+    shifted = {"start": F.col("start") + F.col("first"), "end": F.col("start") + F.col("last")}
+    return _maximal_spans(located.withColumns(shifted))
 
 
 def _cut(window: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,7 +178,7 @@ def _merge_shards(shards: pa.Table, window: int) -> pa.Table:
 
 
 def _maximal_spans(runs: DataFrame) -> DataFrame:
-    """Join each document's touching runs. No run lies inside another, so their starts and ends ascend together."""
+    """Join each string's touching runs. No run lies inside another, so their starts and ends ascend together."""
     ordered = F.col("runs")
 
     def apart(place: Column) -> Column:
