@@ -24,7 +24,7 @@ from tonewatch.llm.kernels.words import Words, byte_classes
 
 WORDS_ONLY = byte_classes(separators=string.whitespace + string.punctuation)
 # No-break space, guillemets, inverted marks, and the general and CJK punctuation blocks.
-WIDE_SEPARATORS = "[ ¡«»¿ -⁯　-〃]"
+WIDE_SEPARATORS = r"[\x{A0}¡«»¿\x{2000}-\x{206F}\x{3000}-\x{3003}]"
 FILTER_BYTES_PER_NGRAM = 256
 MAX_FILTER_BYTES = 1 << 25
 MATCH_TYPE = pa.struct({"item": pa.binary(), "score": pa.float64(), "start_word": pa.int64(), "end_word": pa.int64()})
@@ -82,9 +82,8 @@ def find_contamination(
         named = aligned.select("key", F.inline("matches")).join(items.select("item", "item_id"), "item")
         best_first = F.sort_array(F.collect_set(F.struct("score", "item_id", "start_word", "end_word")), asc=False)
         found = keep(named.groupBy("key").agg(best_first.alias("matches")))
-    return attach(documents, key, found).withColumns(
-        {"contaminated": F.col("matches").isNotNull(), "matches": F.coalesce("matches", F.array())}
-    )
+    judged = attach(documents, key, found).withColumn("matches", F.coalesce("matches", F.array()))
+    return judged.withColumn("contaminated", F.size("matches") > 0)
 
 
 def _split_words(texts: pa.Array) -> Words:

@@ -45,6 +45,8 @@ HEADER_HINTS = _words("head header")
 MODIFIERS = _words("category has is no tag with without")
 CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+HUGE_REFERENCE = re.compile(r"&#\d{100,}")
+MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 
 FEATURES = (
     "words",
@@ -88,11 +90,11 @@ class _Element(NamedTuple):
 
 def split_blocks(html: str) -> list[Block]:
     """The visible text of a page in blocks, with references decoded and white space folded."""
+    # The parser raises on unknown marked sections and on absurdly long numbers. A browser sees a comment and U+FFFD.
+    readable = HUGE_REFERENCE.sub("&#0", html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
     parser = _BlockParser()
-    # As in a browser, a marked section is read as a comment; the parser would reject those it does not know.
-    parser.feed(html.removeprefix("﻿").replace("<![", "<! ["))
+    parser.feed(readable)
     parser.close()
-    parser.end_block()
     return parser.blocks
 
 
@@ -165,6 +167,12 @@ class _BlockParser(HTMLParser):
             self._parts.append((data, self._open[-1]))
             self._after_break = self._after_break and data.isspace()
 
+    def close(self) -> None:
+        """On a page that breaks off inside a tag or comment, that stump is no text."""
+        if not MARKUP_START.match(self.rawdata):
+            super().close()
+        self.end_block()
+
     def end_block(self) -> None:
         parts, self._parts = self._parts, []
         if parts and (words := "".join(data for data, _ in parts).split()):

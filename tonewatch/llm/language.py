@@ -45,7 +45,7 @@ class LanguageModel:
 
         verdict = F.col("lang_pred")
         judged = documents.withColumn("lang_pred", nearest(F.make_valid_utf8(text)))
-        return judged.withColumns({"lang_pred": verdict["language"], "score": verdict["cosine"]})
+        return judged.withColumn("score", verdict["cosine"]).withColumn("lang_pred", verdict["language"])
 
 
 def train_language_model(

@@ -67,12 +67,9 @@ def remove_repeats(
     marked = attach(documents, key, spans).withColumns({"spans": F.coalesce("spans", F.array()), "kept_bytes": data})
     uncut = F.col("kept_bytes")
     whole_characters = F.transform("spans", lambda span: _widened(uncut, span))
-    return marked.withColumns(
-        {
-            "kept_bytes": _outside(uncut, F.col("spans")).cast("binary"),
-            "kept_text": F.when(F.size("spans") > 0, _outside(uncut, whole_characters)).otherwise(F.col(text)),
-        }
-    )
+    kept_text = F.when(F.size("spans") > 0, _outside(uncut, whole_characters)).otherwise(F.col(text))
+    kept_bytes = _outside(uncut, F.col("spans")).cast("binary")
+    return marked.withColumn("kept_text", kept_text).withColumn("kept_bytes", kept_bytes)
 
 
 def _repeated_spans(strings: DataFrame, window: int, anchor_bytes: int, bucket_bytes: int, store: Store) -> DataFrame:
@@ -92,8 +89,7 @@ def _repeated_spans(strings: DataFrame, window: int, anchor_bytes: int, bucket_b
         runs = runs.unionByName(deeper.select("key", F.inline("spans")))
 
     located = places.join(store(runs).toDF("fingerprint", "first", "last"), "fingerprint")
-    shifted = {"start": F.col("start") + F.col("first"), "end": F.col("start") + F.col("last")}
-    return _maximal_spans(located.withColumns(shifted))
+    return _maximal_spans(located.selectExpr("key", "start + first", "start + last").toDF("key", "start", "end"))
 
 
 def _cut(window: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
