@@ -80,7 +80,7 @@ def test_each_file_is_read_by_its_own_header_and_misfits_are_rejected_whole(spar
     folder.mkdir()
     files = {
         "usual.csv": "_c0,sentiment,tweet\n1,0,a\n2,1,hello, world\nx7,1,b\n3,1\n",
-        "turned [2].csv": '﻿Tweet,note,sentiment,\r\n"c\r\nd",x,1,4\r\n',
+        "turned [2].csv": '\ufeffTweet,note,sentiment,\r\n"c\r\nd",x,1,4\r\n',
         "short.csv": "_c0,tweet\n5,e\n",
         "empty.csv": "",
     }

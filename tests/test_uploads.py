@@ -81,7 +81,7 @@ def test_a_file_that_was_written_long_ago_is_still_ingested(spark, tmp_path, wor
 
 
 def test_blank_lines_and_a_byte_order_mark_before_the_header_are_no_records(spark, tmp_path, work):
-    land(tmp_path, 1, '1,3,0,3,0,1,"\r"\r', "", header=f"﻿\r\n\n{LABELED_HEADER}\r")
+    land(tmp_path, 1, '1,3,0,3,0,1,"\r"\r', "", header=f"\ufeff\r\n\n{LABELED_HEADER}\r")
     assert_same_rows(scan_uploads(spark, str(tmp_path), LABELED, work.path("quarantine")).select("tweet"), [("\r",)])
     assert spark.read.parquet(work.path("quarantine")).isEmpty()
 
