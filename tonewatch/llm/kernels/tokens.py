@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import os
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -27,11 +28,15 @@ class BulkEncoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, and every further thread would hold on to memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
         if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            # Distinct words never hit the model's cache, which would outlive it in the worker.
+            self._tokenizer.model._resize_cache(0)
             self._ends_word[[n for token, n in self._tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         trial = pa.array([TRIAL_TEXT])
         self.works_by_word = next(self._by_word([trial])).equals(self._directly(trial))
@@ -46,6 +51,7 @@ class BulkEncoder:
         text_edges = [words.offsets for words in split]
         coded = pa.chunked_array([words.values for words in split]).dictionary_encode()
         del split
+        pa.default_memory_pool().release_unused()
         word_ids = self._vocabulary(coded.chunk(0).dictionary)
         for words, edges in zip(coded.chunks, text_edges, strict=True):
             yield _joined(word_ids.take(words.indices), edges)

@@ -63,6 +63,7 @@ def split_into_pieces(
             encoder = encoder or BulkEncoder(definition.value)
             for chunk, ids in zip(chunks, encoder.encode([chunk["text"] for chunk in chunks]), strict=True):
                 yield _pieces(chunk["id"], ids, capacity, end_id)
+            pa.default_memory_pool().release_unused()
 
     texts = documents.select(F.col(id_column).alias("id"), F.make_valid_utf8(text).alias("text"))
     schema = f"id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary"
