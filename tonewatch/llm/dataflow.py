@@ -87,5 +87,6 @@ def in_tiles(rows: DataFrame, cell: Sequence[str], weight: Column, capacity: int
     repeated = rows.join(sizes.dropna(subset=["_probes", "_targets"]), list(cell)).withColumn(
         "_other", F.explode(F.sequence(F.lit(0), F.when(is_probe, targets).otherwise(probes) - 1))
     )
-    tile = F.when(is_probe, own * targets + other).otherwise(other * targets + own)
-    return repeated.select(*rows.columns, tile.alias("tile"))
+    number = F.when(is_probe, own * targets + other).otherwise(other * targets + own).alias("number")
+    # Grouped by cell and number instead of by this struct, the tiles would stay in the task of their cell.
+    return repeated.select(*rows.columns, F.struct(*cell, number).alias("tile"))

@@ -102,7 +102,7 @@ def _search(nodes: DataFrame, min_cosine: float, plan: IndexPlan, store: Store)
 
     encoded = store(_encode(nodes, shared, probes))
     tiles = in_tiles(_entries_and_probes(encoded), ["family", "list"], F.lit(1), plan.tile_rows)
-    return tiles.groupBy("family", "list", "tile").applyInArrow(link, LINK_SCHEMA)
+    return tiles.groupBy("tile").applyInArrow(link, LINK_SCHEMA)
 
 
 def _unit_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

@@ -84,13 +84,13 @@ def _sketch(method: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     """Size, fingerprint and signature of each text's set. An empty set equals no other, so it goes by its key."""
     for chunk in in_chunks(batches, "text"):
         sets = method.shingle_sets(chunk["text"])
-        keyed_sets = zip(chunk["key"].to_pylist(), sets.per_text())
+        contents = (own if len(own) else key for key, own in zip(chunk["key"].to_pylist(), sets.per_text()))
         yield pa.record_batch(
             {
                 "key": chunk["key"],
                 "id": chunk["id"],
                 "size": sets.counts,
-                "fingerprint": [xxhash.xxh3_128_digest(members) if len(members) else key for key, members in keyed_sets],
+                "fingerprint": list(map(xxhash.xxh3_128_digest, contents)),
                 "signature": binary_array(method.signatures(sets).ravel(), np.full(len(chunk), method.hashes)),
             }
         )
@@ -137,7 +137,7 @@ def _connect(members: DataFrame, sets: DataFrame, method: MinHash, tile_shingles
             return method.link_tile(tile)
 
         tiles = in_tiles(entries, ["cell"], F.col("size") + SET_OVERHEAD, tile_shingles).drop("size")
-        return tiles.join(sets, "node").groupBy("cell", "tile").applyInArrow(link, "node long, root long")
+        return tiles.join(sets, "node").groupBy("tile").applyInArrow(link, "node long, root long")
 
     members = store(_viable_members(members.join(counts, "node"), method))
     components = connected_components(confirm(store(_around_pivots(members))), store)
