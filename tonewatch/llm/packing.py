@@ -82,15 +82,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, evolution: Evolution =
     carried = pieces.drop(*PLACEMENT_COLUMNS).select(
         F.struct("*").alias("piece"), checked.cast("int").alias("length"), F.monotonically_increasing_id().alias("row")
     )
+    carried = keep(carried)
+    n_pools = max(math.ceil(carried.count() / evolution.pool_pieces), 1)
+    members = F.sort_array(F.collect_list(F.struct("row", "length"))).alias("members")
+    pools = carried.groupBy(F.pmod(F.xxhash64("row"), F.lit(n_pools)).alias("pool")).agg(members)
     with working_tables(pieces.sparkSession) as store:
-        carried = store(carried)
-        n_pools = max(math.ceil(carried.count() / evolution.pool_pieces), 1)
-        members = F.sort_array(F.collect_list(F.struct("row", "length"))).alias("members")
-        pools = carried.groupBy(F.pmod(F.xxhash64("row"), F.lit(n_pools)).alias("pool")).agg(members)
-        pools = store(pools.select("pool", F.col("members.row").alias("rows"), F.col("members.length").alias("lengths")))
+        pools = store(pools.selectExpr("pool", "members.row AS rows", "members.length AS lengths"))
         winners = _fittest_packings(pools, capacity, evolution)
-        placed = pools.join(winners, "pool").mapInArrow(_place, "row long, sequence_id long, offset long")
-        return keep(carried.join(placed, "row").select("piece.*", *PLACEMENT_COLUMNS))
+        placed = keep(pools.join(winners, "pool").mapInArrow(_place, "row long, sequence_id long, offset long"))
+    return carried.join(placed, "row").select("piece.*", *PLACEMENT_COLUMNS)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
