@@ -34,6 +34,7 @@ SPLIT_FACTOR = 7
 KERNEL_CHUNK_BYTES = 1 << 16
 
 PLACE_SCHEMA = "key binary, start int, size int, anchor long, anchor_count long, fingerprint binary, copies long"
+PASSAGE_SCHEMA = "key binary, start int, size int, copies long, anchor long, anchor_load long, data binary"
 SHARD_SCHEMA = "bucket long, copied boolean, symbols binary, keys array<binary>, sizes array<int>"
 RUN_SCHEMA = "key binary, start int, end int"
 
@@ -64,12 +65,13 @@ def remove_repeats(
     with working_tables(documents.sparkSession) as store:
         spans = keep(_repeated_spans(strings, window, math.ceil(window / 4), bucket_bytes, store))
 
-    marked = attach(documents, key, spans).withColumns({"spans": F.coalesce("spans", F.array()), "kept_bytes": data})
-    uncut = F.col("kept_bytes")
-    whole_characters = F.transform("spans", lambda span: _widened(uncut, span))
-    kept_text = F.when(F.size("spans") > 0, _outside(uncut, whole_characters)).otherwise(F.col(text))
-    kept_bytes = _outside(uncut, F.col("spans")).cast("binary")
-    return marked.withColumn("kept_text", kept_text).withColumn("kept_bytes", kept_bytes)
+    marked = attach(documents, key, spans).withColumn("spans", F.coalesce("spans", F.array()))
+    return marked.withColumns(
+        {
+            "kept_bytes": F.coalesce(_remainder(data, as_text=False), data),
+            "kept_text": F.coalesce(_remainder(data, as_text=True), text),
+        }
+    )
 
 
 def _repeated_spans(strings: DataFrame, window: int, anchor_bytes: int, bucket_bytes: int, store: Store) -> DataFrame:
@@ -122,14 +124,18 @@ def _distinct_passages(strings: DataFrame, places: DataFrame) -> DataFrame:
         F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("place")
     )
     sized = distinct.join(summarise(distinct, ["anchor"], F.sum("size").alias("anchor_load")), "anchor")
-    return sized.join(strings.select("key", "data"), F.col("place.key") == F.col("key")).select(
-        F.col("fingerprint").alias("key"),
-        F.substring("data", F.col("place.start") + 1, F.col("size")).alias("data"),
-        "copies",
-        "size",
-        "anchor",
-        "anchor_load",
-    )
+    described = F.struct(F.col("fingerprint").alias("key"), "place.start", "size", "copies", "anchor", "anchor_load")
+    wanted = sized.groupBy("place.key").agg(F.collect_list(described).alias("passages"))
+    holders = strings.select("key", "data").dropDuplicates(["key"]).join(wanted, "key")
+    return holders.mapInArrow(_copy_out, PASSAGE_SCHEMA)
+
+
+def _copy_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        passages, strings = pa.RecordBatch.from_struct_array(batch["passages"].flatten()), batch["data"].to_pylist()
+        places = (pc.list_parent_indices(batch["passages"]), passages["start"], passages["size"])
+        data = [strings[at][start : start + size] for at, start, size in zip(*(part.to_pylist() for part in places))]
+        yield passages.append_column("data", pa.array(data, pa.binary()))
 
 
 def _search_transforms(passages: DataFrame, window: int, buckets: int) -> DataFrame:
@@ -181,24 +187,23 @@ def _maximal_spans(runs: DataFrame) -> DataFrame:
         return F.coalesce(F.get(ordered, place - 1)["end"] < F.get(ordered, place)["start"], F.lit(True))
 
     first, last = F.filter(ordered, lambda _, at: apart(at)), F.filter(ordered, lambda _, at: apart(at + 1))
-    spans = F.zip_with(first, last, lambda head, tail: _span(head["start"], tail["end"]))
+    spans = F.zip_with(first, last, lambda head, tail: head.withField("end", tail["end"]))
     gathered = runs.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("runs"))
     return gathered.select("key", spans.alias("spans"))
 
 
-def _span(start: Column, end: Column) -> Column:
-    return F.struct(start.alias("start"), end.alias("end"))
-
+def _remainder(data: Column, as_text: bool) -> Column:
+    """What ``spans`` leave of the data, or null without spans. Spark's own slicing would copy a text for each span."""
 
-def _widened(data: Column, span: Column) -> Column:
-    def boundary(at: Column, step: int) -> Column:
-        tries = [at + step * distance for distance in range(4)]
-        return F.coalesce(*(F.when(~F.substring(data, to + 1, 1).between(b"\x80", b"\xbf"), to) for to in tries))
+    @F.arrow_udf("string" if as_text else "binary")
+    def remainder(strings: pa.Array, spans: pa.Array) -> pa.Array:
+        kept = [string and _outside(string, own, as_text) for string, own in zip(strings.to_pylist(), spans.to_pylist())]
+        return pa.array(kept, pa.string() if as_text else pa.binary())
 
-    return _span(boundary(span["start"], -1), boundary(span["end"], 1))
+    return remainder(F.when(F.size("spans") > 0, data), "spans")
 
 
-def _outside(data: Column, spans: Column) -> Column:
-    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(data))
-    pieces = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
-    return F.array_join(pieces, "")
+def _outside(data: bytes, spans: list[dict], as_text: bool) -> bytes | str:
+    starts, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), None]
+    pieces = (data[start:end] for start, end in zip(starts, ends))
+    return "".join(piece.decode(errors="ignore") for piece in pieces) if as_text else b"".join(pieces)
