@@ -14,6 +14,11 @@ CHUNK_BYTES = 1 << 18
 ROW_BYTES = 512
 
 
+def reuse_freed_memory() -> None:
+    """Keep glibc from handing every freed array back to the system, which it does up to the largest size freed."""
+    np.empty(31 << 20, np.uint8)
+
+
 def starts_of(lengths: np.ndarray) -> np.ndarray:
     return np.cumsum(lengths) - lengths
 

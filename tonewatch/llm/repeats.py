@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.llm.dataflow import Store, attach, content_key, keep, summarise, working_tables
-from tonewatch.llm.kernels.arrays import binary_array, flat_bytes, in_chunks, list_array, run_heads
+from tonewatch.llm.kernels.arrays import binary_array, flat_bytes, in_chunks, list_array, reuse_freed_memory, run_heads
 from tonewatch.llm.kernels.bwt import MergedTransforms, transform
 from tonewatch.llm.kernels.passages import cut_passages
 
@@ -95,6 +95,7 @@ def _repeated_spans(strings: DataFrame, window: int, anchor_bytes: int, bucket_b
 
 
 def _cut(window: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    reuse_freed_memory()
     for batch in batches:
         long_enough = batch.filter(pc.greater_equal(pc.binary_length(batch["data"]), window))
         parts = [_places(chunk, window, anchor_bytes) for chunk in in_chunks([long_enough], "data", KERNEL_CHUNK_BYTES)]
@@ -148,6 +149,7 @@ def _search_transforms(passages: DataFrame, window: int, buckets: int) -> DataFr
 
 
 def _build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    reuse_freed_memory()
     for chunk in in_chunks(batches, "data"):
         data, sizes = flat_bytes(chunk["data"])
         heads = run_heads(np.asarray(chunk["bucket"]), np.asarray(chunk["copied"]))
@@ -164,6 +166,7 @@ def _build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _merge_shards(shards: pa.Table, window: int) -> pa.Table:
+    reuse_freed_memory()
     merged = MergedTransforms(*flat_bytes(shards["symbols"].combine_chunks()), np.asarray(shards["copied"]))
     passage, suffix_bytes = merged.locate(merged.repeated_intervals(window).rows)
     # Suffixes are located from the shortest to the longest, so that reversing them orders each passage's by start.
