@@ -17,7 +17,7 @@ from tonewatch.operators.frames import collect_bounded
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
 # The texts of a chunk share the work of building n-gram vectors.
-PROFILE_CHUNK_BYTES = 1 << 19
+PROFILE_CHUNK_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
