@@ -8,7 +8,7 @@ from collections import Counter
 
 DOCUMENTS = "doc_id bigint, text string"
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-ODD_TEXTS = [None, "", " \t\n", "a", "Éclair ÉCLAIR", "привет 世界 😀", "nul\0byte", "no\N{NO-BREAK SPACE}break", "1234 !!"]
+ODD_TEXTS = [None, "", " \t\n", "a", "Éclair ÉCLAIR", "привет 世界 😀", "nul\0byte", "no\xa0break", "1234 !!"]
 
 
 def prose(seed, words, syllables=("ka", "lo", "mi", "ster", "un", "pré", "do", "ñu", "ve", "th", "ing", "os")):

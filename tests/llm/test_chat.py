@@ -49,7 +49,7 @@ def test_states_equal_a_walk_through_the_turns(spark, block_bits):
 
 
 def test_repeated_and_missing_turn_numbers_are_rejected_but_formatted(spark):
-    rows = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (2, None, "assistant", "z"), (2, 4, "user", "")]
+    rows = [*((1, 0, "user", text) for text in "baa"), (2, None, "assistant", "z"), (2, 4, "user", "")]
     expected = [
         (1, False, "<chat>\n" + "".join(f"<turn>user<text>{text}</turn>\n" for text in "aab")),
         (2, False, "<chat>\n<turn>user<text></turn>\n<turn>assistant<text>z</turn>\n"),

@@ -48,7 +48,8 @@ def test_quality_is_learnt_from_odd_rows_and_judged_on_whole_texts(spark):
     documents = small_frame(spark, rows, DOCUMENTS)
     model = train_quality_model(documents, labels, max_examples=60)
     assert model.n_examples == 60
-    np.testing.assert_allclose(train_quality_model(documents.repartition(5), labels, max_examples=60).weights, model.weights)
+    again = train_quality_model(documents.repartition(5), labels, max_examples=60)
+    np.testing.assert_allclose(again.weights, model.weights)
 
     texts = [prose(100, 50), f"{prose(101, 2_000)} {junk(102, 60_000)}", *ODD_TEXTS, None]
     others = small_frame(spark, [(n, text, "mine") for n, text in enumerate(texts)], f"{DOCUMENTS}, score string")
@@ -79,7 +80,8 @@ def test_languages_of_held_out_documents(spark, sample_dir):
 
 
 def test_languages_in_any_script_and_texts_without_letters(spark):
-    known = [("latin", prose(1, 300)), ("cyrillic", prose(2, 300, CYRILLIC)), (None, "x"), ("digits", "12"), ("void", None)]
+    known = [("latin", prose(1, 300)), ("cyrillic", prose(2, 300, CYRILLIC))]
+    known += [(None, "x"), ("digits", "12"), ("void", None)]
     model = train_language_model(small_frame(spark, known * 2, "lang string, text string"))
     assert model.languages == ("cyrillic", "latin")
     expected = {

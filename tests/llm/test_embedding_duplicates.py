@@ -30,7 +30,8 @@ def test_table_lookups_turn_away_most_pairs_but_none_that_is_close():
     random = np.random.default_rng(1)
     vectors = unit_rows(random.standard_normal((1_000, 32)))
     queries, quantiser = turned(vectors, np.full(1_000, 0.93), random), Quantiser.fit(vectors, lists=1)
-    near = quantiser.may_be_within(math.sqrt(2 - 2 * 0.93), queries, 0, *quantiser.encode(vectors, np.zeros(1_000, int)))
+    codes, errors = quantiser.encode(vectors, np.zeros(1_000, int))
+    near = quantiser.may_be_within(math.sqrt(2 - 2 * 0.93), queries, 0, codes, errors)
     assert near.diagonal().all() and near.mean() < 0.01
 
 

@@ -60,7 +60,8 @@ def test_groups_equal_brute_force_with_a_hot_family_spread_over_tiles(spark):
     documents = small_frame(spark, [(*row, "mine", 1) for row in rows], f"{DOCUMENTS}, node string, kept int")
     grouped = group_near_duplicates(documents.repartition(3), tile_shingles=5_000)
     assert grouped.columns == ["doc_id", "text", "node", "kept", "n_shingles", "component_id"]
-    assert_same_rows(grouped.select("doc_id", "n_shingles", "component_id", "kept"), support.near_duplicate_groups(rows))
+    expected = support.near_duplicate_groups(rows)
+    assert_same_rows(grouped.select("doc_id", "n_shingles", "component_id", "kept"), expected)
 
 
 def test_the_query_equals_brute_force_on_the_sample(spark, sample_dir):

@@ -96,7 +96,8 @@ def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, "text"):
             words = _split_words(chunk["text"])
-            lists = [list_array(of.hashes.view(np.int64), of.counts) for of in (words, words.ngrams(matching.seed_words))]
+            grams = words.ngrams(matching.seed_words)
+            lists = [list_array(units.hashes.view(np.int64), units.counts) for units in (words, grams)]
             yield pa.record_batch([chunk["item"], chunk["item_id"], *lists], ["item", "item_id", "words", "grams"])
 
     distinct = benchmark.groupBy(F.make_valid_utf8("text").alias("text")).agg(F.min("item_id").alias("item_id"))

@@ -74,7 +74,8 @@ class Island:
         blurred = self._lengths[items] * (1 + noise * self._random.standard_normal(len(items)))
         items = items[np.argsort(-blurred, kind="stable")]
         loads = self._loads(partial)
-        usable = np.flatnonzero((loads > 0) & (loads + self._lengths[items].min(initial=self._capacity) <= self._capacity))
+        shortest = self._lengths[items].min(initial=self._capacity)
+        usable = np.flatnonzero((loads > 0) & (loads + shortest <= self._capacity))
         rooms = sorted(zip((self._capacity - loads[usable]).tolist(), usable.tolist()))
         chosen, opened = [], len(loads)
         for length in self._lengths[items].tolist():

@@ -200,7 +200,8 @@ def _remainder(data: Column, as_text: bool) -> Column:
 
     @F.arrow_udf("string" if as_text else "binary")
     def remainder(strings: pa.Array, spans: pa.Array) -> pa.Array:
-        kept = [string and _outside(string, own, as_text) for string, own in zip(strings.to_pylist(), spans.to_pylist())]
+        rows = zip(strings.to_pylist(), spans.to_pylist())
+        kept = [string and _outside(string, own_spans, as_text) for string, own_spans in rows]
         return pa.array(kept, pa.string() if as_text else pa.binary())
 
     return remainder(F.when(F.size("spans") > 0, data), "spans")
