@@ -29,11 +29,6 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(20,6)")
 
 
-def to_instant(moment: Column) -> Column:
-    """A zone-less time as an instant, the only type that watermarks accept."""
-    return F.timestamp_seconds(seconds_between(time_literal(EPOCH), moment))
-
-
 def from_instant(instant: Column) -> Column:
     """An instant as a zone-less time."""
     return time_literal(EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)

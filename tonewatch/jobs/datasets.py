@@ -19,7 +19,7 @@ log = logging.getLogger("tonewatch")
 
 
 def read_labelled(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Every record of a source in corpus columns, with a ``reason`` if it is faulty or doesn't fit its file's header."""
+    """Every record of a source in corpus columns, with a ``reason`` if it is faulty or doesn't fit its header."""
     spec = layout.source
     id_type = next(field.type for field in layout.fields if field.column == spec.id_column)
     # The label is read as text, so that a stray word is reported as it stands.

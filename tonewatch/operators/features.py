@@ -92,8 +92,8 @@ def fit_idf(
     documents: DataFrame, num_features: int = DEFAULT_NUM_FEATURES, kind: Column | int = 0, kinds: int = 1
 ) -> DocumentFrequencies:
     """Count documents by bucket of ``term_counts``, and in the same pass by ``kind``, through one extra bucket each."""
-    used = documents.select(F.explode(F.array_append(buckets_of("term_counts"), kind + num_features)).alias("bucket_no"))
-    found = used.groupBy("bucket_no").count().toArrow()
+    used = F.explode(F.array_append(buckets_of("term_counts"), kind + num_features)).alias("bucket_no")
+    found = documents.select(used).groupBy("bucket_no").count().toArrow()
     counts = np.zeros(num_features + kinds, dtype="int64")
     counts[found["bucket_no"].to_numpy()] = found["count"].to_numpy()
     return DocumentFrequencies(counts[num_features:].tolist(), counts[:num_features])

@@ -122,7 +122,7 @@ class FolderTopic:
         spark = records.sparkSession
         head, draft = self._head(spark), self._draft(records)
         end = _end_offset(spark.read.schema(LOG_SCHEMA).parquet(str(draft)))
-        self._commit(spark, draft, head, max(end, head["next_offset"]))
+        self._commit(spark, draft, head, max(end, head["next_offset"]), delivery=None)
 
     def _draft(self, records: DataFrame) -> SharedPath:
         draft = self._folder(records.sparkSession) / DRAFTS_FOLDER / uuid.uuid4().hex
@@ -130,7 +130,7 @@ class FolderTopic:
         align_schema(records, LOG_SCHEMA).write.options(**sizes).parquet(str(draft))
         return draft
 
-    def _commit(self, spark: SparkSession, draft: SharedPath, head: dict, end: int, delivery: str | None = None) -> None:
+    def _commit(self, spark: SparkSession, draft: SharedPath, head: dict, end: int, delivery: str | None) -> None:
         """The head is written first, with its old content beside the new. The rename decides which of them holds."""
         folder, name = self._folder(spark), f"{end - 1:020d}_{uuid.uuid4().hex}"
         heads = {"folder": name, "new": {"next_offset": end, "delivery": delivery}, "old": head}
