@@ -7,17 +7,20 @@ or repeated, and a stage without rows returns none.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.llm.dataflow import working_tables
 from tonewatch.llm.decontamination import find_contamination
 from tonewatch.llm.near_duplicates import drop_near_duplicates
-from tonewatch.llm.packing import pack_pieces, split_into_pieces
+from tonewatch.llm.packing import assemble_sequences, pack_pieces, split_into_pieces
 from tonewatch.llm.quality import train_quality_model
 from tonewatch.llm.repeats import remove_repeats
 from tonewatch.llm.tables import read_table, tokenizer_file
 from tonewatch.operators.frames import align_schema, spread
+from tonewatch.session import build_session
 from tonewatch.sources.tables import TABLE_SCHEMAS
 
 DOCUMENT_SCHEMA = TABLE_SCHEMAS["documents"]
@@ -84,9 +87,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return pack(spark, docs, sf_dir)
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="new Parquet folder, which gets one row per sequence")
+    arguments = parser.parse_args()
+    assemble_sequences(run(build_session("tonewatch corpus pipeline"), arguments.data)).write.parquet(arguments.output)
+
+
 def _as_documents(rows: DataFrame) -> DataFrame:
     return align_schema(rows, DOCUMENT_SCHEMA)
 
 
 def _prepared(docs: DataFrame) -> DataFrame:
     return spread(_as_documents(docs))
+
+
+if __name__ == "__main__":
+    main()
