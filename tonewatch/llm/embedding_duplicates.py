@@ -68,9 +68,8 @@ def group_similar_vectors(
         F.struct(F.col(label).alias("label"), F.size(embedding).alias("width")).alias("family"),
         F.when(usable, F.col(embedding)).alias("vector"),
     )
-    nodes = rows.groupBy("key", "family").agg(
-        F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
-    )
+    alike = (F.first(name).alias(name) for name in ("family", "vector"))
+    nodes = rows.groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("copies"), *alike)
     with working_tables(vectors.sparkSession) as store:
         nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()))
         links = store(_search(nodes.where(F.col("vector").isNotNull()), min_cosine, plan, store))

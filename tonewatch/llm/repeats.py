@@ -30,8 +30,8 @@ from tonewatch.llm.kernels.passages import cut_passages
 BUCKET_BYTES = 1 << 18
 # Each longer anchor cuts a crowded passage into about this many, of which only one or two stay crowded.
 SPLIT_FACTOR = 7
-# Both kernels hold several 8-byte values per byte of text.
-KERNEL_CHUNK_BYTES = 1 << 16
+# Cutting holds several 8-byte values per byte of text.
+CUT_CHUNK_BYTES = 1 << 16
 
 PLACE_SCHEMA = "key binary, start int, size int, anchor long, anchor_count long, fingerprint binary, copies long"
 PASSAGE_SCHEMA = "key binary, start int, size int, copies long, anchor long, anchor_load long, data binary"
@@ -98,7 +98,7 @@ def _cut(window: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]) -> I
     reuse_freed_memory()
     for batch in batches:
         long_enough = batch.filter(pc.greater_equal(pc.binary_length(batch["data"]), window))
-        parts = [_places(chunk, window, anchor_bytes) for chunk in in_chunks([long_enough], "data", KERNEL_CHUNK_BYTES)]
+        parts = [_places(chunk, window, anchor_bytes) for chunk in in_chunks([long_enough], "data", CUT_CHUNK_BYTES)]
         if parts:
             yield pa.concat_batches(parts)
 
@@ -191,7 +191,7 @@ def _maximal_spans(runs: DataFrame) -> DataFrame:
 
     first, last = F.filter(ordered, lambda _, at: apart(at)), F.filter(ordered, lambda _, at: apart(at + 1))
     spans = F.zip_with(first, last, lambda head, tail: head.withField("end", tail["end"]))
-    gathered = runs.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("runs"))
+    gathered = runs.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("runs"))
     return gathered.select("key", spans.alias("spans"))
 
 
