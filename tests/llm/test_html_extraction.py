@@ -23,7 +23,7 @@ LAYOUTS = [
     f'<div id="cookieNotice">{NOISE}</div><div class="post-body">{STORY}</div><div class="comments"><p>{NOISE}</div>',
     f'<article>{STORY}<section id="comments"><article><p>{NOISE}</article></section><form><p>{NOISE}</form></article>',
     f'<body class="sidebar"><form><div class="has-sidebar"><div id="content">{STORY}</div></div>{NOISE}</form>',
-    f"<div>{MENU}</div><div>{STORY}</div><div>{MENU}</div><div>All rights reserved by us</div>",
+    f"<div>{MENU}</div><div class=c4ad1f>{STORY}</div><div>{MENU}</div><div>All rights reserved by us</div>",
     f"<table><tr><td>{MENU}<td>{STORY}<tr><td><a href=/a>About</a> | <a href=/b>Contact</a></table>",
     f"<article>{STORY.replace('<p>Yes', f'<div class=ad-slot>{NOISE}</div><p hidden>{NOISE}</p><p>Yes')}</article>",
     f'<title>No</title><script>"<p>{NOISE}</p>"</script><style>p{{}}</style><!-- {NOISE} --><ARTICLE>{STORY}',

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 from collections import Counter
 from collections.abc import Sequence
 from enum import IntEnum
@@ -43,7 +44,7 @@ MAIN_HINTS = _words("content main")
 HEADER_HINTS = _words("head header")
 # First words of class names that describe a layout or a topic, as in "has-sidebar", and not the element itself.
 MODIFIERS = _words("category has is no tag with without")
-CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+CLASS_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 HUGE_REFERENCE = re.compile(r"&#\d{100,}")
 MARKUP_START = re.compile(r"<[A-Za-z/!?]")
@@ -202,5 +203,5 @@ def _zone(tag: str, attributes: dict[str, str | None], outer: Zone) -> Zone:
 
 def _hints(attributes: dict[str, str | None]) -> frozenset[str]:
     names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop")).split()
-    split = ([word.lower() for word in CLASS_WORD.findall(name)] for name in names)
+    split = ([word.lower().rstrip(string.digits) for word in CLASS_WORD.findall(name)] for name in names)
     return frozenset(word for words in split if words and words[0] not in MODIFIERS for word in words)
