@@ -16,12 +16,16 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tonewatch.operators.frames import small_frame, union_all
 from tonewatch.operators.ranking import first_rows
 from tonewatch.paths import SharedPath, literal_glob
 
-FILE_PATH = "_metadata.file_path"
+
+def watch_files(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would skip one whose time is over a week before the newest."""
+    return spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
 
 
 class _File(NamedTuple):
@@ -71,7 +75,7 @@ class FolderIntake:
         self._plan = self._load_plan()
         self._ask_for_more()
         self.stream = union_all(
-            spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True).select(FILE_PATH, "msg_offset")
+            watch_files(spark).schema(schema).parquet(path).select("_metadata.file_path", "msg_offset")
             for path in (folder, str(self._notes))
         )
 

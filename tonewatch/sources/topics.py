@@ -21,7 +21,7 @@ from tonewatch.operators.frames import align_schema
 from tonewatch.operators.ranking import index_in_partition
 from tonewatch.paths import SharedPath
 from tonewatch.session import shared_root
-from tonewatch.sources.backlog import FolderIntake
+from tonewatch.sources.backlog import FolderIntake, watch_files
 
 LOG_SCHEMA = "msg_offset bigint, producer_id bigint, appended_at timestamp_ntz, payload binary"
 DEFAULT_FILE_RECORDS = 1_000_000
@@ -93,8 +93,8 @@ class FolderTopic:
         return spark.read.schema(LOG_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(LOG_SCHEMA).option("maxBytesPerTrigger", batch_bytes(spark))
-        return reader.parquet(str(self._folder(spark)), recursiveFileLookup=True)
+        reader = watch_files(spark).schema(LOG_SCHEMA).option("maxBytesPerTrigger", batch_bytes(spark))
+        return reader.parquet(str(self._folder(spark)))
 
     def intake(self, spark: SparkSession, checkpoint: str, max_records: int | None, max_batches: int | None) -> Intake:
         limit = batch_records(spark) if max_records is None else max_records

@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tonewatch.functions.clock import from_instant
 from tonewatch.operators.corpus import label_rows
 from tonewatch.operators.frames import align_schema, evaluate_once, small_frame, spread, union_all
 from tonewatch.paths import SharedPath
 from tonewatch.session import materialize, session_settings
+from tonewatch.sources.backlog import watch_files
 from tonewatch.sources.layouts import UPLOAD_LAYOUTS, Layout
 from tonewatch.sources.topics import batch_bytes
 
@@ -188,7 +188,8 @@ def _first_header(files: DataFrame) -> list[str | None]:
 
 def _read_files(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
     """One row per file, with its header and its records as ``lines``. The folder is listed once."""
-    files = (_arriving_files(spark) if stream else spark.read).text(folder, wholetext=True, recursiveFileLookup=True)
+    reader = watch_files(spark).option("maxBytesPerTrigger", batch_bytes(spark)) if stream else spark.read
+    files = reader.text(folder, wholetext=True, recursiveFileLookup=True)
     named = files.select(F.col("_metadata.file_path").alias("source_file"), _file_id().alias("file_id"), "value")
     lines = F.array_remove(F.regexp_extract_all("value", F.lit(NEXT_RECORD)), "")
     return evaluate_once(named, "lines", lines).drop("value")
@@ -212,11 +213,6 @@ def _fields(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(NEXT_FIELD)), unquoted)
 
 
-def _arriving_files(spark: SparkSession) -> DataStreamReader:
-    """By default Spark would skip a late delivery that was written over a week before the newest one."""
-    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes(spark))
-
-
 def _file_id() -> Column:
     return F.regexp_substr("_metadata.file_name", F.lit(r"\A-?\d+")).try_cast("bigint")
 
