@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.operators.corpus import LABELLED_SCHEMA, REJECT_COLUMNS, label_rows, usable_rows
 from tonewatch.operators.frames import align_schema, spread
-from tonewatch.session import materialize
+from tonewatch.session import in_parallel, materialize
 from tonewatch.sources.csv import scan_layout
 from tonewatch.sources.layouts import DATASET, Layout
 
@@ -39,13 +41,24 @@ def read_dataset(spark: SparkSession, path: str, rejects_path: str | None = None
 
     The others are counted in the log, and added to the Parquet folder ``rejects_path`` if one is given.
     """
-    seen = Observation()
-    labelled = materialize(read_labelled(spark, path, DATASET).observe(seen, F.count("reason").alias("rejected")))
-    if rejected := seen.get["rejected"]:
-        log.warning("%d records of %s are set aside", rejected, path)
-        if rejects_path:
+    return read_datasets(spark, [path], rejects_path)[0]
+
+
+def read_datasets(spark: SparkSession, paths: Sequence[str], rejects_path: str | None = None) -> list[DataFrame]:
+    """``read_dataset`` for several folders, which are parsed side by side."""
+
+    def parse(path: str) -> tuple[DataFrame, int]:
+        seen = Observation()
+        labelled = materialize(read_labelled(spark, path, DATASET).observe(seen, F.count("reason").alias("rejected")))
+        return labelled, seen.get["rejected"]
+
+    parsed = in_parallel(spark, (partial(parse, path) for path in paths))
+    for path, (labelled, rejected) in zip(paths, parsed):
+        if rejected:
+            log.warning("%d records of %s are set aside", rejected, path)
+        if rejected and rejects_path:
             rejected_records(labelled).write.parquet(rejects_path, mode="append")
-    return spread(usable_rows(labelled))
+    return [spread(usable_rows(labelled)) for labelled, _ in parsed]
 
 
 def preview(title: str, rows: DataFrame) -> None:

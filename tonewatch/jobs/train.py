@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonewatch.jobs.datasets import log, preview, read_dataset
+from tonewatch.jobs.datasets import log, preview, read_datasets
 from tonewatch.model.classifier import Classifier
 from tonewatch.model.store import english_stop_words, load_model, save_next_version
 from tonewatch.model.training import DEFAULT_SETTINGS, TrainingSettings, fit_classifier
@@ -38,7 +38,7 @@ def train(
 
     With ``mllib`` the model is saved as a standard pipeline, which Spark can load without this library.
     """
-    train_rows, test_rows = (read_dataset(spark, path, rejects_path) for path in (train_path, test_path))
+    train_rows, test_rows = read_datasets(spark, [train_path, test_path], rejects_path)
     preview("train", train_rows)
     preview("test", test_rows)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import csv
 import uuid
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tonewatch.operators.frames import collect_bounded, parse_schema, union_all
+from tonewatch.operators.frames import parse_schema, union_all
 from tonewatch.sources.layouts import Field, Layout
 
 # A file whose fields may hold line breaks is read by one task, so files are kept small.
@@ -133,15 +134,17 @@ def _file_groups(spark: SparkSession, path: str, sep: str = ",") -> list[_FileGr
     """Tasks hash the first line of each file; only one line of each kind is fetched."""
     lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0 AND value NOT IN ('', '\r')")
     file = F.col("_metadata.file_path")
-    first_line = F.min_by(F.xxhash64("value"), "place").alias("first_line")
     numbered = lines.select(file.alias("file"), "value", F.monotonically_increasing_id().alias("place"))
-    kinds = numbered.groupBy("file").agg(first_line).groupBy("first_line").agg(F.collect_list("file").alias("files"))
-    file_lists = collect_bounded(kinds, MAX_HEADER_KINDS, f"different headers in {path}")["files"].to_pylist()
+    kinds = defaultdict(list)
+    for name, first_line in numbered.groupBy("file").agg(F.min_by(F.xxhash64("value"), "place")).collect():
+        kinds[first_line].append(name)
+    if len(kinds) > MAX_HEADER_KINDS:
+        raise ValueError(f"the files in {path} have more than {MAX_HEADER_KINDS:,} different headers")
 
     def group(files: list[str]) -> _FileGroup:
         header, carriage_return, rest = lines.where(file == files[0]).first().value.partition("\r")
         line_end = "\r" if rest else f"{carriage_return}\n"
         headers = next(csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")], delimiter=sep)) or [""]
-        return _FileGroup(headers, line_end, files if len(file_lists) > 1 else None)
+        return _FileGroup(headers, line_end, files if len(kinds) > 1 else None)
 
-    return [group(files) for files in file_lists] or [_FileGroup([""])]
+    return [group(files) for files in kinds.values()] or [_FileGroup([""])]
