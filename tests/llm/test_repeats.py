@@ -70,6 +70,12 @@ def test_every_window_lies_in_one_passage_and_equal_windows_share_their_anchor(t
     assert covered == [(string, at) for string, text in enumerate(texts) for at in range(len(text) - 5)]
 
 
+def test_periodic_stretches_of_any_length_and_surroundings_share_their_inner_passages():
+    texts = [f"{prose(n, 3)} {'to and fro ' * (300 + n)}{prose(-n, 3)}" for n in range(1, 300)]
+    passages = cut_passages(pa.array(texts), 100, 75)
+    assert sum(dict(zip(passages.fingerprint, passages.size)).values()) < sum(map(len, texts)) / 5
+
+
 @pytest.mark.parametrize("bucket_bytes", [1 << 18, 300], ids=["one level", "crowded anchors split again"])
 def test_spans_and_remainders_equal_brute_force(spark, bucket_bytes):
     shared, long = prose(1, 20), prose(2, 12_000)

@@ -13,11 +13,10 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from tonewatch.llm.kernels.arrays import flat_bytes, ranges, run_heads, starts_of
+from tonewatch.llm.kernels.arrays import flat_bytes, run_heads, starts_of
 from tonewatch.llm.kernels.words import GOLDEN_RATIO, scramble
 
-# In periodic text the anchor never changes, so runs are also cut by length.
-MAX_WINDOWS = 4096
+PERIODIC_WINDOWS = 512
 STEP_MULTIPLIERS = scramble(np.arange(1, 33, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -45,9 +44,11 @@ def cut_passages(strings: pa.Array, window: int, anchor_bytes: int) -> Passages:
     offsets = starts_of(lengths)
     heads = run_heads(anchors)
     heads[offsets] = True
+    edges = np.append(np.flatnonzero(heads), len(anchors))
+    for run in np.flatnonzero(np.diff(edges) > 2 * choices):
+        at, end = edges[run : run + 2]
+        heads[at:end][_periodic_cuts(hashes[at : end + choices - 1] == anchors[at], choices)] = True
     first = np.flatnonzero(heads)
-    cuts = -(-np.diff(first, append=len(anchors)) // MAX_WINDOWS)
-    first = np.repeat(first, cuts) + ranges(0, cuts) * MAX_WINDOWS
     string = np.searchsorted(offsets, first, "right") - 1
     windows = np.minimum(np.append(first[1:], len(anchors)), (offsets + lengths - window + 1)[string]) - first
     first, string, windows = (values[windows > 0] for values in (first, string, windows))
@@ -64,6 +65,20 @@ def cut_passages(strings: pa.Array, window: int, anchor_bytes: int) -> Passages:
     )
 
 
+def _periodic_cuts(is_anchor: np.ndarray, choices: int) -> list[int]:
+    """Where to divide a long run, in which the anchor recurs, as it does in periodic text.
+
+    All cuts are in step with the anchor. The inner passages are then the same in every text with that period, and
+    only two short ones at the ends differ.
+    """
+    occurrences = np.flatnonzero(is_anchor)
+    cuts, following = [occurrences[-1] - choices + 2], 0
+    while following < len(occurrences):
+        cuts.append(occurrences[following])
+        following = np.searchsorted(occurrences, cuts[-1] + PERIODIC_WINDOWS)
+    return [cut for cut in cuts if cut <= len(is_anchor) - choices]
+
+
 def _substring_hashes(data: np.ndarray, size: int) -> np.ndarray:
     hashes = data * GOLDEN_RATIO
     for step, multiplier in zip(_doubling_steps(size), STEP_MULTIPLIERS):
