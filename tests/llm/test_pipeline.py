@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.support import edited, prose
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, physical_plan
 from tests.support.failures import losing_executors
 from tonewatch.llm.tables import read_table
 from tonewatch.operators.frames import small_frame
@@ -45,7 +45,9 @@ def planted_dir(spark, tmp_path_factory):
 def test_each_stage_takes_out_its_cases_and_nothing_else(spark, planted_dir):
     docs, kept = read_table(spark, planted_dir, "documents"), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        kept.append(docs := materialize(stage(spark, docs, planted_dir)))
+        result = stage(spark, docs, planted_dir)
+        assert physical_plan(result).count(") ArrowEvalPython") <= 1
+        kept.append(docs := materialize(result))
     assert_same_rows(kept[0].distinct(), as_rows({key: text for key, text in PLANTED.items() if key not in JUNK}))
     assert_same_rows(kept[1], as_rows(CLEAN | SHARING | LEAKS | {65: PASSAGE}))
     assert_same_rows(kept[2], as_rows(CLEAN | SHORTENED | LEAKS))

@@ -204,7 +204,8 @@ def _remainder(data: Column, as_text: bool) -> Column:
         kept = [string and _outside(string, own_spans, as_text) for string, own_spans in rows]
         return pa.array(kept, pa.string() if as_text else pa.binary())
 
-    return remainder(F.when(F.size("spans") > 0, data), "spans")
+    # Unmarked, the function would run a second time, in a second worker, for a filter on its result.
+    return remainder.asNondeterministic()(F.when(F.size("spans") > 0, data), "spans")
 
 
 def _outside(data: bytes, spans: list[dict], as_text: bool) -> bytes | str:
