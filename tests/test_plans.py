@@ -2,8 +2,13 @@
 
 import re
 
-from tests.support.compare import physical_plan
+import numpy as np
+
+from tests.support.compare import assert_same_rows, physical_plan
 from tonewatch.jobs.datasets import read_dataset
+from tonewatch.model.classifier import Classifier
+from tonewatch.model.explain import explain_flagged
+from tonewatch.operators.frames import small_frame
 from tonewatch.plans import jobs, scoring, steps
 from tonewatch.plans.inputs import Inputs
 
@@ -28,5 +33,15 @@ def test_terms_outside_the_strongest_buckets_are_dropped_before_they_are_counted
     assert re.search(r"Condition : .*indices.* INSET", plan).start() < plan.index("partial_count")
 
 
+def test_verdicts_are_explained_without_a_shuffle(spark):
+    model = Classifier(("the",), np.ones(16), np.ones(16), intercept=1.0)
+    texts = ["d c b a D the the the", "the", None, "z " * 5_000 + "y"]
+    explained = explain_flagged(small_frame(spark, enumerate(texts), "msg_offset bigint, text string"), model, places=3)
+    expected = [(0, 1, "d", 2), (0, 2, "a", 1), (0, 3, "b", 1), (3, 1, "z", 5_000), (3, 2, "y", 1)]
+    assert_same_rows(explained.drop("contribution"), expected)
+    assert explained.count() == 5 and "Exchange" not in physical_plan(explained)
+    assert_same_rows(explained.where("term = 'b'").groupBy("place").count(), [(3, 1)])
+
+
 def test_the_preview_shows_rows_that_have_ids(spark, sample_dir):
     assert steps.preview_rows(spark, sample_dir).where("tweet_id IS NOT NULL").count() == 10

@@ -9,21 +9,20 @@ from pyspark.sql import functions as F
 from tonewatch.functions.labels import TOXIC
 from tonewatch.model.classifier import Classifier
 from tonewatch.operators.features import with_bucket, with_term_weight
-from tonewatch.operators.frames import evaluate_once, small_frame
-from tonewatch.operators.ranking import top_per_group
-from tonewatch.operators.vocabulary import commonest, term_occurrences
+from tonewatch.operators.frames import small_frame
+from tonewatch.operators.ranking import top_per_array
+from tonewatch.operators.vocabulary import commonest, distinct_terms, term_occurrences
 
 
 def explain_flagged(messages: DataFrame, model: Classifier, places: int, key: str = "msg_offset") -> DataFrame:
     """For each message predicted toxic, the terms that raise its margin most. ``key`` identifies a message.
 
-    Flagged messages are shuffled once, before they are split into terms; grouping and ranking reuse that.
+    Terms are counted and ranked in the task that scored their message, so nothing is shuffled.
     """
-    flagged = model.score(messages, "text").where(F.col("prediction") == TOXIC).select(key, "text").repartition(key)
-    terms = term_occurrences(flagged, "text", model.stop_words, keep=[key])
-    counted = with_term_weight(terms.groupBy(key, "term").agg(F.count("*").alias("occurrences")), model.weights)
-    pushing = evaluate_once(counted, "contribution", F.col("occurrences") * F.col("weight")).where("contribution > 0")
-    top = top_per_group(pushing, [key], [F.desc("contribution"), "term"], places)
+    flagged = model.score(messages, "text").where(F.col("prediction") == TOXIC)
+    terms = with_term_weight(distinct_terms(flagged, "text", model.stop_words, keep=[key]), model.weights)
+    weighed = terms.withColumn("contribution", F.col("occurrences") * F.col("weight"))
+    top = top_per_array(weighed, "position", [F.desc("contribution"), "term"], places).where("contribution > 0")
     return top.select(key, "place", "term", "occurrences", "contribution")
 
 

@@ -79,6 +79,17 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
+def top_per_array(elements: DataFrame, position: str, order: Sequence[Column | str], places: int) -> DataFrame:
+    """``top_per_group`` without a shuffle, for all rows of a ``posexplode`` in the order in which it made them.
+
+    An array's elements are neighbours, so sorting them among themselves leaves each array's first index as it was.
+    """
+    first = index_in_partition() - F.col(position)
+    ordered = elements.withColumn("_first", first).sortWithinPartitions("_first", *order)
+    place = (index_in_partition() - F.col("_first") + 1).cast("int")
+    return ordered.withColumn("place", place).where(F.col("place") <= places).drop("_first")
+
+
 def instalments(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
     """Cut rows into about equal, consecutive parts along a column that is never null. Nothing is sorted."""
     kind = rows.schema[order].dataType

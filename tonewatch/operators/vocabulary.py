@@ -23,6 +23,22 @@ def term_occurrences(rows: DataFrame, text: str, stop_words: Sequence[str], keep
     return rows.select(*keep, F.explode(terms(text, stop_words)).alias("term"))
 
 
+def distinct_terms(rows: DataFrame, text: str, stop_words: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per distinct ``term`` of each text, with its ``occurrences`` there and its ``position`` among them."""
+    ordered, bounds = F.col("_terms"), F.col("_bounds")
+
+    def begins_run(at: Column) -> Column:
+        return ~F.get(ordered, at).eqNullSafe(F.get(ordered, at - 1))
+
+    def run(end: Column, number: Column) -> Column:
+        return F.struct(ordered[end - 1].alias("term"), (end - bounds[number]).cast("long").alias("occurrences"))
+
+    listed = evaluate_once(rows, "_terms", F.sort_array(terms(text, stop_words)))
+    bounded = evaluate_once(listed, "_bounds", F.filter(F.sequence(F.lit(0), F.size(ordered)), begins_run))
+    runs = F.transform(F.slice(bounds, 2, F.size(bounds)), run)
+    return bounded.select(*keep, F.posexplode(runs).alias("position", "run")).select(*keep, "position", "run.*")
+
+
 def commonest(term: Column, occurrences: Column) -> Column:
     """Aggregate to the non-null term with most occurrences, the smallest among equals."""
     return F.min_by(term, F.when(term.isNotNull(), F.struct(-occurrences, term)))
