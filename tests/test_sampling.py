@@ -12,7 +12,13 @@ from tonewatch.jobs.prepare import cap_and_split
 from tonewatch.operators import ranking
 from tonewatch.operators.corpus import CORPUS_SCHEMA
 from tonewatch.operators.frames import broadcast_if_small, collect_bounded, partition_count, small_frame, spread
-from tonewatch.operators.sampling import balance_classes, cap_per_class, sample_with_replacement, split_in_order
+from tonewatch.operators.sampling import (
+    balance_classes,
+    cap_per_class,
+    draw_few,
+    sample_with_replacement,
+    split_in_order,
+)
 from tonewatch.plans.inputs import Inputs
 
 
@@ -38,6 +44,7 @@ def in_text_order(rows):
         lambda corpus: cap_and_split(corpus, 70, 20, seed=5)["train"],
         balance_classes,
         sample_with_replacement,
+        lambda corpus: draw_few(corpus, 50),
     ],
 )
 def test_results_do_not_depend_on_order_or_partitioning(spark, operator):
@@ -90,14 +97,23 @@ def test_balancing_a_single_class_leaves_nothing(spark):
     assert balance_classes(corpus_of(spark, [(1, 1, "a"), (2, 1, "b")])).count() == 0
 
 
-def test_draws_are_uniform_and_follow_the_seed(spark):
+@pytest.mark.parametrize("draw", [sample_with_replacement, draw_few])
+def test_draws_are_uniform_and_follow_the_seed(spark, draw):
     corpus = corpus_of(spark, [(key, 0, "a") for key in range(10)])
-    first, second = (sample_with_replacement(corpus, 10_000, seed).orderBy("draw_id").collect() for seed in (1, 2))
+    first, second = (draw(corpus, 10_000, seed).orderBy("draw_id").collect() for seed in (1, 2))
     assert [row.draw_id for row in first] == list(range(10_000))
     assert all(850 < n < 1_150 for n in Counter(row.tweet_id for row in first).values())
     assert first != second
 
 
+def test_a_few_draws_count_every_copy_and_number_only_the_rows_near_them(spark):
+    corpus = spark.range(30_000).selectExpr("id AS tweet_id", "0 AS sentiment", "'a' AS tweet")
+    drawn = draw_few(corpus, 100)
+    assert drawn.count() == 100 and spark.read.parquet(*drawn.inputFiles()).count() < 200
+    assert 900 < draw_few(corpus_of(spark, skewed_rows()), 3_000).where("tweet = 'b'").count() < 1_100
+    assert draw_few(corpus_of(spark, []), 5).isEmpty() and draw_few(corpus, 0).isEmpty()
+
+
 def test_merging_shuffles_nothing_and_pushes_filters_and_columns_into_the_scans(spark, sample_dir):
     plan = physical_plan(Inputs(spark, sample_dir).corpus())
     assert "Exchange" not in plan

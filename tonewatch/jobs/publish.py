@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tonewatch.functions.clock import time_literal, utc_now
 from tonewatch.jobs.datasets import read_dataset
 from tonewatch.operators.messages import encode_messages
-from tonewatch.operators.sampling import DEFAULT_SEED, sample_with_replacement
+from tonewatch.operators.sampling import DEFAULT_SEED, DRAW_SLOTS, draw_few, sample_with_replacement
 from tonewatch.sources.topics import open_topic
 
 
@@ -20,4 +20,5 @@ def publish(
     spark: SparkSession, dataset_path: str, target: str, draws: int | None = None, seed: int = DEFAULT_SEED
 ) -> None:
     """Send rows drawn uniformly with replacement, by default as many as the dataset has."""
-    publish_rows(sample_with_replacement(read_dataset(spark, dataset_path), draws, seed), target)
+    draw = draw_few if draws is not None and draws <= DRAW_SLOTS else sample_with_replacement
+    publish_rows(draw(read_dataset(spark, dataset_path), draws, seed), target)

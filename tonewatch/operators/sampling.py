@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions.hashing import digest_number, seeded_digest, text_slot
 from tonewatch.functions.labels import CLASSES
-from tonewatch.operators.frames import union_all
+from tonewatch.operators.frames import small_frame, union_all
 from tonewatch.operators.ranking import first_rows, number_rows
 
 # Rows per class in the prepared corpus, and how many of them are held out for testing.
@@ -21,6 +22,7 @@ DEFAULT_SEED = 42
 TEXT_ORDER = ("tweet", "tweet_id")
 HISTOGRAM_DIGITS = 3
 DRAWS_PER_TASK = 10_000_000
+DRAW_SLOTS = 1 << 18
 
 
 def cap_per_class(corpus: DataFrame, cap: int = DEFAULT_CAP, order: Sequence[str] = TEXT_ORDER) -> DataFrame:
@@ -114,3 +116,20 @@ def sample_with_replacement(corpus: DataFrame, draws: int | None = None, seed: i
     tasks = max(spark.sparkContext.defaultParallelism, draws // DRAWS_PER_TASK)
     picks = spark.range(draws, numPartitions=tasks).toDF("draw_id").withColumn("row_num", pick)
     return picks.join(numbered, "row_num").select("draw_id", *corpus.columns)
+
+
+def draw_few(corpus: DataFrame, draws: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Up to ``DRAW_SLOTS`` uniform draws with replacement, without sorting the corpus.
+
+    Rows are hashed into that many slots. A draw picks a slot by its size and then a place in it, so only the slots
+    that are picked have to be numbered: for a thousand draws, under half a percent of a large corpus.
+    """
+    if draws > DRAW_SLOTS:
+        raise ValueError(f"use sample_with_replacement for more than {DRAW_SLOTS:,} draws")
+    slotted = corpus.withColumn("_slot", F.pmod(F.xxhash64(*corpus.columns), F.lit(DRAW_SLOTS)))
+    histogram, chance = sorted(slotted.groupBy("_slot").count().collect()), random.Random(seed)
+    picked = chance.choices(histogram, [size for _, size in histogram], k=draws) if histogram else []
+    places = [(draw_id, slot, chance.randint(1, size)) for draw_id, (slot, size) in enumerate(picked)]
+    picks = F.broadcast(small_frame(corpus.sparkSession, places, "draw_id bigint, _slot bigint, row_num bigint"))
+    numbered = number_rows(slotted.join(picks, "_slot", "left_semi"), corpus.columns, within=["_slot"])
+    return numbered.join(picks, ["_slot", "row_num"]).select("draw_id", *corpus.columns)
