@@ -1,13 +1,14 @@
 """Chat formatting: exact round trips and the machine's verdicts. All chat turns are made up for the tests."""
 
 import itertools
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS
 from tests.support.compare import assert_same_rows, physical_plan
-from tonewatch.llm.chat import ChatTemplate, assemble_conversations, format_turns
+from tonewatch.llm.chat import ChatTemplate, format_conversations, format_turns
 from tonewatch.operators.frames import small_frame
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -26,7 +27,7 @@ def test_turns_and_the_loss_mask_are_read_back_exactly(spark):
     template, roles = ChatTemplate(), itertools.cycle(["user", "assistant", "assistant", None, "<text>\\1"])
     turns = [(role, text) for text in AWKWARD_TEXTS for role in itertools.islice(roles, 5)]
     rows = [(None, 3 * place - 50, *turn, "mine") for place, turn in enumerate(turns)]
-    formatted = assemble_conversations(format_turns(small_frame(spark, rows, f"{TURNS}, at string").repartition(3)))
+    formatted = format_conversations(small_frame(spark, rows, f"{TURNS}, at string").repartition(3))
     learnt = template.unescape(F.array_join(F.filter("segments", lambda segment: segment["loss"])["text"], ""))
     ((parsed, masked),) = formatted.select(template.parse(F.col("formatted")), learnt).collect()
     assert parsed == [(role or "", text or "") for role, text in turns]
@@ -54,8 +55,31 @@ def test_repeated_and_missing_turn_numbers_are_rejected_but_formatted(spark):
         (1, False, "<chat>\n" + "".join(f"<turn>user<text>{text}</turn>\n" for text in "aab")),
         (2, False, "<chat>\n<turn>user<text></turn>\n<turn>assistant<text>z</turn>\n"),
     ]
-    assert_same_rows(assemble_conversations(format_turns(small_frame(spark, rows, TURNS))).drop("segments"), expected)
-    assert assemble_conversations(format_turns(small_frame(spark, [], TURNS))).isEmpty()
+    assert_same_rows(format_conversations(small_frame(spark, rows, TURNS)).drop("segments"), expected)
+    assert format_conversations(small_frame(spark, [], TURNS)).isEmpty()
+
+
+def test_a_conversation_is_made_of_the_segments_of_its_turns(spark):
+    roles = itertools.cycle(["user", "assistant"] * 4 + [None, "<text>"])
+    rows = [(place // 4 or None, place % 4, next(roles), text) for place, text in enumerate(AWKWARD_TEXTS)]
+    turns, expected = small_frame(spark, rows, TURNS), {}
+    for row in sorted(format_turns(turns).collect(), key=lambda row: row.turn):
+        expected.setdefault((row.conv_id, row.valid), []).extend(row.segments)
+    examples = format_conversations(turns, block_bits=2).collect()
+    assert {(row.conv_id, row.valid): row.segments for row in examples} == expected
+    assert len(examples) == len(expected) and {row.valid for row in examples} == {True, False}
+    assert format_turns(small_frame(spark, [], TURNS)).isEmpty()
+
+
+def test_the_texts_are_shuffled_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    turns = session.range(100, numPartitions=2).selectExpr(
+        "id div 2 AS conv_id", "id % 2 AS turn", "'user' AS role", "string(id) AS text"
+    )
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", physical_plan(format_conversations(turns)))
+    # Steps, blocks and verdicts of the machine, and the buffers in which the turns are gathered.
+    assert len(shuffled) == 4 and not re.search(r"\b(text|turns|segments)#", " ".join(shuffled))
 
 
 def test_another_template_changes_grammar_markers_and_mask(spark):
@@ -69,7 +93,7 @@ def test_another_template_changes_grammar_markers_and_mask(spark):
         close_turn="]]",
     )
     rows = [(1, 0, "model", "a]]"), (1, 1, "tool", "b"), (1, 2, "model", "c")]
-    example = assemble_conversations(format_turns(small_frame(spark, rows, TURNS), template)).first()
+    example = format_conversations(small_frame(spark, rows, TURNS), template).first()
     assert example.valid and example.formatted == "[[model::a\\3]][[tool::b]][[model::c]]"
     assert [segment.text for segment in example.segments if segment.loss] == ["a\\3", "]]", "c", "]]"]
 

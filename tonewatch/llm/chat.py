@@ -94,22 +94,28 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate(), bloc
     Turn numbers may have gaps. A null role or text is empty. A null or unknown role, and a null or repeated turn
     number, are rejected. Turns without a number come last. Rows without an id form one conversation.
     """
-    turns = turns.select("conv_id", F.col("turn").cast("long"), F.col("role").cast("string"), "text")
-    lowest, highest = turns.agg(F.coalesce(F.min("turn"), F.lit(0)), F.coalesce(F.max("turn"), F.lit(0))).first()
-    unnumbered = min(highest + 1, (1 << 63) - 1)
-    turns = turns.withColumn("at", _place(F.col("conv_id"), F.coalesce("turn", F.lit(unnumbered))))
+    turns, states = _validate(turns, template, block_bits)
+    segments = _segments(template, F.struct("role", "text"), F.col("leaves_start"))
+    return turns.join(states, "at").select("conv_id", "turn", "role", "state", "valid", segments.alias("segments"))
 
-    speaker = F.when((F.count("*") == 1) & (F.count("turn") == 1), F.min("role"))
-    steps = turns.groupBy("at").agg(speaker.alias("role")).select("at", _moves(template, F.col("role")).alias("moves"))
-    names = F.lit(template.states)
-    return turns.join(_run_machine(steps, lowest, unnumbered, len(template.states), block_bits), "at").select(
-        "conv_id",
-        "turn",
-        "role",
-        names[F.col("after")].alias("state"),
-        names[F.col("final")].isin(*template.accepting).alias("valid"),
-        _segments(template, leaves_start=F.col("before") == 0).alias("segments"),
-    )
+
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), block_bits: int = BLOCK_BITS
+) -> DataFrame:
+    """One training example per conversation: ``valid``, all ``segments`` in order, and their joined ``formatted`` text.
+
+    Input and odd cases are those of ``format_turns``, and turns with the same number are ordered by role and text.
+    The texts are shuffled once, without their markers, and the machine's verdict joins them where they are.
+    An example is a single row and has to fit in memory; for conversations beyond that, use ``format_turns``.
+    """
+    turns, states = _validate(turns, template, block_bits)
+    key = F.struct(F.col("at.conversation").alias("conv_id")).alias("key")
+    spoken = F.struct(F.col("turn").isNull(), "turn", "role", "text")
+    gathered = turns.groupBy(key).agg(F.sort_array(F.collect_list(spoken)).alias("turns"))
+    judged = gathered.join(states.where("leaves_start").select(key, "valid"), "key")
+    segments = F.flatten(F.transform("turns", lambda turn, place: _segments(template, turn, place == 0)))
+    examples = judged.select("key.conv_id", "valid", segments.alias("segments"))
+    return examples.withColumn("formatted", F.array_join("segments.text", ""))
 
 
 def assemble_conversations(formatted_turns: DataFrame) -> DataFrame:
@@ -126,6 +132,24 @@ def assemble_conversations(formatted_turns: DataFrame) -> DataFrame:
     return examples.withColumn("formatted", F.array_join("segments.text", ""))
 
 
+def _validate(turns: DataFrame, template: ChatTemplate, block_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The turns, each ``at`` its place, and for each place its ``state``, ``valid`` and whether it ``leaves_start``."""
+    turns = turns.select("conv_id", F.col("turn").cast("long"), F.col("role").cast("string"), "text")
+    lowest, highest = turns.agg(F.coalesce(F.min("turn"), F.lit(0)), F.coalesce(F.max("turn"), F.lit(0))).first()
+    unnumbered = min(highest + 1, (1 << 63) - 1)
+    turns = turns.withColumn("at", _place(F.col("conv_id"), F.coalesce("turn", F.lit(unnumbered))))
+
+    speaker = F.when((F.count("*") == 1) & (F.count("turn") == 1), F.min("role"))
+    steps = turns.groupBy("at").agg(speaker.alias("role")).select("at", _moves(template, F.col("role")).alias("moves"))
+    names = F.lit(template.states)
+    return turns, _run_machine(steps, lowest, unnumbered, len(template.states), block_bits).select(
+        "at",
+        names[F.col("after")].alias("state"),
+        names[F.col("final")].isin(*template.accepting).alias("valid"),
+        (F.col("before") == 0).alias("leaves_start"),
+    )
+
+
 def _place(conversation: Column, index: Column) -> Column:
     """As a struct, the key also matches where the id is null."""
     return F.struct(conversation.alias("conversation"), index.cast("long").alias("index"))
@@ -169,13 +193,13 @@ def _run_machine(steps: DataFrame, lowest: int, highest: int, n_states: int, blo
     )
 
 
-def _segments(template: ChatTemplate, leaves_start: Column) -> Column:
+def _segments(template: ChatTemplate, turn: Column, leaves_start: Column) -> Column:
     def segment(kind: str) -> Column:
         is_content = kind in ("role", "text")
-        text = template.escape(F.coalesce(F.col(kind), F.lit(""))) if is_content else F.lit(getattr(template, kind))
+        text = template.escape(F.coalesce(turn[kind], F.lit(""))) if is_content else F.lit(getattr(template, kind))
         trained = [role for role, kinds in template.loss.items() if kind in kinds]
-        loss = F.coalesce(F.col("role").isin(trained), F.lit(False))
+        loss = F.coalesce(turn["role"].isin(trained), F.lit(False))
         return F.struct(F.lit(kind).alias("kind"), text.alias("text"), loss.alias("loss"))
 
-    turn = F.array(*map(segment, ("open_turn", "role", "open_text", "text", "close_turn")))
-    return F.concat(F.when(leaves_start, F.array(segment("open_chat"))).otherwise(F.array()), turn)
+    marked = F.array(*map(segment, ("open_turn", "role", "open_text", "text", "close_turn")))
+    return F.concat(F.when(leaves_start, F.array(segment("open_chat"))).otherwise(F.array()), marked)
