@@ -3,9 +3,11 @@
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.llm.support import smallest_ids
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, physical_plan
+from tonewatch.llm.dataflow import in_tiles
 from tonewatch.llm.embedding_duplicates import IndexPlan, group_similar_vectors
 from tonewatch.llm.kernels.quantisation import Quantiser, unit_rows
 from tonewatch.llm.queries import similar_vector_groups
@@ -65,5 +67,12 @@ def test_a_hot_crowd_copies_and_unusable_vectors(spark):
     assert_same_rows(grouped.where("key = 'mine'").select("vec_id", "n_links", "component_id"), expected)
 
 
+def test_wide_rows_get_the_same_tiles_without_a_shuffle(spark):
+    rows = spark.range(300).selectExpr("id AS node", "least(id div 11, 9) AS cell", "id % 3 = 0 OR id < 11 AS is_probe")
+    narrow, wide = (in_tiles(rows, ["cell"], F.lit(1), 20, wide=flag) for flag in (False, True))
+    assert sorted(wide.collect()) == sorted(narrow.collect())
+    assert "hashpartitioning" not in physical_plan(wide)
+
+
 def test_no_vectors_give_no_rows(spark):
     assert group_similar_vectors(small_frame(spark, [], SCHEMA)).isEmpty()

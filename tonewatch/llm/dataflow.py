@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonewatch.operators.frames import broadcast_if_small
 from tonewatch.session import materialize, session_settings, shared_root
 
 STEP_SETTINGS = {
@@ -70,11 +71,14 @@ def summarise(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> Data
     return summary.select("_group.*", *summary.columns[1:])
 
 
-def in_tiles(rows: DataFrame, cell: Sequence[str], weight: Column, capacity: int) -> DataFrame:
+def in_tiles(rows: DataFrame, cell: Sequence[str], weight: Column, capacity: int, wide: bool = False) -> DataFrame:
     """Add ``tile`` so that each probe meets each target of its cell in exactly one tile of bounded size.
 
     ``is_probe`` tells the two sides apart. Both are hashed by ``node`` into slices of about ``capacity`` in
     ``weight``, and a row is repeated for each slice of the other side. Cells that lack a side are left out.
+
+    ``wide`` rows are worth an extra job that counts the cells, whose columns must then be of fixed width: if there
+    are few enough, their sizes are broadcast and the rows stay where they are.
     """
     is_probe = F.col("is_probe")
 
@@ -82,9 +86,10 @@ def in_tiles(rows: DataFrame, cell: Sequence[str], weight: Column, capacity: int
         return F.ceil(F.sum(F.when(side, weight)) / capacity)
 
     sizes = summarise(rows, cell, slices(is_probe).alias("_probes"), slices(~is_probe).alias("_targets"))
+    sizes = sizes.dropna(subset=["_probes", "_targets"])
     probes, targets, other = F.col("_probes"), F.col("_targets"), F.col("_other")
     own = F.pmod(F.xxhash64("node"), F.when(is_probe, probes).otherwise(targets))
-    repeated = rows.join(sizes.dropna(subset=["_probes", "_targets"]), list(cell)).withColumn(
+    repeated = rows.join(broadcast_if_small(sizes) if wide else sizes, list(cell)).withColumn(
         "_other", F.explode(F.sequence(F.lit(0), F.when(is_probe, targets).otherwise(probes) - 1))
     )
     number = F.when(is_probe, own * targets + other).otherwise(other * targets + own).alias("number")

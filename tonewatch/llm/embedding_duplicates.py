@@ -65,7 +65,7 @@ def group_similar_vectors(
     rows = vectors.select(
         key,
         F.col(id_column).alias("id"),
-        F.struct(F.col(label).alias("label"), F.size(embedding).alias("width")).alias("family"),
+        content_key(label, F.size(embedding)).alias("family"),
         F.when(usable, F.col(embedding)).alias("vector"),
     )
     alike = (F.first(name).alias(name) for name in ("family", "vector"))
@@ -87,7 +87,8 @@ def _is_usable(vector: Column, label: Column) -> Column:
 
 
 def _search(nodes: DataFrame, min_cosine: float, plan: IndexPlan, store: Store) -> DataFrame:
-    largest, width = nodes.groupBy("family").count().agg(F.max("count"), F.max("family.width")).first()
+    families = nodes.groupBy("family", F.size("vector").alias("width")).count()
+    largest, width = families.agg(F.max("count"), F.max("width")).first()
     if not largest:
         return small_frame(nodes.sparkSession, [], LINK_SCHEMA)
     drawn = first_rows(nodes.select("key", "vector"), ["key"], plan.sample_rows).toArrow().sort_by("key")
@@ -100,8 +101,8 @@ def _search(nodes: DataFrame, min_cosine: float, plan: IndexPlan, store: Store)
         return _link_tile(tile, Quantiser(**shared.value), min_cosine)
 
     encoded = store(_encode(nodes, shared, probes))
-    tiles = in_tiles(_entries_and_probes(encoded), ["family", "list"], F.lit(1), plan.tile_rows)
-    return tiles.groupBy("tile").applyInArrow(link, LINK_SCHEMA)
+    tiles = in_tiles(_entries_and_probes(encoded), ["family", "list"], F.lit(1), plan.tile_rows, wide=True)
+    return tiles.drop("family").groupBy("tile").applyInArrow(link, LINK_SCHEMA)
 
 
 def _unit_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -132,7 +133,8 @@ def _entries_and_probes(encoded: DataFrame) -> DataFrame:
     filed = encoded.withColumn("home", F.col("lists")[0])
     entries = filed.withColumns({"list": F.col("home"), "is_probe": F.lit(False)})
     probes = filed.withColumn("list", F.explode("lists")).where(F.col("list") <= F.col("home"))
-    return entries.unionByName(probes.withColumn("is_probe", F.lit(True))).drop("lists")
+    uncoded = probes.drop("code", "error").withColumn("is_probe", F.lit(True))
+    return entries.unionByName(uncoded, allowMissingColumns=True).drop("lists")
 
 
 def _link_tile(tile: pa.Table, quantiser: Quantiser, min_cosine: float) -> pa.Table:
