@@ -118,20 +118,6 @@ def format_conversations(
     return examples.withColumn("formatted", F.array_join("segments.text", ""))
 
 
-def assemble_conversations(formatted_turns: DataFrame) -> DataFrame:
-    """One training example per conversation: ``valid``, all ``segments`` in order, and their joined ``formatted`` text.
-
-    Turns with the same number are ordered by role and text. An example is a single row and has to fit in memory;
-    for conversations beyond that, write out the rows of ``format_turns``.
-    """
-    turn = F.struct(F.col("turn").isNull(), "turn", "role", "segments")
-    gathered = formatted_turns.groupBy("conv_id", "valid").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    # Turns that share the first number have each opened the chat.
-    segments = F.filter(F.flatten("turns.segments"), lambda part, place: (part["kind"] != "open_chat") | (place == 0))
-    examples = gathered.select("conv_id", "valid", segments.alias("segments"))
-    return examples.withColumn("formatted", F.array_join("segments.text", ""))
-
-
 def _validate(turns: DataFrame, template: ChatTemplate, block_bits: int) -> tuple[DataFrame, DataFrame]:
     """The turns, each ``at`` its place, and for each place its ``state``, ``valid`` and whether it ``leaves_start``."""
     turns = turns.select("conv_id", F.col("turn").cast("long"), F.col("role").cast("string"), "text")
