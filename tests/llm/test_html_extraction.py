@@ -27,6 +27,9 @@ LAYOUTS = [
     f"<table><tr><td>{MENU}<td>{STORY}<tr><td><a href=/a>About</a> | <a href=/b>Contact</a></table>",
     f"<article>{STORY.replace('<p>Yes', f'<div class=ad-slot>{NOISE}</div><p hidden>{NOISE}</p><p>Yes')}</article>",
     f'<title>No</title><script>"<p>{NOISE}</p>"</script><style>p{{}}</style><!-- {NOISE} --><ARTICLE>{STORY}',
+    f'<div class="layout sidebar-right"><article>{STORY}</article><div class="sidebar"><p>{NOISE}</div></div>',
+    f'<main><article class="post comments-open">{STORY}<div id="comments"><article><p>{NOISE}</article></div>',
+    f'<div class="promo"><article><h1>Read this</h1><p>{NOISE}</article></div><article>{STORY}</article>',
 ]
 DETAILS = {
     None: "",

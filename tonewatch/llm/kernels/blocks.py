@@ -87,16 +87,23 @@ class _Element(NamedTuple):
     heading: int = 0
     linked: bool = False
     silent: bool = False
+    place: tuple[int, int] = (0, 0)
 
 
 def split_blocks(html: str) -> list[Block]:
-    """The visible text of a page in blocks, with references decoded and white space folded."""
+    """The visible text of a page in blocks, with references decoded and white space folded.
+
+    A name such as "sidebar-right" or "comments-open" may describe the layout around an article. The names around
+    the first headed article are therefore ignored if they alone would turn most of the page's prose into furniture.
+    """
     # The parser raises on unknown marked sections and on absurdly long numbers. A browser sees a comment and U+FFFD.
     readable = HUGE_REFERENCE.sub("&#0", html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
-    parser = _BlockParser()
-    parser.feed(readable)
-    parser.close()
-    return parser.blocks
+    page = _parse(readable)
+    if page.around_headline:
+        unwrapped = _parse(readable, page.around_headline)
+        if _words_from(Zone.ARTICLE, unwrapped.blocks) > 2 * _words_from(Zone.UNMARKED, page.blocks):
+            return unwrapped.blocks
+    return page.blocks
 
 
 def block_features(blocks: Sequence[Block]) -> np.ndarray:
@@ -121,12 +128,29 @@ def block_features(blocks: Sequence[Block]) -> np.ndarray:
     )
 
 
+def _parse(html: str, unnamed: frozenset[tuple[int, int]] = frozenset()) -> _BlockParser:
+    parser = _BlockParser(unnamed)
+    parser.feed(html)
+    parser.close()
+    return parser
+
+
+def _words_from(zone: Zone, blocks: Sequence[Block]) -> int:
+    return sum(block.words for block in blocks if block.zone >= zone)
+
+
 class _BlockParser(HTMLParser):
-    """Keeps the open elements only to know each text's surroundings. Unclosed and stray tags are tolerated."""
+    """Keeps the open elements only to know each text's surroundings. Unclosed and stray tags are tolerated.
+
+    Elements go by their line and column. The names of the ``unnamed`` ones are ignored, and ``around_headline`` has
+    those that enclose the first article's headline, if that lies in furniture.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, unnamed: frozenset[tuple[int, int]]) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
+        self.around_headline: frozenset[tuple[int, int]] | None = None
+        self._unnamed = unnamed
         self._open, self._open_tags = [_Element()], Counter()
         self._parts: list[tuple[str, _Element]] = []
         self._after_break = False
@@ -144,14 +168,18 @@ class _BlockParser(HTMLParser):
             self.handle_endtag(innermost)
         outer, attributes = self._open[-1], dict(attrs)
         hidden = "hidden" in attributes or INVISIBLE_STYLE.search(attributes.get("style") or "") is not None
+        zone = _zone(tag, {} if self.getpos() in self._unnamed else attributes, outer.zone)
+        if tag == "h1" and self._open_tags["article"] and self.around_headline is None:
+            self.around_headline = frozenset(element.place for element in self._open if zone == Zone.FURNITURE)
         self._open_tags[tag] += 1
         self._open.append(
             _Element(
                 tag,
-                _zone(tag, attributes, outer.zone),
+                zone,
                 int(tag[1]) if tag in HEADINGS else outer.heading,
                 outer.linked or tag == "a" and "href" in attributes,
                 outer.silent or hidden or tag in SILENT_TAGS,
+                self.getpos(),
             )
         )
 
