@@ -6,10 +6,13 @@ from hypothesis import strategies as st
 
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, prose
 from tests.support import brute_force
+from tests.support.compare import assert_same_rows, shuffled_bytes
+from tonewatch.llm import dataflow, decontamination
 from tonewatch.llm.decontamination import find_contamination
 from tonewatch.llm.kernels.alignment import GAP, MATCH, MISMATCH, align
 from tonewatch.llm.queries import benchmark_leaks
 from tonewatch.operators.frames import small_frame
+from tonewatch.session import materialize, session_settings
 
 ITEMS = "item_id bigint, text string"
 WORDS = st.lists(st.integers(0, 3), max_size=14)
@@ -60,3 +63,29 @@ def test_the_query_flags_the_documents_of_the_sample_that_hold_an_item(spark, sa
     flagged = {row.doc_id for row in found if row.contaminated}
     assert len(found) == len(documents) and verbatim and verbatim <= flagged
     assert all(row.score >= 0.5 for row in found if row.contaminated)
+
+
+def test_clean_texts_are_not_shuffled_when_the_suspects_are_too_many_to_broadcast(spark, tmp_path, monkeypatch):
+    item, shuffled = " ".join(f"word{place}" for place in range(30)), []
+    texts = [f"{prose(n, 600)} {'' if n % 50 else item}" for n in range(400)]
+    small_frame(spark, enumerate(texts), DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    small_frame(spark, [(1, item)], ITEMS).write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    def measured(rows):
+        shuffled.append(shuffled_bytes(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(dataflow, "materialize", measured)
+    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "64k"}
+    with session_settings(spark, as_if_large):
+        found = measured(benchmark_leaks(spark, str(tmp_path)))
+    assert_same_rows(found.select("doc_id", "contaminated"), [(n, n % 50 == 0) for n in range(400)])
+    assert all(shuffled) and sum(shuffled) < sum(map(len, texts)) / 10
+
+
+def test_clean_texts_that_slip_through_a_full_filter_stay_clean(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "SUSPECT_FILTER_CELLS", 1)
+    item = prose(1, 20)
+    documents = small_frame(spark, [(n, item if n % 2 else "nothing to see here") for n in range(400)], DOCUMENTS)
+    found = find_contamination(documents, small_frame(spark, [(1, item)], ITEMS))
+    assert_same_rows(found.select("doc_id", "contaminated"), [(n, n % 2 == 1) for n in range(400)])

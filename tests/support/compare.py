@@ -3,6 +3,7 @@
 import importlib
 import io
 import math
+import re
 from contextlib import redirect_stdout
 from functools import partial
 
@@ -67,6 +68,13 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_bytes(rows: DataFrame) -> float:
+    """Compute a frame, and add up the sizes that its final plan reports for its shuffles."""
+    rows.collect()
+    sizes = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=([\d.]+) (\w)", physical_plan(rows))
+    return sum(float(size) * 1024 ** "BKMG".index(unit) for size, unit in sizes)
+
+
 def _sort_key(value) -> tuple:
     return (False,) if value is None else (True, round(value, 7) if isinstance(value, float) else value)
 

@@ -1,7 +1,8 @@
 """Find benchmark items in training documents: rare n-grams seed a join, and local alignment scores each meeting.
 
 A bit filter of bounded size passes on only the n-grams that may occur in the benchmark. Everything after that is an
-ordinary join, so the benchmark may be of any size, and texts are aligned only around their seeds.
+ordinary join, so the benchmark may be of any size, and texts are aligned only around their seeds. A second such
+filter keeps the texts without seeds out of the shuffle.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonewatch.llm.dataflow import attach, content_key, keep, summarise, working_tables
@@ -27,6 +28,8 @@ WORDS_ONLY = byte_classes(separators=string.whitespace + string.punctuation)
 WIDE_SEPARATORS = r"[\x{A0}¡«»¿\x{2000}-\x{206F}\x{3000}-\x{3003}]"
 FILTER_BYTES_PER_NGRAM = 256
 MAX_FILTER_BYTES = 1 << 25
+# Each million suspects lets about 1.5% of the other texts through.
+SUSPECT_FILTER_CELLS = 1 << 20
 MATCH_TYPE = pa.struct({"item": pa.binary(), "score": pa.float64(), "start_word": pa.int64(), "end_word": pa.int64()})
 
 
@@ -74,8 +77,9 @@ def find_contamination(
         seeded = hits.join(_rare_seeds(item_grams, hits, matching), "gram")
         meetings = seeded.groupBy("key", "item").agg(F.sort_array(F.collect_set("position")).alias("seeds"))
         candidates = F.collect_list(F.struct("item", "words", "seeds")).alias("candidates")
-        suspects = meetings.join(items.select("item", "words"), "item").groupBy("key").agg(candidates)
-        aligned = texts.join(store(suspects), "key").mapInArrow(
+        suspects = store(meetings.join(items.select("item", "words"), "item").groupBy("key").agg(candidates))
+        suspect_texts = _possible_suspects(texts, suspects).join(suspects, "key")
+        aligned = suspect_texts.mapInArrow(
             partial(_align_candidates, matching),
             "key binary, matches array<struct<item binary, score double, start_word long, end_word long>>",
         )
@@ -109,12 +113,18 @@ def _bit_filter(item_grams: DataFrame) -> np.ndarray:
     """A power of two of 64-bit cells, with the bit set that the low bits of each n-gram's hash address."""
     wanted_bytes = min(max(item_grams.count(), 1) * FILTER_BYTES_PER_NGRAM, MAX_FILTER_BYTES)
     cells = np.zeros(1 << (wanted_bytes // 8 - 1).bit_length(), np.int64)
-    cell = F.shiftright("gram", 6).bitwiseAND(len(cells) - 1).alias("cell")
-    used = item_grams.groupBy(cell).agg(F.expr("bit_or(shiftleft(1L, int(gram & 63)))").alias("bits")).toArrow()
+    cell, bit = _filter_address(F.col("gram"), len(cells))
+    used = item_grams.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
     cells[used["cell"].to_numpy()] = used["bits"].to_numpy()
     return cells
 
 
+def _filter_address(hashed: Column, n_cells: int) -> tuple[Column, Column]:
+    """The number of a hash's cell in a bit filter, and the mask of its bit there."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    return F.shiftright(hashed, 6).bitwiseAND(n_cells - 1), bit
+
+
 def _filtered_ngrams(texts: DataFrame, bit_filter: np.ndarray, matching: Matching) -> DataFrame:
     shared_filter = texts.sparkSession.sparkContext.broadcast(bit_filter)
 
@@ -139,6 +149,13 @@ def _rare_seeds(item_grams: DataFrame, hits: DataFrame, matching: Matching) -> D
     return limited.where(F.col("seen").between(1, F.col("limit"))).select("item", "gram")
 
 
+def _possible_suspects(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The texts of all suspects and of a few others, picked without a shuffle by a bit filter of bounded size."""
+    cell, bit = _filter_address(F.xxhash64("key"), SUSPECT_FILTER_CELLS)
+    used = suspects.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
+    return texts.join(F.broadcast(used), (cell == F.col("cell")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
+
+
 def _align_candidates(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches, "text"):
         documents = zip(_split_words(chunk["text"]).per_text(), chunk["candidates"])
