@@ -7,6 +7,8 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
 from tonewatch.model.classifier import MulticlassClassifier
@@ -43,6 +45,12 @@ def test_a_saved_mllib_pipeline_scores_as_mllib_does(spark, odd_dir, work):
         from_mllib(fitted)
 
 
+def test_a_fitted_mllib_pipeline_scores_in_a_session_that_has_observed_a_query(spark, odd_dir):
+    corpus = Inputs(spark, odd_dir).corpus()
+    n_rows = corpus.observe(Observation(), F.count("*")).count()
+    assert len(fit_mllib(corpus, ["the"], num_features=500).transform(corpus).select("prediction").collect()) == n_rows
+
+
 def test_a_save_in_either_format_leaves_no_older_model_loadable(spark, tmp_path, model):
     path, tweets = str(tmp_path), spark.sql("SELECT 'The NASTY one' AS tweet")
     for version, mllib in enumerate((False, True, True, False), start=1):

@@ -28,6 +28,9 @@ def fit_mllib(corpus: DataFrame, stop_words: Iterable[str], num_features: int =
     idf = IDF(inputCol="term_counts", outputCol="features").fit(hashed)
     regression = LogisticRegression(labelCol="sentiment", family="binomial")
     fitted = fit_regression(regression, idf.transform(hashed), idf.numDocs + sum(idf.docFreq))
+    # Scoring ships the model to the tasks. Its training summary holds the session, which cannot be serialised once it
+    # has observed a query, and Python offers no way to drop a summary.
+    fitted._java_obj.setSummary(JavaWrapper._new_java_obj("scala.Option.empty"))
     return PipelineModel([*preparation, idf, fitted])
 
 
