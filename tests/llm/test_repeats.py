@@ -2,6 +2,7 @@
 
 import hashlib
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, edited, outside, prose, repeated_spans
 from tests.support.compare import assert_same_rows
+from tonewatch.llm import repeats
 from tonewatch.llm.kernels.arrays import flat_bytes
 from tonewatch.llm.kernels.bwt import MergedTransforms, transform
 from tonewatch.llm.kernels.passages import cut_passages
@@ -59,6 +61,21 @@ def test_the_merge_finds_exactly_the_repeated_windows_and_keeps_each_shard_in_or
     assert all((np.diff(intervals.rows[shard_of == shard]) > 0).all() for shard in range(len(shards)))
 
 
+def test_the_merge_of_a_full_bucket_reaches_400_bytes_in_five_passes():
+    texts = [prose(seed, 150) for seed in range(100)]
+    shards = [[text.encode() for text in texts], [edited(text, seed, 2).encode() for seed, text in enumerate(texts)]]
+    sizes = np.array([sum(len(string) + 1 for string in shard) for shard in shards])
+    merged = MergedTransforms(transforms_of(shards), sizes, np.zeros(2, bool))
+    with mock.patch.object(merged, "_refine", wraps=merged._refine) as refine:
+        intervals = merged.repeated_intervals(400)
+
+    strings = enumerate(shards[0] + shards[1])
+    windows = {(n, len(text) - at): text[at : at + 400] for n, text in strings for at in range(len(text) - 399)}
+    seen = Counter(windows.values())
+    assert set(zip(*merged.locate(intervals.rows))) == {place for place, data in windows.items() if seen[data] > 1}
+    assert refine.call_count <= 5
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("ab", min_size=6, max_size=40), min_size=1, max_size=5), st.integers(1, 6))
 def test_every_window_lies_in_one_passage_and_equal_windows_share_their_anchor(texts, anchor_bytes):
@@ -100,6 +117,28 @@ def test_spans_and_remainders_equal_brute_force(spark, bucket_bytes):
         assert row.kept_text == (row.text and "".join(piece.decode(errors="ignore") for piece in pieces))
 
 
+def test_the_overlaps_within_a_long_repeat_are_merged_once(spark, monkeypatch):
+    merge, merged_symbols = repeats._merge_shards, spark.sparkContext.accumulator(0)
+
+    def counting_merge(shards, window):
+        merged_symbols.add(sum(map(len, shards["symbols"].to_pylist())))
+        return merge(shards, window)
+
+    monkeypatch.setattr(repeats, "_merge_shards", counting_merge)
+    shared = prose(6, 5_000)
+    texts = [f"{prose(7, 80)} {shared}", f"{edited(shared, 1, 2)} {prose(8, 80)}", shared[9_000:9_500]]
+    found = remove_repeats(small_frame(spark, enumerate(texts), DOCUMENTS), bucket_bytes=1 << 14).sort("doc_id")
+    assert [[tuple(span) for span in row.spans] for row in found.collect()] == repeated_spans(texts, 400)
+    assert 1 < merged_symbols.value / len(shared.encode()) < 1.6
+
+
+@pytest.mark.parametrize("window", [1, 2, 7])
+def test_short_windows_whose_passages_overlap_by_chance_equal_brute_force(spark, window):
+    texts = [*ODD_TEXTS, *(prose(seed % 9, 6) for seed in range(12))]
+    found = remove_repeats(small_frame(spark, enumerate(texts), DOCUMENTS), window).sort("doc_id")
+    assert [[tuple(span) for span in row.spans] for row in found.collect()] == repeated_spans(texts, window)
+
+
 def test_the_query_reports_sizes_and_digests_at_400_bytes(spark, tmp_path):
     original = prose(4, 600)
     texts = [None, original, edited(original, 1, 4), prose(5, 100), "q" * 400, "r" * 401]
