@@ -148,3 +148,20 @@ def test_the_query_reports_sizes_and_digests_at_400_bytes(spark, tmp_path):
         size, kept = len((text or "").encode()), b"".join(outside(text, spans))
         expected.append((number, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
     assert_same_rows(repeated_span_digests(spark, str(tmp_path)), expected)
+
+
+def test_a_shared_passage_is_cut_from_400_bytes_on_whatever_its_number_of_words(spark, tmp_path):
+    short, long = (prose(seed, 200, ("ka", "lo", "mi"))[:size] for seed, size in ((1, 399), (2, 400)))
+    assert min(len(short.split()), len(long.split())) > 50
+    clean = prose(3, 300)
+    texts = [f"<{short}>", f"[{short}]", f"<{long}>", f"[{long}]", clean]
+    small_frame(spark, enumerate(texts), DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (0, 401, 0, 0, texts[0]),
+        (1, 401, 0, 0, texts[1]),
+        (2, 402, 400, 1, "<>"),
+        (3, 402, 400, 1, "[]"),
+        (4, len(clean.encode()), 0, 0, clean),
+    ]
+    digested = [(*counts, hashlib.sha256(kept.encode()).hexdigest()) for *counts, kept in expected]
+    assert_same_rows(repeated_span_digests(spark, str(tmp_path)), digested)
