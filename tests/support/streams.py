@@ -1,8 +1,14 @@
-"""Staging crashes of streaming jobs."""
+"""Staging crashes of streaming jobs, and counting their work."""
 
 from pathlib import Path
 
+from pyspark import Accumulator
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from tonewatch.model.classifier import Classifier
 from tonewatch.streaming.runner import RunOptions
+from tonewatch.streaming.scoring import Scorer, fixed_model
 
 
 def forget_last_commit(options: RunOptions) -> None:
@@ -11,3 +17,15 @@ def forget_last_commit(options: RunOptions) -> None:
     last = max(int(entry.name) for entry in commits.iterdir() if entry.name.isdigit())
     (commits / str(last)).unlink()
     (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+def counting_scorer(spark: SparkSession, model: Classifier) -> tuple[Scorer, Accumulator]:
+    """A scorer, and the number of texts that it has scored so far."""
+    scored = spark.sparkContext.accumulator(0)
+
+    def count(text: str | None) -> str | None:
+        scored.add(int(text is not None))
+        return text
+
+    counted = F.udf(count, "string", useArrow=False).asNondeterministic()
+    return lambda messages: fixed_model(model)(messages.withColumn("text", counted("text"))), scored

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, run_sql, sql_of
-from tests.support.streams import forget_last_commit
+from tests.support.streams import counting_scorer, forget_last_commit
 from tests.support.tables import START, log_of, payload
 from tonewatch.jobs.score import rejects_of, score
 from tonewatch.model.store import save_next_version
@@ -20,7 +20,14 @@ from tonewatch.sources.topics import OFFSET_BITS
 from tonewatch.streaming.learning import start_online_training
 from tonewatch.streaming.live_tables import LIVE_TABLES
 from tonewatch.streaming.runner import RunOptions, follow, run_until_caught_up
-from tonewatch.streaming.scoring import FEW_MODELS, ServingModels, fixed_model, start_dead_letters, start_forwarding
+from tonewatch.streaming.scoring import (
+    FEW_MODELS,
+    ServingModels,
+    fixed_model,
+    start_dead_letters,
+    start_forwarding,
+    start_scoring,
+)
 from tonewatch.streaming.windows import producer_runs, toxicity_alerts
 from tonewatch.warehouse.catalog import Table
 
@@ -77,6 +84,28 @@ def test_a_half_written_batch_is_completed(spark, work, model, monkeypatch):
     assert_same_rows(table.read().select("msg_offset"), zip(range(6)))
 
 
+@pytest.mark.parametrize("stored", [0, 2, 5])
+def test_a_replay_scores_only_the_messages_that_the_table_lacks(spark, work, model, monkeypatch, stored):
+    table, write = work.table("predictions"), Table.write
+    work.topic().append_records(log_of(spark, *((offset, 0, NASTY) for offset in range(5)), (5, 0, None)))
+
+    def run(scorer):
+        run_until_caught_up(start_scoring(work.topic(), scorer, table, rejects_of(table), work.run_options()))
+
+    def write_some(self, rows):
+        write(self, rows.where(f"msg_offset < {stored}"))
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(Table, "write", write_some)
+        run(fixed_model(model))
+    scorer, scored = counting_scorer(spark, model)
+    run(scorer)
+    assert_same_rows(table.read().select("msg_offset", "id", "toxicity_prediction"), [(n, "7", 1) for n in range(5)])
+    assert_same_rows(rejects_of(table).read().select("msg_offset", "reason"), [(5, "empty")])
+    assert scored.value == 5 - stored
+
+
 def test_dead_letters_are_stored_once(work):
     rejects, records = work.table("rejects"), [(1, 0, b"{"), (2, 0, NICE)]
     run_with_crashes(work, lambda topic, options: start_dead_letters(topic, rejects, options), records)

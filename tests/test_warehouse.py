@@ -194,3 +194,14 @@ def test_small_upserts_are_folded_together_without_rewriting_a_large_table(spark
     for folder in superseded:
         shutil.rmtree(folder)
     assert_same_rows(totals.read().groupBy("total").count(), [(1, 19_999), (8, 1)])
+
+
+@pytest.mark.parametrize(
+    ("offered", "added"),
+    [([], []), ([1, 1], []), ([2, 2], [2, 2]), ([None], [None]), ([1, 2, 2, None], [2, 2, None])],
+)
+def test_missing_rows_are_appended_with_their_repeats_and_null_keys(spark, work, offered, added):
+    table = work.table("keys").create(TableSpec("key bigint"))
+    table.write(small_frame(spark, [(1,), (None,)], "key bigint"))
+    table.append_missing(small_frame(spark, zip(offered), "key bigint"), ["key"])
+    assert_same_rows(table.read(), zip([1, None, *added]))

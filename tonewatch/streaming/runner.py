stream_resume: stop decoding and scoring a batch's records over again

Symptom: After a crash the scoring job scored the replayed batch twice and shuffled its texts only to append nothing, and ordinary batches decoded some of their records twice.
Evidence: On 1.5 million records, the replay's bounds query and its anti-join each ran the model over the whole batch, and the join shuffled 30 MB. The two table writes raced to fill one cache and together read up to 772,046 rows for a batch of 497,334.
Fix: A replay compares keys first and scores only the missing messages; texts are joined only if a batch is partly stored. Rejects are written after the predictions, from the filled cache.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 627 -> 779 s, shuffle 0.30 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 5.06 GB, longest task 8 -> 20 s, peak JVM execution memory of a task 185 -> 117 MB; at 6 GB of input CPU 2466 -> 1972 s, shuffle 2.01 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 35.79 -> 29.82 GB, longest task 28 -> 33 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 639 -> 513 s, shuffle 0.31 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 5.09 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 185 -> 117 MB.

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tonewatch.paths import SharedPath
 from tonewatch.sources.topics import Intake, Topic
-from tonewatch.warehouse.catalog import Table
+from tonewatch.warehouse.catalog import Preparer, Table
 
 
 @dataclass(frozen=True)
@@ -36,12 +36,12 @@ class Batch:
     stream_id: str
     is_replay: bool
 
-    def append(self, rows: DataFrame, table: Table, keys: Sequence[str]) -> None:
+    def append(self, rows: DataFrame, table: Table, keys: Sequence[str], prepare: Preparer = lambda rows: rows) -> None:
         """Append rows derived from this batch, without doubling those that an earlier attempt stored."""
         if self.is_replay:
-            table.append_missing(rows, keys)
+            table.append_missing(rows, keys, prepare)
         else:
-            table.write(rows)
+            table.write(prepare(rows))
 
 
 def start(writer: DataStreamWriter, options: RunOptions) -> StreamingQuery:

@@ -15,7 +15,8 @@ from tonewatch.model.classifier import Classifier, score_by_time
 from tonewatch.model.store import ModelRegistry, load_model
 from tonewatch.operators.frames import spread
 from tonewatch.operators.messages import decode_records, invalid_records, valid_messages
-from tonewatch.session import cached, in_parallel
+from tonewatch.operators.traffic import with_day
+from tonewatch.session import cached
 from tonewatch.sources.topics import Topic
 from tonewatch.streaming.runner import Batch, RunOptions, follow
 from tonewatch.warehouse.catalog import PREDICTIONS, REJECTS, Table
@@ -35,6 +36,11 @@ def fixed_model(model: Classifier) -> Scorer:
     return partial(score_messages, model=model)
 
 
+def already_scored(messages: DataFrame) -> DataFrame:
+    """The scorer for messages that carry their verdicts."""
+    return messages
+
+
 def reloaded_model(spark: SparkSession, path: str) -> Scorer:
     """A scorer that reads the model folder before every batch, so that a retrained model takes over at once."""
     return lambda messages: score_messages(messages, load_model(spark, path))
@@ -73,8 +79,13 @@ def decode_batch(batch: Batch) -> DataFrame:
     return decoded.withColumn("payload", F.when(F.col("text").isNull(), F.col("payload")))
 
 
-def store_predictions(batch: Batch, scored: DataFrame, table: Table) -> None:
-    batch.append(prediction_rows(scored).withColumn("batch_no", F.lit(batch.number)), table, ["day", "msg_offset"])
+def store_predictions(batch: Batch, messages: DataFrame, table: Table, score: Scorer = already_scored) -> None:
+    """Score and append valid messages. In a replay, only those that the table lacks are scored."""
+
+    def predict(unstored: DataFrame) -> DataFrame:
+        return prediction_rows(score(unstored)).withColumn("batch_no", F.lit(batch.number))
+
+    batch.append(with_day(messages), table, ["day", "msg_offset"], predict)
 
 
 def store_rejects(batch: Batch, decoded: DataFrame, table: Table) -> None:
@@ -101,13 +112,9 @@ def start_scoring(
 
     def store(batch: Batch) -> None:
         with cached(decode_batch(batch).drop(*unused)) as decoded:
-            in_parallel(
-                spark,
-                [
-                    lambda: store_predictions(batch, score(valid_messages(decoded)), predictions),
-                    lambda: store_rejects(batch, decoded, rejects),
-                ],
-            )
+            # Side by side, both writes would find the cache empty and decode the same records on different executors.
+            store_predictions(batch, valid_messages(decoded), predictions, score)
+            store_rejects(batch, decoded, rejects)
             if on_stored:
                 on_stored(batch, decoded)
 

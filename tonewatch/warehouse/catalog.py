@@ -5,7 +5,7 @@ from __future__ import annotations
 import secrets
 import time
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonewatch.functions.quoting import sql_qualified_name, sql_string
-from tonewatch.operators.frames import align_schema, parse_schema
+from tonewatch.operators.frames import align_schema, parse_schema, partition_count
 from tonewatch.paths import SharedPath
 from tonewatch.session import in_parallel, session_settings
 
@@ -25,6 +25,9 @@ VERIFIED_MARKER = "_VERIFIED"
 # would also commit the files that a killed one has left there.
 STAGING_NUMBER = 1 + secrets.randbits(30)
 
+# Turns rows into those that a table stores, one for one and with the same keys.
+Preparer = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -98,8 +101,11 @@ class Table:
         with session_settings(rows.sparkSession, {"mapreduce.job.application.attempt.id": str(STAGING_NUMBER)}):
             align_schema(rows, self.spark.table(self.name).schema).write.insertInto(self.name, overwrite)
 
-    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append the rows whose keys the table doesn't hold. Only the part of it within their range is read."""
+    def append_missing(self, rows: DataFrame, keys: Sequence[str], prepare: Preparer = lambda rows: rows) -> None:
+        """Append the rows whose keys the table doesn't hold. Only the part of it within their range is read.
+
+        ``prepare`` is applied to the missing rows alone, so costly work that is left to it is not done in vain.
+        """
         if any(column.isPartition for column in self.spark.catalog.listColumns(self.name)):
             # An insert moves its files into place before it registers their partitions, and may have died in between.
             self.spark.catalog.recoverPartitions(self.name)
@@ -107,7 +113,10 @@ class Table:
         stored = self.read().select(*keys)
         for key, (lowest, highest) in zip(keys, bounds):
             stored = stored.where(F.col(key).between(lowest, highest))
-        self.write(rows.join(stored.distinct(), list(keys), "left_anti"))
+        # An insert nearly always stores all of its rows or none, and in both cases the keys alone need a shuffle.
+        n_keys, n_missing = _count_keys(rows.select(*keys), stored)
+        if n_missing:
+            self.write(prepare(rows if n_missing == n_keys else rows.join(stored.distinct(), list(keys), "left_anti")))
 
     def replace_days(self, rows: DataFrame, before: Mapping[date, int], after: Mapping[date, int]) -> None:
         """Make ``rows`` the content of some days, if those still have the row counts ``before`` and get ``after``.
@@ -164,6 +173,16 @@ class Table:
         return SharedPath(self.spark, next(row[1] for row in details if row[0] == "Location" and "/" in row[1]))
 
 
+def _count_keys(offered: DataFrame, stored: DataFrame) -> tuple[int, int]:
+    """How many different keys are offered, and how many of them are not stored."""
+    keys = offered.columns
+    both = offered.withColumn("_offered", F.lit(True)).union(stored.withColumn("_offered", F.lit(False)))
+    # Keys compress so well that Spark would otherwise gather them in a few large tasks.
+    by_key = both.repartition(partition_count(both) or 1, *keys).groupBy(*keys)
+    seen = by_key.agg(F.some("_offered").alias("_offered"), F.every("_offered").alias("_missing"))
+    return seen.agg(F.count_if("_offered"), F.count_if("_missing")).first()
+
+
 def _partition(folder_name: str) -> str:
     """The SQL clause for the partition in a folder such as ``day=2025-03-24``."""
     column, value = folder_name.split("=")
