@@ -4,6 +4,7 @@ import json
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, physical_plan
@@ -78,6 +79,20 @@ def test_published_offsets_are_dense_and_a_retried_delivery_is_stored_once(spark
     ]
 
 
+@pytest.mark.parametrize(
+    ("deliveries", "next_offset"), [([[]], 0), ([[None]], 0), ([[7, 9, 9, None, 2], [], [4]], 10)]
+)
+def test_appended_records_are_not_read_back_to_find_the_next_offset(spark, work, monkeypatch, deliveries, next_offset):
+    topic = work.topic()
+    with monkeypatch.context() as patch:
+        patch.delattr(DataFrameReader, "parquet")
+        for offsets in deliveries:
+            topic.append_records(log_of(spark, *((offset, 0, None) for offset in offsets)))
+    topic.publish(small_frame(spark, [("a",)], "payload string"))
+    assert_same_rows(topic.read(spark).where("payload IS NOT NULL").select("msg_offset"), [(next_offset,)])
+    assert topic.read(spark).count() == sum(map(len, deliveries)) + 1
+
+
 def test_a_failed_delivery_leaves_nothing_on_the_topic(spark, work):
     topic = work.topic()
     failing = log_of(spark, (1, 0, b"a"), (2, 0, b"b")).where("assert_true(msg_offset < 2, 'disk full') IS NULL")

@@ -11,7 +11,7 @@ from tests.support import brute_force
 from tests.support.compare import assert_same_rows, run_sql, sql_of
 from tests.support.streams import counting_scorer, forget_last_commit
 from tests.support.tables import START, log_of, payload
-from tonewatch.jobs.score import rejects_of, score
+from tonewatch.jobs.score import rejects_of, report_of, score
 from tonewatch.model.store import save_next_version
 from tonewatch.operators.messages import decode_messages
 from tonewatch.plans import streams
@@ -142,6 +142,28 @@ def test_live_tables_count_each_message_once_however_late(spark, work, model, re
     assert_same_rows(table.read(), [expected])
 
 
+@pytest.mark.parametrize(
+    ("report", "expected"),
+    [
+        ("hourly", [(minutes(-60), 1, 1, 1.0, 0), (START, 3, 2, 2 / 3, 0)]),
+        ("metrics", [(START.date(), 1, 2, 0, 0, 1, 1.0, 1.0, 1.0, 1.0)]),
+        ("tally", [("7", 3, 2, START, START, 2, "nice", 0)]),
+        ("partitions", [(0, START, 0, 4, 5, 1, 3), (1, START, 0, 0, 1, 1, 0)]),
+    ],
+)
+def test_a_report_uses_the_verdicts_of_the_scoring_job(spark, work, model, monkeypatch, report, expected):
+    table, (scorer, scored) = work.table("predictions"), counting_scorer(spark, model)
+    monkeypatch.setattr("tonewatch.jobs.score.open_scorer", lambda *_: scorer)
+    payloads = enumerate([NASTY, NASTY, NICE, payload("nasty", timestamp=str(minutes(-5))), None])
+    records = [(offset, 0, data) for offset, data in [*payloads, (1 << OFFSET_BITS, payload(None))]]
+    work.topic().append_records(log_of(spark, *records))
+    run_until_caught_up(score(spark, work.topic(), work.path("model"), table.name, work.run_options(), report=report))
+    assert_same_rows(report_of(table, report).read(), expected)
+    assert_same_rows(table.read().select("msg_offset", "toxicity_prediction"), enumerate([1, 1, 0, 1]))
+    assert_same_rows(rejects_of(table).read().select("reason"), [("empty",), ("no_text",)])
+    assert scored.value == 4
+
+
 def test_a_running_stream_picks_up_a_model_retrained_in_place(spark, work, model):
     table, model_path, topic = work.table("predictions"), work.save_model(model), work.topic()
     query = score(spark, topic, model_path, table.name, work.run_options("100 milliseconds"), refresh=True)

@@ -9,7 +9,14 @@ from tonewatch.model.store import ModelRegistry, holds_one_model, load_model
 from tonewatch.sources.topics import Topic
 from tonewatch.streaming.live_tables import LIVE_TABLES
 from tonewatch.streaming.runner import RunOptions
-from tonewatch.streaming.scoring import Scorer, ServingModels, fixed_model, reloaded_model, start_scoring
+from tonewatch.streaming.scoring import (
+    Scorer,
+    ServingModels,
+    already_scored,
+    fixed_model,
+    reloaded_model,
+    start_scoring,
+)
 from tonewatch.warehouse.catalog import Table
 
 
@@ -46,5 +53,8 @@ def score(
     ``report`` names one of the ``LIVE_TABLES`` to keep up to date in the same stream.
     """
     predictions, scorer = Table(spark, table_name), open_scorer(spark, model_path, refresh)
-    update = LIVE_TABLES[report].updater(spark, scorer, report_of(predictions, report).name) if report else None
-    return start_scoring(source, scorer, predictions, rejects_of(predictions), options, update)
+    if not report:
+        return start_scoring(source, scorer, predictions, rejects_of(predictions), options)
+    live = LIVE_TABLES[report]
+    update = live.updater(spark, already_scored, report_of(predictions, report).name)
+    return start_scoring(source, scorer, predictions, rejects_of(predictions), options, update, live.needs)

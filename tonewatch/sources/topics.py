@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.functions.clock import from_instant, time_literal, utc_now
@@ -119,9 +119,10 @@ class FolderTopic:
 
     def append_records(self, records: DataFrame) -> None:
         """Store records that already have offsets, which must be unique. They may come in any order."""
-        spark = records.sparkSession
-        head, draft = self._head(spark), self._draft(records)
-        end = _end_offset(spark.read.schema(LOG_SCHEMA).parquet(str(draft)))
+        spark, written = records.sparkSession, Observation()
+        observed = align_schema(records, LOG_SCHEMA).observe(written, F.max("msg_offset").alias("last"))
+        head, draft = self._head(spark), self._draft(observed)
+        end = _end_offset(written.get["last"])
         self._commit(spark, draft, head, max(end, head["next_offset"]), delivery=None)
 
     def _draft(self, records: DataFrame) -> SharedPath:
@@ -140,7 +141,8 @@ class FolderTopic:
     def _head(self, spark: SparkSession) -> dict:
         folder = self._folder(spark)
         if not (folder / HEAD_FILE).exists():
-            return {"next_offset": _end_offset(self.read(spark)) if folder.names() else 0, "delivery": None}
+            last = self.read(spark).agg(F.max("msg_offset")).first()[0] if folder.names() else None
+            return {"next_offset": _end_offset(last), "delivery": None}
         heads = json.loads((folder / HEAD_FILE).read_text())
         return heads["new" if (folder / heads["folder"]).exists() else "old"]
 
@@ -171,8 +173,7 @@ def partition_and_offset(msg_offset: Column) -> tuple[Column, Column]:
     return F.shiftright(msg_offset, OFFSET_BITS).cast("int"), msg_offset.bitwiseAND((1 << OFFSET_BITS) - 1)
 
 
-def _end_offset(records: DataFrame) -> int:
-    last = records.agg(F.max("msg_offset")).first()[0]
+def _end_offset(last: int | None) -> int:
     return 0 if last is None else last + 1
 
 

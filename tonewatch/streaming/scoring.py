@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,8 @@ FORWARDED_SCHEMA = "msg_offset bigint, ID string, text string, probability doubl
 FEW_MODELS = 4
 # Every task writes files of its own, so a trickle of messages is not shared out.
 MIN_TASK_RECORDS = 3_000
+# Neither predictions nor rejects are stored with these, so a batch keeps them only for a reader that needs them.
+OPTIONAL_COLUMNS = ("sentiment", "sent_at", "margin", "probability")
 
 # Adds ``margin``, ``probability``, ``prediction`` and ``model_version`` to a batch of valid messages.
 Scorer = Callable[[DataFrame], DataFrame]
@@ -99,26 +101,33 @@ def start_scoring(
     rejects: Table,
     options: RunOptions,
     on_stored: Callable[[Batch, DataFrame], None] | None = None,
+    needs: Sequence[str] = ("sentiment", "sent_at"),
 ) -> StreamingQuery:
     """Append each valid message to ``predictions`` and each other record to ``rejects``, exactly once.
 
     The tables are created if missing and must be fed by this topic only, because offsets identify their rows.
     ``on_stored`` gets each batch and its decoded records once they are in both tables, before the position is stored.
+    The records carry their ``prediction`` and ``model_version``, and those of the ``OPTIONAL_COLUMNS`` in ``needs``.
     """
     spark = predictions.spark
     predictions.create(PREDICTIONS)
     rejects.create(REJECTS)
-    unused = () if on_stored else ("sentiment", "sent_at")
+    unused = [name for name in OPTIONAL_COLUMNS if not on_stored or name not in needs]
 
     def store(batch: Batch) -> None:
         with cached(decode_batch(batch).drop(*unused)) as decoded:
             # Side by side, both writes would find the cache empty and decode the same records on different executors.
             store_predictions(batch, valid_messages(decoded), predictions, score)
             store_rejects(batch, decoded, rejects)
-            if on_stored:
-                on_stored(batch, decoded)
 
-    return follow(spark, topic, store, options)
+    def store_and_pass_on(batch: Batch) -> None:
+        """The verdicts have two readers here, so they are cached with the records."""
+        with cached(score(decode_batch(batch)).drop(*unused)) as scored:
+            store_predictions(batch, valid_messages(scored), predictions)
+            store_rejects(batch, scored, rejects)
+            on_stored(batch, scored)
+
+    return follow(spark, topic, store_and_pass_on if on_stored else store, options)
 
 
 def start_dead_letters(topic: Topic, rejects: Table, options: RunOptions) -> StreamingQuery:
