stream_slow_intake: size batches from counts instead of sorting offsets

Symptom: Working off a backlog in limited batches read each record about twelve times.
Evidence: On 1.5 million records, every large batch sampled, sorted, stored and numbered the waiting offsets in nine stages only to find its last one, which took 7,846,654 of the 18,810,488 rows read. Small batches were counted although the backlog knew their size.
Fix: The backlog's counts skip files that lie wholly inside a batch and give the batch its size. A histogram of about a thousand ranges narrows the remaining offsets to the few around the batch's end.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1378 -> 1003 s, shuffle 0.18 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 3.10 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 5078 -> 3931 s, shuffle 1.17 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 21.55 -> 18.83 GB, longest task 27 -> 41 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1433 -> 938 s, shuffle 0.18 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 3.09 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -71,16 +71,18 @@ def tasks_for(spark: SparkSession, splits: int) -> int:
     return max(splits, min(spark.sparkContext.defaultParallelism, MAX_TASKS_PER_SPLIT * splits))
 
 
-def spread(rows: DataFrame, keep_close: str | None = None, min_task_rows: int | None = None) -> DataFrame:
+def spread(
+    rows: DataFrame, keep_close: str | None = None, min_task_rows: int | None = None, n_rows: int | None = None
+) -> DataFrame:
     """Share out a scan that has fewer splits than there are cores. Large scans are not shuffled.
 
     With ``keep_close``, rows with neighbouring values in that column stay together. With ``min_task_rows``, such a
-    scan is counted first, and each task gets about that many rows or more.
+    scan is counted first, unless ``n_rows`` gives its size, and each task gets about that many rows or more.
     """
     splits = partition_count(rows)
     tasks = tasks_for(rows.sparkSession, splits)
     if min_task_rows and tasks > splits:
-        tasks = min(tasks, rows.count() // min_task_rows)
+        tasks = min(tasks, (rows.count() if n_rows is None else n_rows) // min_task_rows)
     if tasks <= splits:
         return rows
     return rows.repartitionByRange(tasks, keep_close) if keep_close else rows.repartition(tasks)

@@ -14,14 +14,17 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tonewatch.operators.frames import small_frame, union_all
-from tonewatch.operators.ranking import first_rows
+from tonewatch.operators.ranking import MAX_HEAP_ROWS, first_rows
 from tonewatch.paths import SharedPath, literal_glob
 
+# A histogram of offsets has about a thousand ranges, however many records there are.
+HISTOGRAM_BITS = 10
+
 
 def watch_files(spark: SparkSession) -> DataStreamReader:
     """A reader of arriving files. By default Spark would skip one whose time is over a week before the newest."""
@@ -29,12 +32,16 @@ def watch_files(spark: SparkSession) -> DataStreamReader:
 
 
 class _File(NamedTuple):
-    """A file with records waiting from offset ``first`` to ``last``, at least ``records`` of them."""
+    """A file with records waiting from offset ``first`` to ``last``, at least ``records`` of them.
+
+    ``nulls`` of its records have no offset, and so no batch takes them.
+    """
 
     path: str
     first: int
     last: int
     records: int
+    nulls: int = 0
 
 
 @dataclass(frozen=True)
@@ -56,6 +63,14 @@ class _Plan:
         waiting = self.waiting - self.taken + sum(file.records for file in arrivals)
         return _Plan(self.number + 1, [*left, *arrivals], waiting)
 
+    def files_before(self, place: int) -> set[_File]:
+        """Untouched files that are sure to end before the waiting record at ``place``, however the files overlap."""
+        files = sorted(self.files, key=lambda file: file.first)
+        left_over = self.waiting - sum(file.records for file in files)
+        totals = itertools.accumulate(file.records for file in files)
+        lowest = next(file.first for file, total in zip(files, totals) if left_over + total >= place)
+        return {file for file in files if file.records and file.last < lowest}
+
 
 class FolderIntake:
     """One run of a consumer. After ``max_batches`` it leaves the rest of the backlog to a later run."""
@@ -79,11 +94,15 @@ class FolderIntake:
             for path in (folder, str(self._notes))
         )
 
+    @property
+    def taken(self) -> int:
+        return self._plan.taken
+
     def take(self, arrived: DataFrame, number: int) -> DataFrame:
         """The records of batch ``number``. The choice is stored first, so a replay gets the same under any limit."""
         spark = arrived.sparkSession
         if number == self._plan.number + 1:
-            extents = arrived.groupBy("file_path").agg(F.min("msg_offset"), F.max("msg_offset"), F.count("*"))
+            extents = arrived.groupBy("file_path").agg(*_extent(), F.count_if(F.isnull("msg_offset")))
             self._plan = self._with_cut(spark, self._plan.followed_by([_File(*row) for row in extents.collect()]))
             (self._state / "plan.json").write_text(json.dumps(vars(self._plan)))
         elif number != self._plan.number:
@@ -94,14 +113,18 @@ class FolderIntake:
         return self._read(spark, self._plan.files, self._plan.cut)
 
     def _with_cut(self, spark: SparkSession, plan: _Plan) -> _Plan:
-        """Only the offsets of the first files that together fill a batch are looked at."""
+        """Only the offsets of the files in which the batch may end are looked at."""
         files = sorted(plan.files, key=lambda file: file.last)
         if plan.waiting <= self._max_records:
             return replace(plan, taken=plan.waiting, cut=files[-1].last if files else 0)
         totals = itertools.accumulate(file.records for file in files)
         bound = next((file for file, total in zip(files, totals) if total >= self._max_records), files[-1]).last
-        lowest = first_rows(self._read(spark, files, bound).select("msg_offset"), ["msg_offset"], self._max_records)
-        return replace(plan, taken=self._max_records, cut=lowest.agg(F.max("msg_offset")).first()[0])
+        whole = plan.files_before(self._max_records)
+        rest = [file for file in files if file not in whole]
+        place = self._max_records - sum(file.records - file.nulls for file in whole)
+        offsets = self._read(spark, rest, bound).select("msg_offset")
+        cut = _offset_at(offsets, place, min(file.first for file in rest), bound)
+        return replace(plan, taken=self._max_records, cut=cut)
 
     def _read(self, spark: SparkSession, files: Sequence[_File], last: int) -> DataFrame:
         """The waiting records up to ``last``. Files that earlier batches left at the same offset are read together."""
@@ -128,3 +151,27 @@ class FolderIntake:
         stored = self._state / "plan.json"
         plan = _Plan(**json.loads(stored.read_text())) if stored.exists() else _Plan()
         return replace(plan, files=[_File(*file) for file in plan.files])
+
+
+def _offset_at(offsets: DataFrame, place: int, first: int, last: int) -> int:
+    """Of offsets from ``first`` to ``last``, the one at ``place`` counting from 1, or the highest if they are fewer.
+
+    Histograms narrow the range until a heap can finish the search, so a large batch needs no sort.
+    """
+    while place > MAX_HEAP_ROWS:
+        shift = max(0, (last - first).bit_length() - HISTOGRAM_BITS)
+        ranges = offsets.groupBy(F.shiftright("msg_offset", shift)).agg(*_extent())
+        for _, first, last, records in sorted(ranges.collect()):
+            if place <= records:
+                break
+            place -= records
+        else:
+            return last
+        if first == last:
+            return last
+        offsets = offsets.where(F.col("msg_offset").between(first, last))
+    return first_rows(offsets, ["msg_offset"], place).agg(F.max("msg_offset")).first()[0]
+
+
+def _extent() -> tuple[Column, Column, Column]:
+    return F.min("msg_offset"), F.max("msg_offset"), F.count("*")

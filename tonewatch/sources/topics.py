@@ -37,10 +37,14 @@ BATCH_BYTES_PER_CORE = 64 << 20
 
 
 class Intake(Protocol):
-    """How a consumer gets its batches: ``stream`` sets them off, and ``take`` gives the records of each."""
+    """How a consumer gets its batches: ``stream`` sets them off, and ``take`` gives the records of each.
+
+    ``taken`` is the number of records in the latest batch, where that is known without reading them.
+    """
 
     stream: DataFrame
     knows_its_end: bool
+    taken: int | None
 
     def take(self, arrived: DataFrame, number: int) -> DataFrame: ...
 
@@ -51,6 +55,7 @@ class DirectIntake:
 
     stream: DataFrame
     knows_its_end: bool = True
+    taken = None
 
     def take(self, arrived: DataFrame, number: int) -> DataFrame:
         return arrived

@@ -29,12 +29,16 @@ class RunOptions:
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. A replay was begun by an earlier run, which may have stored it in whole or in part."""
+    """One micro-batch. A replay was begun by an earlier run, which may have stored it in whole or in part.
+
+    ``size`` is the number of its rows, if the source knows it.
+    """
 
     rows: DataFrame
     number: int
     stream_id: str
     is_replay: bool
+    size: int | None = None
 
     def append(self, rows: DataFrame, table: Table, keys: Sequence[str], prepare: Preparer = lambda rows: rows) -> None:
         """Append rows derived from this batch, without doubling those that an earlier attempt stored."""
@@ -65,7 +69,8 @@ def start_batches(intake: Intake, handle: Callable[[Batch], None], options: RunO
 
     def on_batch(arrived: DataFrame, number: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(Batch(intake.take(arrived, number), number, stream_id, is_replay=str(number) in begun_earlier))
+        rows = intake.take(arrived, number)
+        handle(Batch(rows, number, stream_id, is_replay=str(number) in begun_earlier, size=intake.taken))
 
     return start(intake.stream.writeStream.foreachBatch(on_batch), options)
 

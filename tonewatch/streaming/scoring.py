@@ -77,8 +77,8 @@ class ServingModels:
 
 def decode_batch(batch: Batch) -> DataFrame:
     """The batch's decoded records. Only invalid ones keep their payload."""
-    decoded = decode_records(spread(batch.rows, keep_close="msg_offset", min_task_rows=MIN_TASK_RECORDS))
-    return decoded.withColumn("payload", F.when(F.col("text").isNull(), F.col("payload")))
+    records = spread(batch.rows, keep_close="msg_offset", min_task_rows=MIN_TASK_RECORDS, n_rows=batch.size)
+    return decode_records(records).withColumn("payload", F.when(F.col("text").isNull(), F.col("payload")))
 
 
 def store_predictions(batch: Batch, messages: DataFrame, table: Table, score: Scorer = already_scored) -> None:
